@@ -17,24 +17,23 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
-from riskloom.models.scoring import log_odds_array, log_odds_by_round
+from riskloom.models.scoring import log_odds_array, log_odds_by_round, model_input
 from riskloom.models.settings import BoostingSettings
 from riskloom.models.trees import BoostedTrees, Tree
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.features import FEATURES, FeatureFrame
 from riskloom.operators.folds import FOLD
 
-# MLlib takes finite numbers only. Missing values become the lowest, so they always go left.
-FINITE_VALUE = "least(greatest(nanvl({x}, NULL), -1e300D), 1e300D)"
-
-# Every task sends on a histogram per node, so partitions should be few and large.
-_CELLS_PER_PARTITION = 8_000_000
+# Every task sends on a histogram per node, so partitions should be few and large. Small tables
+# get smaller ones, up to a few, to keep some cores busy.
+_CELLS_PER_PARTITION = 16_000_000
+_CELLS_PER_SMALL_PARTITION = 2_000_000
+_MAX_SMALL_PARTITIONS = 8
 
 # The cached log-odds are renewed after this many steps, which keeps plans short.
 _STEPS_PER_CACHE = 10
@@ -130,7 +129,9 @@ def in_training_order(rows: DataFrame, ids: Sequence[str], n_cells: int) -> Data
 
     MLlib draws rows by position, so this is what makes reruns and recovered tasks agree.
     """
-    return rows.repartition(n_cells // _CELLS_PER_PARTITION + 1, *ids).sortWithinPartitions(*ids)
+    n_small = min(n_cells // _CELLS_PER_SMALL_PARTITION + 1, _MAX_SMALL_PARTITIONS)
+    n_partitions = max(n_cells // _CELLS_PER_PARTITION, n_small)
+    return rows.repartition(n_partitions, *ids).sortWithinPartitions(*ids)
 
 
 def _prior_log_odds(sizes: Sequence[tuple[int, int, int]], held_out: int | None) -> float:
@@ -143,11 +144,10 @@ def _grow_all(rows: DataFrame, positive: Column, fits: Sequence[Fit]) -> None:
     models = [fit.grown for fit in fits]
     is_new = not any(model.trees for model in models)
     starts = F.lit([model.base for model in models]) if is_new else log_odds_array(models)
-    values = F.expr(f"transform({FEATURES}, x -> {FINITE_VALUE.format(x='x')})")
     cached = rows.select(
         FOLD,
         positive.cast("double").alias("outcome"),
-        array_to_vector(values).alias("vector"),
+        model_input(F.col(FEATURES)).alias("vector"),
         starts.alias("starts"),
     ).persist()
     try:

@@ -1,7 +1,7 @@
 """Applying fitted trees to packed feature rows, where the rows lie.
 
 Thousands of trees are too many for one SQL expression, so they are applied to Arrow batches.
-Only the features that the trees use leave the JVM. Nothing here shuffles feature rows.
+Nothing here shuffles feature rows.
 """
 
 from __future__ import annotations
@@ -12,16 +12,19 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.trees import Batch, BoostedTrees
-from riskloom.operators.features import take_slots
+from riskloom.operators.features import FEATURES
 from riskloom.operators.folds import FOLD
 
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LARGEST_INPUT = 1e300
+
 NodeRows = Sequence[Mapping[int, int]]
 
 
@@ -56,7 +59,7 @@ def log_odds_array(models: Sequence[BoostedTrees], held_out: Sequence[int] | Non
                 scores[wanted, number] = model.log_odds(batch.where(wanted))
         return _to_lists(scores)
 
-    return apply_trees(take_slots(slots), F.lit(0) if held_out is None else F.col(FOLD))
+    return apply_trees(FEATURES, F.lit(0) if held_out is None else F.col(FOLD))
 
 
 def log_odds_by_round(
@@ -72,7 +75,9 @@ def log_odds_by_round(
         for records in batches:
             for number, (model, fold, skipped) in enumerate(models):
                 held_out = records.filter(records[FOLD].to_numpy() == fold)
-                batch = _to_batch(held_out["values"], slots)
+                if not held_out.num_rows:
+                    continue
+                batch = _to_batch(held_out[FEATURES], slots)
                 scores = [model.first(skipped).log_odds(batch)]
                 for tree in model.trees[skipped:]:
                     scores.append(scores[-1] + tree.predict(batch))
@@ -87,7 +92,7 @@ def log_odds_by_round(
                     }
                 )
 
-    inputs = rows.select(FOLD, positive.alias("positive"), take_slots(slots).alias("values"))
+    inputs = rows.select(FOLD, positive.alias("positive"), FEATURES)
     return inputs.where(F.col(FOLD).isin({fold for _, fold, _ in models})).mapInArrow(
         apply_trees, "model bigint, iteration bigint, score double, positive boolean"
     )
@@ -101,7 +106,7 @@ def count_node_rows(rows: DataFrame, model: BoostedTrees) -> NodeRows:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(nodes), np.int64)
         for records in batches:
-            batch = _to_batch(records["values"], slots)
+            batch = _to_batch(records[FEATURES], slots)
             counts = []
             for tree in model.trees:
                 reached = tree.reached(batch)
@@ -109,9 +114,7 @@ def count_node_rows(rows: DataFrame, model: BoostedTrees) -> NodeRows:
             totals += counts
         yield pa.record_batch({"position": np.arange(len(nodes)), "n_rows": totals})
 
-    partial = rows.select(take_slots(slots).alias("values")).mapInArrow(
-        count, "position bigint, n_rows bigint"
-    )
+    partial = rows.select(FEATURES).mapInArrow(count, "position bigint, n_rows bigint")
     totals = dict(partial.groupBy("position").sum("n_rows").collect())
     node_rows = [{} for _ in model.trees]
     for position, (tree, node) in enumerate(nodes):
@@ -138,12 +141,28 @@ def contributions_array(model: BoostedTrees, node_rows: NodeRows) -> Column:
                 totals[positions[slot]] += contribution
         return _to_lists(totals.T)
 
-    return explain_trees(take_slots(slots))
+    return explain_trees(FEATURES)
+
+
+def model_input(values: Column) -> Column:
+    """An array of doubles as a vector for MLlib, which takes finite numbers only.
+
+    Missing values become the lowest number, so every split sends them left.
+    """
+
+    @F.arrow_udf("array<double>")
+    def make_finite(arrays: pa.Array) -> pa.Array:
+        return _to_lists(np.fmin(np.fmax(_to_matrix(arrays), -_LARGEST_INPUT), _LARGEST_INPUT))
+
+    return array_to_vector(make_finite(values))
+
+
+def _to_matrix(arrays: pa.Array) -> np.ndarray:
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
-def _to_batch(values: pa.Array, slots: Sequence[int]) -> Batch:
-    matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), len(slots))
-    return Batch(len(values), dict(zip(slots, np.ascontiguousarray(matrix.T))))
+def _to_batch(arrays: pa.Array, slots: Sequence[int]) -> Batch:
+    return Batch(len(arrays), dict(zip(slots, _to_matrix(arrays).T[list(slots)])))
 
 
 def _to_lists(matrix: np.ndarray) -> pa.Array:

@@ -50,7 +50,8 @@ def normalize_keys(frame: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Give those of ``keys`` that the frame has one type, so that joins hash them alike."""
     types = dict(frame.dtypes)
     other = [key for key in keys if types.get(key, "bigint") != "bigint"]
-    return frame.withColumns({key: as_column(key).cast("bigint") for key in other})
+    casts = {key: as_column(key).cast("bigint") for key in other}
+    return nans_to_null(frame, other).withColumns(casts) if other else frame
 
 
 def sanitize_columns(frame: DataFrame, max_length: int) -> DataFrame:

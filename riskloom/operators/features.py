@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import starmap
+from itertools import groupby, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,13 +114,16 @@ class FeatureFrame:
     def _column_sql(self, slot: int, name: str) -> str:
         dtype = self.features[slot].dtype
         stored = "tinyint" if dtype == FLAG else dtype
-        return f"CAST({FEATURES}[{slot}] AS {stored}) AS {quoted(name)}"
+        return f"CAST(get({FEATURES}, {slot}) AS {stored}) AS {quoted(name)}"
 
 
 def take_slots(slots: Sequence[int]) -> Column:
     """An array of the values in the given slots of the ``features`` column."""
-    positions = f"CAST(array({', '.join(map(str, slots))}) AS array<int>)"
-    return F.expr(f"transform({positions}, slot -> {FEATURES}[slot])")
+    parts = ["CAST(array() AS array<double>)"]
+    for _, run in groupby(enumerate(slots), key=lambda entry: entry[1] - entry[0]):
+        consecutive = [slot for _, slot in run]
+        parts.append(f"slice({FEATURES}, {consecutive[0] + 1}, {len(consecutive)})")
+    return F.expr(f"concat({', '.join(parts)})")
 
 
 def column_measures(frame: DataFrame, columns: Sequence[str]) -> list[Measure]:
@@ -159,7 +162,10 @@ def attach_blocks(
     widths, n_found = {FEATURES: len(features)}, F.lit(0)
     for number, block in enumerate(blocks):
         name = f"_block_{number}"
-        rows = rows.join(block.rows.select(key, F.col(FEATURES).alias(name)), key, "left")
+        # Spark takes an array for one value when it estimates sizes, and would broadcast blocks
+        # that are far too large. They come partitioned by the key, so merging costs no shuffle.
+        values = block.rows.select(key, F.col(FEATURES).alias(name)).hint("merge")
+        rows = rows.join(values, key, "left")
         widths[name] = len(block.features)
         features += block.features
         n_found += F.col(name).isNotNull().cast("int")

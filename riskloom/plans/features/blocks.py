@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
 from riskloom.functions.names import quoted
 from riskloom.functions.rowwise import row_null_count, row_sum
 from riskloom.operators.aggregates import (
@@ -26,9 +27,9 @@ from riskloom.operators.columns import require_columns
 from riskloom.operators.encoding import code_column, indicator_measures, with_level_codes
 from riskloom.operators.features import FeatureFrame, Measure, attach_blocks, column_measures, pack
 from riskloom.operators.reshape import SPLIT
-from riskloom.plans.features.layout import APPLICATION, Layout, TableLayout, named_inputs
+from riskloom.plans.features.layout import Layout, TableLayout, named_inputs
 from riskloom.plans.features.profiles import ApplicationBlock, HistoryBlock, Profile, Snapshots
-from riskloom.sources.schemas import APPLICANT, ID_COLUMNS, LABEL
+from riskloom.sources.schemas import APPLICANT, APPLICATION, ID_COLUMNS, LABEL
 
 APPLICATION_IDS = (SPLIT, APPLICANT, LABEL)
 
@@ -125,11 +126,16 @@ def history_features(
 
 
 def feature_table(
-    profile: Profile, applications: DataFrame, tables: Mapping[str, DataFrame], layout: Layout
+    profile: Profile, tables: Mapping[str, DataFrame], layout: Layout
 ) -> FeatureFrame:
     """Every application, once, with its own features and those of all history blocks."""
-    spine = application_features(profile.application, applications, layout)
-    blocks = [history_features(block, tables, layout) for block in profile.history]
+
+    def build(block: ApplicationBlock | HistoryBlock) -> FeatureFrame:
+        if isinstance(block, ApplicationBlock):
+            return application_features(block, tables[APPLICATION], layout)
+        return history_features(block, tables, layout)
+
+    spine, *blocks = map_concurrently(tables[APPLICATION].sparkSession, build, profile.blocks)
     return attach_blocks(spine, blocks, APPLICANT)
 
 

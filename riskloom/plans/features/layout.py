@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from riskloom.operators.cleaning import sentinels_to_null
 from riskloom.operators.columns import column_names, require_columns
 from riskloom.operators.encoding import Levels, fit_levels
 from riskloom.operators.reshape import SPLIT
 from riskloom.plans.features.profiles import ApplicationBlock, HistoryBlock
 from riskloom.sources.schemas import APPLICANT, ID_COLUMNS, LABEL
 
-APPLICATION = "application"
-
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -52,28 +51,27 @@ def named_inputs(block: ApplicationBlock | HistoryBlock) -> set[str]:
 
 
 def fit_layout(
-    blocks: Iterable[HistoryBlock],
-    tables: Mapping[str, DataFrame],
-    applications: DataFrame | None = None,
+    blocks: Iterable[ApplicationBlock | HistoryBlock], tables: Mapping[str, DataFrame]
 ) -> Layout:
-    """Find the layout of history blocks, and of the applications if given, in one job."""
-    frames = {} if applications is None else {APPLICATION: applications.drop(SPLIT)}
-    listed: dict[str, list[str]] = {}
-    counted: dict[str, DataFrame] = {}
+    """Find the layout of all tables that the blocks read, in one job over their text columns."""
+    numbers, categories = {}, {}
     for block in blocks:
-        table = tables[block.table]
-        require_columns(table, named_inputs(block), block.table)
-        frames.update({name: tables[name] for name in block.tables})
+        name = block.table
+        require_columns(tables[name], named_inputs(block), name)
+        categories[name] = sentinels_to_null(tables[name].drop(SPLIT), block.sentinels)
+        numbers[name] = _number_inputs(tables[name])
+        if isinstance(block, ApplicationBlock):
+            continue
         if block.columns is not None:
-            listed[block.table] = list(block.columns)
+            numbers[name] = list(block.columns)
         if block.counted is not None:
-            keyed = table.where(F.col(APPLICANT).isNotNull())
-            counted[block.table] = keyed.select(*block.counted.values())
-    levels = fit_levels(frames | counted)
-    return {
-        name: TableLayout(listed.get(name, _number_inputs(frame)), levels[name])
-        for name, frame in frames.items()
-    }
+            keyed = categories[name].where(F.col(APPLICANT).isNotNull())
+            categories[name] = keyed.select(*block.counted.values())
+        if block.snapshots:
+            child = block.snapshots.table
+            numbers[child], categories[child] = _number_inputs(tables[child]), tables[child]
+    levels = fit_levels({name: rows.drop(*ID_COLUMNS) for name, rows in categories.items()})
+    return {name: TableLayout(numbers[name], levels[name]) for name in numbers}
 
 
 def _number_inputs(frame: DataFrame) -> list[str]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import Column
 
@@ -16,6 +17,7 @@ from riskloom.functions.scalar import clipped_difference, column_difference, smo
 from riskloom.operators.aggregates import FULL_STATISTICS, LIGHT_STATISTICS
 from riskloom.sources.schemas import (
     ACCOUNT,
+    APPLICATION,
     APPLICATION_SENTINELS,
     EMPLOYMENT_SENTINEL,
     PREVIOUS_SENTINELS,
@@ -62,6 +64,7 @@ class ApplicationBlock:
     derived: Mapping[str, Formula]
     document_prefix: str = "flag_document_"
     count_missing_label: bool = True
+    table: ClassVar[str] = APPLICATION
 
 
 @dataclass(frozen=True)
@@ -115,6 +118,11 @@ class Profile:
     history: tuple[HistoryBlock, ...]
     max_name_length: int
 
+    @property
+    def blocks(self) -> tuple[ApplicationBlock | HistoryBlock, ...]:
+        """All blocks, in the order of their features."""
+        return (self.application, *self.history)
+
     @property
     def history_tables(self) -> tuple[str, ...]:
         """The source tables that the history blocks read."""

@@ -9,7 +9,7 @@ from riskloom.functions.names import string_array
 from riskloom.operators.compaction import FLOAT_TOLERANCE, compact_features
 from riskloom.operators.encoding import active_indicators
 from riskloom.operators.features import FLAG, FeatureFrame
-from riskloom.operators.reshape import SPLIT, TRAIN, restore_splits
+from riskloom.operators.reshape import restore_splits
 from riskloom.plans.features.blocks import (
     APPLICATION_IDS,
     application_features,
@@ -17,26 +17,20 @@ from riskloom.plans.features.blocks import (
     feature_table,
 )
 from riskloom.plans.features.history import listed_columns
-from riskloom.plans.features.layout import APPLICATION, Layout, fit_layout
+from riskloom.plans.features.layout import Layout, fit_layout
 from riskloom.plans.features.profiles import FULL, LIGHT, Profile
-from riskloom.sources.schemas import LABEL
+from riskloom.sources.schemas import APPLICATION, LABEL
 from riskloom.sources.tables import read_applications, read_tables
 from riskloom.sources.workspace import materialize, output_folder, write_tables
 
 
 def build_features(
-    spark: SparkSession, data_dir: str, profile: Profile, train_levels_only: bool = False
+    spark: SparkSession, data_dir: str, profile: Profile
 ) -> tuple[FeatureFrame, Layout]:
-    """A profile's lazy feature table for all applications in a folder, and its layout.
-
-    With ``train_levels_only`` the unlabelled applications add no indicator, as is right for a
-    model that will be saved and used on applicants it has not seen.
-    """
-    applications = read_applications(spark, data_dir)
-    tables = read_tables(spark, data_dir, profile.history_tables)
-    known = applications.where(F.col(SPLIT) == TRAIN) if train_levels_only else applications
-    layout = fit_layout(profile.history, tables, known)
-    return feature_table(profile, applications, tables, layout), layout
+    """A profile's lazy feature table for all applications in a folder, and its layout."""
+    tables = read_tables(spark, data_dir, [APPLICATION, *profile.history_tables])
+    layout = fit_layout(profile.blocks, tables)
+    return feature_table(profile, tables, layout), layout
 
 
 def application_full(
@@ -101,7 +95,7 @@ def _encode_applications(
     spark: SparkSession, data_dir: str, profile: Profile, output_dir: str | None
 ) -> DataFrame:
     applications = read_applications(spark, data_dir)
-    layout = fit_layout([], {}, applications)
+    layout = fit_layout([profile.application], {APPLICATION: applications})
     folder = output_folder(spark, f"application_{profile.name}", output_dir)
     _write_splits(application_features(profile.application, applications, layout), profile, folder)
     categories = list(layout[APPLICATION].levels)

@@ -15,11 +15,12 @@ from riskloom.operators.encoding import (
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshape import SPLIT, TRAIN, stack_tables
 from riskloom.plans.features.profiles import FULL, LIGHT
-from riskloom.sources.schemas import APPLICANT
+from riskloom.sources.schemas import APPLICANT, APPLICATION
 from riskloom.sources.tables import read_applications, read_tables
 from riskloom.sources.workspace import output_folder, write_table
 
-CATEGORY_HISTORY = (
+CATEGORY_SOURCES = (
+    APPLICATION,
     "bureau",
     "bureau_balance",
     "previous_application",
@@ -35,9 +36,9 @@ def category_vocabulary(
 
     Every column ends with a null level, even if nothing in it is null.
     """
-    sources = {"application": read_applications(spark, data_dir).drop(SPLIT)}
-    sources |= read_tables(spark, data_dir, CATEGORY_HISTORY)
-    counts = stack_tables({name: count_levels(rows) for name, rows in sources.items()}, "source")
+    sources = read_tables(spark, data_dir, CATEGORY_SOURCES)
+    per_source = {name: count_levels(rows.drop(SPLIT)) for name, rows in sources.items()}
+    counts = stack_tables(per_source, "source")
     numbered = number_rows(counts, ["source", "column_name"], [level_order()], "position")
     vocabulary = numbered.select(
         "source", "column_name", F.col("position").cast("int"), "level", "n_rows"

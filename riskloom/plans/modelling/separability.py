@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.functions.names import quoted
-from riskloom.models.boosting import FINITE_VALUE, in_training_order
+from riskloom.models.boosting import in_training_order
+from riskloom.models.scoring import model_input
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.encoding import code_column, with_level_codes
 from riskloom.operators.folds import FOLD, SEED, assign_stratified_folds
 from riskloom.operators.reshape import SPLIT, TEST, union_all
-from riskloom.plans.features.layout import APPLICATION, TableLayout, fit_layout
-from riskloom.sources.schemas import APPLICANT
+from riskloom.plans.features.layout import TableLayout, fit_layout
+from riskloom.plans.features.profiles import ApplicationBlock
+from riskloom.sources.schemas import APPLICANT, APPLICATION
 from riskloom.sources.tables import read_applications
 from riskloom.sources.workspace import materialize
 
@@ -30,7 +32,7 @@ def train_test_separability(
     """
     ids = [SPLIT, APPLICANT]
     applications = read_applications(spark, data_dir)
-    inputs = fit_layout([], {}, applications)[APPLICATION]
+    inputs = fit_layout([ApplicationBlock({}, {})], {APPLICATION: applications})[APPLICATION]
     folds = materialize(assign_stratified_folds(applications, APPLICANT, SPLIT, seed=seed))
     sizes = dict(folds.groupBy(FOLD).count().collect())
     is_new = F.col(SPLIT) == TEST
@@ -68,11 +70,11 @@ def _constant(value: float | None) -> Column:
 def _input_vector(inputs: TableLayout) -> Column:
     """Categories as level numbers, marked so that MLlib splits them by subsets, then numbers."""
     codes = [f"CAST(coalesce({code_column(name)}, 0) AS double)" for name in inputs.levels]
-    numbers = [FINITE_VALUE.format(x=f"CAST({quoted(name)} AS double)") for name in inputs.numbers]
+    numbers = [f"CAST({quoted(name)} AS double)" for name in inputs.numbers]
     nominal = [
         {"idx": index, "num_vals": max(len(levels) + 1, 2)}
         for index, levels in enumerate(inputs.levels.values())
     ]
     attributes = {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(inputs.columns)}
-    vector = array_to_vector(F.expr(f"array({', '.join(codes + numbers)})"))
+    vector = model_input(F.expr(f"array({', '.join(codes + numbers)})"))
     return vector.alias("features", metadata={"ml_attr": attributes})

@@ -13,10 +13,11 @@ from riskloom.sources.schemas import (
     ACCOUNT,
     APPLICANT,
     APPLICANT_HISTORY,
+    APPLICATION,
     LOAN,
     NO_DATE,
 )
-from riskloom.sources.tables import read_applications, read_tables
+from riskloom.sources.tables import read_tables
 from riskloom.sources.workspace import materialize, output_folder, write_tables
 
 # The column that names the account, loan or card in each history table.
@@ -31,7 +32,7 @@ ACCOUNT_KEYS = {
 
 # Every link as child table, key and parent table.
 LINKS = (
-    *((table, APPLICANT, "application") for table in APPLICANT_HISTORY),
+    *((table, APPLICANT, APPLICATION) for table in APPLICANT_HISTORY),
     ("bureau_balance", ACCOUNT, "bureau"),
     ("pos_cash_balance", LOAN, "previous_application"),
     ("installments_payments", LOAN, "previous_application"),
@@ -56,8 +57,7 @@ def key_integrity_audit(
     Rows with a null or unknown key, which joins would lose without a word, are stored in one
     quarantine table per link.
     """
-    tables = read_tables(spark, data_dir, ACCOUNT_KEYS)
-    tables["application"] = read_applications(spark, data_dir)
+    tables = read_tables(spark, data_dir, [APPLICATION, *ACCOUNT_KEYS])
     folder = output_folder(spark, "key_integrity_audit", output_dir)
 
     def audit(link: tuple[str, str, str]) -> DataFrame:

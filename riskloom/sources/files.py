@@ -59,12 +59,3 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file."""
     return json.loads(read_text(spark, path))
-
-
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in ``parent`` that goes away when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# The two application tables together, told apart by a ``split`` column.
+APPLICATION = "application"
+
 APPLICANT = "sk_id_curr"
 ACCOUNT = "sk_id_bureau"
 LOAN = "sk_id_prev"

@@ -11,7 +11,7 @@ from riskloom.operators.columns import require_columns
 from riskloom.operators.reshape import union_splits
 from riskloom.sources import files
 from riskloom.sources.csv_files import scan_csv
-from riskloom.sources.schemas import APPLICANT, LABEL, SCHEMAS
+from riskloom.sources.schemas import APPLICANT, APPLICATION, LABEL, SCHEMAS
 from riskloom.sources.stored_table import StoredTable
 
 
@@ -26,8 +26,10 @@ def find_csv(spark: SparkSession, folder: str, table: str) -> str:
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<table>.parquet``, a stored table of that name, or ``<table>.csv``.
 
-    Column names are returned in lower case.
+    Column names are returned in lower case. ``application`` stands for both application tables.
     """
+    if table == APPLICATION:
+        return read_applications(spark, folder)
     parquet = f"{folder}/{table}.parquet"
     if files.exists(spark, parquet):
         frame = spark.read.parquet(parquet)

@@ -1,15 +1,23 @@
-"""Where jobs keep intermediate tables and, unless told otherwise, their output."""
+"""Where jobs keep intermediate results and, unless told otherwise, their output."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_concurrently
-from riskloom.sources import files
+
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+# With a dictionary for each of more columns than this, the writer's state outgrows the
+# processor's caches: writing takes several times as long, for files that are hardly smaller.
+_MAX_DICTIONARY_COLUMNS = 200
+
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,13 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    named = spark.conf.get(_CHECKPOINT_DIR, None)
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            if not named and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that all executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="riskloom-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
@@ -34,14 +42,16 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None = None)
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder, which lasts as long as this application does."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, where it survives the loss of executors."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing table is an error."""
-    frame.write.parquet(path)
+    use_dictionaries = len(frame.columns) <= _MAX_DICTIONARY_COLUMNS
+    frame.write.option("parquet.enable.dictionary", use_dictionaries).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -52,8 +62,3 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
         spark, lambda name: write_table(frames[name], f"{folder}/{name}.parquet"), frames
     )
     return dict(zip(frames, stored))
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, in a way that survives the loss of executors."""
-    return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows")

@@ -19,7 +19,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                # Parquet's statistics leave NaN out, so DuckDB must be told to expect it.
+                source = f"read_parquet('{files}', can_have_nan = true)"
+                connection.sql(f"CREATE VIEW {table} AS FROM {source}")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -45,3 +47,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             )
         else:
             assert ours.equals(theirs), name
+
+
+def rows_of(frame: DataFrame, *order: str) -> list[tuple]:
+    """A frame's rows as tuples, sorted by the given columns if there are any."""
+    return [tuple(row) for row in (frame.orderBy(*order) if order else frame).collect()]
+
+
+def pairwise_auc(scores, positive) -> float | None:
+    """The AUC by its definition, from every pair of a positive and a negative with scores."""
+    scores, positive = np.asarray(scores, float), np.asarray(positive, bool)
+    known = ~np.isnan(scores)
+    ones, zeros = scores[known & positive, None], scores[known & ~positive]
+    if not ones.size or not zeros.size:
+        return None
+    return float(np.mean((ones > zeros) + (ones == zeros) / 2))
