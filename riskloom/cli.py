@@ -14,6 +14,8 @@ from riskloom.plans.features.profiles import PROFILES, Profile
 from riskloom.session import build_session
 from riskloom.sources.workspace import write_table
 
+_NUMBER_TYPES = {"int": int, "float": float}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser in which a job's required parameters are positional and the others are options."""
@@ -78,7 +80,7 @@ def _changed(default, text: str):
     try:
         if text.endswith(".json"):
             return replace(default, **json.loads(Path(text).read_text(encoding="utf-8")))
-        types = {field.name: {"int": int, "float": float}.get(field.type, str) for field in fields(default)}
+        types = {field.name: _NUMBER_TYPES.get(field.type, str) for field in fields(default)}
         pairs = (pair.split("=", 1) for pair in text.split(","))
         return replace(default, **{name: types.get(name, str)(value) for name, value in pairs})
     except (OSError, TypeError, ValueError) as error:

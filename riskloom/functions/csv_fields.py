@@ -1,4 +1,4 @@
-"""Expressions that split delivered CSV lines and judge the text of their fields."""
+"""Expressions that split delivered CSV lines and interpret the text of their fields."""
 
 from __future__ import annotations
 

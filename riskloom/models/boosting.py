@@ -85,6 +85,11 @@ class Fit:
             return settings.max_rounds
         return min(settings.max_rounds, best_iteration(self.curve) + settings.patience)
 
+    @property
+    def needs_trees(self) -> bool:
+        """Whether the model has yet to reach ``last_round``."""
+        return len(self.grown.trees) < self.last_round
+
     def record(self, aucs: Sequence[float | None]) -> None:
         """Extend the curve, but not beyond the round at which patience runs out."""
         for auc in aucs:
@@ -116,12 +121,12 @@ def fit_as_completed(
     sizes = rows.groupBy(FOLD).agg(F.count("*"), F.count_if(positive)).collect()
     n_cells = sum(n_rows for _, n_rows, _ in sizes) * len(data.features)
     ordered = in_training_order(rows, data.id_columns, n_cells)
-    fits = [Fit(task, BoostedTrees(_prior_log_odds(sizes, task.held_out))) for task in tasks]
+    fits = [Fit(task, _starting_model(task, sizes)) for task in tasks]
     while fits:
-        _grow_all(ordered, positive, fits)
-        _measure(rows, positive, [fit for fit in fits if len(fit.grown.trees) >= fit.last_round])
-        yield from (fit for fit in fits if len(fit.grown.trees) >= fit.last_round)
-        fits = [fit for fit in fits if len(fit.grown.trees) < fit.last_round]
+        _grow_all(ordered, positive, [fit for fit in fits if fit.needs_trees])
+        _measure(rows, positive, [fit for fit in fits if not fit.needs_trees])
+        yield from (fit for fit in fits if not fit.needs_trees)
+        fits = [fit for fit in fits if fit.needs_trees]
 
 
 def in_training_order(rows: DataFrame, ids: Sequence[str], n_cells: int) -> DataFrame:
@@ -134,13 +139,19 @@ def in_training_order(rows: DataFrame, ids: Sequence[str], n_cells: int) -> Data
     return rows.repartition(n_partitions, *ids).sortWithinPartitions(*ids)
 
 
-def _prior_log_odds(sizes: Sequence[tuple[int, int, int]], held_out: int | None) -> float:
-    n_rows = sum(n for fold, n, _ in sizes if fold != held_out)
-    n_positive = sum(n for fold, _, n in sizes if fold != held_out)
-    return math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
+def _starting_model(task: TrainingTask, sizes: Sequence[tuple[int, int, int]]) -> BoostedTrees:
+    """The training rows' log-odds. If they are too few to split, every tree is an empty leaf."""
+    n_rows = sum(n for fold, n, _ in sizes if fold != task.held_out)
+    n_positive = sum(n for fold, _, n in sizes if fold != task.held_out)
+    base = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
+    if n_rows < 2 * task.settings.min_leaf_rows:
+        return BoostedTrees(base, (Tree({}, {1: 0.0}),) * task.settings.max_rounds)
+    return BoostedTrees(base)
 
 
 def _grow_all(rows: DataFrame, positive: Column, fits: Sequence[Fit]) -> None:
+    if not fits:
+        return
     models = [fit.grown for fit in fits]
     is_new = not any(model.trees for model in models)
     starts = F.lit([model.base for model in models]) if is_new else log_odds_array(models)
@@ -171,9 +182,9 @@ def _grow(rows: DataFrame, fit: Fit) -> None:
         inputs = "chosen"
         rows = VectorSlicer(inputCol="vector", outputCol=inputs, indices=task.slots).transform(rows)
     for _ in range(_STEPS_PER_CACHE):
-        n_grown = len(fit.grown.trees)
-        if n_grown >= fit.last_round:
+        if not fit.needs_trees:
             return
+        n_grown = len(fit.grown.trees)
         n_trees = min(settings.trees_per_step, settings.max_rounds - n_grown)
         working = rows.selectExpr(
             inputs,
@@ -227,6 +238,8 @@ def _measure(rows: DataFrame, positive: Column, fits: Sequence[Fit]) -> None:
         return
     wanted = [(fit.grown, fit.task.held_out, len(fit.curve)) for fit in fits]
     scores = log_odds_by_round(rows, positive, wanted)
-    aucs = sorted(exact_auc(scores, "score", F.col("positive"), ["model", "iteration"]).collect())
+    measured = exact_auc(scores, "score", F.col("positive"), ["model", "iteration"])
+    aucs = {(row.model, row.iteration): row.auc for row in measured.collect()}
     for number, fit in enumerate(fits):
-        fit.record([row.auc for row in aucs if row.model == number])
+        new_rounds = range(len(fit.curve) + 1, len(fit.grown.trees) + 1)
+        fit.record([aucs.get((number, iteration)) for iteration in new_rounds])

@@ -101,7 +101,7 @@ def log_odds_by_round(
 def count_node_rows(rows: DataFrame, model: BoostedTrees) -> NodeRows:
     """For each tree, how many of the rows reach each of its nodes."""
     slots = used_slots(model)
-    nodes = [(n, node) for n, tree in enumerate(model.trees) for node in (*tree.splits, *tree.leaves)]
+    nodes = [(number, node) for number, tree in enumerate(model.trees) for node in tree.nodes]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(nodes), np.int64)
@@ -110,7 +110,7 @@ def count_node_rows(rows: DataFrame, model: BoostedTrees) -> NodeRows:
             counts = []
             for tree in model.trees:
                 reached = tree.reached(batch)
-                counts += [np.count_nonzero(reached[node]) for node in (*tree.splits, *tree.leaves)]
+                counts += [np.count_nonzero(reached[node]) for node in tree.nodes]
             totals += counts
         yield pa.record_batch({"position": np.arange(len(nodes)), "n_rows": totals})
 
@@ -128,7 +128,7 @@ def base_value(model: BoostedTrees, node_rows: NodeRows) -> float:
 
 
 def contributions_array(model: BoostedTrees, node_rows: NodeRows) -> Column:
-    """A row's Shapley value for each of ``used_slots``. With ``base_value`` they sum to its score."""
+    """A row's Shapley values for the ``used_slots``; they sum to log-odds minus base value."""
     slots = used_slots(model)
     positions = {slot: position for position, slot in enumerate(slots)}
 

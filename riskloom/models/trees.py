@@ -37,6 +37,11 @@ class Tree:
     splits: Mapping[int, tuple[int, float]]
     leaves: Mapping[int, float]
 
+    @property
+    def nodes(self) -> list[int]:
+        """All node numbers, ascending."""
+        return sorted([*self.splits, *self.leaves])
+
     def reached(self, batch: Batch) -> dict[int, np.ndarray]:
         """For each node, which rows pass through it."""
         rows = {1: np.ones(batch.n_rows, bool)}

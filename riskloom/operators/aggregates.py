@@ -6,21 +6,29 @@ before the shuffle and a key that holds much of a table costs no more than any o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import quoted
-from riskloom.operators.features import FEATURES, FLAG, FeatureFrame, Measure, concat_arrays
+from riskloom.operators.columns import numeric_columns
+from riskloom.operators.encoding import code_column, with_level_codes
+from riskloom.operators.features import (
+    FEATURES,
+    FLAG,
+    FeatureFrame,
+    Measure,
+    column_measures,
+    concat_arrays,
+    pack,
+)
 
 FULL_STATISTICS = ("mean", "max", "min", "sum", "var")
 LIGHT_STATISTICS = ("mean", "max", "min", "sum")
 SNAPSHOT_STATISTICS = ("min", "max", "mean", "size")
 
-SEGMENT = "_segment"
-
 # Statistics skip nulls. A group without values sums to 0; ``size`` counts rows, null or not.
 _STATISTIC_SQL = {
     "count": "count({x})",
@@ -32,6 +40,8 @@ _STATISTIC_SQL = {
     "var": "var_samp({x})",
 }
 
+_SEGMENT = "_segment"
+
 
 def sum_or_zero(column: str) -> Column:
     """The sum of a group's values; 0 for a group that has rows but no values."""
@@ -39,17 +49,66 @@ def sum_or_zero(column: str) -> Column:
 
 
 def statistic_columns(columns: Sequence[str], statistics: Sequence[str]) -> list[Column]:
-    """Aggregate expressions named ``<column>_<statistic>``, for a ``groupBy`` of a few columns."""
+    """Aggregate expressions named ``<column>_<statistic>``, for a ``groupBy`` of your own."""
     return [
-        F.expr(_STATISTIC_SQL[statistic].format(x=f"CAST({quoted(column)} AS double)")).alias(
-            f"{column}_{statistic}"
-        )
+        F.expr(f"{_statistic_sql(statistic, quoted(column))} AS {quoted(f'{column}_{statistic}')}")
         for column in columns
         for statistic in statistics
     ]
 
 
-class Rollup:
+def group_statistics(
+    frame: DataFrame,
+    key: str,
+    prefix: str,
+    measures: Sequence[Measure] | None = None,
+    statistics: Sequence[str] = FULL_STATISTICS,
+    segments: Mapping[str, Column] | None = None,
+    counts: Mapping[str, tuple[str, list[str]]] | None = None,
+) -> FeatureFrame:
+    """One row per non-null key, with features named ``<prefix>_<measure>_<statistic>``.
+
+    ``measures`` default to the numeric columns. ``counts`` maps a name to a category column and
+    its levels, and adds ``<prefix>_<name>_count=<level>``; these are null for a key whose
+    categories are all null. ``segments`` maps further prefixes to conditions, and repeats every
+    feature for the rows that meet them; these are null for a key without such rows.
+
+    Features run by segment, then measure, then statistic, with counts last. It all takes one scan.
+    """
+    if measures is None:
+        measures = column_measures(frame, numeric_columns(frame, exclude=[key]))
+    totals = _Totals(prefix)
+    outputs = totals.statistics(measures, statistics)
+    for name, (column, levels) in (counts or {}).items():
+        frame = with_level_codes(frame, {column: levels})
+        outputs += totals.level_counts(code_column(column), [f"{name}_count={v}" for v in levels])
+    if not segments:
+        return pack(totals.aggregate(frame, [key]), [key], outputs).with_prefix(f"{prefix}_")
+    members = _repeat_per_segment(frame, [F.lit(True), *segments.values()])
+    by_segment = pack(totals.aggregate(members, [key, _SEGMENT]), [key, _SEGMENT], outputs)
+    return _spread_segments(by_segment, key, [prefix, *segments])
+
+
+def attach_child_rollup(
+    parent: DataFrame, child: DataFrame, key: str, prefix: str, measures: Sequence[Measure]
+) -> tuple[DataFrame, list[Measure]]:
+    """Left-join each parent row to the min, max, mean and size of its child rows' measures.
+
+    The statistics come back as measures, so ``group_statistics`` can roll them up once more. The
+    child rows are aggregated first, which makes the join one to one.
+    """
+    totals = _Totals(prefix)
+    statistics = totals.statistics(measures, SNAPSHOT_STATISTICS, f"{prefix}_")
+    return parent.join(totals.aggregate(child, [key]), key, "left"), statistics
+
+
+def _statistic_sql(statistic: str, value: str) -> str:
+    if statistic not in _STATISTIC_SQL:
+        raise ValueError(f"Unknown statistic {statistic!r}; use {', '.join(_STATISTIC_SQL)}")
+    return _STATISTIC_SQL[statistic].format(x=f"CAST({value} AS double)")
+
+
+class _Totals:
     """Collects the statistics wanted from one ``groupBy`` and shares their running totals.
 
     A mean reuses the sum, and all five statistics of a 0/1 flag follow from two counts. That
@@ -59,12 +118,11 @@ class Rollup:
 
     def __init__(self, tag: str):
         self._tag = tag
-        self._totals: dict[str, str] = {}
+        self._names: dict[str, str] = {}
 
     def statistics(
         self, measures: Sequence[Measure], statistics: Sequence[str], prefix: str = ""
     ) -> list[Measure]:
-        """Each statistic of each measure, named ``<prefix><measure>_<statistic>``."""
         return [
             Measure(f"{prefix}{measure.name}_{statistic}", *self._statistic(measure, statistic))
             for measure in measures
@@ -72,7 +130,6 @@ class Rollup:
         ]
 
     def level_counts(self, code: str, names: Sequence[str]) -> list[Measure]:
-        """Rows per level of a coded category; null for a group whose categories are all null."""
         known = self._total(f"count({code})")
         hits = [self._total(f"count_if({code} <=> {n})") for n in range(1, len(names) + 1)]
         return [
@@ -81,26 +138,24 @@ class Rollup:
         ]
 
     def aggregate(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row of totals per group. Rows with a null key belong to no group."""
         keyed = frame.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-        totals = (F.expr(f"{sql} AS {name}") for sql, name in self._totals.items())
+        totals = (F.expr(f"{sql} AS {name}") for sql, name in self._names.items())
         return keyed.groupBy(*keys).agg(*totals)
 
     def _total(self, sql: str) -> str:
-        return self._totals.setdefault(sql, f"_{self._tag}_{len(self._totals)}")
+        return self._names.setdefault(sql, quoted(f"_{self._tag}_{len(self._names)}"))
 
     def _statistic(self, measure: Measure, statistic: str) -> tuple[str, str]:
-        if statistic not in _STATISTIC_SQL:
-            raise ValueError(f"Unknown statistic {statistic!r}; use {', '.join(_STATISTIC_SQL)}")
+        """The SQL and the type of one statistic."""
+        direct = _statistic_sql(statistic, measure.sql)
         if statistic in ("count", "size"):
-            return self._total(_STATISTIC_SQL[statistic].format(x=measure.sql)), "bigint"
+            return self._total(direct), "bigint"
         if measure.dtype == FLAG:
             return self._flag_statistic(measure.sql, statistic)
         if statistic == "mean":
             total, count = (self._statistic(measure, part)[0] for part in ("sum", "count"))
             return f"try_divide({total}, {count})", "double"
-        number = f"CAST({measure.sql} AS double)"
-        return self._total(_STATISTIC_SQL[statistic].format(x=number)), "double"
+        return self._total(direct), "double"
 
     def _flag_statistic(self, flag: str, statistic: str) -> tuple[str, str]:
         ones = self._total(f"CAST(count_if({flag}) AS double)")
@@ -114,21 +169,16 @@ class Rollup:
         }[statistic]
 
 
-def assign_segments(frame: DataFrame, conditions: Sequence[Column]) -> DataFrame:
-    """Repeat each row for every condition it meets, numbered from 0 in the ``_segment`` column.
-
-    Grouping by that column gives the statistics of all segments from one scan and one set of
-    aggregate expressions.
-    """
+def _repeat_per_segment(frame: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    """Each row once per condition, with that condition's number if it is met and else null."""
     memberships = (F.when(condition, number) for number, condition in enumerate(conditions))
-    tagged = frame.withColumn(SEGMENT, F.explode(F.array(*memberships)))
-    return tagged.where(F.col(SEGMENT).isNotNull())
+    return frame.withColumn(_SEGMENT, F.explode(F.array(*memberships)))
 
 
-def spread_segments(by_segment: FeatureFrame, key: str, prefixes: Sequence[str]) -> FeatureFrame:
-    """Put a key's segments side by side in one row; a segment without rows is null throughout."""
+def _spread_segments(by_segment: FeatureFrame, key: str, prefixes: Sequence[str]) -> FeatureFrame:
+    """Put a key's segments side by side in one row."""
     widths = {
-        f"first(IF({SEGMENT} = {number}, {FEATURES}, NULL), true)": len(by_segment.features)
+        f"first(IF({_SEGMENT} = {number}, {FEATURES}, NULL), true)": len(by_segment.features)
         for number in range(len(prefixes))
     }
     rows = by_segment.rows.groupBy(key).agg(F.expr(concat_arrays(widths)).alias(FEATURES))

@@ -21,9 +21,9 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     """
     columns = sorted(columns)
     pairs = list(combinations(range(len(columns)), 2))
-    positions = ", ".join(f"struct({n} AS pair, {a} AS a, {b} AS b)" for n, (a, b) in enumerate(pairs))
+    positions = ", ".join(f"({number}, {a}, {b})" for number, (a, b) in enumerate(pairs))
     packed = frame.select(F.array(*map(nan_to_null, columns)).alias("values"))
-    cells = packed.selectExpr("values", f"inline(array({positions}))")
+    cells = packed.selectExpr("values", f"inline(array({positions})) AS (pair, a, b)")
     both = cells.selectExpr("pair", "values[a] AS x", "values[b] AS y").dropna()
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))

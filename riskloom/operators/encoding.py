@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import quoted, string_array
 from riskloom.functions.scalar import as_column
-from riskloom.operators.columns import string_columns
-from riskloom.operators.features import FLAG, Measure
+from riskloom.operators.columns import numeric_columns, string_columns
+from riskloom.operators.features import FLAG, FeatureFrame, Measure, column_measures, pack
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshape import melt, stack_tables
@@ -132,21 +132,31 @@ def with_level_codes(frame: DataFrame, levels: Levels) -> DataFrame:
     )
 
 
-def indicator_names(column: str, values: Sequence[str]) -> list[str]:
-    """``<column>=<level>`` for each level, then ``<column>_nan`` for null."""
-    return [*(f"{column}={value}" for value in values), f"{column}_nan"]
+def with_indicators(
+    frame: DataFrame, numbers: Sequence[str], levels: Levels
+) -> tuple[DataFrame, list[Measure]]:
+    """The rows, and as measures over them the ``numbers`` and then every indicator.
 
-
-def indicator_measures(levels: Levels) -> list[Measure]:
-    """All indicators of a vocabulary, over a frame that went through ``with_level_codes``."""
-    measures = []
+    A column's indicators are named ``<column>=<level>``, and last ``<column>_nan`` for null.
+    """
+    measures = column_measures(frame, numbers)
     for column, values in levels.items():
-        codes = [*range(1, len(values) + 1), "NULL"]
+        codes = {f"{column}={value}": code for code, value in enumerate(values, 1)}
         measures += [
             Measure(name, f"({code_column(column)} <=> {code})", FLAG)
-            for name, code in zip(indicator_names(column, values), codes)
+            for name, code in (codes | {f"{column}_nan": "NULL"}).items()
         ]
-    return measures
+    return with_level_codes(frame, levels), measures
+
+
+def one_hot_encode(
+    frame: DataFrame, ids: Sequence[str], levels: Levels | None = None
+) -> FeatureFrame:
+    """Every number but the ``ids``, then the indicators of ``levels`` or of all text columns."""
+    if levels is None:
+        levels = fit_levels({"table": frame.drop(*ids)})["table"]
+    rows, measures = with_indicators(frame, numeric_columns(frame, exclude=ids), levels)
+    return pack(rows, ids, measures)
 
 
 def active_indicators(columns: Sequence[str]) -> Column:

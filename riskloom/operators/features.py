@@ -65,6 +65,10 @@ class FeatureFrame:
         renamed = (replace(feature, name=prefix + feature.name) for feature in self.features)
         return replace(self, features=tuple(renamed))
 
+    def in_block(self, block: str) -> FeatureFrame:
+        """The same rows with every feature marked as coming from ``block``."""
+        return replace(self, features=tuple(replace(f, block=block) for f in self.features))
+
     def slots(self, names: Sequence[str]) -> list[int]:
         """Where the named features lie in the array."""
         positions = {name: slot for slot, name in enumerate(self.names)}
@@ -72,7 +76,7 @@ class FeatureFrame:
 
     def columns(self, names: Sequence[str]) -> list[Column]:
         """The named features as columns, under their own names and types."""
-        return [F.expr(self._column_sql(slot, name)) for slot, name in zip(self.slots(names), names)]
+        return [F.expr(sql) for sql in map(self._column_sql, self.slots(names), names)]
 
     def values(self, names: Sequence[str]) -> Column:
         """The named features as one array."""
@@ -88,12 +92,6 @@ class FeatureFrame:
         columns = starmap(self._column_sql, enumerate(self.column_names(max_length)))
         return self.rows.selectExpr(*map(quoted, self.id_columns), *columns)
 
-    def from_wide(self, table: DataFrame) -> FeatureFrame:
-        """The same features, read from a table that ``wide`` gave."""
-        ids = self.id_columns
-        packed = pack(table, ids, column_measures(table, table.columns[len(ids) :]))
-        return replace(self, rows=packed.rows)
-
     def long(self) -> DataFrame:
         """One row per input row and feature whose value is not null."""
         ids = self.id_columns
@@ -132,13 +130,11 @@ def column_measures(frame: DataFrame, columns: Sequence[str]) -> list[Measure]:
     return [Measure(name, quoted(name), types[name]) for name in columns]
 
 
-def pack(
-    frame: DataFrame, ids: Sequence[str], measures: Sequence[Measure], block: str = ""
-) -> FeatureFrame:
+def pack(frame: DataFrame, ids: Sequence[str], measures: Sequence[Measure]) -> FeatureFrame:
     """Evaluate the measures into one array beside the ``ids`` columns."""
     values = ", ".join(f"CAST({measure.sql} AS double)" for measure in measures)
     rows = frame.selectExpr(*map(quoted, ids), f"array({values}) AS {FEATURES}")
-    return FeatureFrame(rows, tuple(Feature(m.name, m.dtype, block) for m in measures))
+    return FeatureFrame(rows, tuple(Feature(measure.name, measure.dtype) for measure in measures))
 
 
 def concat_arrays(widths: dict[str, int]) -> str:

@@ -1,12 +1,12 @@
 """Arrears over time, from the monthly snapshots.
 
-Every job first reduces the snapshots to one row per month. That settles repeats and conflicts,
-and bounds each window by the length of the calendar, not by anyone's number of rows.
+Before any window, the snapshots are reduced to one row per month. That settles repeats and
+conflicts, and bounds the window by the length of the calendar, not by anyone's number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.reshape import stack_tables, union_all
@@ -67,23 +67,41 @@ def arrears_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     A month without a snapshot ends a run, but does not cure it.
     """
     snapshots = _own_snapshots(spark, data_dir).where("sk_dpd IS NOT NULL")
-    months = snapshots.groupBy("source", LOAN, MONTH).agg(F.max("sk_dpd").alias("dpd"))
-    in_order = Window.partitionBy("source", LOAN).orderBy(MONTH)
+    account = ["source", LOAN]
     month = F.col(MONTH).cast("bigint")
-    overdue = months.withColumn("next_month", F.lead(MONTH).over(in_order)).where("dpd > 0")
-    return (
+    in_order = Window.partitionBy(*account).orderBy(MONTH)
+    streaks = (
+        snapshots.where("sk_dpd > 0")
+        .groupBy(*account, MONTH)
+        .agg(F.max("sk_dpd").alias("dpd"))
         # Month minus position stays the same exactly as long as the months are consecutive.
-        overdue.withColumn("streak", month - F.row_number().over(in_order))
-        .groupBy("source", LOAN, "streak")
+        .withColumn("streak", month - F.row_number().over(in_order))
+        .groupBy(*account, "streak")
         .agg(
             F.min(MONTH).alias("first_month"),
             F.max(MONTH).alias("last_month"),
             F.count("*").cast("int").alias("n_months"),
             F.max("dpd").alias("max_dpd"),
-            F.max("next_month").eqNullSafe(F.max(month) + 1).alias("cured"),
         )
         .drop("streak")
     )
+    # Of all other snapshots, by far the most, only one bit per month crosses the shuffle.
+    word, bit = _month_bit(month)
+    reported = snapshots.groupBy(*account, word).agg(F.bit_or(bit).alias("reported"))
+    next_word, next_bit = _month_bit(F.col("last_month").cast("bigint") + 1)
+    cured = F.col("reported").bitwiseAND(next_bit).eqNullSafe(next_bit)
+    return (
+        streaks.select("*", next_word)
+        .join(reported, [*account, "word"], "left")
+        .select(*streaks.columns, cured.alias("cured"))
+    )
+
+
+def _month_bit(month: Column) -> tuple[Column, Column]:
+    """A month's place in a bit set: the number of its 64-bit ``word``, and its bit in that."""
+    position = month.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    return F.shiftright(month, 6).alias("word"), bit
 
 
 def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:

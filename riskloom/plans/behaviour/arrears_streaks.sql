@@ -2,8 +2,8 @@ WITH months AS (
     SELECT source, sk_id_prev, months_balance, max(sk_dpd) AS dpd
     FROM ${own_snapshots} WHERE sk_dpd IS NOT NULL GROUP BY ALL
 ), overdue AS (
-    SELECT *, months_balance
-              - row_number() OVER (PARTITION BY source, sk_id_prev ORDER BY months_balance) AS streak
+    SELECT *, months_balance - row_number() OVER (
+               PARTITION BY source, sk_id_prev ORDER BY months_balance) AS streak
     FROM months WHERE dpd > 0
 ), streaks AS (
     SELECT source, sk_id_prev, min(months_balance) AS first_month,

@@ -37,7 +37,8 @@ def debt_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         "loan_debt": (running, F.col("cnt_instalment_future") * F.col("amt_annuity")),
     }
     debts = union_all(
-        rows.select(APPLICANT, nan_to_null(debt).alias(name)) for name, (rows, debt) in terms.items()
+        rows.select(APPLICANT, nan_to_null(debt).alias(name))
+        for name, (rows, debt) in terms.items()
     )
     totals = debts.groupBy(APPLICANT).agg(*(F.sum(name).alias(name) for name in terms))
     total_debt = F.col("bureau_debt") + F.col("card_debt") + F.col("loan_debt")

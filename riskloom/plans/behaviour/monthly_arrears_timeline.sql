@@ -10,7 +10,8 @@ WITH snapshots AS (
     FROM snapshots WHERE sk_id_curr IS NOT NULL AND months_balance IS NOT NULL GROUP BY ALL
 )
 SELECT *,
-       (sum(n_overdue) OVER (so_far RANGE BETWEEN 5 PRECEDING AND CURRENT ROW))::BIGINT AS overdue_6,
+       (sum(n_overdue) OVER (so_far RANGE BETWEEN 5 PRECEDING AND CURRENT ROW))::BIGINT
+           AS overdue_6,
        months_balance - max(months_balance) FILTER (n_overdue > 0) OVER so_far
            AS months_since_overdue
 FROM months

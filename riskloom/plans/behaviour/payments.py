@@ -93,10 +93,7 @@ def time_decayed_payments(
 
     def decayed(half_life: int) -> Column:
         weight = F.col(f"weight_{half_life}")
-        means = (
-            F.try_divide(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight))).alias(name)
-            for name, value in measures.items()
-        )
+        means = (_weighted_mean(value, weight).alias(name) for name, value in measures.items())
         total = F.sum(weight).alias("weight_sum")
         return F.struct(F.lit(half_life).alias("half_life"), total, *means)
 
@@ -110,6 +107,10 @@ def time_decayed_payments(
     )
 
 
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return F.try_divide(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight)))
+
+
 def payment_timing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each applicant's late, early, on-time and undated payments separately."""
     paid, due = F.col("days_entry_payment"), F.col("days_instalment")

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import map_concurrently
 from riskloom.functions.names import quoted
 from riskloom.functions.rowwise import row_null_count, row_sum
-from riskloom.operators.aggregates import (
-    SEGMENT,
-    SNAPSHOT_STATISTICS,
-    Rollup,
-    assign_segments,
-    spread_segments,
-)
+from riskloom.operators.aggregates import attach_child_rollup, group_statistics
 from riskloom.operators.cleaning import (
     coerce_numeric,
     nans_to_null,
@@ -24,8 +18,8 @@ from riskloom.operators.cleaning import (
     sentinels_to_null,
 )
 from riskloom.operators.columns import require_columns
-from riskloom.operators.encoding import code_column, indicator_measures, with_level_codes
-from riskloom.operators.features import FeatureFrame, Measure, attach_blocks, column_measures, pack
+from riskloom.operators.encoding import one_hot_encode, with_indicators
+from riskloom.operators.features import FeatureFrame, Measure, attach_blocks
 from riskloom.operators.reshape import SPLIT
 from riskloom.plans.features.layout import Layout, TableLayout, named_inputs
 from riskloom.plans.features.profiles import ApplicationBlock, HistoryBlock, Profile, Snapshots
@@ -60,26 +54,18 @@ def application_features(
     block: ApplicationBlock, applications: DataFrame, layout: Layout
 ) -> FeatureFrame:
     """Each application's numbers, derived columns and indicators, in that order."""
-    levels = layout[APPLICATION].levels
     rows = derive_application_columns(block, applications, layout)
-    numbers = [name for name in rows.columns if name not in (*APPLICATION_IDS, *levels)]
-    measures = column_measures(rows, numbers) + indicator_measures(levels)
-    return pack(with_level_codes(rows, levels), APPLICATION_IDS, measures, APPLICATION)
+    return one_hot_encode(rows, APPLICATION_IDS, layout[APPLICATION].levels).in_block(APPLICATION)
 
 
 def attach_snapshots(
-    parent: DataFrame, snapshots: Snapshots, table: DataFrame, inputs: TableLayout
+    parent: DataFrame, snapshots: Snapshots, tables: Mapping[str, DataFrame], layout: Layout
 ) -> tuple[DataFrame, list[Measure]]:
-    """Left-join each parent row to the statistics of its snapshots, and list those statistics.
-
-    The snapshots are aggregated first, so the join is one to one.
-    """
+    """Left-join each parent row to the statistics of its snapshots, and list those statistics."""
+    table, inputs = tables[snapshots.table], layout[snapshots.table]
     require_columns(table, [snapshots.key, *inputs.columns], snapshots.table)
-    rows = with_level_codes(_tidy(table, inputs), inputs.levels)
-    measures = column_measures(rows, inputs.numbers) + indicator_measures(inputs.levels)
-    rollup = Rollup(snapshots.prefix)
-    statistics = rollup.statistics(measures, SNAPSHOT_STATISTICS, f"{snapshots.prefix}_")
-    return parent.join(rollup.aggregate(rows, [snapshots.key]), snapshots.key, "left"), statistics
+    rows, measures = with_indicators(_tidy(table, inputs), inputs.numbers, inputs.levels)
+    return attach_child_rollup(parent, rows, snapshots.key, snapshots.prefix, measures)
 
 
 def count_names(block: HistoryBlock, name: str, layout: Layout) -> list[str]:
@@ -91,38 +77,25 @@ def count_names(block: HistoryBlock, name: str, layout: Layout) -> list[str]:
 def history_features(
     block: HistoryBlock, tables: Mapping[str, DataFrame], layout: Layout
 ) -> FeatureFrame:
-    """One row per applicant id in a history table, known applicant or not.
-
-    Features run by segment, then measure, then statistic, with level counts last.
-    """
-    inputs = layout[block.table]
-    require_columns(tables[block.table], {*named_inputs(block), *inputs.columns}, block.table)
-    rows = sentinels_to_null(_tidy(tables[block.table], inputs), block.sentinels)
+    """One row per applicant id in a history table, known applicant or not."""
+    table, inputs = tables[block.table], layout[block.table]
+    require_columns(table, {*named_inputs(block), *inputs.columns}, block.table)
+    rows = sentinels_to_null(_tidy(table, inputs), block.sentinels)
     rows = rows.withColumns({name: formula.column() for name, formula in block.derived.items()})
-    rows = with_level_codes(rows, inputs.levels)
-    measures = column_measures(rows, [*inputs.numbers, *block.derived])
-    if block.counted is None:
-        measures += indicator_measures(inputs.levels)
+    encoded = inputs.levels if block.encodes_text else {}
+    rows, measures = with_indicators(rows, [*inputs.numbers, *block.derived], encoded)
     if block.snapshots:
-        child = block.snapshots.table
-        rows, from_snapshots = attach_snapshots(rows, block.snapshots, tables[child], layout[child])
+        rows, from_snapshots = attach_snapshots(rows, block.snapshots, tables, layout)
         measures += from_snapshots
-
-    rollup = Rollup(block.prefix)
-    outputs = rollup.statistics(measures, block.statistics)
-    for name, column in (block.counted or {}).items():
-        names = [f"{name}_count={level}" for level in inputs.levels[column]]
-        outputs += rollup.level_counts(code_column(column), names)
-
-    keys = [APPLICANT]
-    if block.segments:
-        members = (F.col(column) == value for column, value in block.segments.values())
-        rows = assign_segments(rows, [F.lit(True), *members])
-        keys.append(SEGMENT)
-    summary = pack(rollup.aggregate(rows, keys), keys, outputs, block.name)
-    if block.segments:
-        return spread_segments(summary, APPLICANT, block.prefixes)
-    return summary.with_prefix(f"{block.prefix}_")
+    return group_statistics(
+        rows,
+        APPLICANT,
+        block.prefix,
+        measures,
+        block.statistics,
+        segments={prefix: F.col(name) == value for prefix, (name, value) in block.segments.items()},
+        counts={name: (column, inputs.levels[column]) for name, column in block.counted.items()},
+    ).in_block(block.name)
 
 
 def feature_table(

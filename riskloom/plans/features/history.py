@@ -18,7 +18,7 @@ from riskloom.plans.features.layout import Layout, fit_layout
 from riskloom.plans.features.profiles import FULL, LIGHT, HistoryBlock, Profile
 from riskloom.sources.schemas import ACCOUNT, APPLICANT
 from riskloom.sources.tables import read_tables
-from riskloom.sources.workspace import output_folder, write_table
+from riskloom.sources.workspace import materialize, output_folder, write_table
 
 
 def bureau_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,8 +91,8 @@ def account_snapshot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     block = FULL.block("bureau")
     child = block.snapshots
     tables = read_tables(spark, data_dir, block.tables)
-    inputs = fit_layout([block], tables)[child.table]
-    rows, statistics = attach_snapshots(tables[block.table], child, tables[child.table], inputs)
+    layout = fit_layout([block], tables)
+    rows, statistics = attach_snapshots(tables[block.table], child, tables, layout)
     packed = pack(rows, [ACCOUNT, APPLICANT], statistics)
     names = _measure_names(packed.names, child.prefix, SNAPSHOT_STATISTICS)
     return packed.in_runs("run", ["min_value", "max_value", "mean_value", "n_snapshots"]).select(
@@ -109,7 +109,7 @@ def account_snapshot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_columns(features: FeatureFrame, block: HistoryBlock, layout: Layout) -> list[Column]:
     """A block's statistics as columns, and each counted category as a list of level and ``n``."""
     lists, counts = [], set()
-    for name, category in (block.counted or {}).items():
+    for name, category in block.counted.items():
         names = count_names(block, name, layout)
         counts.update(names)
         values = features.values(names)
@@ -129,10 +129,11 @@ def _store_block(
 ) -> tuple[FeatureFrame, Layout]:
     tables = read_tables(spark, data_dir, block.tables)
     layout = fit_layout([block], tables)
-    features = history_features(block, tables, layout)
+    features = history_features(block, tables, layout).transform(materialize)
     name = f"{block.name}_{profile.name}"
     path = f"{output_folder(spark, name, folder)}/{name}.parquet"
-    return features.from_wide(write_table(features.wide(profile.max_name_length), path)), layout
+    write_table(features.wide(profile.max_name_length), path)
+    return features, layout
 
 
 def _listed_rows(

@@ -43,7 +43,7 @@ def named_inputs(block: ApplicationBlock | HistoryBlock) -> set[str]:
     names.update(column for formula in block.derived.values() for column in formula.inputs)
     if isinstance(block, HistoryBlock):
         names.update(block.columns or ())
-        names.update((block.counted or {}).values())
+        names.update(block.counted.values())
         names.update(column for column, _ in block.segments.values())
         if block.snapshots:
             names.add(block.snapshots.key)
@@ -64,7 +64,7 @@ def fit_layout(
             continue
         if block.columns is not None:
             numbers[name] = list(block.columns)
-        if block.counted is not None:
+        if not block.encodes_text:
             keyed = categories[name].where(F.col(APPLICANT).isNotNull())
             categories[name] = keyed.select(*block.counted.values())
         if block.snapshots:

@@ -80,10 +80,10 @@ class Snapshots:
 class HistoryBlock:
     """How one history table becomes one row per applicant.
 
-    ``columns`` are the numeric inputs, or None for all that the table has. ``counted`` maps a
-    name to a category column whose levels are counted; where it is None, every text column
-    becomes indicators that take the same statistics as numbers. ``segments`` maps a further
-    prefix to the column and exact value of the rows for which all statistics are repeated.
+    ``columns`` are the numeric inputs, or None for all that the table has. With
+    ``encodes_text`` every text column becomes indicators that take the same statistics.
+    ``counted`` maps a name to a category column whose levels are counted. ``segments`` maps a
+    further prefix to the column and exact value of the rows for which everything is repeated.
     """
 
     name: str
@@ -93,7 +93,8 @@ class HistoryBlock:
     derived: Mapping[str, Formula]
     columns: tuple[str, ...] | None = None
     sentinels: Mapping[str, object] = field(default_factory=dict)
-    counted: Mapping[str, str] | None = None
+    encodes_text: bool = False
+    counted: Mapping[str, str] = field(default_factory=dict)
     segments: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     snapshots: Snapshots | None = None
 
@@ -240,6 +241,7 @@ FULL = Profile(
             prefix="buro",
             statistics=FULL_STATISTICS,
             derived=BUREAU_FORMULAS,
+            encodes_text=True,
             segments={"active": ("credit_active", "Active"), "closed": ("credit_active", "Closed")},
             snapshots=Snapshots("bureau_balance", ACCOUNT, "bb"),
         ),
@@ -250,16 +252,35 @@ FULL = Profile(
             statistics=FULL_STATISTICS,
             derived=PREVIOUS_FORMULAS,
             sentinels=PREVIOUS_SENTINELS,
+            encodes_text=True,
             segments={
                 "prev_approved": ("name_contract_status", "Approved"),
                 "prev_refused": ("name_contract_status", "Refused"),
             },
         ),
-        HistoryBlock("pos", "pos_cash_balance", "pos", FULL_STATISTICS, POS_FORMULAS),
         HistoryBlock(
-            "installments", "installments_payments", "ins", FULL_STATISTICS, PAYMENT_FORMULAS
+            name="pos",
+            table="pos_cash_balance",
+            prefix="pos",
+            statistics=FULL_STATISTICS,
+            derived=POS_FORMULAS,
+            encodes_text=True,
+        ),
+        HistoryBlock(
+            name="installments",
+            table="installments_payments",
+            prefix="ins",
+            statistics=FULL_STATISTICS,
+            derived=PAYMENT_FORMULAS,
+        ),
+        HistoryBlock(
+            name="credit_card",
+            table="credit_card_balance",
+            prefix="cc",
+            statistics=FULL_STATISTICS,
+            derived=CARD_FORMULAS,
+            encodes_text=True,
         ),
-        HistoryBlock("credit_card", "credit_card_balance", "cc", FULL_STATISTICS, CARD_FORMULAS),
     ),
     max_name_length=180,
 )
@@ -313,7 +334,6 @@ LIGHT = Profile(
             statistics=LIGHT_STATISTICS,
             derived=PAYMENT_FORMULAS,
             columns=LIGHT_PAYMENT_COLUMNS,
-            counted={},
         ),
         HistoryBlock(
             name="credit_card",

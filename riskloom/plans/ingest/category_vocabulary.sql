@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT CASE WHEN table_name LIKE 'application%' THEN 'application' ELSE table_name END AS source,
+    SELECT CASE WHEN table_name LIKE 'application%' THEN 'application' ELSE table_name END
+               AS source,
            column_name, text AS level
     FROM ${source_cells}
     WHERE data_type = 'string'

@@ -8,7 +8,8 @@ WITH cells AS (
 SELECT file_name, position, count(*) AS n_lines, count(*) - count(text) AS n_missing,
        CASE WHEN n_missing = 0 AND bool_and(regexp_full_match(text, '[+-]?[0-9]{1,18}'))
             THEN 'bigint'
-            WHEN bool_and(regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+            WHEN bool_and(regexp_full_match(
+                     text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
                  IS NOT FALSE
             THEN 'double'
             WHEN n_missing = 0 AND bool_and(text IN ('True', 'False')) THEN 'boolean'

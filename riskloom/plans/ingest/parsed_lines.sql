@@ -11,7 +11,8 @@ WITH judged AS (
     FROM judged
 ), numbers AS (
     SELECT *,
-           [CASE WHEN regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+           [CASE WHEN regexp_full_match(
+                          text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                  THEN try_cast(text AS DOUBLE)
                  WHEN trim(text, ' ') = 'True' THEN 1
                  WHEN trim(text, ' ') = 'False' THEN 0 END

@@ -30,7 +30,8 @@ def logistic_baseline(
     """
     names = ["application_train", "installments_payments"]
     train, payments = read_tables(spark, data_dir, names).values()
-    lateness = applicant_payments(payments).groupBy(APPLICANT).agg(F.avg("days_late").alias("days_late"))
+    mean_delay = F.avg("days_late").alias("days_late")
+    lateness = applicant_payments(payments).groupBy(APPLICANT).agg(mean_delay)
     rows = materialize(
         with_burden(clean_numbers(train))
         .withColumn("log_burden", F.log("credit_income_ratio"))

@@ -75,6 +75,6 @@ def _input_vector(inputs: TableLayout) -> Column:
         {"idx": index, "num_vals": max(len(levels) + 1, 2)}
         for index, levels in enumerate(inputs.levels.values())
     ]
-    attributes = {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(inputs.columns)}
+    attributes = {"attrs": {"nominal": nominal}, "num_attrs": len(inputs.columns)}
     vector = model_input(F.expr(f"array({', '.join(codes + numbers)})"))
     return vector.alias("features", metadata={"ml_attr": attributes})

@@ -52,7 +52,9 @@ def with_folds(features: FeatureFrame, folds: DataFrame) -> FeatureFrame:
     return features.transform(lambda rows: rows.join(assigned, is_own, "left").drop("_assigned"))
 
 
-def folded_features(spark: SparkSession, data_dir: str, profile: Profile, seed: int) -> FeatureFrame:
+def folded_features(
+    spark: SparkSession, data_dir: str, profile: Profile, seed: int
+) -> FeatureFrame:
     """A profile's feature table with stratified folds, computed once for all that follows."""
     features, _ = build_features(spark, data_dir, profile)
     return with_folds(features, stratified_folds(spark, data_dir, seed)).transform(materialize)

@@ -84,7 +84,9 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables["bureau_balance"] = tables["bureau"].join(reported, ACCOUNT)
     # One bit per table lets a single aggregation, and a single join, serve all six.
     bits = {table: 1 << number for number, table in enumerate(COVERAGE_FLAGS)}
-    marks = union_all(tables[t].select(APPLICANT, F.lit(bit).alias("bit")) for t, bit in bits.items())
+    marks = union_all(
+        tables[table].select(APPLICANT, F.lit(bit).alias("bit")) for table, bit in bits.items()
+    )
     sources = marks.groupBy(APPLICANT).agg(F.bit_or("bit").alias("sources"))
     flags = (
         F.col("sources").bitwiseAND(bit).eqNullSafe(bit).alias(COVERAGE_FLAGS[table])

@@ -22,6 +22,7 @@ from riskloom.sources.schemas import (
 )
 from riskloom.sources.tables import read_applications, read_table, read_tables
 
+_COUNT_FIGURES = {"n_rows": "count(1)", "n_null": "count_if({x} IS NULL)"}
 _NUMBER_FIGURES = {
     "n_zero": "count_if({x} = 0)",
     "min_value": "CAST(min({x}) AS double)",
@@ -43,7 +44,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     def profile(table: DataFrame) -> DataFrame:
         numbers = numeric_columns(table)
         figures = {
-            name: {"data_type": f"'{dtype}'", "n_rows": "count(1)", "n_null": "count_if({x} IS NULL)"}
+            name: {"data_type": f"'{dtype}'"}
+            | _COUNT_FIGURES
             | (_NUMBER_FIGURES if name in numbers else dict.fromkeys(_NUMBER_FIGURES, "NULL"))
             for name, dtype in table.dtypes
         }

@@ -31,9 +31,8 @@ def stream_application_intake(
     recognise resends at any delay, the state keeps a 32-byte digest of every line.
     """
     lines = read_feed(spark, landing_dir, "application_lines", pace).where("sent_at IS NOT NULL")
-    parsed = parse_lines(lines).select(
-        "sent_at", F.unhex(F.sha2("line", 256)).alias("digest"), "outcome", "amt_credit", "ext_source_2"
-    )
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    parsed = parse_lines(lines).select("sent_at", digest, "outcome", "amt_credit", "ext_source_2")
     is_ok = F.col("outcome") == OK
     days = (
         parsed.dropDuplicates(["sent_at", "digest"])

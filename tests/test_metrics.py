@@ -49,9 +49,8 @@ def test_exact_auc_equals_counting_all_pairs(spark, groups):
 
 def test_pair_counts_do_not_overflow_with_billions_of_rows(spark):
     n = 50_000_000_000
-    ranges = small_table(
-        spark, [(0, n, 0), (1, 0, n), (2, 3 * n, 0)], f"{RANGE} int, n_positive long, n_negative long"
-    ).withColumns({"half_wins": F.lit(0), "n_unscored": F.lit(0)})
+    schema = f"{RANGE} int, n_positive long, n_negative long, n_unscored long, half_wins long"
+    ranges = small_table(spark, [(0, n, 0, 0, 0), (1, 0, n, 0, 0), (2, 3 * n, 0, 0, 0)], schema)
     assert auc_of_ranges(ranges, []).first().auc == 0.75
 
 

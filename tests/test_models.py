@@ -174,7 +174,8 @@ def test_training_on_noise_stops_early_and_learns_nothing(spark):
     for fit in fits:
         assert len(fit.curve) == fit.best_iteration + settings.patience
         assert len(fit.grown.trees) < len(fit.curve) + settings.trees_per_step
-    assert pooled_results(noise.data, F.col("y"), {0: fits})[0].oof_auc == pytest.approx(0.5, abs=0.07)
+    pooled = pooled_results(noise.data, F.col("y"), {"only": fits})["only"]
+    assert pooled.oof_auc == pytest.approx(0.5, abs=0.07)
 
 
 def test_importance_counts_splits_and_breaks_ties_by_name(spark):

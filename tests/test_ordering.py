@@ -21,7 +21,8 @@ def skewed_rows():
     """Half of the rows share one group, and half of all values are the same."""
     chance = random.Random(1)
     groups = ["hot"] * 6 + [None, None, "a", "b", "y", "z"]
-    return [(n, chance.choice(groups), chance.choice([5, chance.randrange(12)])) for n in range(600)]
+    values = [5] * 10 + list(range(12))
+    return [(number, chance.choice(groups), chance.choice(values)) for number in range(600)]
 
 
 @pytest.mark.parametrize("by", [["part"], []])

@@ -24,7 +24,8 @@ def test_nan_becomes_null_and_types_stay(spark):
 
 
 def test_coerce_numeric(spark):
-    frame = small_table(spark, [(True, "1.5", "k"), (None, "x", "k")], "b boolean, s string, k string")
+    rows = [(True, "1.5", "k"), (None, "x", "k")]
+    frame = small_table(spark, rows, "b boolean, s string, k string")
     assert rows_of(cleaning.coerce_numeric(frame, ["k"])) == [(1, 1.5, "k"), (None, None, "k")]
 
 
@@ -65,9 +66,8 @@ def test_indicators_cover_known_levels_and_null(spark):
     known = small_table(spark, zip(["b", "a", "B"]), "c string")
     levels = encoding.fit_levels({"t": known})["t"]
     frame = small_table(spark, enumerate(["b", "a", None, "new"]), "id int, c string")
-    packed = pack(
-        encoding.with_level_codes(frame, levels), ["id"], encoding.indicator_measures(levels)
-    )
+    packed = encoding.one_hot_encode(frame, ["id"], levels)
+    assert packed.names == encoding.one_hot_encode(known, []).names
     assert packed.names == ["c=B", "c=a", "c=b", "c_nan"]
     wide = packed.wide(180)
     assert wide.columns == ["id", "c_B", "c_a", "c_b_1", "c_nan"]

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.aggregates import FULL_STATISTICS, SNAPSHOT_STATISTICS, Rollup
+from riskloom.operators.aggregates import SNAPSHOT_STATISTICS, group_statistics
 from riskloom.operators.features import FLAG, Measure, attach_blocks, column_measures, pack
 from riskloom.operators.reshape import small_table
 from riskloom.plans.features.blocks import history_features
@@ -12,55 +12,48 @@ from tests.compare import rows_of
 from tests.tables import write_sources
 
 
-def rolled_up(spark, groups, value_type, describe):
+def rolled_up(spark, groups, value_type="int", **options):
     rows = [(key, value) for key, values in groups.items() for value in values]
-    rollup = Rollup("t")
-    measures = describe(rollup)
-    totals = rollup.aggregate(small_table(spark, rows, f"key int, x {value_type}"), ["key"])
-    return dict(pack(totals, ["key"], measures).rows.collect())
+    frame = small_table(spark, rows, f"key int, x {value_type}")
+    return dict(group_statistics(frame, "key", "all", **options).rows.collect())
 
 
 def test_a_group_without_values_sums_to_zero_and_null_keys_form_none(spark):
-    groups = {1: [1, 3, None], 2: [5], 3: [None], None: [9]}
-    found = rolled_up(
-        spark, groups, "int", lambda r: r.statistics([Measure("x", "x")], FULL_STATISTICS)
-    )
+    found = rolled_up(spark, {1: [1, 3, None], 2: [5], 3: [None], None: [9]})
     assert found == {1: [2, 3, 1, 4, 2], 2: [5, 5, 5, 5, None], 3: [None, None, None, 0, None]}
 
 
 def test_size_counts_rows_with_and_without_a_value(spark):
-    found = rolled_up(
-        spark,
-        {1: [1, 3, None]},
-        "int",
-        lambda r: r.statistics([Measure("x", "x")], SNAPSHOT_STATISTICS),
-    )
-    assert found == {1: [1, 3, 2, 3]}
+    assert rolled_up(spark, {1: [1, 3, None]}, statistics=SNAPSHOT_STATISTICS) == {1: [1, 3, 2, 3]}
 
 
 def test_statistics_of_a_flag_equal_those_of_its_number(spark):
     groups = {1: [1, 1, 0, 0], 2: [1], 3: [0, None, 0], 4: [None], 5: [1, 1, None]}
     measures = [Measure("flag", "x = 1", FLAG), Measure("number", "x")]
-    found = rolled_up(spark, groups, "int", lambda r: r.statistics(measures, FULL_STATISTICS))
-    for values in found.values():
+    for values in rolled_up(spark, groups, measures=measures).values():
         assert values[:5] == pytest.approx(values[5:])
 
 
 def test_variance_survives_a_large_offset(spark):
     groups = {1: [1e12 + 1, 1e12 + 2, 1e12 + 3]}
-    found = rolled_up(spark, groups, "double", lambda r: r.statistics([Measure("x", "x")], ["var"]))
-    assert found == {1: [1]}
+    assert rolled_up(spark, groups, "double", statistics=["var"]) == {1: [1]}
 
 
-def test_level_counts_are_null_only_if_no_level_is_known(spark):
-    groups = {1: [1, 1], 2: [2, None], 3: [None], 4: [0]}
-    found = rolled_up(spark, groups, "int", lambda r: r.level_counts("x", ["a", "b"]))
+def test_level_counts_are_null_only_if_every_category_is(spark):
+    groups = {1: ["a", "a"], 2: ["b", None], 3: [None], 4: ["new"]}
+    found = rolled_up(spark, groups, "string", counts={"x": ("x", ["a", "b"])})
     assert found == {1: [2, 0], 2: [0, 1], 3: [None, None], 4: [0, 0]}
 
 
-def test_an_unknown_statistic_is_refused():
+def test_segments_may_overlap(spark):
+    segments = {"positive": F.col("x") > 0, "large": F.col("x") > 5}
+    found = rolled_up(spark, {1: [-1, 2, 7], 2: [None, 3]}, statistics=["sum"], segments=segments)
+    assert found == {1: [8, 9, 7], 2: [3, 3, None]}
+
+
+def test_an_unknown_statistic_is_refused(spark):
     with pytest.raises(ValueError, match="median"):
-        Rollup("t").statistics([Measure("x", "x")], ["median"])
+        rolled_up(spark, {}, statistics=["median"])
 
 
 def test_blocks_attach_to_every_spine_row_once(spark):

@@ -2,7 +2,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from riskloom.operators.reshape import small_table
 from riskloom.sources import files, stored_table

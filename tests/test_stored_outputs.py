@@ -169,7 +169,8 @@ def test_a_refresh_can_bring_a_new_applicant_and_a_new_status(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     refresh.load_snapshots(table, snapshot(1, "Active"))
     refresh.merge_snapshots(table, snapshot(2, "New"), "next month")
-    assert rows_of(refresh.current_features(table).select("n_new", "pos_status_counts"), "n_new") == [
+    found = refresh.current_features(table).select("n_new", "pos_status_counts")
+    assert rows_of(found, "n_new") == [
         (0, [("Active", 1), ("New", 0)]),
         (1, [("Active", 0), ("New", 1)]),
     ]

@@ -29,8 +29,8 @@ def deliver(spark, tmp_path, monkeypatch):
         raise RuntimeError("stopped for the test")
 
     def run_all(job, table, deliveries, **options):
-        landing = tmp_path / "landing"
-        run = partial(JOBS[job], spark, landing, output_dir=tmp_path / "out", pace=Pace(1), **options)
+        landing, output = tmp_path / "landing", tmp_path / "output"
+        run = partial(JOBS[job], spark, landing, output_dir=output, pace=Pace(1), **options)
         for number, rows in enumerate(deliveries):
             write_rows(landing / f"{number}.parquet", table, rows)
             if number == 1:
