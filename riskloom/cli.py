@@ -60,8 +60,6 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
             "metavar": "NAME=VALUE,... | FILE.json",
             "help": "changes to %(default)s",
         }
-    elif isinstance(default, bool):
-        options["action"] = argparse.BooleanOptionalAction
     elif isinstance(default, tuple):
         options |= {"type": type(default[0]), "nargs": "+"}
     elif default is not None:

@@ -9,6 +9,7 @@ from riskloom.plans.ingest import application_lines, source_files, storage, voca
 from riskloom.plans.modelling import (
     baseline,
     deployment,
+    diagnostics,
     experiments,
     explanations,
     resumable,
@@ -56,6 +57,7 @@ JOBS = {
         default_rates.history_coverage,
         drift.train_test_numeric_drift,
         drift.train_test_category_drift,
+        drift.feature_drift_screen,
         profiling.column_profile,
         profiling.approx_distinct_profile,
         profiling.approx_feature_bins,
@@ -98,9 +100,13 @@ JOBS = {
         scoring_runs.risk_scoring_full,
         scoring_runs.risk_scoring_light,
         scoring_runs.feature_importance_top200,
-        scoring_runs.early_stopping_curve,
-        scoring_runs.residuals_by_segment,
         scoring_runs.run_summary,
+        scoring_runs.score_feature_tables,
+        scoring_runs.cv_scoring_full,
+        scoring_runs.cv_scoring_light,
+        diagnostics.early_stopping_curve,
+        diagnostics.residuals_by_segment,
+        diagnostics.score_bands,
         separability.train_test_separability,
         resumable.resume_cross_validation,
         deployment.train_scoring_model,

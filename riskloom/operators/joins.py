@@ -6,28 +6,23 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.sketches import frequent_values
+
 MAX_BROADCAST_ROWS = 200_000
 HOT_KEY_SHARE = 0.001
 
-# The sketch's counts are off by at most 3.5 / this many counters of all rows.
-_SKETCH_COUNTERS = 20_000
-
 
-def frequent_values(frame: DataFrame, value: Column, min_share: float) -> DataFrame:
-    """The non-null values whose estimated share of the non-null rows is at least ``min_share``.
+def narrow_to_keys(frames: Sequence[DataFrame], wanted: DataFrame) -> list[DataFrame]:
+    """Ahead of a join or grouping, drop the rows whose key is not in the one-column ``wanted``.
 
-    One pass with a frequent-items sketch of fixed size, so no row is shuffled. Gives ``value``,
-    ``estimated_rows`` (within 0.02% of ``table_rows``) and the exact ``table_rows``.
+    That pays only if the keys are few enough to broadcast. Otherwise the frames come back whole.
     """
-    most = int(1 / min_share) + 1
-    sketched = frame.select(value.alias("value")).where("value IS NOT NULL").selectExpr(
-        "count(1) AS table_rows", f"approx_top_k(value, {most}, {_SKETCH_COUNTERS}) AS top"
-    )
-    found = sketched.select("table_rows", F.inline("top").alias("value", "estimated_rows"))
-    return found.where(F.col("estimated_rows") >= min_share * F.col("table_rows"))
+    if wanted.count() > MAX_BROADCAST_ROWS:
+        return list(frames)
+    return [frame.join(F.broadcast(wanted), wanted.columns, "left_semi") for frame in frames]
 
 
 def lookup_join(

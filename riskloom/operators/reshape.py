@@ -74,8 +74,10 @@ def melt(
     return exploded.select(*keep, string_array(columns)[F.col("_position")].alias(name), value)
 
 
-def describe_columns(frame: DataFrame, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """One row of whole-table figures per column, all computed in a single pass.
+def describe_columns(
+    frame: DataFrame, figures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row of figures per column, for the whole table or each group, from a single pass.
 
     ``figures`` maps a column to its named aggregate expressions, in which ``{x}`` stands for it.
     """
@@ -83,7 +85,7 @@ def describe_columns(frame: DataFrame, figures: Mapping[str, Mapping[str, str]])
     for column, expressions in figures.items():
         fields = (f"{sql.format(x=quoted(column))} AS {name}" for name, sql in expressions.items())
         records.append(f"struct({', '.join(fields)})")
-    totals = frame.selectExpr(f"array({', '.join(records)}) AS records")
-    exploded = totals.select(F.posexplode("records").alias("position", "record"))
+    totals = frame.groupBy(*by).agg(F.expr(f"array({', '.join(records)}) AS records"))
+    exploded = totals.select(*by, F.posexplode("records").alias("position", "record"))
     names = string_array(figures)
-    return exploded.select(names[F.col("position")].alias("column_name"), "record.*")
+    return exploded.select(*by, names[F.col("position")].alias("column_name"), "record.*")

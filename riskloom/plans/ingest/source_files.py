@@ -14,20 +14,19 @@ from riskloom.sources.workspace import output_folder
 
 
 def load_source_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_breaks: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the eight CSV sources under their declared schemas and report control totals.
 
     A header that differs from the schema fails the load. Each table replaces that of an earlier
-    load into the same folder, which every other job can then take as its input. Pass
-    ``line_breaks=False`` if no text value holds one, so that large files can be split.
+    load into the same folder, which every other job can then take as its input.
     """
     folder = output_folder(spark, "source_tables", output_dir)
 
     def load(name: str) -> DataFrame:
         path = find_csv(spark, data_dir, name)
         table = StoredTable(spark, f"{folder}/{name}")
-        table.replace(read_declared_csv(spark, path, SOURCE_SCHEMAS[name], line_breaks))
+        table.replace(read_declared_csv(spark, path, SOURCE_SCHEMAS[name]))
         return control_totals(table.read())
 
     totals = map_concurrently(spark, load, SOURCE_TABLES)

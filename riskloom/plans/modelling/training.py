@@ -7,13 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.cross_validation import cross_validate
 from riskloom.models.settings import BoostingSettings
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.folds import FOLD
 from riskloom.operators.reshape import SPLIT, TRAIN
+from riskloom.plans.common import defaulted
 from riskloom.plans.evaluation.ranking import stratified_folds
 from riskloom.plans.features.profiles import Profile
 from riskloom.plans.features.tables import build_features
+from riskloom.plans.modelling.outputs import Run
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.workspace import materialize
 
@@ -60,6 +63,15 @@ def folded_features(
     return with_folds(features, stratified_folds(spark, data_dir, seed)).transform(materialize)
 
 
+def run_profile(
+    spark: SparkSession, data_dir: str, profile: Profile, settings: BoostingSettings
+) -> Run:
+    """Build a profile's features and train its five fold models."""
+    features = folded_features(spark, data_dir, profile, settings.seed)
+    fits = cross_validate(features, defaulted(), settings)
+    return Run(profile.name, profile.description, features, fits)
+
+
 def of_split(features: FeatureFrame, split: str) -> FeatureFrame:
     """The training rows, or those to be scored."""
     return features.transform(lambda rows: rows.where(F.col(SPLIT) == split))

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import string_array
+from riskloom.operators.features import FEATURES
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.reshape import SPLIT, TEST, TRAIN, with_every_key
 from riskloom.plans.common import category_cells, number_cells, number_inputs
+from riskloom.plans.features.profiles import LIGHT
+from riskloom.plans.features.tables import build_features
 from riskloom.sources.tables import read_applications
 from riskloom.sources.workspace import materialize
 
@@ -51,6 +55,21 @@ def train_test_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_every_key(drift, "column_name", number_inputs(applications))
 
 
+def feature_drift_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every light model input between training and new applicants.
+
+    Unlike the raw columns, this shows drift in the history and any that the features add.
+    """
+    features, _ = build_features(spark, data_dir, LIGHT)
+    cells = features.rows.select(SPLIT, F.posexplode(FEATURES).alias("slot", "value"))
+    drift = numeric_drift(cells, "slot")
+    return drift.select(
+        string_array(features.names)[F.col("slot")].alias("feature"),
+        string_array(feature.block for feature in features.features)[F.col("slot")].alias("source"),
+        *drift.columns[1:],
+    )
+
+
 def train_test_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare category shares between training and new applicants, and find one-sided levels.
 

@@ -10,8 +10,8 @@ from riskloom.functions.scalar import as_column
 from riskloom.operators.cleaning import nans_to_null, sentinels_to_null
 from riskloom.operators.columns import numeric_columns
 from riskloom.operators.correlation import pairwise_correlations
-from riskloom.operators.joins import frequent_values
 from riskloom.operators.reshape import SPLIT, TEST, TRAIN, describe_columns, stack_tables
+from riskloom.operators.sketches import distinct_counts, frequent_values
 from riskloom.plans.common import clean_numbers, number_cells, training_default_rate
 from riskloom.sources.schemas import (
     APPLICANT,
@@ -31,9 +31,6 @@ _NUMBER_FIGURES = {
     "std_value": "stddev_samp({x})",
 }
 
-# 2 ** 14 registers give a standard error of 0.8%, in 16 KB per column.
-_SKETCH_BITS = 14
-
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column in one pass per table: type, gaps, range, mean and spread.
@@ -56,32 +53,22 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every source column's distinct values, to foresee table widths and group counts.
-
-    One HyperLogLog sketch per column is all that is shuffled.
-    """
-    sketch = f"hll_sketch_agg(IF({{x}} IS NULL, NULL, xxhash64({{x}})), {_SKETCH_BITS})"
-    figures = {
-        "n_values": "count({x})",
-        "n_distinct": f"least(hll_sketch_estimate({sketch}), count({{x}}))",
-    }
-    profiles = {
-        name: describe_columns(nans_to_null(table), dict.fromkeys(table.columns, figures))
-        for name, table in read_tables(spark, data_dir, SOURCE_TABLES).items()
-    }
-    return stack_tables(profiles, "table_name")
+    """Estimate every source column's distinct values, to foresee table widths and group counts."""
+    tables = read_tables(spark, data_dir, SOURCE_TABLES)
+    counts = {name: distinct_counts(nans_to_null(table)) for name, table in tables.items()}
+    return stack_tables(counts, "table_name")
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str, n_bins: int = 255) -> DataFrame:
     """Find equal-frequency bin boundaries of each numeric application column, as trees need them.
 
-    Each boundary is a value of the column, within 0.01% of the rows of its true position.
+    Each boundary is a value of the column, within 0.025% of the rows of its true position.
     """
     cells = number_cells(read_table(spark, data_dir, "application_train"), [])
     shares = ", ".join(f"{boundary / n_bins}D" for boundary in range(1, n_bins))
     sketches = cells.groupBy("column_name").agg(
         F.count("value").alias("n_values"),
-        F.expr(f"percentile_approx(value, array({shares}), 10000)").alias("boundaries"),
+        F.expr(f"percentile_approx(value, array({shares}), 4000)").alias("boundaries"),
     )
     bins = sketches.select("*", F.posexplode("boundaries").alias("index", "upper_value"))
     boundary = (F.col("index") + 1).alias("boundary")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,48 +27,50 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**_DIALECT).csv(path)
 
 
-def read_declared_csv(
-    spark: SparkSession, path: str, schema: Mapping[str, str], line_breaks: bool = True
-) -> DataFrame:
+def read_declared_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
     """Read a file, or a folder of files, whose headers list exactly the columns of ``schema``.
 
     Missing-value tokens become null. Reading fails on another header, a record of another
     length, or a value that does not fit its type.
-
-    A file whose text values may hold line breaks is read by one task. Pass
-    ``line_breaks=False`` for sources that have none, and large files are split as well.
     """
-    text = _read_text(spark, path, schema, line_breaks and "string" in schema.values())
-    return text.select(*(_typed(name, data_type) for name, data_type in schema.items()))
+    text = _read_text(spark, path, schema, _options_for(spark, path))
+    return text.select(*starmap(_typed, schema.items()))
 
 
 def scan_csv(
-    spark: SparkSession,
-    path: str,
-    known_types: Mapping[str, str] | None = None,
-    line_breaks: bool = True,
+    spark: SparkSession, path: str, known_types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read whatever columns the header names, in lower case.
 
     Columns outside ``known_types`` get the narrowest type that all their values fit.
     """
-    header = spark.read.options(**_DIALECT, multiLine=line_breaks).csv(path).columns
-    types = {name.lower(): (known_types or {}).get(name.lower()) for name in header}
-    unknown = [name for name, data_type in types.items() if data_type is None]
+    options = _options_for(spark, path)
+    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
+    text = _read_text(spark, path, header, options)
+    types = {name: (known_types or {}).get(name) for name in header}
+    unknown = [name for name in header if types[name] is None]
     if unknown:
-        inferred = [type_of_kinds(F.bit_or(field_kind(as_column(name)))) for name in unknown]
-        found = _read_text(spark, path, types, line_breaks).agg(*inferred).first()
-        types.update(zip(unknown, found))
-    return read_declared_csv(spark, path, types, line_breaks)
+        inferred = (type_of_kinds(F.bit_or(field_kind(as_column(name)))) for name in unknown)
+        types.update(zip(unknown, text.agg(*inferred).first()))
+    return text.select(*starmap(_typed, types.items()))
+
+
+def _options_for(spark: SparkSession, path: str) -> dict[str, object]:
+    """The dialect, allowing records of several lines only if there are any.
+
+    Spark cannot split a file of such records, so a quick parallel look for a line with an
+    unclosed quote spares every other large file from being read by one task.
+    """
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unclosed = spark.read.text(path).where(n_quotes.bitwiseAND(1) == 1)
+    return _DIALECT | {"multiLine": unclosed.count() > 0}
 
 
 def _read_text(
-    spark: SparkSession, path: str, names: Iterable[str], line_breaks: bool
+    spark: SparkSession, path: str, names: Iterable[str], options: Mapping[str, object]
 ) -> DataFrame:
     reader = spark.read.schema(", ".join(f"{quoted(name)} string" for name in names))
-    text = reader.options(
-        **_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST"
-    ).csv(path)
+    text = reader.options(**options, enforceSchema=False, mode="FAILFAST").csv(path)
     return text.select(*(missing_to_null(as_column(name)).alias(name) for name in text.columns))
 
 

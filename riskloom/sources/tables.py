@@ -49,7 +49,17 @@ def read_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict
 
 def read_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled and unlabelled applications together, told apart by a ``split`` column."""
-    train, test = read_tables(spark, folder, ["application_train", "application_test"]).values()
-    require_columns(train, [APPLICANT, LABEL, *test.columns], "application_train")
-    require_columns(test, set(train.columns) - {LABEL}, "application_test")
-    return union_splits(train, test)
+    return read_splits(spark, folder, "application_train", "application_test")
+
+
+def read_splits(spark: SparkSession, folder: str, train_table: str, test_table: str) -> DataFrame:
+    """A labelled and an unlabelled table together, with the label and the columns they share.
+
+    A column on one side only is left out rather than filled with nulls, so that a job which
+    needs it fails, and no model learns from what new applicants do not have.
+    """
+    train, test = read_tables(spark, folder, [train_table, test_table]).values()
+    require_columns(train, [APPLICANT, LABEL], train_table)
+    require_columns(test, [APPLICANT], test_table)
+    one_sided = (set(train.columns) ^ set(test.columns)) - {LABEL}
+    return union_splits(train.drop(*one_sided), test.drop(LABEL, *one_sided))

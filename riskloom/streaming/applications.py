@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import map_concurrently
 from riskloom.operators.aggregates import sum_or_zero
 from riskloom.operators.features import FeatureFrame, attach_blocks
-from riskloom.operators.joins import MAX_BROADCAST_ROWS
+from riskloom.operators.joins import narrow_to_keys
 from riskloom.operators.reshape import stack_tables
 from riskloom.plans.features.blocks import application_features, history_features
 from riskloom.plans.features.profiles import HistoryBlock
@@ -87,17 +87,10 @@ def stream_application_scoring(
     def store(arrived: DataFrame, batch: str) -> None:
         applications = as_new_applications(arrived)
         spine = application_features(model.profile.application, applications, model.layout)
-        history = _history_of(arrived.select(APPLICANT), blocks)
+        needed = narrow_to_keys([block.rows for block in blocks], arrived.select(APPLICANT))
+        history = [FeatureFrame(rows, block.features) for rows, block in zip(needed, blocks)]
         features = attach_blocks(spine, history, APPLICANT, count_as="n_history_blocks")
         scores.append(model.score(features).select(APPLICANT, "n_history_blocks", "score"), batch)
 
     run_batches(read_feed(spark, landing_dir, "application_test", pace), folder, pace, store)
     return scores.read_or_empty("sk_id_curr bigint, n_history_blocks int, score double")
-
-
-def _history_of(applicants: DataFrame, blocks: list[FeatureFrame]) -> list[FeatureFrame]:
-    """For a small batch, filter the blocks where they lie; a large one is joined to them whole."""
-    if applicants.count() > MAX_BROADCAST_ROWS:
-        return blocks
-    wanted = F.broadcast(applicants)
-    return [b.transform(lambda rows: rows.join(wanted, APPLICANT, "left_semi")) for b in blocks]

@@ -47,16 +47,16 @@ def run_batches(
         query.stop()
 
 
-def upsert_batch(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
-    """Upsert a stateful batch. One that is already stored still runs, so its state is saved."""
-    if table.has_batch(batch):
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.upsert(rows, keys, batch)
-
-
 def maintain_table(changes: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
     """Keep ``<folder>/table`` equal to a streaming aggregation, and return it."""
     table = StoredTable(changes.sparkSession, f"{folder}/table")
-    run_batches(changes, folder, pace, lambda rows, batch: upsert_batch(table, rows, keys, batch))
+
+    def store(rows: DataFrame, batch: str) -> None:
+        if table.has_batch(batch):
+            # Spark saves a batch's state only if all of its rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(rows, keys, batch)
+
+    run_batches(changes, folder, pace, store)
     return table.read_or_empty(changes.schema)

@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalar import smoothed_ratio
 from riskloom.operators.aggregates import FULL_STATISTICS, statistic_columns
 from riskloom.operators.cleaning import nans_to_null
+from riskloom.operators.joins import narrow_to_keys
 from riskloom.plans.features.profiles import PAYMENT_FORMULAS
 from riskloom.sources.schemas import ACCOUNT, APPLICANT, ARREARS_STATUSES, LOAN
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import output_folder
-from riskloom.streaming.feeds import Pace, maintain_table, read_feed, run_batches, upsert_batch
+from riskloom.sources.workspace import materialize, output_folder
+from riskloom.streaming.feeds import Pace, maintain_table, read_feed, run_batches
 
 # Of two snapshots of a card, the one that is greater in this order counts; null is lowest.
 CARD_STATE_ORDER = ("months_balance", "amt_balance", "amt_credit_limit_actual", "sk_dpd", APPLICANT)
 
-_APPLICANT_ARREARS = (
-    "sk_id_curr bigint, n_accounts bigint, n_snapshots bigint, arrears_share_mean double,"
-    " arrears_share_max double, latest_month int"
-)
-
 
 def stream_installment_features(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -90,19 +86,26 @@ def stream_bureau_rollup(
     )
 
     def store(changed: DataFrame, batch: str) -> None:
-        held = changed.join(holders, ACCOUNT).withColumn("batch", F.lit(batch))
-        upsert_batch(accounts, held, [ACCOUNT], batch)
-        share = F.col("n_in_arrears") / F.col("n_snapshots")
-        stored = accounts.read()
-        rollup = stored.groupBy(APPLICANT).agg(
-            F.count("*").alias("n_accounts"),
-            F.sum("n_snapshots").alias("n_snapshots"),
-            F.avg(share).alias("arrears_share_mean"),
-            F.max(share).alias("arrears_share_max"),
-            F.max("latest_month").alias("latest_month"),
-            F.bool_or(F.col("batch") == batch).alias("touched"),
-        )
-        applicants.upsert(rollup.where("touched").drop("touched"), [APPLICANT], batch)
+        changed = materialize(changed)
+        (known,) = narrow_to_keys([holders], changed.select(ACCOUNT))
+        held = materialize(changed.join(known, ACCOUNT))
+        accounts.upsert(held, [ACCOUNT], batch)
+        touched = held.select(APPLICANT).distinct()
+        (theirs,) = narrow_to_keys([accounts.read()], touched)
+        rollup = _arrears_by_applicant(theirs).join(touched, APPLICANT)
+        applicants.upsert(rollup, [APPLICANT], batch)
 
     run_batches(per_account, folder, pace, store)
-    return applicants.read_or_empty(_APPLICANT_ARREARS)
+    schema = _arrears_by_applicant(per_account.join(holders, ACCOUNT)).schema
+    return applicants.read_or_empty(schema)
+
+
+def _arrears_by_applicant(accounts: DataFrame) -> DataFrame:
+    share = F.col("n_in_arrears") / F.col("n_snapshots")
+    return accounts.groupBy(APPLICANT).agg(
+        F.count("*").alias("n_accounts"),
+        F.sum("n_snapshots").alias("n_snapshots"),
+        F.avg(share).alias("arrears_share_mean"),
+        F.max(share).alias("arrears_share_max"),
+        F.max("latest_month").alias("latest_month"),
+    )

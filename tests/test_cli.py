@@ -28,7 +28,6 @@ def test_settings_come_from_pairs_or_a_file(tmp_path):
     stored = parse(f"train_scoring_model in out --profile full --settings {tmp_path}/s.json")
     assert (pairs.settings, stored.settings, stored.profile) == (expected, expected, FULL)
     assert parse("stream_latest_card_state in --pace files_per_batch=7").pace == Pace(7)
-    assert parse("load_source_files in --no-line-breaks").line_breaks is False
 
 
 @pytest.mark.parametrize("settings", ["depth_limit=3", "max_rounds=many", "max_rounds=0"])

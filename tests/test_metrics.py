@@ -9,6 +9,9 @@ from riskloom.operators.ordering import RANGE
 from riskloom.operators.reshape import small_table
 from riskloom.plans.evaluation.combining import score_calibration
 from riskloom.plans.evaluation.ranking import auc_confidence_interval, stratified_folds
+from riskloom.plans.features.profiles import LIGHT
+from riskloom.plans.features.tables import build_features
+from riskloom.plans.quality.drift import feature_drift_screen
 from tests.compare import pairwise_auc, rows_of
 from tests.tables import NAN, read_frame
 
@@ -114,3 +117,14 @@ def test_every_training_row_gets_one_fold(spark, rough_dir):
     folds = stratified_folds(spark, rough_dir).toPandas()
     assert sorted(folds.sk_id_curr) == sorted(read_frame(rough_dir, "application_train").sk_id_curr)
     assert np.ptp(folds.fold.value_counts().loc[[1, 2, 3, 4, 5]]) <= 1
+
+
+def test_feature_drift_is_the_widest_gap_between_distributions(spark, rough_dir):
+    features, _ = build_features(spark, rough_dir, LIGHT)
+    values = features.long().toArrow().to_pandas().groupby(["feature", "split"]).value.agg(list)
+    found = feature_drift_screen(spark, rough_dir).collect()
+    assert sorted(row.feature for row in found) == sorted(features.names)
+    for row in found:
+        train, test = (np.array(values[row.feature, split]) for split in ("train", "test"))
+        gaps = [abs(np.mean(train <= x) - np.mean(test <= x)) for x in {*train, *test}]
+        assert (row.ks, row.test_mean) == pytest.approx((max(gaps), test.mean()))

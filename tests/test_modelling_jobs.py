@@ -8,11 +8,13 @@ import pytest
 
 from riskloom.jobs import JOBS
 from riskloom.models.settings import BoostingSettings
+from riskloom.operators.reshape import small_table
 from riskloom.plans.features.profiles import LIGHT
 from riskloom.plans.features.tables import build_features
+from riskloom.plans.modelling.diagnostics import band_scores
 from riskloom.plans.modelling.resumable import SettingsChangedError, resume_cross_validation
 from riskloom.plans.modelling.training import SHORT_LIGHT
-from tests.compare import assert_same_rows, pairwise_auc
+from tests.compare import assert_same_rows, pairwise_auc, rows_of
 from tests.tables import read_frame, read_rows, write_sources
 
 QUICK = replace(SHORT_LIGHT, max_rounds=4, trees_per_step=2, min_leaf_rows=40, max_depth=2)
@@ -62,6 +64,43 @@ def test_a_run_beats_the_best_rating_and_writes_its_files(spark, medium_dir, tmp
     ]
 
 
+@pytest.mark.parametrize("job", ["cv_scoring_light", "cv_scoring_full"])
+def test_a_run_on_stored_tables_uses_every_stored_feature(spark, small_dir, tmp_path, job):
+    scores = run(job, spark, small_dir, output_dir=tmp_path, settings=QUICK)
+    train, test = read_frame(tmp_path, "train"), read_frame(tmp_path, "test")
+    summary = json.loads((tmp_path / "summary.json").read_text())
+    assert len(scores) == len(train) + len(test)
+    assert summary["n_features"] == len(test.columns) - 1
+    assert summary["oof_auc"] > 0.6
+
+
+def test_foreign_feature_tables_are_made_numeric_under_clean_names(spark, tmp_path):
+    table = pd.DataFrame({"SK_ID_CURR": range(400), "TARGET": [0, 1] * 200, "is new?": True})
+    table["rate (%)"] = table.TARGET.map({0: "unknown", 1: "7.5"})
+    table.assign(leak=table.TARGET).to_csv(tmp_path / "train.csv", index=False)
+    table.drop(columns="TARGET").to_csv(tmp_path / "test.csv", index=False)
+    run("score_feature_tables", spark, tmp_path, output_dir=tmp_path, settings=QUICK)
+    ranking = pd.read_csv(tmp_path / "feature_importance_top200.csv")
+    assert ranking.feature.tolist() == ["rate_", "is_new_"]
+    assert json.loads((tmp_path / "summary.json").read_text())["oof_auc"] == 1
+
+
+def test_bands_keep_ties_together_and_place_new_scores_by_the_training_ones(spark):
+    train = [("train", int(score > 0.45), score) for score in (0.1, 0.2, 0.2, 0.2, 0.4, 0.5)]
+    test = [("test", None, score) for score in (0.05, 0.3, 0.9)]
+    scores = small_table(spark, train + test, "split string, target int, score double")
+    assert rows_of(band_scores(scores, 2), "band") == [
+        pytest.approx((1, 0.2, 4, 0, 4 / 6, 0, 1, np.log(2) / 3)),
+        pytest.approx((2, 0.9, 2, 0.5, 1, 1 / 6, 2, np.log(2) / 3)),
+    ]
+
+
+def test_higher_bands_default_more(spark, small_dir, out_of_fold):
+    bands = run("score_bands", spark, small_dir, settings=QUICK, n_bands=3).sort_values("band")
+    assert bands.n_train.sum() == len(out_of_fold)
+    assert bands.default_rate.iloc[0] < bands.default_rate.iloc[-1]
+
+
 def test_the_feature_ranking_is_ordered_and_written_as_one_file(spark, small_dir, tmp_path):
     top = run("feature_importance_top200", spark, small_dir, output_dir=tmp_path, settings=QUICK)
     top = top.sort_values(["importance", "feature"], ascending=[False, True], ignore_index=True)

@@ -19,9 +19,10 @@ def csv_file(tmp_path, content, name="table.csv"):
     return str(tmp_path / name)
 
 
-def test_csv_round_trip_keeps_every_character_and_digit(spark, tmp_path):
+@pytest.mark.parametrize("with_breaks", [[], ["a\nb", "a\r\nb", "\n"], ["a\rb"]])
+def test_csv_round_trip_keeps_every_character_and_digit(spark, tmp_path, with_breaks):
     # Made-up values that a careless writer or reader would change.
-    texts = [" a ", " ", 'q"q', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#x"]
+    texts = [" a ", " ", 'q"q', '"', '""', "a,b", *with_breaks, "\\", '\\"', "#x"]
     texts += ["\tx\t", " NA", "None", "渔\U0001f600", "é", "﻿x", "x" * 30_000, None]
     amounts = [0.1 + 0.2, -1e-300, 1.7976931348623157e308, float("inf"), None]
     rows = [(2**62 + n, text, amounts[n % len(amounts)]) for n, text in enumerate(texts)]
@@ -31,13 +32,20 @@ def test_csv_round_trip_keeps_every_character_and_digit(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_missing_tokens_become_null_in_every_column(spark, tmp_path, line_end, line_breaks):
+def test_missing_tokens_become_null_in_every_column(spark, tmp_path, line_end):
     lines = ["ID,TEXT,AMOUNT", "1.0,NA,nan", 'NULL,"",N/A', "3,na,", ""]
-    found = read_declared_csv(spark, csv_file(tmp_path, line_end.join(lines)), SCHEMA, line_breaks)
+    found = read_declared_csv(spark, csv_file(tmp_path, line_end.join(lines)), SCHEMA)
     assert rows_of(found) == [(1, None, None), (None, None, None), (3, "na", None)]
 
 
+def test_a_large_file_without_line_breaks_in_values_is_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    path = csv_file(tmp_path, "id,text,amount\n" + '1,"a ""b"", c",2\n' * 300)
+    found = read_declared_csv(spark, path, SCHEMA)
+    assert found.rdd.getNumPartitions() > 3
+    assert rows_of(found) == [(1, 'a "b", c', 2)] * 300
+
+
 # Made-up files, each broken in one way.
 @pytest.mark.parametrize(
     ("content", "complaint"),

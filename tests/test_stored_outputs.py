@@ -53,7 +53,7 @@ def test_features_are_the_same_from_csv_and_parquet(spark, csv_dir, tiny_dir):
 def test_a_missing_column_is_named(spark, tmp_path, table, column):
     path = f"{write_sources(tmp_path)}/{table}.parquet"
     pq.write_table(pq.read_table(path).drop_columns(column), path)
-    with pytest.raises(MissingColumnsError, match=f"{table} lacks needed columns: {column}"):
+    with pytest.raises(MissingColumnsError, match=f"lacks needed columns: {column}"):
         JOBS["feature_table_full"](spark, str(tmp_path))
 
 
