@@ -17,7 +17,7 @@ from riskloom.operators.columns import numeric_columns, string_columns
 from riskloom.operators.features import FLAG, FeatureFrame, Measure, column_measures, pack
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordering import number_rows
-from riskloom.operators.reshape import melt, stack_tables
+from riskloom.operators.reshape import melt, stack_tables, union_all
 
 # Each level becomes a column of a feature table, which is what bounds a usable vocabulary.
 MAX_LEVELS = 20_000
@@ -35,14 +35,19 @@ def count_levels(frame: DataFrame) -> DataFrame:
     The columns are ``column_index``, ``column_name``, ``level`` and ``n_rows``.
     """
     columns = string_columns(frame)
-    names = string_array(columns)
-    cells = melt(frame, [], columns, value="level", value_type="string")
-    null_levels = frame.sparkSession.range(1, numPartitions=1).select(
-        F.explode(names).alias("column_name"), F.lit(None).cast("string").alias("level")
+    null_levels = frame.sparkSession.range(len(columns), numPartitions=1).selectExpr(
+        "CAST(id AS int) AS column_index", "CAST(NULL AS string) AS level"
     )
-    weighted = stack_tables({1: cells, 0: null_levels}, "weight")
-    counts = weighted.groupBy("column_name", "level").agg(F.sum("weight").alias("n_rows"))
-    return counts.select(F.array_position(names, F.col("column_name")).alias("column_index"), "*")
+    weighted = stack_tables({1: _level_cells(frame, columns), 0: null_levels}, "weight")
+    counts = weighted.groupBy("column_index", "level").agg(F.sum("weight").alias("n_rows"))
+    return counts.withColumn("column_name", string_array(columns)[F.col("column_index")])
+
+
+def _level_cells(frame: DataFrame, columns: Sequence[str], first_index: int = 0) -> DataFrame:
+    """A row per text cell. Columns go by number, which is much cheaper to group by than a name."""
+    values = F.array(*map(as_column, columns)).cast("array<string>")
+    cells = frame.select(F.posexplode(values).alias("position", "level"))
+    return cells.select((F.col("position") + first_index).alias("column_index"), "level")
 
 
 def level_order() -> Column:
@@ -95,25 +100,25 @@ def fit_levels(frames: Mapping[str, DataFrame], max_levels: int = MAX_LEVELS) ->
 
     A vocabulary above ``max_levels`` is an error; it is never cut short.
     """
-    levels = {
-        source: {column: [] for column in string_columns(frame)} for source, frame in frames.items()
-    }
-    cells = {
-        source: melt(frames[source], [], list(columns), value="level", value_type="string")
-        for source, columns in levels.items()
-        if columns
-    }
+    levels: dict[str, Levels] = {}
+    by_index: list[list[str]] = []
+    cells = []
+    for source, frame in frames.items():
+        levels[source] = {column: [] for column in string_columns(frame)}
+        if levels[source]:
+            cells.append(_level_cells(frame, list(levels[source]), len(by_index)))
+            by_index += levels[source].values()
     if not cells:
         return levels
-    distinct = stack_tables(cells, "source").where("level IS NOT NULL").distinct()
+    distinct = union_all(cells).where("level IS NOT NULL").distinct()
     found = distinct.orderBy("level").limit(max_levels + 1).collect()
     if len(found) > max_levels:
         raise TooManyLevelsError(
-            f"The text columns of {', '.join(cells)} hold more than {max_levels} distinct values;"
+            f"The text columns of {', '.join(frames)} hold more than {max_levels} distinct values;"
             " drop free-text columns before encoding"
         )
-    for source, column, level in found:
-        levels[source][column].append(level)
+    for index, level in found:
+        by_index[index].append(level)
     return levels
 
 

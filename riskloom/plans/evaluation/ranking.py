@@ -114,7 +114,7 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = features.rows.where(F.col(SPLIT) == TRAIN).select(
         LABEL, F.posexplode(features.values(names)).alias("position", "value")
     )
-    aucs = exact_auc(cells, F.round("value", 6), defaulted(), ["position"])
+    aucs = exact_auc(cells, F.rint(F.col("value") * 1e6), defaulted(), ["position"])
     complete = with_every_key(
         aucs, "position", range(len(names)), zero=[*CLASS_COUNTS, "n_unscored"]
     )
