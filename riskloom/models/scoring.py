@@ -23,8 +23,6 @@ from riskloom.operators.folds import FOLD
 # Tasks receive this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LARGEST_INPUT = 1e300
-
 NodeRows = Sequence[Mapping[int, int]]
 
 
@@ -147,12 +145,15 @@ def contributions_array(model: BoostedTrees, node_rows: NodeRows) -> Column:
 def model_input(values: Column) -> Column:
     """An array of doubles as a vector for MLlib, which takes finite numbers only.
 
-    Missing values become the lowest number, so every split sends them left.
+    Missing values become the lowest number, so every split sends them left. Rounding to single
+    precision keeps trees from splitting between sums that differ only by the order of their terms.
     """
 
     @F.arrow_udf("array<double>")
     def make_finite(arrays: pa.Array) -> pa.Array:
-        return _to_lists(np.fmin(np.fmax(_to_matrix(arrays), -_LARGEST_INPUT), _LARGEST_INPUT))
+        single = np.finfo(np.float32)
+        finite = np.fmin(np.fmax(_to_matrix(arrays), single.min), single.max)
+        return _to_lists(finite.astype(np.float32).astype(float))
 
     return array_to_vector(make_finite(values))
 

@@ -82,14 +82,16 @@ class FeatureFrame:
         """The named features as one array."""
         return take_slots(self.slots(names))
 
-    def column_names(self, max_length: int) -> list[str]:
-        """The clean, distinct column name of each feature."""
+    def with_clean_names(self, max_length: int) -> FeatureFrame:
+        """The same rows with every feature under a plain name that is fit for a column."""
         ids = self.id_columns
-        return storage_names([*ids, *self.names], max_length)[len(ids) :]
+        names = storage_names([*ids, *self.names], max_length)[len(ids) :]
+        renamed = (replace(feature, name=name) for feature, name in zip(self.features, names))
+        return replace(self, features=tuple(renamed))
 
     def wide(self, max_length: int) -> DataFrame:
         """One column per feature under its clean name. Flags are stored as 0 and 1."""
-        columns = starmap(self._column_sql, enumerate(self.column_names(max_length)))
+        columns = starmap(self._column_sql, enumerate(self.with_clean_names(max_length).names))
         return self.rows.selectExpr(*map(quoted, self.id_columns), *columns)
 
     def long(self) -> DataFrame:

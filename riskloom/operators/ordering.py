@@ -96,7 +96,7 @@ def _carried_totals(ranged: DataFrame, by: Sequence[str], weights: Sequence[str]
     """What earlier ranges add to each piece of a group that crosses a cut.
 
     Only a range's first and last group can cross one, so there are at most two rows per range
-    however many rows and groups there are.
+    however many rows and groups there are. A window here holds one row per range at most.
     """
     pieces = ranged.groupBy(RANGE, *by).agg(*(F.sum(weight).alias(weight) for weight in weights))
     so_far = Window.partitionBy(*by).orderBy(RANGE)

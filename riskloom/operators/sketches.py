@@ -31,6 +31,7 @@ def frequent_values(frame: DataFrame, value: Column, min_share: float) -> DataFr
         F.count("*").alias("n_rows"),
         F.expr(f"approx_top_k_accumulate(value, {_N_COUNTERS})").alias("sketch"),
     )
+    # Spark cannot combine no sketches at all. Grouped by a constant, an empty table gives no row.
     merged = sketches.groupBy(F.lit(True).alias("has_rows")).agg(
         F.sum("n_rows").alias("table_rows"),
         F.expr(f"approx_top_k_combine(sketch, {_N_COUNTERS})").alias("sketch"),

@@ -152,8 +152,9 @@ def application_upsert(
         start_applicant_table(table, read_table(spark, data_dir, "application_test"))
     lines = read_table(spark, data_dir, "application_lines")
     batch_of_file = F.pmod(F.xxhash64("file_name"), F.lit(n_batches))
-    # A batch is named after its content, so that a rerun skips it only if no line was added.
-    contents = lines.groupBy(batch_of_file).agg(F.count("*"), F.bit_xor(F.xxhash64("line_id")))
+    # A batch is named after its content, so that a rerun skips it only if nothing has changed.
+    digest = F.xxhash64("line_id", "sent_at", "line")
+    contents = lines.groupBy(batch_of_file).agg(F.count("*"), F.bit_xor(digest))
     for number, n_lines, checksum in sorted(contents.collect()):
         batch = f"{n_lines} lines, checksum {checksum}"
         merge_application_lines(table, lines.where(batch_of_file == number), batch)

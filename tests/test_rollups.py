@@ -97,7 +97,8 @@ def test_a_new_block_needs_only_a_definition(spark):
     rows = [(1, 6.0, 2, True, "web"), (1, 2.0, 0, False, "shop")]
     schema = "sk_id_curr int, fee double, `n.calls` int, vip boolean, channel string"
     tables = {"calls": small_table(spark, rows, schema).withColumn("day", F.current_date())}
-    block = HistoryBlock("calls", "calls", "call", ("max",), {"per_call": ratio("fee", "n.calls")})
+    derived = {"per_call": ratio("fee", "n.calls")}
+    block = HistoryBlock("calls", "calls", "call", ("max",), derived, encodes_text=True)
     features = history_features(block, tables, fit_layout([block], tables))
     assert dict(zip(features.names, features.rows.first().features)) == {
         "call_fee_max": 6,
