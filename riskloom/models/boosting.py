@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorSlicer
@@ -117,13 +117,16 @@ def fit_as_completed(
     A model cannot stop before ``patience`` rounds have followed its best one, so it is measured
     only then. The outcome is the same as when measuring after every round.
     """
+    if not tasks:
+        return
     rows = data.rows if FOLD in data.rows.columns else data.rows.withColumn(FOLD, F.lit(0))
     sizes = rows.groupBy(FOLD).agg(F.count("*"), F.count_if(positive)).collect()
+    inputs = _distinct_inputs(data, tasks)
     n_cells = sum(n_rows for _, n_rows, _ in sizes) * len(data.features)
     ordered = in_training_order(rows, data.id_columns, n_cells)
     fits = [Fit(task, _starting_model(task, sizes)) for task in tasks]
     while fits:
-        _grow_all(ordered, positive, [fit for fit in fits if fit.needs_trees])
+        _grow_all(ordered, positive, {fit: inputs[fit.task] for fit in fits if fit.needs_trees})
         _measure(rows, positive, [fit for fit in fits if not fit.needs_trees])
         yield from (fit for fit in fits if not fit.needs_trees)
         fits = [fit for fit in fits if fit.needs_trees]
@@ -139,6 +142,27 @@ def in_training_order(rows: DataFrame, ids: Sequence[str], n_cells: int) -> Data
     return rows.repartition(n_partitions, *ids).sortWithinPartitions(*ids)
 
 
+def _distinct_inputs(
+    data: FeatureFrame, tasks: Sequence[TrainingTask]
+) -> dict[TrainingTask, list[int]]:
+    """Each task's slots, without those that equal an earlier one in every row.
+
+    A copy offers no split that its original does not, and a quarter of a table that takes every
+    statistic of every indicator can be copies.
+    """
+    keyed = data.rows.withColumn("row", F.xxhash64(*data.id_columns))
+    cells = keyed.select("row", F.posexplode(FEATURES).alias("slot", "value"))
+    fingerprint = F.bit_xor(F.xxhash64("row", F.col("value").cast("float")))
+    fingerprints = dict(cells.groupBy("slot").agg(fingerprint).collect())
+    inputs = {}
+    for task in tasks:
+        originals: dict[int | None, int] = {}
+        for slot in task.slots or range(len(data.features)):
+            originals.setdefault(fingerprints.get(slot), slot)
+        inputs[task] = sorted(originals.values())
+    return inputs
+
+
 def _starting_model(task: TrainingTask, sizes: Sequence[tuple[int, int, int]]) -> BoostedTrees:
     """The training rows' log-odds. If they are too few to split, every tree is an empty leaf."""
     n_rows = sum(n for fold, n, _ in sizes if fold != task.held_out)
@@ -149,52 +173,52 @@ def _starting_model(task: TrainingTask, sizes: Sequence[tuple[int, int, int]]) -
     return BoostedTrees(base)
 
 
-def _grow_all(rows: DataFrame, positive: Column, fits: Sequence[Fit]) -> None:
-    if not fits:
+def _grow_all(rows: DataFrame, positive: Column, inputs: Mapping[Fit, list[int]]) -> None:
+    """Add steps to every fit, from the slots given for it."""
+    if not inputs:
         return
+    fits = list(inputs)
     models = [fit.grown for fit in fits]
     is_new = not any(model.trees for model in models)
     starts = F.lit([model.base for model in models]) if is_new else log_odds_array(models)
+    positions = {slot: n for n, slot in enumerate(sorted(set().union(*inputs.values())))}
     cached = rows.select(
         FOLD,
         positive.cast("double").alias("outcome"),
-        model_input(F.col(FEATURES)).alias("vector"),
+        model_input(F.col(FEATURES), list(positions)).alias("vector"),
         starts.alias("starts"),
-    ).persist()
+    )
+
+    def grow(number: int) -> None:
+        fit, slots = fits[number], inputs[fits[number]]
+        own = cached.where(~F.col(FOLD).eqNullSafe(fit.task.held_out))
+        if len(slots) < len(positions):
+            indices = [positions[slot] for slot in slots]
+            slicer = VectorSlicer(inputCol="all", outputCol="vector", indices=indices)
+            own = slicer.transform(own.withColumnRenamed("vector", "all"))
+        _grow(own.withColumn("log_odds", F.col("starts")[number]), fit, slots)
+
     try:
-        cached.count()
-        map_concurrently(
-            rows.sparkSession,
-            lambda n: _grow(cached.withColumn("log_odds", F.col("starts")[n]), fits[n]),
-            range(len(fits)),
-        )
+        cached.persist().count()
+        map_concurrently(rows.sparkSession, grow, range(len(fits)))
     finally:
         cached.unpersist()
 
 
-def _grow(rows: DataFrame, fit: Fit) -> None:
-    """Add steps to one model, from rows that carry its ``log_odds`` so far."""
-    task, settings = fit.task, fit.task.settings
-    if task.held_out is not None:
-        rows = rows.where(F.col(FOLD) != task.held_out)
-    inputs = "vector"
-    if task.slots is not None:
-        inputs = "chosen"
-        rows = VectorSlicer(inputCol="vector", outputCol=inputs, indices=task.slots).transform(rows)
+def _grow(rows: DataFrame, fit: Fit, slots: Sequence[int]) -> None:
+    """Add steps to one model, from its training rows and their ``log_odds`` so far."""
+    settings = fit.task.settings
     for _ in range(_STEPS_PER_CACHE):
-        if not fit.needs_trees:
-            return
         n_grown = len(fit.grown.trees)
         n_trees = min(settings.trees_per_step, settings.max_rounds - n_grown)
         working = rows.selectExpr(
-            inputs,
+            "vector",
             "1 / (1 + exp(-log_odds)) AS p",
             "greatest(p * (1 - p), 1e-6D) AS weight",
-            "(outcome - p) / weight AS response",
+            "(outcome - p) / weight AS label",
         )
         forest = RandomForestRegressor(
-            featuresCol=inputs,
-            labelCol="response",
+            featuresCol="vector",
             weightCol="weight",
             numTrees=n_trees,
             maxDepth=settings.depth,
@@ -203,21 +227,27 @@ def _grow(rows: DataFrame, fit: Fit) -> None:
             subsamplingRate=settings.row_share,
             bootstrap=False,
             featureSubsetStrategy=repr(float(settings.feature_share)),
+            # MLlib adds the partition number to the seed, so steps need seeds far apart.
             seed=settings.seed + 1_000_003 * n_grown,
         ).fit(working)
-        trees = _read_trees(forest, settings.learning_rate, task.slots)
+        trees = _read_trees(forest, settings.learning_rate, slots)
         fit.grown = BoostedTrees(fit.grown.base, (*fit.grown.trees, *trees))
+        if not fit.needs_trees:
+            return
         step = F.col("prediction") * (settings.learning_rate * n_trees)
-        rows = forest.transform(rows).withColumn("log_odds", step + F.col("log_odds"))
-        rows = rows.drop("prediction")
+        log_odds = (F.col("log_odds") + step).alias("log_odds")
+        rows = forest.transform(rows).select("vector", "outcome", log_odds)
 
 
 def _read_trees(
-    forest: RandomForestRegressionModel, scale: float, slots: Sequence[int] | None
+    forest: RandomForestRegressionModel, scale: float, slots: Sequence[int]
 ) -> list[Tree]:
     """Take a forest's trees from its description, which lists nodes depth first, left first."""
+    nodes = _NODE_LINE.findall(forest.toDebugString)
+    if len(nodes) != forest.totalNumNodes:
+        raise RuntimeError("This version of MLlib describes its trees in an unknown form")
     trees, pending = [], []
-    for feature, threshold, value in _NODE_LINE.findall(forest.toDebugString):
+    for feature, threshold, value in nodes:
         if not pending:
             trees.append(Tree({}, {}))
             pending.append(1)
@@ -225,8 +255,7 @@ def _read_trees(
         if value:
             trees[-1].leaves[node] = scale * float(value)
         else:
-            slot = int(feature) if slots is None else slots[int(feature)]
-            trees[-1].splits[node] = (slot, float(threshold))
+            trees[-1].splits[node] = (slots[int(feature)], float(threshold))
             pending += [2 * node + 1, 2 * node]
     return trees
 

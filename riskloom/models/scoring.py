@@ -142,8 +142,8 @@ def contributions_array(model: BoostedTrees, node_rows: NodeRows) -> Column:
     return explain_trees(FEATURES)
 
 
-def model_input(values: Column) -> Column:
-    """An array of doubles as a vector for MLlib, which takes finite numbers only.
+def model_input(values: Column, slots: Sequence[int]) -> Column:
+    """Some slots of an array as a vector for MLlib, which takes finite numbers only.
 
     Missing values become the lowest number, so every split sends them left. Rounding to single
     precision keeps trees from splitting between sums that differ only by the order of their terms.
@@ -152,7 +152,7 @@ def model_input(values: Column) -> Column:
     @F.arrow_udf("array<double>")
     def make_finite(arrays: pa.Array) -> pa.Array:
         single = np.finfo(np.float32)
-        finite = np.fmin(np.fmax(_to_matrix(arrays), single.min), single.max)
+        finite = np.fmin(np.fmax(_to_matrix(arrays).take(slots, axis=1), single.min), single.max)
         return _to_lists(finite.astype(np.float32).astype(float))
 
     return array_to_vector(make_finite(values))

@@ -76,5 +76,6 @@ def _input_vector(inputs: TableLayout) -> Column:
         for index, levels in enumerate(inputs.levels.values())
     ]
     attributes = {"attrs": {"nominal": nominal}, "num_attrs": len(inputs.columns)}
-    vector = model_input(F.expr(f"array({', '.join(codes + numbers)})"))
+    values = F.expr(f"array({', '.join(codes + numbers)})")
+    vector = model_input(values, range(len(inputs.columns)))
     return vector.alias("features", metadata={"ml_attr": attributes})

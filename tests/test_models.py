@@ -167,6 +167,15 @@ def test_a_model_depends_neither_on_its_held_out_labels_nor_on_row_order(sample,
     assert other.grown == fits[0].grown
 
 
+def test_a_copied_feature_is_used_only_where_its_original_is_not_allowed(sample):
+    rows = sample.data.rows.withColumn("features", F.concat("features", "features"))
+    doubled = FeatureFrame(rows, tuple(map(Feature, "abcdABCD")))
+    tasks = [TrainingTask(SETTINGS), TrainingTask(SETTINGS, slots=(1, 4, 5))]
+    unrestricted, restricted = fit_models(doubled, F.col("y"), tasks)
+    assert max(unrestricted.model.split_counts()) < 4
+    assert set(restricted.model.split_counts()) == {1, 4}
+
+
 def test_training_on_noise_stops_early_and_learns_nothing(spark):
     noise = Sample(spark, signal=0.0)
     settings = replace(SETTINGS, max_rounds=5000, patience=3)
