@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,3 +27,20 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run different actions as ``map_concurrently`` does, and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
+@contextmanager
+def task_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting to the tasks that this thread starts; the session stays as it is."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(name)
+    context.setLocalProperty(name, value)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(name, before)

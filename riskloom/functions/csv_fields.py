@@ -25,8 +25,10 @@ def split_record(line: Column, n_fields: int) -> Column:
     """
     proper = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{n_fields - 1}}}\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    split = F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
-    return F.when(proper, split)
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    # Most lines hold no quote, and need no pattern.
+    plain = F.when(n_commas == n_fields - 1, F.split(line, ","))
+    return F.when(~line.contains('"'), plain).when(proper, F.transform(fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:

@@ -18,7 +18,9 @@ def row_null_count(*names: str) -> Column:
     if not names:
         return F.lit(0)
     flags = ", ".join(f"{quoted(name)} IS NULL" for name in names)
-    return F.expr(f"size(array_remove(array({flags}), false))")
+    # The lambda makes Spark generate the surrounding projection as many small methods. Over a
+    # whole table's columns it would otherwise be one method too long for the JVM to compile.
+    return F.expr(f"size(filter(array({flags}), is_null -> is_null))")
 
 
 def row_sum(*values: ColumnOrName) -> Column:

@@ -1,13 +1,14 @@
 """Rolling many rows up to one row per key.
 
-Everything here is a plain hash aggregate with a small fixed buffer, so Spark combines rows
+Every statistic is a plain hash aggregate with a small fixed buffer, so Spark combines rows
 before the shuffle and a key that holds much of a table costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ from riskloom.operators.encoding import code_column, with_level_codes
 from riskloom.operators.features import (
     FEATURES,
     FLAG,
+    Feature,
     FeatureFrame,
     Measure,
+    array_sql,
     column_measures,
     concat_arrays,
-    pack,
 )
+from riskloom.operators.reshape import union_all
 
 FULL_STATISTICS = ("mean", "max", "min", "sum", "var")
 LIGHT_STATISTICS = ("mean", "max", "min", "sum")
@@ -40,7 +43,15 @@ _STATISTIC_SQL = {
     "var": "var_samp({x})",
 }
 
+# How often a level occurs, or null if the category is null throughout.
+_LEVEL_COUNT = "level_count"
+
+# An aggregation with more results than this loses whole-stage code generation, or generates
+# methods too long for the JVM to compile. Either makes it many times slower.
+MAX_RESULTS_PER_PART = 80
+
 _SEGMENT = "_segment"
+_PART = "_part"
 
 
 def sum_or_zero(column: str) -> Column:
@@ -65,6 +76,7 @@ def group_statistics(
     statistics: Sequence[str] = FULL_STATISTICS,
     segments: Mapping[str, Column] | None = None,
     counts: Mapping[str, tuple[str, list[str]]] | None = None,
+    heavy_keys: Sequence | None = None,
 ) -> FeatureFrame:
     """One row per non-null key, with features named ``<prefix>_<measure>_<statistic>``.
 
@@ -73,20 +85,41 @@ def group_statistics(
     categories are all null. ``segments`` maps further prefixes to conditions, and repeats every
     feature for the rows that meet them; these are null for a key without such rows.
 
-    Features run by segment, then measure, then statistic, with counts last. It all takes one scan.
+    Features run by segment, then measure, then statistic: numbers first, then flags, then counts.
+
+    Running totals are many times wider than a row, so for keys with a handful of rows combining
+    first would swell the shuffle. If ``heavy_keys`` lists the keys with many rows, only those are
+    combined first, and all other rows are shuffled once as they are. The result is the same.
     """
     if measures is None:
         measures = column_measures(frame, numeric_columns(frame, exclude=[key]))
+    levels = []
+    for name, (column, values) in (counts or {}).items():
+        frame = with_level_codes(frame, {column: values})
+        levels += [
+            Measure(f"{name}_count={value}", f"({code_column(column)} = {code})", FLAG)
+            for code, value in enumerate(values, 1)
+        ]
+    families = [
+        _Family("numbers", [measure for measure in measures if measure.dtype != FLAG], statistics),
+        _Family("flags", [measure for measure in measures if measure.dtype == FLAG], statistics),
+        _Family("levels", levels, [_LEVEL_COUNT]),
+    ]
+    families = [family for family in families if family.measures]
     totals = _Totals(prefix)
-    outputs = totals.statistics(measures, statistics)
-    for name, (column, levels) in (counts or {}).items():
-        frame = with_level_codes(frame, {column: levels})
-        outputs += totals.level_counts(code_column(column), [f"{name}_count={v}" for v in levels])
-    if not segments:
-        return pack(totals.aggregate(frame, [key]), [key], outputs).with_prefix(f"{prefix}_")
-    members = _repeat_per_segment(frame, [F.lit(True), *segments.values()])
-    by_segment = pack(totals.aggregate(members, [key, _SEGMENT]), [key, _SEGMENT], outputs)
-    return _spread_segments(by_segment, key, [prefix, *segments])
+    results = [result for f in families for result in totals.statistics(f.measures, f.statistics)]
+    conditions = {prefix: F.lit(True), **(segments or {})}
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        if results and (segments or len(results) > MAX_RESULTS_PER_PART):
+            return _aggregate_in_parts(rows, key, families, list(conditions.values()))
+        packed = f"{array_sql(results)} AS {FEATURES}"
+        return totals.aggregate(rows, [key]).selectExpr(quoted(key), packed)
+
+    frame = frame.where(F.col(key).isNotNull())
+    routes = [frame] if heavy_keys is None else _light_and_heavy(frame, key, heavy_keys)
+    features = (Feature(f"{start}_{r.name}", r.dtype) for start in conditions for r in results)
+    return FeatureFrame(union_all(map(aggregate, routes)), tuple(features))
 
 
 def attach_child_rollup(
@@ -102,6 +135,14 @@ def attach_child_rollup(
     return parent.join(totals.aggregate(child, [key]), key, "left"), statistics
 
 
+def _light_and_heavy(frame: DataFrame, key: str, heavy_keys: Sequence) -> list[DataFrame]:
+    """The rows of ordinary keys, partitioned by key, and those of heavy keys where they lie."""
+    if not heavy_keys:
+        return [frame.repartition(key)]
+    is_heavy = F.col(key).isin(list(heavy_keys))
+    return [frame.where(~is_heavy).repartition(key), frame.where(is_heavy)]
+
+
 def _statistic_sql(statistic: str, value: str) -> str:
     if statistic not in _STATISTIC_SQL:
         raise ValueError(f"Unknown statistic {statistic!r}; use {', '.join(_STATISTIC_SQL)}")
@@ -113,7 +154,7 @@ class _Totals:
 
     A mean reuses the sum, and all five statistics of a 0/1 flag follow from two counts. That
     keeps the shuffled row several times narrower than one aggregate per statistic would.
-    The methods return measures over the frame that ``aggregate`` gives.
+    ``statistics`` returns measures over the frame that ``aggregate`` gives.
     """
 
     def __init__(self, tag: str):
@@ -124,19 +165,13 @@ class _Totals:
         self, measures: Sequence[Measure], statistics: Sequence[str], prefix: str = ""
     ) -> list[Measure]:
         return [
-            Measure(f"{prefix}{measure.name}_{statistic}", *self._statistic(measure, statistic))
+            self._level_count(measure)
+            if statistic == _LEVEL_COUNT
+            else Measure(f"{prefix}{measure.name}_{statistic}", *self._of(measure, statistic))
             for measure in measures
             for statistic in statistics
         ]
 
-    def level_counts(self, code: str, names: Sequence[str]) -> list[Measure]:
-        known = self._total(f"count({code})")
-        hits = [self._total(f"count_if({code} <=> {n})") for n in range(1, len(names) + 1)]
-        return [
-            Measure(name, f"IF({known} > 0, {count}, NULL)", "bigint")
-            for name, count in zip(names, hits)
-        ]
-
     def aggregate(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         keyed = frame.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
         totals = (F.expr(f"{sql} AS {name}") for sql, name in self._names.items())
@@ -145,19 +180,23 @@ class _Totals:
     def _total(self, sql: str) -> str:
         return self._names.setdefault(sql, quoted(f"_{self._tag}_{len(self._names)}"))
 
-    def _statistic(self, measure: Measure, statistic: str) -> tuple[str, str]:
+    def _level_count(self, level: Measure) -> Measure:
+        known, hits = self._total(f"count({level.sql})"), self._total(f"count_if({level.sql})")
+        return Measure(level.name, f"IF({known} > 0, {hits}, NULL)", "bigint")
+
+    def _of(self, measure: Measure, statistic: str) -> tuple[str, str]:
         """The SQL and the type of one statistic."""
         direct = _statistic_sql(statistic, measure.sql)
         if statistic in ("count", "size"):
             return self._total(direct), "bigint"
         if measure.dtype == FLAG:
-            return self._flag_statistic(measure.sql, statistic)
+            return self._of_flag(measure.sql, statistic)
         if statistic == "mean":
-            total, count = (self._statistic(measure, part)[0] for part in ("sum", "count"))
+            total, count = (self._of(measure, part)[0] for part in ("sum", "count"))
             return f"try_divide({total}, {count})", "double"
         return self._total(direct), "double"
 
-    def _flag_statistic(self, flag: str, statistic: str) -> tuple[str, str]:
+    def _of_flag(self, flag: str, statistic: str) -> tuple[str, str]:
         ones = self._total(f"CAST(count_if({flag}) AS double)")
         n = self._total(f"CAST(count({flag}) AS double)")
         return {
@@ -169,18 +208,61 @@ class _Totals:
         }[statistic]
 
 
-def _repeat_per_segment(frame: DataFrame, conditions: Sequence[Column]) -> DataFrame:
-    """Each row once per condition, with that condition's number if it is met and else null."""
+@dataclass(frozen=True)
+class _Family:
+    """Measures that are aggregated alike, so that they can take turns in the same columns."""
+
+    name: str
+    measures: Sequence[Measure]
+    statistics: Sequence[str]
+
+    @property
+    def n_results(self) -> int:
+        return len(self.measures) * len(self.statistics)
+
+    def lanes(self, n_parts: int) -> list[Measure]:
+        """Columns that hold the first measures in part 0, the next ones in part 1, and so on."""
+        n_lanes = ceil(len(self.measures) / n_parts)
+        dtype = FLAG if self.measures[0].dtype == FLAG else "double"
+        lanes = []
+        for lane in range(n_lanes):
+            turns = enumerate(self.measures[lane::n_lanes])
+            cases = " ".join(f"WHEN {part} THEN CAST({m.sql} AS {dtype})" for part, m in turns)
+            lanes.append(Measure(f"_{self.name}_{lane}", f"CASE {_PART} {cases} END", dtype))
+        return lanes
+
+
+def _aggregate_in_parts(
+    frame: DataFrame, key: str, families: Sequence[_Family], conditions: Sequence[Column]
+) -> DataFrame:
+    """Every segment's results side by side, from one narrow aggregation.
+
+    Each row is repeated for the segments that it is in and for each part of the measures. A key
+    then has one aggregated row per segment and part, whatever its size, and these are lined up.
+    """
+    width = sum(family.n_results for family in families)
+    n_parts = ceil(width / (MAX_RESULTS_PER_PART - sum(len(f.statistics) for f in families)))
     memberships = (F.when(condition, number) for number, condition in enumerate(conditions))
-    return frame.withColumn(_SEGMENT, F.explode(F.array(*memberships)))
-
-
-def _spread_segments(by_segment: FeatureFrame, key: str, prefixes: Sequence[str]) -> FeatureFrame:
-    """Put a key's segments side by side in one row."""
-    widths = {
-        f"first(IF({_SEGMENT} = {number}, {FEATURES}, NULL), true)": len(by_segment.features)
-        for number in range(len(prefixes))
-    }
-    rows = by_segment.rows.groupBy(key).agg(F.expr(concat_arrays(widths)).alias(FEATURES))
-    named = (by_segment.with_prefix(f"{prefix}_").features for prefix in prefixes)
-    return FeatureFrame(rows, tuple(chain.from_iterable(named)))
+    repeated = (
+        frame.withColumn(_SEGMENT, F.explode(F.array(*memberships)))
+        .where(F.col(_SEGMENT).isNotNull())
+        .withColumn(_PART, F.explode(F.lit(list(range(n_parts)))))
+    )
+    totals, arrays = _Totals("lane"), []
+    for family in families:
+        lanes = family.lanes(n_parts)
+        repeated = repeated.selectExpr("*", *(f"{lane.sql} AS {lane.name}" for lane in lanes))
+        columns = [replace(lane, sql=lane.name) for lane in lanes]
+        results = totals.statistics(columns, family.statistics)
+        arrays.append(f"{array_sql(results)} AS {family.name}")
+    pieces = totals.aggregate(repeated, [key, _SEGMENT, _PART]).selectExpr(
+        quoted(key), _SEGMENT, f"struct({_PART}, {', '.join(arrays)}) AS piece"
+    )
+
+    def lined_up(segment: int) -> str:
+        parts = f"sort_array(collect_list(IF({_SEGMENT} = {segment}, piece, NULL)))"
+        unpadded = (f"slice(flatten({parts}.{f.name}), 1, {f.n_results})" for f in families)
+        return f"IF(size({parts}) > 0, concat({', '.join(unpadded)}), NULL)"
+
+    segments = concat_arrays({lined_up(segment): width for segment in range(len(conditions))})
+    return pieces.groupBy(key).agg(F.expr(segments).alias(FEATURES))

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.names import quoted, string_array
 from riskloom.functions.scalar import as_column
 from riskloom.operators.columns import numeric_columns, string_columns
-from riskloom.operators.features import FLAG, FeatureFrame, Measure, column_measures, pack
+from riskloom.operators.features import (
+    FEATURES,
+    FLAG,
+    Feature,
+    FeatureFrame,
+    Measure,
+    array_sql,
+    column_measures,
+)
 from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshape import melt, stack_tables, union_all
@@ -160,8 +168,22 @@ def one_hot_encode(
     """Every number but the ``ids``, then the indicators of ``levels`` or of all text columns."""
     if levels is None:
         levels = fit_levels({"table": frame.drop(*ids)})["table"]
-    rows, measures = with_indicators(frame, numeric_columns(frame, exclude=ids), levels)
-    return pack(rows, ids, measures)
+    numbers = numeric_columns(frame, exclude=ids)
+    rows, measures = with_indicators(frame, numbers, levels)
+    arrays = [array_sql(measures[: len(numbers)])]
+    arrays += [_indicator_array(column, len(values) + 1) for column, values in levels.items()]
+    packed = rows.selectExpr(*map(quoted, ids), f"concat({', '.join(arrays)}) AS {FEATURES}")
+    return FeatureFrame(packed, tuple(Feature(m.name, m.dtype) for m in measures))
+
+
+def _indicator_array(column: str, width: int) -> str:
+    """SQL for all of a column's indicators, as a window that slides over zeros with a single 1.
+
+    Unlike a comparison per level, the expression is the same size for any vocabulary.
+    """
+    strip = f"concat(array_repeat(0D, {width - 1}), array(1D), array_repeat(0D, {width}))"
+    position = f"CAST(coalesce({code_column(column)}, {width}) AS int)"
+    return f"slice({strip}, {width + 1} - {position}, {width})"
 
 
 def active_indicators(columns: Sequence[str]) -> Column:

@@ -132,10 +132,15 @@ def column_measures(frame: DataFrame, columns: Sequence[str]) -> list[Measure]:
     return [Measure(name, quoted(name), types[name]) for name in columns]
 
 
+def array_sql(measures: Sequence[Measure]) -> str:
+    """SQL for the measures' values as one array of doubles."""
+    values = ", ".join(f"CAST({measure.sql} AS double)" for measure in measures)
+    return f"CAST(array({values}) AS array<double>)"
+
+
 def pack(frame: DataFrame, ids: Sequence[str], measures: Sequence[Measure]) -> FeatureFrame:
     """Evaluate the measures into one array beside the ``ids`` columns."""
-    values = ", ".join(f"CAST({measure.sql} AS double)" for measure in measures)
-    rows = frame.selectExpr(*map(quoted, ids), f"array({values}) AS {FEATURES}")
+    rows = frame.selectExpr(*map(quoted, ids), f"{array_sql(measures)} AS {FEATURES}")
     return FeatureFrame(rows, tuple(Feature(measure.name, measure.dtype) for measure in measures))
 
 

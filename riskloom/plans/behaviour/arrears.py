@@ -6,6 +6,8 @@ conflicts, and bounds the window by the length of the calendar, not by anyone's
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,32 @@ def _outside_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return accounts, snapshots.where(F.col(MONTH).isNotNull())
 
 
+def _month_sets(snapshots: DataFrame, account: Sequence[str], is_overdue: Column) -> DataFrame:
+    """An account's ``reported`` and ``overdue`` months as bit sets, 64 months to a ``word``.
+
+    Repeats fall together as in any set, and two bits per month cross the shuffle instead of a row.
+    """
+    bit = _bit_of(F.col(MONTH))
+    return snapshots.groupBy(*account, _word_of(F.col(MONTH))).agg(
+        F.bit_or(bit).alias("reported"),
+        F.bit_or(F.when(is_overdue, bit)).alias("overdue"),
+        F.min(MONTH).alias("first_month"),
+        F.max(MONTH).alias("last_month"),
+    )
+
+
+def _word_of(month: Column) -> Column:
+    return F.shiftright(month.cast("bigint"), 6).alias("word")
+
+
+def _bit_of(month: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), month.bitwiseAND(63).cast("int"))
+
+
+def _holds_month(month_set: str, month: Column) -> Column:
+    return F.col(month_set).bitwiseAND(_bit_of(month)).eqNullSafe(_bit_of(month))
+
+
 def bureau_arrears_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how badly and how recently each applicant was behind at other lenders.
 
@@ -68,10 +96,11 @@ def arrears_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshots = _own_snapshots(spark, data_dir).where("sk_dpd IS NOT NULL")
     account = ["source", LOAN]
+    is_overdue = F.col("sk_dpd") > 0
     month = F.col(MONTH).cast("bigint")
     in_order = Window.partitionBy(*account).orderBy(MONTH)
     streaks = (
-        snapshots.where("sk_dpd > 0")
+        snapshots.where(is_overdue)
         .groupBy(*account, MONTH)
         .agg(F.max("sk_dpd").alias("dpd"))
         # Month minus position stays the same exactly as long as the months are consecutive.
@@ -85,25 +114,16 @@ def arrears_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .drop("streak")
     )
-    # Of all other snapshots, by far the most, only one bit per month crosses the shuffle.
-    word, bit = _month_bit(month)
-    reported = snapshots.groupBy(*account, word).agg(F.bit_or(bit).alias("reported"))
-    next_word, next_bit = _month_bit(F.col("last_month").cast("bigint") + 1)
-    cured = F.col("reported").bitwiseAND(next_bit).eqNullSafe(next_bit)
+    reported = _month_sets(snapshots, account, is_overdue).select(*account, "word", "reported")
+    next_month = F.col("last_month").cast("bigint") + 1
+    cured = _holds_month("reported", next_month)
     return (
-        streaks.select("*", next_word)
+        streaks.select("*", _word_of(next_month))
         .join(reported, [*account, "word"], "left")
         .select(*streaks.columns, cured.alias("cured"))
     )
 
 
-def _month_bit(month: Column) -> tuple[Column, Column]:
-    """A month's place in a bit set: the number of its 64-bit ``word``, and its bit in that."""
-    position = month.bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-    return F.shiftright(month, 6).alias("word"), bit
-
-
 def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how outside accounts move between states from one month to the next, by type.
 
@@ -133,18 +153,16 @@ def monthly_arrears_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     The trailing figures use no later month, so each row is what was known at the time.
     """
     accounts, snapshots = _outside_history(spark, data_dir)
-    outside = (
-        snapshots.groupBy(ACCOUNT, MONTH)
-        .agg(F.bool_or(F.col("status").isin(*ARREARS_STATUSES)).alias("overdue"))
-        .join(accounts.select(ACCOUNT, APPLICANT), ACCOUNT)
-    )
-    own = (
-        _own_snapshots(spark, data_dir)
-        .groupBy(APPLICANT, "source", LOAN, MONTH)
-        .agg(F.bool_or(F.col("sk_dpd") > 0).alias("overdue"))
-    )
+    outside = _month_sets(snapshots, [ACCOUNT], F.col("status").isin(*ARREARS_STATUSES))
+    outside = outside.join(accounts.select(ACCOUNT, APPLICANT), ACCOUNT)
+    own_account = [APPLICANT, "source", LOAN]
+    own = _month_sets(_own_snapshots(spark, data_dir), own_account, F.col("sk_dpd") > 0)
+    month = F.col(MONTH)
     months = (
-        union_all(side.select(APPLICANT, MONTH, "overdue") for side in (outside, own))
+        union_all([outside, own])
+        .withColumn(MONTH, F.explode(F.sequence("first_month", "last_month")))
+        .where(_holds_month("reported", month))
+        .withColumn("overdue", _holds_month("overdue", month))
         .where(F.col(APPLICANT).isNotNull())
         .groupBy(APPLICANT, MONTH)
         .agg(F.count("*").alias("n_accounts"), F.count_if("overdue").alias("n_overdue"))

@@ -1,4 +1,4 @@
-"""Turning a profile and a layout into lazy feature frames. Nothing here starts a Spark job."""
+"""Turning a profile and a layout into lazy feature frames."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from riskloom.operators.columns import require_columns
 from riskloom.operators.encoding import one_hot_encode, with_indicators
 from riskloom.operators.features import FeatureFrame, Measure, attach_blocks
 from riskloom.operators.reshape import SPLIT
+from riskloom.operators.sketches import heavy_values
 from riskloom.plans.features.layout import Layout, TableLayout, named_inputs
 from riskloom.plans.features.profiles import ApplicationBlock, HistoryBlock, Profile, Snapshots
 from riskloom.sources.schemas import APPLICANT, APPLICATION, ID_COLUMNS, LABEL
@@ -81,6 +82,7 @@ def history_features(
     table, inputs = tables[block.table], layout[block.table]
     require_columns(table, {*named_inputs(block), *inputs.columns}, block.table)
     rows = sentinels_to_null(_tidy(table, inputs), block.sentinels)
+    heavy_keys = heavy_values(rows, F.col(APPLICANT)) if block.has_few_rows else None
     rows = rows.withColumns({name: formula.column() for name, formula in block.derived.items()})
     encoded = inputs.levels if block.encodes_text else {}
     rows, measures = with_indicators(rows, [*inputs.numbers, *block.derived], encoded)
@@ -95,6 +97,7 @@ def history_features(
         block.statistics,
         segments={prefix: F.col(name) == value for prefix, (name, value) in block.segments.items()},
         counts={name: (column, inputs.levels[column]) for name, column in block.counted.items()},
+        heavy_keys=heavy_keys,
     ).in_block(block.name)
 
 

@@ -84,6 +84,8 @@ class HistoryBlock:
     ``encodes_text`` every text column becomes indicators that take the same statistics.
     ``counted`` maps a name to a category column whose levels are counted. ``segments`` maps a
     further prefix to the column and exact value of the rows for which everything is repeated.
+    ``has_few_rows`` says that most applicants' rows take less room than their statistics, which
+    decides what is shuffled but not the result.
     """
 
     name: str
@@ -97,6 +99,7 @@ class HistoryBlock:
     counted: Mapping[str, str] = field(default_factory=dict)
     segments: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     snapshots: Snapshots | None = None
+    has_few_rows: bool = False
 
     @property
     def tables(self) -> tuple[str, ...]:
@@ -244,6 +247,7 @@ FULL = Profile(
             encodes_text=True,
             segments={"active": ("credit_active", "Active"), "closed": ("credit_active", "Closed")},
             snapshots=Snapshots("bureau_balance", ACCOUNT, "bb"),
+            has_few_rows=True,
         ),
         HistoryBlock(
             name="previous",
@@ -257,6 +261,7 @@ FULL = Profile(
                 "prev_approved": ("name_contract_status", "Approved"),
                 "prev_refused": ("name_contract_status", "Refused"),
             },
+            has_few_rows=True,
         ),
         HistoryBlock(
             name="pos",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.names import string_array
 from riskloom.operators.aggregates import statistic_columns
 from riskloom.operators.cleaning import nans_to_null
-from riskloom.operators.encoding import fit_levels
+from riskloom.operators.encoding import code_column, fit_levels, with_level_codes
 from riskloom.plans.features.profiles import LIGHT_POS_COLUMNS, POS_FORMULAS
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import StoredTable
@@ -72,7 +72,8 @@ def current_features(table: StoredTable) -> DataFrame:
         columns.append(mean.alias(f"pos_{measure}_mean"))
         names = (f"{measure}_{statistic}" for statistic in ("max", "min", "sum"))
         columns += [F.col(name).alias(f"pos_{name}") for name in names]
-    counts = F.when(F.size("statuses") > 0, F.transform(string_array(levels), count_of))
+    has_status = F.array_max(F.map_values("statuses")) > 0
+    counts = F.when(has_status, F.transform(string_array(levels), count_of))
     return totals.select(APPLICANT, "n_rows", "n_new", *columns, counts.alias("pos_status_counts"))
 
 
@@ -100,13 +101,13 @@ def _totals(snapshots: DataFrame, is_new: bool) -> DataFrame:
     """Totals per applicant. Statuses are a map, since a later month may bring a new one."""
     rows = nans_to_null(snapshots.where(F.col(APPLICANT).isNotNull()))
     rows = rows.withColumns({name: formula.column() for name, formula in POS_FORMULAS.items()})
-    by_status = rows.groupBy(APPLICANT, STATUS).agg(
+    levels = fit_levels({"batch": rows.select(STATUS)})["batch"][STATUS]
+    codes = range(1, len(levels) + 1)
+    counts = F.array(*(F.expr(f"count_if({code_column(STATUS)} = {code})") for code in codes))
+    statuses = F.map_from_arrays(string_array(levels), counts.cast("array<bigint>"))
+    return with_level_codes(rows, {STATUS: levels}).groupBy(APPLICANT).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.lit(is_new)).alias("n_new"),
         *statistic_columns(MEASURES, ("count", "sum", "max", "min")),
-    )
-    entry = F.when(F.col(STATUS).isNotNull(), F.struct(STATUS, "n_rows"))
-    return by_status.groupBy(APPLICANT).agg(
-        *(F.expr(f"{merge}({name}) AS {name}") for name, merge in _TOTALS.items()),
-        F.map_from_entries(F.collect_list(entry)).alias("statuses"),
+        statuses.alias("statuses"),
     )

@@ -61,11 +61,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             for name in (*TEXT_FIELDS, *NUMBER_FIELDS)
         ),
     )
+    n_present = sum(F.col(name).isNotNull().cast("int") for name in NUMBER_FIELDS)
     numbers = {name: parse_number(F.col(name)) for name in NUMBER_FIELDS}
-    n_coerced = sum(
-        (F.col(name).isNotNull() & number.isNull()).cast("int") for name, number in numbers.items()
-    )
-    return texts.withColumns(numbers | {"n_coerced": F.when(is_ok, n_coerced)})
+    typed = texts.withColumns(numbers | {"n_given": n_present})
+    n_coerced = F.when(is_ok, F.col("n_given") - n_present)
+    return typed.withColumn("n_coerced", n_coerced).drop("n_given")
 
 
 def application_csv_ingest(

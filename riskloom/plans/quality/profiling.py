@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.rowwise import row_null_count
-from riskloom.functions.scalar import as_column
+from riskloom.functions.scalar import as_column, nan_to_null
 from riskloom.operators.cleaning import nans_to_null, sentinels_to_null
 from riskloom.operators.columns import numeric_columns
 from riskloom.operators.correlation import pairwise_correlations
-from riskloom.operators.reshape import SPLIT, TEST, TRAIN, describe_columns, stack_tables
+from riskloom.operators.reshape import SPLIT, TEST, TRAIN, small_table, stack_tables, union_all
 from riskloom.operators.sketches import distinct_counts, frequent_values
 from riskloom.plans.common import clean_numbers, number_cells, training_default_rate
 from riskloom.sources.schemas import (
@@ -22,34 +22,42 @@ from riskloom.sources.schemas import (
 )
 from riskloom.sources.tables import read_applications, read_table, read_tables
 
-_COUNT_FIGURES = {"n_rows": "count(1)", "n_null": "count_if({x} IS NULL)"}
-_NUMBER_FIGURES = {
-    "n_zero": "count_if({x} = 0)",
-    "min_value": "CAST(min({x}) AS double)",
-    "max_value": "CAST(max({x}) AS double)",
-    "mean_value": "avg(CAST({x} AS double))",
-    "std_value": "stddev_samp({x})",
-}
-
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every source column in one pass per table: type, gaps, range, mean and spread.
+    """Profile every source column in one pass: type, gaps, range, mean and spread.
 
     Placeholder values count as they are, so that they show.
     """
-
-    def profile(table: DataFrame) -> DataFrame:
+    columns, cells = [], []
+    for table_name, table in read_tables(spark, data_dir, SOURCE_TABLES).items():
         numbers = numeric_columns(table)
-        figures = {
-            name: {"data_type": f"'{dtype}'"}
-            | _COUNT_FIGURES
-            | (_NUMBER_FIGURES if name in numbers else dict.fromkeys(_NUMBER_FIGURES, "NULL"))
-            for name, dtype in table.dtypes
-        }
-        return describe_columns(nans_to_null(table), figures)
-
-    tables = read_tables(spark, data_dir, SOURCE_TABLES)
-    return stack_tables({name: profile(table) for name, table in tables.items()}, "table_name")
+        values = (
+            nan_to_null(name) if name in numbers else F.when(as_column(name).isNotNull(), 0.0)
+            for name in table.columns
+        )
+        exploded = table.select(F.posexplode(F.array(*values)).alias("position", "value"))
+        cells.append(exploded.withColumn("position", F.col("position") + len(columns)))
+        columns += [(table_name, name, dtype, name in numbers) for name, dtype in table.dtypes]
+    statistics = {
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "mean_value": F.avg("value"),
+        "std_value": F.stddev_samp("value"),
+    }
+    measured = union_all(cells).groupBy("position").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("value")).alias("n_null"),
+        F.count_if(F.col("value") == 0).alias("n_zero"),
+        *(statistic.alias(name) for name, statistic in statistics.items()),
+    )
+    described = small_table(
+        spark,
+        ((position, *column) for position, column in enumerate(columns)),
+        "position int, table_name string, column_name string, data_type string, is_number boolean",
+    )
+    profile = described.join(measured, "position", "left").fillna(0, ["n_rows", "n_null", "n_zero"])
+    of_numbers = (F.when(F.col("is_number"), F.col(n)).alias(n) for n in ("n_zero", *statistics))
+    return profile.select("table_name", "column_name", "data_type", "n_rows", "n_null", *of_numbers)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

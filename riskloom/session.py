@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A feature table alone needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method; Spark's fallback is much faster than running one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line behind every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,13 +9,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import map_concurrently
+from riskloom.concurrency import map_concurrently, task_setting
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # With a dictionary for each of more columns than this, the writer's state outgrows the
 # processor's caches: writing takes several times as long, for files that are hardly smaller.
-_MAX_DICTIONARY_COLUMNS = 200
+_MAX_NARROW_COLUMNS = 200
+
+# The code that Spark generates to spread a wide row takes the JVM so long to compile that it
+# pays only from about this many rows on.
+_MIN_ROWS_FOR_CODEGEN = 250_000
 
 _choosing_folder = threading.Lock()
 
@@ -50,9 +54,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing table is an error."""
-    use_dictionaries = len(frame.columns) <= _MAX_DICTIONARY_COLUMNS
-    frame.write.option("parquet.enable.dictionary", use_dictionaries).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    if len(frame.columns) <= _MAX_NARROW_COLUMNS:
+        frame.write.parquet(path)
+    else:
+        is_short = frame.select().offset(_MIN_ROWS_FOR_CODEGEN).isEmpty()
+        mode = "NO_CODEGEN" if is_short else "FALLBACK"
+        with task_setting(spark, "spark.sql.codegen.factoryMode", mode):
+            frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
