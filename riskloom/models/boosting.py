@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorSlicer
@@ -22,18 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
-from riskloom.models.scoring import log_odds_array, log_odds_by_round, model_input
+from riskloom.models.binning import Bins, binned_vector, fit_bins, without_copies
+from riskloom.models.scoring import log_odds_array, log_odds_by_round
 from riskloom.models.settings import BoostingSettings
 from riskloom.models.trees import BoostedTrees, Tree
 from riskloom.operators.auc import exact_auc
-from riskloom.operators.features import FEATURES, FeatureFrame
+from riskloom.operators.features import FeatureFrame
 from riskloom.operators.folds import FOLD
 
-# Every task sends on a histogram per node, so partitions should be few and large. Small tables
-# get smaller ones, up to a few, to keep some cores busy.
-_CELLS_PER_PARTITION = 16_000_000
-_CELLS_PER_SMALL_PARTITION = 2_000_000
-_MAX_SMALL_PARTITIONS = 8
+# Every task sends on a histogram per node, which costs as much as reading a few thousand rows.
+# So partitions should be large. Small tables get a few smaller ones, to keep some cores busy.
+_ROWS_PER_PARTITION = 40_000
+_MAX_CELLS_PER_PARTITION = 48_000_000
+_ROWS_PER_SMALL_PARTITION = 5_000
+_MAX_SMALL_PARTITIONS = 4
 
 # The cached log-odds are renewed after this many steps, which keeps plans short.
 _STEPS_PER_CACHE = 10
@@ -121,48 +123,30 @@ def fit_as_completed(
         return
     rows = data.rows if FOLD in data.rows.columns else data.rows.withColumn(FOLD, F.lit(0))
     sizes = rows.groupBy(FOLD).agg(F.count("*"), F.count_if(positive)).collect()
-    inputs = _distinct_inputs(data, tasks)
-    n_cells = sum(n_rows for _, n_rows, _ in sizes) * len(data.features)
-    ordered = in_training_order(rows, data.id_columns, n_cells)
+    n_rows = sum(n for _, n, _ in sizes)
+    bins = fit_bins(data, n_rows, max(task.settings.max_bins for task in tasks))
+    ordered = in_training_order(rows, data.id_columns, n_rows, len(bins))
     fits = [Fit(task, _starting_model(task, sizes)) for task in tasks]
     while fits:
-        _grow_all(ordered, positive, {fit: inputs[fit.task] for fit in fits if fit.needs_trees})
+        _grow_all(ordered, positive, [fit for fit in fits if fit.needs_trees], bins)
         _measure(rows, positive, [fit for fit in fits if not fit.needs_trees])
         yield from (fit for fit in fits if not fit.needs_trees)
         fits = [fit for fit in fits if fit.needs_trees]
 
 
-def in_training_order(rows: DataFrame, ids: Sequence[str], n_cells: int) -> DataFrame:
+def in_training_order(rows: DataFrame, ids: Sequence[str], n_rows: int, width: int) -> DataFrame:
     """Spread rows evenly over partitions sized for tree growing, in a fixed order.
 
     MLlib draws rows by position, so this is what makes reruns and recovered tasks agree.
     """
-    n_small = min(n_cells // _CELLS_PER_SMALL_PARTITION + 1, _MAX_SMALL_PARTITIONS)
-    n_partitions = max(n_cells // _CELLS_PER_PARTITION, n_small)
+    n_partitions = max(
+        n_rows // _ROWS_PER_PARTITION,
+        n_rows * width // _MAX_CELLS_PER_PARTITION,
+        min(n_rows // _ROWS_PER_SMALL_PARTITION + 1, _MAX_SMALL_PARTITIONS),
+    )
     return rows.repartition(n_partitions, *ids).sortWithinPartitions(*ids)
 
 
-def _distinct_inputs(
-    data: FeatureFrame, tasks: Sequence[TrainingTask]
-) -> dict[TrainingTask, list[int]]:
-    """Each task's slots, without those that equal an earlier one in every row.
-
-    A copy offers no split that its original does not, and a quarter of a table that takes every
-    statistic of every indicator can be copies.
-    """
-    keyed = data.rows.withColumn("row", F.xxhash64(*data.id_columns))
-    cells = keyed.select("row", F.posexplode(FEATURES).alias("slot", "value"))
-    fingerprint = F.bit_xor(F.xxhash64("row", F.col("value").cast("float")))
-    fingerprints = dict(cells.groupBy("slot").agg(fingerprint).collect())
-    inputs = {}
-    for task in tasks:
-        originals: dict[int | None, int] = {}
-        for slot in task.slots or range(len(data.features)):
-            originals.setdefault(fingerprints.get(slot), slot)
-        inputs[task] = sorted(originals.values())
-    return inputs
-
-
 def _starting_model(task: TrainingTask, sizes: Sequence[tuple[int, int, int]]) -> BoostedTrees:
     """The training rows' log-odds. If they are too few to split, every tree is an empty leaf."""
     n_rows = sum(n for fold, n, _ in sizes if fold != task.held_out)
@@ -173,30 +157,30 @@ def _starting_model(task: TrainingTask, sizes: Sequence[tuple[int, int, int]]) -
     return BoostedTrees(base)
 
 
-def _grow_all(rows: DataFrame, positive: Column, inputs: Mapping[Fit, list[int]]) -> None:
-    """Add steps to every fit, from the slots given for it."""
-    if not inputs:
+def _grow_all(rows: DataFrame, positive: Column, fits: Sequence[Fit], bins: Sequence[Bins]) -> None:
+    """Add steps to every fit, from one cached copy of the binned rows."""
+    if not fits:
         return
-    fits = list(inputs)
+    inputs = [without_copies(fit.task.slots or range(len(bins)), bins) for fit in fits]
     models = [fit.grown for fit in fits]
     is_new = not any(model.trees for model in models)
     starts = F.lit([model.base for model in models]) if is_new else log_odds_array(models)
-    positions = {slot: n for n, slot in enumerate(sorted(set().union(*inputs.values())))}
+    positions = {slot: n for n, slot in enumerate(sorted(set().union(*inputs)))}
     cached = rows.select(
         FOLD,
         positive.cast("double").alias("outcome"),
-        model_input(F.col(FEATURES), list(positions)).alias("vector"),
+        binned_vector({slot: bins[slot] for slot in positions}).alias("vector"),
         starts.alias("starts"),
     )
 
     def grow(number: int) -> None:
-        fit, slots = fits[number], inputs[fits[number]]
+        fit, slots = fits[number], inputs[number]
         own = cached.where(~F.col(FOLD).eqNullSafe(fit.task.held_out))
         if len(slots) < len(positions):
             indices = [positions[slot] for slot in slots]
             slicer = VectorSlicer(inputCol="all", outputCol="vector", indices=indices)
             own = slicer.transform(own.withColumnRenamed("vector", "all"))
-        _grow(own.withColumn("log_odds", F.col("starts")[number]), fit, slots)
+        _grow(own.withColumn("log_odds", F.col("starts")[number]), fit, slots, bins)
 
     try:
         cached.persist().count()
@@ -205,7 +189,7 @@ def _grow_all(rows: DataFrame, positive: Column, inputs: Mapping[Fit, list[int]]
         cached.unpersist()
 
 
-def _grow(rows: DataFrame, fit: Fit, slots: Sequence[int]) -> None:
+def _grow(rows: DataFrame, fit: Fit, slots: Sequence[int], bins: Sequence[Bins]) -> None:
     """Add steps to one model, from its training rows and their ``log_odds`` so far."""
     settings = fit.task.settings
     for _ in range(_STEPS_PER_CACHE):
@@ -230,7 +214,7 @@ def _grow(rows: DataFrame, fit: Fit, slots: Sequence[int]) -> None:
             # MLlib adds the partition number to the seed, so steps need seeds far apart.
             seed=settings.seed + 1_000_003 * n_grown,
         ).fit(working)
-        trees = _read_trees(forest, settings.learning_rate, slots)
+        trees = _read_trees(forest, settings.learning_rate, slots, bins)
         fit.grown = BoostedTrees(fit.grown.base, (*fit.grown.trees, *trees))
         if not fit.needs_trees:
             return
@@ -240,7 +224,7 @@ def _grow(rows: DataFrame, fit: Fit, slots: Sequence[int]) -> None:
 
 
 def _read_trees(
-    forest: RandomForestRegressionModel, scale: float, slots: Sequence[int]
+    forest: RandomForestRegressionModel, scale: float, slots: Sequence[int], bins: Sequence[Bins]
 ) -> list[Tree]:
     """Take a forest's trees from its description, which lists nodes depth first, left first."""
     nodes = _NODE_LINE.findall(forest.toDebugString)
@@ -255,7 +239,8 @@ def _read_trees(
         if value:
             trees[-1].leaves[node] = scale * float(value)
         else:
-            trees[-1].splits[node] = (slots[int(feature)], float(threshold))
+            slot = slots[int(feature)]
+            trees[-1].splits[node] = (slot, bins[slot].threshold(float(threshold)))
             pending += [2 * node + 1, 2 * node]
     return trees
 

@@ -12,7 +12,6 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,28 +141,13 @@ def contributions_array(model: BoostedTrees, node_rows: NodeRows) -> Column:
     return explain_trees(FEATURES)
 
 
-def model_input(values: Column, slots: Sequence[int]) -> Column:
-    """Some slots of an array as a vector for MLlib, which takes finite numbers only.
-
-    Missing values become the lowest number, so every split sends them left. Rounding to single
-    precision keeps trees from splitting between sums that differ only by the order of their terms.
-    """
-
-    @F.arrow_udf("array<double>")
-    def make_finite(arrays: pa.Array) -> pa.Array:
-        single = np.finfo(np.float32)
-        finite = np.fmin(np.fmax(_to_matrix(arrays).take(slots, axis=1), single.min), single.max)
-        return _to_lists(finite.astype(np.float32).astype(float))
-
-    return array_to_vector(make_finite(values))
-
-
-def _to_matrix(arrays: pa.Array) -> np.ndarray:
+def to_matrix(arrays: pa.Array) -> np.ndarray:
+    """Packed feature rows as a matrix, with NaN for null."""
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
 def _to_batch(arrays: pa.Array, slots: Sequence[int]) -> Batch:
-    return Batch(len(arrays), dict(zip(slots, _to_matrix(arrays).T[list(slots)])))
+    return Batch(len(arrays), dict(zip(slots, to_matrix(arrays).T[list(slots)])))
 
 
 def _to_lists(matrix: np.ndarray) -> pa.Array:

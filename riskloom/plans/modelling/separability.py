@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.functions.names import quoted
+from riskloom.models.binning import HIGHEST, LOWEST
 from riskloom.models.boosting import in_training_order
-from riskloom.models.scoring import model_input
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.encoding import code_column, with_level_codes
 from riskloom.operators.folds import FOLD, SEED, assign_stratified_folds
@@ -40,7 +40,7 @@ def train_test_separability(
         return folds.select(*ids, FOLD, F.lit(0.5).alias("score"), _constant(None).alias("auc"))
 
     rows = with_level_codes(applications, inputs.levels).join(folds, ids)
-    rows = in_training_order(rows, ids, sum(sizes.values()) * len(inputs.columns))
+    rows = in_training_order(rows, ids, sum(sizes.values()), len(inputs.columns))
     rows = rows.select(*ids, FOLD, is_new.cast("double").alias("label"), _input_vector(inputs))
     learner = GBTClassifier(
         maxIter=n_trees,
@@ -68,14 +68,19 @@ def _constant(value: float | None) -> Column:
 
 
 def _input_vector(inputs: TableLayout) -> Column:
-    """Categories as level numbers, marked so that MLlib splits them by subsets, then numbers."""
+    """Categories as level numbers, marked so that MLlib splits them by subsets, then numbers.
+
+    MLlib takes finite numbers only, so a missing one becomes the lowest.
+    """
     codes = [f"CAST(coalesce({code_column(name)}, 0) AS double)" for name in inputs.levels]
-    numbers = [f"CAST({quoted(name)} AS double)" for name in inputs.numbers]
+    numbers = [
+        f"least(greatest(nanvl(CAST({quoted(name)} AS double), NULL), {LOWEST}D), {HIGHEST}D)"
+        for name in inputs.numbers
+    ]
     nominal = [
         {"idx": index, "num_vals": max(len(levels) + 1, 2)}
         for index, levels in enumerate(inputs.levels.values())
     ]
     attributes = {"attrs": {"nominal": nominal}, "num_attrs": len(inputs.columns)}
-    values = F.expr(f"array({', '.join(codes + numbers)})")
-    vector = model_input(values, range(len(inputs.columns)))
+    vector = array_to_vector(F.expr(f"array({', '.join(codes + numbers)})"))
     return vector.alias("features", metadata={"ml_attr": attributes})

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import side_by_side
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.settings import BoostingSettings
 from riskloom.operators.features import FeatureFrame
@@ -59,8 +60,12 @@ def folded_features(
     spark: SparkSession, data_dir: str, profile: Profile, seed: int
 ) -> FeatureFrame:
     """A profile's feature table with stratified folds, computed once for all that follows."""
-    features, _ = build_features(spark, data_dir, profile)
-    return with_folds(features, stratified_folds(spark, data_dir, seed)).transform(materialize)
+    (features, _), folds = side_by_side(
+        spark,
+        lambda: build_features(spark, data_dir, profile),
+        lambda: materialize(stratified_folds(spark, data_dir, seed)),
+    )
+    return with_folds(features, folds).transform(materialize)
 
 
 def run_profile(
