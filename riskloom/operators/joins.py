@@ -16,13 +16,17 @@ HOT_KEY_SHARE = 0.001
 
 
 def narrow_to_keys(frames: Sequence[DataFrame], wanted: DataFrame) -> list[DataFrame]:
-    """Ahead of a join or grouping, drop the rows whose key is not in the one-column ``wanted``.
+    """Ahead of a join or grouping, drop rows whose key is not in the one-column ``wanted``.
 
-    That pays only if the keys are few enough to broadcast. Otherwise the frames come back whole.
+    Keys outside its range are dropped in the scan. The other unwanted ones are dropped only if
+    the wanted keys are few enough to broadcast.
     """
-    if wanted.count() > MAX_BROADCAST_ROWS:
-        return list(frames)
-    return [frame.join(F.broadcast(wanted), wanted.columns, "left_semi") for frame in frames]
+    (key,) = wanted.columns
+    n_wanted, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = [frame.where(F.col(key).between(lowest, highest)) for frame in frames]
+    if n_wanted > MAX_BROADCAST_ROWS:
+        return in_range
+    return [frame.join(F.broadcast(wanted), key, "left_semi") for frame in in_range]
 
 
 def lookup_join(

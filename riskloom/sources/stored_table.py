@@ -18,41 +18,58 @@ from pyspark.sql.types import StructType
 from riskloom.operators.reshape import stack_tables
 from riskloom.sources import files
 
-# Upserts are kept as separate folders up to this many; the next one rewrites the table.
-MAX_PENDING_UPSERTS = 8
+# Changes are kept as separate folders up to this many; the next one merges the latest of them.
+MAX_PENDING_CHANGES = 8
+
+# A batch has a name, or a number if batches come in rising order as those of a stream do.
+Batch = str | int
 
 
 @dataclass
 class _Manifest:
+    """One version. ``folders`` maps its folders, oldest first, to their size in bytes."""
+
     version: int = 0
     schema: dict = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
-    base: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
+    batch_names: list[str] = field(default_factory=list)
+    last_batch_number: int = -1
+
+    def has_batch(self, batch: Batch) -> bool:
+        if isinstance(batch, int):
+            return batch <= self.last_batch_number
+        return batch in self.batch_names
+
+    def add_batch(self, batch: Batch) -> None:
+        if isinstance(batch, int):
+            self.last_batch_number = batch
+        else:
+            self.batch_names.append(batch)
 
 
 class StoredTable:
-    """Atomic replace, append and upsert. A change with a known ``batch`` name is skipped."""
+    """Atomic replace, append and upsert. A change whose ``batch`` is known is skipped."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._seen_version = 0
 
     def exists(self) -> bool:
         """Whether a complete version has been written."""
         return self._latest().version > 0
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether the change of this name is part of the table."""
-        return batch in self._latest().batches
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether this batch is part of the table."""
+        return self._latest().has_batch(batch)
 
     def read(self) -> DataFrame:
         """The latest complete version. Later changes do not affect the returned frame."""
         manifest = self._latest()
         if not manifest.version:
             raise FileNotFoundError(f"No complete table in {self.path}")
-        return self._rows(manifest)
+        return self._rows(manifest, list(manifest.folders))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The latest complete version, or no rows if nothing has been written yet."""
@@ -61,66 +78,80 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table and forget all applied batches."""
         version = self._latest().version
-        self._publish(_Manifest(version, rows.schema.jsonValue(), base=[self._write(rows)]))
+        self._publish(_Manifest(version, rows.schema.jsonValue(), folders=self._write(rows)))
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows."""
-        manifest = self._begin(rows, batch)
-        if manifest:
-            manifest.base.append(self._write(rows))
-            self._publish(manifest)
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add rows to a table that has no keys."""
+        self._add(rows, [], batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch) -> None:
         """Insert rows, one per non-null key, in place of stored rows with the same key.
 
         Only the changed rows are written, so a batch costs what it holds, not what the table does.
         """
-        manifest = self._begin(rows, batch)
-        if manifest:
-            manifest.keys = list(keys)
-            (manifest.upserts if manifest.base else manifest.base).append(self._write(rows))
-            if len(manifest.upserts) > MAX_PENDING_UPSERTS:
-                manifest.base, manifest.upserts = [self._write(self._rows(manifest))], []
-            self._publish(manifest)
-
-    def _begin(self, rows: DataFrame, batch: str) -> _Manifest | None:
+        self._add(rows, list(keys), batch)
+
+    def _add(self, rows: DataFrame, keys: list[str], batch: Batch) -> None:
         manifest = self._latest()
-        if batch in manifest.batches:
-            return None
+        if manifest.has_batch(batch):
+            return
         manifest.schema = manifest.schema or rows.schema.jsonValue()
         stored = StructType.fromJson(manifest.schema).simpleString()
         if rows.schema.simpleString() != stored:
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
-        manifest.batches.append(batch)
-        return manifest
-
-    def _rows(self, manifest: _Manifest) -> DataFrame:
-        def scan(*folders: str) -> DataFrame:
+        if manifest.keys and keys != manifest.keys:
+            raise ValueError(f"{self.path} is keyed by {', '.join(manifest.keys)}")
+        manifest.keys = keys
+        manifest.add_batch(batch)
+        manifest.folders |= self._write(rows)
+        if len(manifest.folders) > 1 + MAX_PENDING_CHANGES:
+            self._merge_latest(manifest)
+        self._publish(manifest)
+
+    def _merge_latest(self, manifest: _Manifest) -> None:
+        """Rewrite the latest folders as one. A folder that outweighs all later ones is spared."""
+        names, sizes = list(manifest.folders), list(manifest.folders.values())
+        n_spared = 0
+        while n_spared < len(sizes) - 2 and sizes[n_spared] > sum(sizes[n_spared + 1 :]):
+            n_spared += 1
+        merged = self._write(self._rows(manifest, names[n_spared:]))
+        manifest.folders = dict(zip(names[:n_spared], sizes)) | merged
+
+    def _rows(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+        def scan(*names: str) -> DataFrame:
             reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-            return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+            return reader.parquet(*(f"{self.path}/data/{name}" for name in names))
 
-        base = scan(*manifest.base)
-        if not manifest.upserts:
-            return base
-        changes = stack_tables(dict(enumerate(map(scan, manifest.upserts))), "_upsert")
+        oldest, *later = folders
+        if not manifest.keys or not later:
+            return scan(*folders)
+        changes = stack_tables(dict(enumerate(map(scan, later))), "_upsert")
         newest_first = Window.partitionBy(*manifest.keys).orderBy(F.desc("_upsert"))
         newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        unchanged = base.join(changes.select(*manifest.keys), manifest.keys, "left_anti")
+        unchanged = scan(oldest).join(changes.select(*manifest.keys), manifest.keys, "left_anti")
         return newest.drop("_upsert", "_age").unionByName(unchanged)
 
     def _latest(self) -> _Manifest:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        published = [name for name in names if name.endswith(".json")]
-        if not published:
+        """The newest manifest. The versions are listed once, since a stream leaves very many."""
+        if not self._seen_version:
+            names = files.list_names(self.spark, f"{self.path}/versions")
+            published = (name.removesuffix(".json") for name in names if name.endswith(".json"))
+            self._seen_version = max(map(int, published), default=0)
+        while files.exists(self.spark, self._manifest_path(self._seen_version + 1)):
+            self._seen_version += 1
+        if not self._seen_version:
             return _Manifest()
-        return _Manifest(**files.read_json(self.spark, f"{self.path}/versions/{published[-1]}"))
+        return _Manifest(**files.read_json(self.spark, self._manifest_path(self._seen_version)))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        return folder
+        path = f"{self.path}/data/{folder}"
+        rows.write.parquet(path)
+        return {folder: files.total_bytes(self.spark, path)}
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1
-        path = f"{self.path}/versions/{manifest.version:010d}.json"
-        files.write_json(self.spark, path, asdict(manifest))
+        files.write_json(self.spark, self._manifest_path(manifest.version), asdict(manifest))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:010d}.json"

@@ -53,14 +53,16 @@ def store_history_blocks(
 ) -> DataFrame:
     """Build and store every history block under a saved model's layout, ready for the stream.
 
-    Returns the number of applicants in each block.
+    Each file is in id order, so that a batch reads only the stretch in which its ids lie. Returns
+    the number of applicants in each block.
     """
     model = ScoringModel.load(spark, model_dir)
     tables = read_tables(spark, data_dir, model.profile.history_tables)
 
     def store(block: HistoryBlock) -> tuple[str, DataFrame]:
         folder = f"{output_dir}/{block.name}"
-        save_features(history_features(block, tables, model.layout), folder)
+        features = history_features(block, tables, model.layout)
+        save_features(features.transform(lambda rows: rows.sortWithinPartitions(APPLICANT)), folder)
         return block.name, load_features(spark, folder).rows.agg(F.count("*").alias("n_applicants"))
 
     return stack_tables(dict(map_concurrently(spark, store, model.profile.history)), "block")
@@ -84,7 +86,7 @@ def stream_application_scoring(
     folder = output_folder(spark, "stream_application_scoring", output_dir)
     scores = StoredTable(spark, f"{folder}/table")
 
-    def store(arrived: DataFrame, batch: str) -> None:
+    def store(arrived: DataFrame, batch: int) -> None:
         applications = as_new_applications(arrived)
         spine = application_features(model.profile.application, applications, model.layout)
         needed = narrow_to_keys([block.rows for block in blocks], arrived.select(APPLICANT))

@@ -26,18 +26,18 @@ def read_feed(spark: SparkSession, landing_dir: str, table: str, pace: Pace) ->
 
 
 def run_batches(
-    changes: DataFrame, folder: str, pace: Pace, store: Callable[[DataFrame, str], None]
+    changes: DataFrame, folder: str, pace: Pace, store: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand each batch's new or changed rows, and a name for the batch, to ``store``.
+    """Hand each batch's new or changed rows, and its number, to ``store``.
 
     Progress and state are kept in ``folder``. After a stop the unfinished batch comes again with
-    the same rows and name.
+    the same rows and number.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda rows, number: store(rows, f"batch {number}"))
+        .foreachBatch(store)
         .trigger(**trigger)
         .start()
     )
@@ -51,7 +51,7 @@ def maintain_table(changes: DataFrame, keys: Sequence[str], folder: str, pace: P
     """Keep ``<folder>/table`` equal to a streaming aggregation, and return it."""
     table = StoredTable(changes.sparkSession, f"{folder}/table")
 
-    def store(rows: DataFrame, batch: str) -> None:
+    def store(rows: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
             # Spark saves a batch's state only if all of its rows are computed.
             rows.write.format("noop").mode("append").save()

@@ -85,7 +85,7 @@ def stream_bureau_rollup(
         )
     )
 
-    def store(changed: DataFrame, batch: str) -> None:
+    def store(changed: DataFrame, batch: int) -> None:
         changed = materialize(changed)
         (known,) = narrow_to_keys([holders], changed.select(ACCOUNT))
         held = materialize(changed.join(known, ACCOUNT))

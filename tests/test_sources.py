@@ -104,7 +104,7 @@ def pairs(spark, *rows):
 
 
 def test_upserts_replace_by_key_and_a_repeated_batch_is_skipped(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
     table = StoredTable(spark, tmp_path)
     table.replace(pairs(spark, (0, "old"), (9, "kept")))
     first_version = table.read()
