@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from riskloom.plans.behaviour import arrears, borrowing, payments
 from riskloom.plans.evaluation import combining, ranking
-from riskloom.plans.features import history, refresh, tables
+from riskloom.plans.features import history, refresh, tables, target_rates
 from riskloom.plans.ingest import application_lines, source_files, storage, vocabulary
 from riskloom.plans.modelling import (
     baseline,
@@ -40,6 +40,7 @@ JOBS = {
         tables.application_light,
         tables.feature_table_full,
         tables.feature_table_light,
+        target_rates.category_default_rates,
         application_lines.application_csv_ingest,
         application_lines.csv_type_inference,
         application_lines.application_upsert,
@@ -55,6 +56,7 @@ JOBS = {
         default_rates.default_rate_by_category,
         default_rates.default_rate_by_decile,
         default_rates.history_coverage,
+        default_rates.information_value,
         drift.train_test_numeric_drift,
         drift.train_test_category_drift,
         drift.feature_drift_screen,
@@ -68,7 +70,9 @@ JOBS = {
         arrears.arrears_streaks,
         arrears.status_roll_rates,
         arrears.monthly_arrears_timeline,
+        arrears.vintage_curves,
         borrowing.debt_exposure,
+        borrowing.open_account_peaks,
         borrowing.card_utilization_trend,
         borrowing.recent_application_outcomes,
         borrowing.peer_rank_features,

@@ -175,7 +175,8 @@ def _grow_all(rows: DataFrame, positive: Column, fits: Sequence[Fit], bins: Sequ
 
     def grow(number: int) -> None:
         fit, slots = fits[number], inputs[number]
-        own = cached.where(~F.col(FOLD).eqNullSafe(fit.task.held_out))
+        held_out = fit.task.held_out
+        own = cached if held_out is None else cached.where(~F.col(FOLD).eqNullSafe(held_out))
         if len(slots) < len(positions):
             indices = [positions[slot] for slot in slots]
             slicer = VectorSlicer(inputCol="all", outputCol="vector", indices=indices)

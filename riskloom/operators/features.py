@@ -20,6 +20,9 @@ from riskloom.functions.names import quoted, storage_names, string_array
 FEATURES = "features"
 FLAG = "boolean"
 
+# Slices copy fastest, but more than these make a method too long for the JVM to compile.
+_MAX_SLICES = 12
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -119,11 +122,12 @@ class FeatureFrame:
 
 def take_slots(slots: Sequence[int]) -> Column:
     """An array of the values in the given slots of the ``features`` column."""
-    parts = ["CAST(array() AS array<double>)"]
-    for _, run in groupby(enumerate(slots), key=lambda entry: entry[1] - entry[0]):
-        consecutive = [slot for _, slot in run]
-        parts.append(f"slice({FEATURES}, {consecutive[0] + 1}, {len(consecutive)})")
-    return F.expr(f"concat({', '.join(parts)})")
+    runs = groupby(enumerate(slots), key=lambda entry: entry[1] - entry[0])
+    stretches = [[slot for _, slot in run] for _, run in runs]
+    if len(stretches) > _MAX_SLICES:
+        return F.expr(f"transform(array({', '.join(map(str, slots))}), slot -> {FEATURES}[slot])")
+    slices = (f"slice({FEATURES}, {stretch[0] + 1}, {len(stretch)})" for stretch in stretches)
+    return F.expr(f"concat({', '.join([array_sql([]), *slices])})")
 
 
 def column_measures(frame: DataFrame, columns: Sequence[str]) -> list[Measure]:

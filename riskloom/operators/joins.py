@@ -9,9 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.scalar import as_column
+from riskloom.operators.columns import string_columns
 from riskloom.operators.sketches import frequent_values
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_TEXT_BYTES = 16_000_000
 HOT_KEY_SHARE = 0.001
 
 
@@ -38,13 +41,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed rows to a stored table with one row per key. Null keys match each other.
 
-    The lookup table is counted and broadcast if small. Otherwise the rows of frequent keys are
+    The lookup table is measured and broadcast if small. Otherwise the rows of frequent keys are
     spread over many tasks, and only those keys' lookup rows are copied to meet them.
     """
     right = lookup.withColumnsRenamed({key: f"_lookup_{key}" for key in keys})
     matches = reduce(operator.and_, (F.col(k).eqNullSafe(F.col(f"_lookup_{k}")) for k in keys))
     helpers = [f"_lookup_{key}" for key in keys]
-    if lookup.count() <= max_broadcast_rows:
+    if _is_small(lookup, max_broadcast_rows):
         return rows.join(F.broadcast(right), matches, how).drop(*helpers)
 
     hot = [row.value for row in frequent_values(rows, F.xxhash64(*keys), HOT_KEY_SHARE).collect()]
@@ -55,3 +58,9 @@ def lookup_join(
     same_salt = F.col("_salt") == F.col("_lookup_salt")
     joined = rows.withColumn("_salt", salt).join(copies, matches & same_salt, how)
     return joined.drop(*helpers, "_salt", "_lookup_salt")
+
+
+def _is_small(table: DataFrame, max_rows: int) -> bool:
+    text = F.concat_ws("", *map(as_column, string_columns(table)))
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+    return n_rows <= max_rows and (n_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.reshape import stack_tables, union_all
 from riskloom.sources.schemas import ACCOUNT, APPLICANT, ARREARS_STATUSES, LOAN
-from riskloom.sources.tables import read_tables
+from riskloom.sources.tables import read_table, read_tables
 
 MONTH = "months_balance"
 OWN_SNAPSHOTS = {"pos": "pos_cash_balance", "card": "credit_card_balance"}
@@ -176,3 +176,32 @@ def monthly_arrears_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
             "months_since_overdue": (F.col("month") - last_overdue).try_cast("int"),
         }
     ).drop("month")
+
+
+def vintage_curves(spark: SparkSession, data_dir: str, bad_after_days: int = 30) -> DataFrame:
+    """Show how the share of loans and cards that have gone bad grows with their age, by product.
+
+    An account is followed from its first snapshot until it is over ``bad_after_days`` past due
+    or its snapshots end. ``bad_rate`` is the Kaplan-Meier estimate, so young and repaid accounts
+    count only for the months in which they were seen. There is a row for each age at which an
+    account left.
+    """
+    bad_month = F.min(F.when(F.col("sk_dpd") > bad_after_days, F.col(MONTH)))
+    lives = _own_snapshots(spark, data_dir).groupBy("source", LOAN).agg(
+        (F.coalesce(bad_month, F.max(MONTH)).cast("bigint") - F.min(MONTH)).alias("months_on_book"),
+        bad_month.isNotNull().alias("went_bad"),
+    )
+    products = read_table(spark, data_dir, "previous_application").select(
+        LOAN, F.col("name_contract_type").alias("product")
+    )
+    curve = ["source", "product"]
+    exits = (
+        lives.join(products, LOAN, "left")
+        .groupBy(*curve, "months_on_book")
+        .agg(F.count("*").alias("n_left"), F.count_if("went_bad").alias("n_went_bad"))
+    )
+    by_age = Window.partitionBy(*curve).orderBy("months_on_book")
+    n_at_risk = F.sum("n_left").over(Window.partitionBy(*curve).orderBy(F.desc("months_on_book")))
+    still_good = F.product(1 - F.col("n_went_bad") / F.col("n_at_risk")).over(by_age)
+    steps = exits.select(*curve, "months_on_book", n_at_risk.alias("n_at_risk"), "n_went_bad")
+    return steps.withColumn("bad_rate", 1 - still_good)

@@ -64,6 +64,36 @@ def _current_snapshots(snapshots: DataFrame, amount: str) -> DataFrame:
     return recent.groupBy(APPLICANT, LOAN).agg(latest[amount].alias(amount))
 
 
+def open_account_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the most outside accounts that each applicant ever had open at once, and when last.
+
+    Stacking loans shows here, but not in a total of accounts. An account is open from its first
+    day until, but not on, the day that it really ended. Days after the application are ignored.
+    """
+    opened = F.col("days_credit").cast("double")
+    closed = F.when(F.col("days_enddate_fact") <= 0, F.col("days_enddate_fact"))
+    accounts = read_table(spark, data_dir, "bureau").where(
+        F.col(APPLICANT).isNotNull() & (opened <= 0) & (closed.isNull() | (closed > opened))
+    )
+    events = F.stack(F.lit(2), opened, F.lit(1), closed, F.lit(-1)).alias("day", "change")
+    days = (
+        accounts.select(APPLICANT, events)
+        .where("day IS NOT NULL")
+        .groupBy(APPLICANT, "day")
+        .agg(F.sum("change").alias("change"))
+    )
+    peak = F.max(F.struct((F.col("change_before") + F.col("change")).alias("n_open"), "day"))
+    return (
+        running_totals(days, [APPLICANT], ["day"], ["change"])
+        .groupBy(APPLICANT)
+        .agg(
+            F.sum("change").alias("n_open_now"),
+            peak["n_open"].alias("peak_open"),
+            peak["day"].alias("peak_day"),
+        )
+    )
+
+
 def card_utilization_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each applicant's use of card limits is high and rising.
 

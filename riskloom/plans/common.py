@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.cleaning import nans_to_null, sentinels_to_null
 from riskloom.operators.columns import numeric_columns, string_columns
+from riskloom.operators.folds import FOLD
 from riskloom.operators.reshape import SPLIT, TRAIN, melt
 from riskloom.plans.features.profiles import APPLICATION_FORMULAS, PAYMENT_FORMULAS
 from riskloom.sources.schemas import APPLICANT, EMPLOYMENT_SENTINEL, LABEL
@@ -24,6 +25,13 @@ def training_default_rate() -> Column:
     return F.try_divide(F.count_if(defaulted()), F.count_if(F.col(SPLIT) == TRAIN))
 
 
+def attach_folds(applications: DataFrame, folds: DataFrame) -> DataFrame:
+    """Add each training row's ``fold``; it is null for the rows to be scored."""
+    assigned = folds.select(F.col(APPLICANT).alias("_assigned"), FOLD)
+    is_own = (F.col(APPLICANT) == F.col("_assigned")) & (F.col(SPLIT) == TRAIN)
+    return applications.join(assigned, is_own, "left").drop("_assigned")
+
+
 def clean_numbers(applications: DataFrame) -> DataFrame:
     """Applications with NaN and the placeholder for "not employed" as null."""
     return sentinels_to_null(nans_to_null(applications), EMPLOYMENT_SENTINEL)

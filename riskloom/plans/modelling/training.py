@@ -11,14 +11,12 @@ from riskloom.concurrency import side_by_side
 from riskloom.models.cross_validation import cross_validate
 from riskloom.models.settings import BoostingSettings
 from riskloom.operators.features import FeatureFrame
-from riskloom.operators.folds import FOLD
 from riskloom.operators.reshape import SPLIT, TRAIN
-from riskloom.plans.common import defaulted
+from riskloom.plans.common import attach_folds, defaulted
 from riskloom.plans.evaluation.ranking import stratified_folds
 from riskloom.plans.features.profiles import Profile
 from riskloom.plans.features.tables import build_features
 from riskloom.plans.modelling.outputs import Run
-from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.workspace import materialize
 
 # The model settings of the two profiles, for a production run.
@@ -50,10 +48,8 @@ SHORT_LIGHT = replace(LIGHT_SETTINGS, max_rounds=SHORT_RUN_ROUNDS)
 
 
 def with_folds(features: FeatureFrame, folds: DataFrame) -> FeatureFrame:
-    """Add each training row's ``fold``; it is null for the rows to be scored."""
-    assigned = folds.select(F.col(APPLICANT).alias("_assigned"), FOLD)
-    is_own = (F.col(APPLICANT) == F.col("_assigned")) & (F.col(SPLIT) == TRAIN)
-    return features.transform(lambda rows: rows.join(assigned, is_own, "left").drop("_assigned"))
+    """The same features with each training row's ``fold``."""
+    return features.transform(lambda rows: attach_folds(rows, folds))
 
 
 def folded_features(

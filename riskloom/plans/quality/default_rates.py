@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import running_totals
@@ -11,11 +11,13 @@ from riskloom.plans.common import (
     category_cells,
     clean_numbers,
     defaulted,
+    number_cells,
     training_default_rate,
     with_burden,
 )
 from riskloom.sources.schemas import ACCOUNT, APPLICANT, LABEL, RATINGS
 from riskloom.sources.tables import read_applications, read_table, read_tables
+from riskloom.sources.workspace import materialize
 
 DECILE_FEATURES = (
     "credit_income_ratio",
@@ -41,11 +43,7 @@ def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lift`` is a level's default rate as a multiple of the whole table's.
     """
     train = read_table(spark, data_dir, "application_train")
-    figures = [
-        F.count("*").alias("n_rows"),
-        F.count_if(defaulted()).alias("n_positive"),
-        F.avg(defaulted().cast("double")).alias("default_rate"),
-    ]
+    figures = [*_label_counts(), F.avg(defaulted().cast("double")).alias("default_rate")]
     overall = train.agg(F.lit("all").alias("column_name"), *figures)
     levels = category_cells(train, [LABEL]).groupBy("column_name", "level").agg(*figures)
     lift = F.try_divide("default_rate", overall.select("default_rate").scalar())
@@ -58,25 +56,57 @@ def default_rate_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal values share a decile, so some deciles may be empty. Missing values form decile 0.
     """
     train = with_burden(clean_numbers(read_table(spark, data_dir, "application_train")))
-    values = melt(train, [LABEL], DECILE_FEATURES, name="feature").groupBy("feature", "value").agg(
-        F.count("*").alias("n_rows"),
-        F.count("value").alias("n_known"),
-        F.count_if(defaulted()).alias("n_positive"),
-    )
+    deciles = _count_by_decile(melt(train, [LABEL], DECILE_FEATURES, name="feature"), "feature")
+    return deciles.withColumn("default_rate", F.col("n_positive") / F.col("n_rows"))
+
+
+def _count_by_decile(cells: DataFrame, name: str) -> DataFrame:
+    values = cells.groupBy(name, "value").agg(F.count("value").alias("n_known"), *_label_counts())
     decile = F.expr("IF(value IS NULL, 0, 1 + (10 * n_known_before) DIV n_known_total)")
     return (
-        running_totals(values, ["feature"], ["value"], ["n_known"])
-        .groupBy("feature", decile.cast("int").alias("decile"))
+        running_totals(values, [name], ["value"], ["n_known"])
+        .groupBy(name, decile.cast("int").alias("decile"))
         .agg(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_positive").alias("n_positive"),
-            (F.sum("n_positive") / F.sum("n_rows")).alias("default_rate"),
         )
     )
 
 
+def _label_counts() -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.count_if(defaulted()).alias("n_positive")]
+
+
+def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every application column by its information value, with each bin's weight of evidence.
+
+    Unlike an AUC, this also credits categories, missing values and risk that rises and falls.
+    A ``bin`` is a category's level or a number's decile, and null for missing values. A positive
+    weight means safer than average. Each bin gets half a row of either class, so none is infinite.
+    """
+    train = read_table(spark, data_dir, "application_train")
+    deciles = _count_by_decile(number_cells(train, [LABEL]), "column_name")
+    deciles = deciles.withColumn("decile", F.nullif("decile", F.lit(0)).cast("string"))
+    levels = category_cells(train, [LABEL]).groupBy("column_name", "level").agg(*_label_counts())
+    as_bin = {"decile": "bin", "level": "bin"}
+    bins = materialize(union_all(kind.withColumnsRenamed(as_bin) for kind in (deciles, levels)))
+
+    n_bad, n_good = F.col("n_positive") + 0.5, F.col("n_rows") - F.col("n_positive") + 0.5
+    bad, good = n_bad / F.col("all_bad"), n_good / F.col("all_good")
+    weight = F.log(good / bad)
+    # Both broadcast tables have one row per column.
+    sizes = bins.groupBy("column_name").agg(
+        F.sum(n_bad).alias("all_bad"), F.sum(n_good).alias("all_good")
+    )
+    sized = bins.join(F.broadcast(sizes), "column_name")
+    value = F.sum((good - bad) * weight).alias("information_value")
+    return sized.join(F.broadcast(sized.groupBy("column_name").agg(value)), "column_name").select(
+        *bins.columns, weight.alias("weight_of_evidence"), "information_value"
+    )
+
+
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which combinations of history applicants have, and how thin files relate to default."""
     tables = read_tables(spark, data_dir, COVERAGE_FLAGS)

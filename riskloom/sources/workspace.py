@@ -19,7 +19,7 @@ _MAX_NARROW_COLUMNS = 200
 
 # The code that Spark generates to spread a wide row takes the JVM so long to compile that it
 # pays only from about this many rows on.
-_MIN_ROWS_FOR_CODEGEN = 250_000
+_MIN_ROWS_FOR_CODEGEN = 100_000
 
 _choosing_folder = threading.Lock()
 

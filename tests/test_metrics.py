@@ -11,6 +11,7 @@ from riskloom.plans.evaluation.combining import score_calibration
 from riskloom.plans.evaluation.ranking import auc_confidence_interval, stratified_folds
 from riskloom.plans.features.profiles import LIGHT
 from riskloom.plans.features.tables import build_features
+from riskloom.plans.features.target_rates import category_default_rates
 from riskloom.plans.quality.drift import feature_drift_screen
 from tests.compare import pairwise_auc, rows_of
 from tests.tables import NAN, read_frame
@@ -119,6 +120,22 @@ def test_every_training_row_gets_one_fold(spark, rough_dir):
     assert np.ptp(folds.fold.value_counts().loc[[1, 2, 3, 4, 5]]) <= 1
 
 
+def test_category_rates_come_only_from_other_folds(spark, rough_dir):
+    folds = stratified_folds(spark, rough_dir).toPandas()
+    train = read_frame(rough_dir, "application_train").merge(folds[["sk_id_curr", "fold"]])
+    tables = {"train": train, "test": read_frame(rough_dir, "application_test").assign(fold=None)}
+    tables = {split: table.set_index("sk_id_curr") for split, table in tables.items()}
+    found = category_default_rates(spark, rough_dir, prior_rows=5.0).collect()
+    assert len(found) == 7 * sum(map(len, tables.values()))
+    for row in found:
+        own = tables[row.split].loc[row.sk_id_curr]
+        assert (row.fold, row.level) == (own.fold, own[row.column_name])
+        others = train[train.fold != row.fold]
+        alike = others.target[others[row.column_name].isin([row.level])] == 1
+        expected = (alike.sum() + 5 * (others.target == 1).mean()) / (len(alike) + 5)
+        assert (row.n_rows, row.default_rate) == pytest.approx((len(alike), expected))
+
+
 def test_feature_drift_is_the_widest_gap_between_distributions(spark, rough_dir):
     features, _ = build_features(spark, rough_dir, LIGHT)
     values = features.long().toArrow().to_pandas().groupby(["feature", "split"]).value.agg(list)

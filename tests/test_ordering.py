@@ -5,10 +5,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import joins
 from riskloom.operators.folds import assign_stratified_folds
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.joins import lookup_join, narrow_to_keys
 from riskloom.operators.ordering import RANGE, rank_rows, running_totals, split_into_ranges
 from riskloom.operators.reshape import small_table
+from riskloom.operators.sketches import heavy_values
 from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -68,6 +70,26 @@ def test_a_salted_join_spreads_the_hot_key(spark):
     assert max(per_task.values()) <= 4000
 
 
+def test_a_lookup_of_few_rows_but_much_text_is_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 100)
+    lookup = spark.range(2).selectExpr("id", "repeat('x', 60) AS text")
+    lookup_join(spark.range(9), lookup, ["id"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(2, [3, 6]), (1, [3, 4, 5, 6])])
+def test_narrowing_keeps_every_wanted_key(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    (rows,) = narrow_to_keys([spark.range(10)], spark.range(3, 7, 3))
+    assert sorted(row.id for row in rows.collect()) == kept
+    assert narrow_to_keys([spark.range(10)], spark.range(0))[0].isEmpty()
+
+
+def test_heavy_values_are_found_by_their_number_of_rows(spark):
+    key = F.expr("CASE WHEN id < 30000 THEN -1 WHEN id < 45000 THEN -2 WHEN id < 60000 THEN id END")
+    assert heavy_values(spark.range(90_000), key) == [-1, -2]
+
+
 def folds_of(frame, **options):
     return rows_of(assign_stratified_folds(frame, "id", "label", **options), "id")
 

@@ -18,7 +18,7 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize(("profile", "n_shuffles"), [(LIGHT, 6), (FULL, 10)], ids=["light", "full"])
+@pytest.mark.parametrize(("profile", "n_shuffles"), [(LIGHT, 6), (FULL, 8)], ids=["light", "full"])
 def test_a_feature_table_scans_once_and_shuffles_only_to_group(
     spark, many_partitions, tiny_dir, plan_of, profile, n_shuffles
 ):

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import aggregates
 from riskloom.operators.aggregates import SNAPSHOT_STATISTICS, group_statistics
 from riskloom.operators.features import FLAG, Measure, attach_blocks, column_measures, pack
 from riskloom.operators.reshape import small_table
@@ -51,6 +52,34 @@ def test_segments_may_overlap(spark):
     assert found == {1: [8, 9, 7], 2: [3, 3, None]}
 
 
+@pytest.mark.parametrize("max_results", [16, 1000])
+@pytest.mark.parametrize("heavy_keys", [None, [], [0, 77]])
+def test_results_do_not_depend_on_parts_or_on_which_keys_are_heavy(
+    spark, many_partitions, monkeypatch, max_results, heavy_keys
+):
+    frame = spark.range(0, 90, numPartitions=3).selectExpr(
+        "IF(id < 30, 0, nullif(id % 7, 6)) AS key",
+        "nullif(id % 5, 4) AS x",
+        "IF(key = 3 OR id % 4 = 0, NULL, STRING(id % 3)) AS kind",
+    )
+    measures = [Measure(f"power_{n}", f"power(x, {n})") for n in range(5)]
+    measures += [Measure(f"above_{n}", f"x > {n}", FLAG) for n in range(3)]
+    options = {"measures": measures, "counts": {"kind": ("kind", ["0", "1", "absent"])}}
+    is_rare = F.expr("x = 1 AND key < 3")
+    overall, rare = (
+        dict(group_statistics(rows, "key", "all", **options).rows.collect())
+        for rows in (frame, frame.where(is_rare))
+    )
+    monkeypatch.setattr(aggregates, "MAX_RESULTS_PER_PART", max_results)
+    found = group_statistics(
+        frame, "key", "all", segments={"rare": is_rare}, heavy_keys=heavy_keys, **options
+    )
+    assert found.names[42:44] == ["all_kind_count=absent", "rare_power_0_mean"]
+    assert rows_of(found.rows, "key") == [
+        (key, pytest.approx(overall[key] + rare.get(key, [None] * 43))) for key in range(6)
+    ]
+
+
 def test_an_unknown_statistic_is_refused(spark):
     with pytest.raises(ValueError, match="median"):
         rolled_up(spark, {}, statistics=["median"])
@@ -67,6 +96,13 @@ def test_blocks_attach_to_every_spine_row_once(spark):
     assert rows_of(joined.rows, "key") == [(1, 1, [1, 10, None]), (2, 0, [2, None, None])]
 
 
+@pytest.mark.parametrize("slots", [[], [3, 4, 5, 0], list(range(39, -1, -2))])
+def test_any_features_can_be_taken_from_the_array(spark, slots):
+    packed = pack(spark.range(1), [], [Measure(str(n), f"nullif({n}, 3)") for n in range(40)])
+    (found,) = packed.rows.select(packed.values(list(map(str, slots)))).first()
+    assert found == [None if slot == 3 else slot for slot in slots]
+
+
 @pytest.fixture(scope="module")
 def bureau_features(spark, tmp_path_factory):
     accounts = [(1, 1, "Active"), (2, 1, "Active"), (3, 2, "Closed"), (4, 2, "active")]

@@ -118,6 +118,43 @@ def test_upserts_replace_by_key_and_a_repeated_batch_is_skipped(spark, tmp_path,
     assert rows_of(first_version, "key") == [(0, "old"), (9, "kept")]
 
 
+@pytest.mark.parametrize("is_keyed", [True, False])
+def test_many_small_batches_are_merged_without_rewriting_the_bulk(
+    spark, tmp_path, monkeypatch, is_keyed
+):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(0, 5000, 1, 1).selectExpr("INT(id) AS key", "uuid() AS value"))
+    (bulk,) = table.read().inputFiles()
+    for number in [0, 1, 2, 2, 3, 0, 4]:
+        rows = pairs(spark, (number % 2, f"batch {number}"))
+        if is_keyed:
+            table.upsert(rows, ["key"], number)
+        else:
+            table.append(rows, number)
+    stored = StoredTable(spark, tmp_path).read()
+    assert bulk in stored.inputFiles()
+    assert len({name.rpartition("/")[0] for name in stored.inputFiles()}) <= 3
+    assert stored.count() == (5000 if is_keyed else 5005)
+    kept = [row.value for row in stored.where("value LIKE 'batch %'").orderBy("value").collect()]
+    assert kept == [f"batch {number}" for number in range(3 if is_keyed else 0, 5)]
+
+
+def test_a_reader_sees_what_another_job_has_written_since(spark, tmp_path):
+    reader, writer = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
+    for number in range(2):
+        writer.upsert(pairs(spark, (1, str(number))), ["key"], number)
+        assert rows_of(reader.read()) == [(1, str(number))]
+    with pytest.raises(ValueError, match="keyed by key"):
+        writer.append(pairs(spark, (1, "again")), 2)
+
+
+def test_a_wide_table_is_stored_whole_and_leaves_no_setting_behind(spark, tmp_path):
+    wide = spark.range(3).selectExpr(*(f"nullif(id + {n}, 7) AS c{n}" for n in range(250)))
+    assert rows_of(write_table(wide, f"{tmp_path}/wide"), "c0") == rows_of(wide, "c0")
+    assert spark.sparkContext.getLocalProperty("spark.sql.codegen.factoryMode") is None
+
+
 def test_a_failed_change_leaves_the_last_version_and_can_be_retried(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.append(pairs(spark, (1, "a")), "first")
