@@ -27,8 +27,8 @@ from riskloom.operators.features import FEATURES, FeatureFrame
 # Tasks receive this module's classes with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bin edges are quantiles of about this many rows. Trees still learn from all rows.
-EDGE_SAMPLE_ROWS = 20_000
+# Edges are quantiles of a sample with this many rows per bin. Trees still learn from all rows.
+SAMPLE_ROWS_PER_BIN = 128
 
 # The range of single precision. Its lower end is the edge that parts missing values from others.
 HIGHEST = float(np.finfo(np.float32).max)
@@ -61,17 +61,20 @@ class Bins:
 def fit_bins(data: FeatureFrame, n_rows: int, max_bins: int) -> list[Bins]:
     """At most ``max_bins`` bins for each feature, whatever the order of the ``n_rows`` rows."""
     keyed = data.rows.withColumn("row", F.xxhash64(*data.id_columns))
-    sample = keyed.where(F.pmod("row", F.lit(max(n_rows, 1))) < EDGE_SAMPLE_ROWS)
+    sample = keyed.where(F.pmod("row", F.lit(max(n_rows, 1))) < SAMPLE_ROWS_PER_BIN * max_bins)
     summaries = _cells(keyed).groupBy("slot").agg(
         F.bit_xor(F.xxhash64("row", "value")).alias("fingerprint"),
         (F.count_if(F.col("value") == 0) > F.count_if(F.isnull("value"))).alias("mostly_zero"),
+        F.when(F.min("value") < F.max("value"), _halfway(F.min("value"), F.max("value"))),
     )
     quantiles = _inner_edges(_cells(sample), max_bins - 1)
     summarised, inner = side_by_side(keyed.sparkSession, summaries.collect, quantiles.collect)
     inner_edges = dict(inner)
     bins = [Bins()] * len(data.features)
-    for slot, fingerprint, mostly_zero in summarised:
-        edges = (LOWEST, *inner_edges.get(slot, ()))
+    for slot, fingerprint, mostly_zero, middle in summarised:
+        # A rare level's indicator may be constant in the sample, and yet be worth a split.
+        unsampled = () if middle is None else (middle,)
+        edges = (LOWEST, *inner_edges.get(slot, unsampled))[: max_bins - 1]
         origin = int(np.searchsorted(edges, 0.0)) if mostly_zero else 0
         bins[slot] = Bins(edges, origin, fingerprint)
     return bins
@@ -114,13 +117,17 @@ def _cells(rows: DataFrame) -> DataFrame:
     return cells.withColumn("value", nan_to_null("value").cast("float"))
 
 
+def _halfway(*ends: Column) -> Column:
+    low, high = (F.least(F.greatest(end, F.lit(LOWEST)), F.lit(HIGHEST)) for end in ends)
+    return (low + high) / 2
+
+
 def _inner_edges(cells: DataFrame, n_bins: int) -> DataFrame:
     """Per slot, the midpoints between values that part them into bins of about equal size.
 
     A very frequent value counts as no more than one bin, which leaves the others for the rest.
     """
-    finite = F.least(F.greatest(F.col("value").cast("double"), F.lit(LOWEST)), F.lit(HIGHEST))
-    counts = cells.where("value IS NOT NULL").groupBy("slot", finite.alias("value")).count()
+    counts = cells.where("value IS NOT NULL").groupBy("slot", "value").count()
     ascending = Window.partitionBy("slot").orderBy("value")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_few_values = F.count("*").over(whole) <= n_bins
@@ -132,8 +139,9 @@ def _inner_edges(cells: DataFrame, n_bins: int) -> DataFrame:
         {
             "so_far": F.sum("weight").over(ascending),
             "total": F.sum("weight").over(whole),
-            "edge": (F.col("value") + F.lead("value").over(ascending)) / 2,
+            "edge": _halfway(F.col("value"), F.lead("value").over(ascending)),
         }
     )
     fills_a_bin = f"(so_far * {n_bins}) DIV total > ((so_far - weight) * {n_bins}) DIV total"
-    return placed.where(fills_a_bin).groupBy("slot").agg(F.sort_array(F.collect_list("edge")))
+    edges = placed.where(f"so_far < total AND {fills_a_bin}")
+    return edges.groupBy("slot").agg(F.sort_array(F.collect_list("edge")))

@@ -7,7 +7,7 @@ before the shuffle and a key that holds much of a table costs no more than any o
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ from riskloom.operators.features import (
     column_measures,
     concat_arrays,
 )
-from riskloom.operators.reshape import union_all
+from riskloom.operators.skew import per_key
 
 FULL_STATISTICS = ("mean", "max", "min", "sum", "var")
 LIGHT_STATISTICS = ("mean", "max", "min", "sum")
@@ -116,10 +116,9 @@ def group_statistics(
         packed = f"{array_sql(results)} AS {FEATURES}"
         return totals.aggregate(rows, [key]).selectExpr(quoted(key), packed)
 
-    frame = frame.where(F.col(key).isNotNull())
-    routes = [frame] if heavy_keys is None else _light_and_heavy(frame, key, heavy_keys)
+    rows = aggregate(frame) if heavy_keys is None else per_key(frame, key, aggregate, heavy_keys)
     features = (Feature(f"{start}_{r.name}", r.dtype) for start in conditions for r in results)
-    return FeatureFrame(union_all(map(aggregate, routes)), tuple(features))
+    return FeatureFrame(rows, tuple(features))
 
 
 def attach_child_rollup(
@@ -135,14 +134,6 @@ def attach_child_rollup(
     return parent.join(totals.aggregate(child, [key]), key, "left"), statistics
 
 
-def _light_and_heavy(frame: DataFrame, key: str, heavy_keys: Sequence) -> list[DataFrame]:
-    """The rows of ordinary keys, partitioned by key, and those of heavy keys where they lie."""
-    if not heavy_keys:
-        return [frame.repartition(key)]
-    is_heavy = F.col(key).isin(list(heavy_keys))
-    return [frame.where(~is_heavy).repartition(key), frame.where(is_heavy)]
-
-
 def _statistic_sql(statistic: str, value: str) -> str:
     if statistic not in _STATISTIC_SQL:
         raise ValueError(f"Unknown statistic {statistic!r}; use {', '.join(_STATISTIC_SQL)}")
@@ -210,7 +201,7 @@ class _Totals:
 
 @dataclass(frozen=True)
 class _Family:
-    """Measures that are aggregated alike, so that they can take turns in the same columns."""
+    """Measures that are aggregated alike, so that they can take turns in the same totals."""
 
     name: str
     measures: Sequence[Measure]
@@ -221,14 +212,14 @@ class _Family:
         return len(self.measures) * len(self.statistics)
 
     def lanes(self, n_parts: int) -> list[Measure]:
-        """Columns that hold the first measures in part 0, the next ones in part 1, and so on."""
+        """Values that are the first measures in part 0, the next ones in part 1, and so on."""
         n_lanes = ceil(len(self.measures) / n_parts)
         dtype = FLAG if self.measures[0].dtype == FLAG else "double"
         lanes = []
         for lane in range(n_lanes):
             turns = enumerate(self.measures[lane::n_lanes])
             cases = " ".join(f"WHEN {part} THEN CAST({m.sql} AS {dtype})" for part, m in turns)
-            lanes.append(Measure(f"_{self.name}_{lane}", f"CASE {_PART} {cases} END", dtype))
+            lanes.append(Measure(f"{self.name}_{lane}", f"CASE {_PART} {cases} END", dtype))
         return lanes
 
 
@@ -250,10 +241,7 @@ def _aggregate_in_parts(
     )
     totals, arrays = _Totals("lane"), []
     for family in families:
-        lanes = family.lanes(n_parts)
-        repeated = repeated.selectExpr("*", *(f"{lane.sql} AS {lane.name}" for lane in lanes))
-        columns = [replace(lane, sql=lane.name) for lane in lanes]
-        results = totals.statistics(columns, family.statistics)
+        results = totals.statistics(family.lanes(n_parts), family.statistics)
         arrays.append(f"{array_sql(results)} AS {family.name}")
     pieces = totals.aggregate(repeated, [key, _SEGMENT, _PART]).selectExpr(
         quoted(key), _SEGMENT, f"struct({_PART}, {', '.join(arrays)}) AS piece"

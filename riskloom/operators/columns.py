@@ -5,8 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
+from riskloom.functions.scalar import as_column
+
+_MAX_WHOLE_STAGE_COLUMNS = 100
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
@@ -38,6 +43,18 @@ def string_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str]
     return column_names(frame, StringType, exclude=exclude)
 
 
+def in_small_methods(projection: DataFrame) -> DataFrame:
+    """The same rows, with the last ``select`` compiled as many small methods instead of one.
+
+    Up to 100 columns, Spark generates a projection as a single method. If that is too long, the
+    JVM only interprets it, several times slower. Any lambda in it makes Spark split the code.
+    """
+    if len(projection.columns) > _MAX_WHOLE_STAGE_COLUMNS:
+        return projection
+    name = projection.columns[-1]
+    return projection.withColumn(name, F.transform(F.array(as_column(name)), lambda same: same)[0])
+
+
 def require_columns(frame: DataFrame, needed: Iterable[str], table: str) -> None:
     """Fail before any work is done, naming every needed column that the table lacks."""
     missing = sorted(set(needed) - set(frame.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import quoted, storage_names, string_array
+from riskloom.operators.columns import in_small_methods
 
 FEATURES = "features"
 FLAG = "boolean"
@@ -95,7 +96,7 @@ class FeatureFrame:
     def wide(self, max_length: int) -> DataFrame:
         """One column per feature under its clean name. Flags are stored as 0 and 1."""
         columns = starmap(self._column_sql, enumerate(self.with_clean_names(max_length).names))
-        return self.rows.selectExpr(*map(quoted, self.id_columns), *columns)
+        return in_small_methods(self.rows.selectExpr(*map(quoted, self.id_columns), *columns))
 
     def long(self) -> DataFrame:
         """One row per input row and feature whose value is not null."""

@@ -20,11 +20,6 @@ _N_COUNTERS = 20_000
 # A HyperLogLog sketch of 2 ** 14 registers has a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A key with this many rows is heavy. It shows about 80 times in the sample that looks for it.
-HEAVY_ROWS = 8_000
-_SAMPLED_HEAVY_ROWS = 80
-_MAX_HEAVY_VALUES = 10_000
-
 
 def frequent_values(frame: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The non-null values whose estimated share of the non-null rows is at least ``min_share``.
@@ -46,18 +41,6 @@ def frequent_values(frame: DataFrame, value: Column, min_share: float) -> DataFr
     return found.where(F.col("estimated_rows") >= min_share * F.col("table_rows"))
 
 
-def heavy_values(frame: DataFrame, value: Column, min_rows: int = HEAVY_ROWS) -> list:
-    """The non-null values that have about ``min_rows`` rows or more, most frequent first.
-
-    This is for choosing how rows are shuffled, where a miss costs time but changes no result. So
-    a sample is enough, and the list stops at a length that still fits into a query plan.
-    """
-    share = min(_SAMPLED_HEAVY_ROWS / min_rows, 1.0)
-    sample = frame.select(value.alias("value")).where("value IS NOT NULL").sample(share, seed=0)
-    heavy = sample.groupBy("value").count().where(F.col("count") >= share * min_rows)
-    return [row.value for row in heavy.orderBy(F.desc("count"), "value").take(_MAX_HEAVY_VALUES)]
-
-
 def distinct_counts(frame: DataFrame) -> DataFrame:
     """Per column, the exact ``n_values`` that are not null and an estimate of ``n_distinct``."""
     figures = {

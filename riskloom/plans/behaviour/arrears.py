@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.reshape import stack_tables, union_all
+from riskloom.operators.skew import per_key
 from riskloom.sources.schemas import ACCOUNT, APPLICANT, ARREARS_STATUSES, LOAN
 from riskloom.sources.tables import read_table, read_tables
 
@@ -130,15 +131,8 @@ def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Of conflicting states in one month, the last in code point order counts.
     """
     accounts, snapshots = _outside_history(spark, data_dir)
-    known = snapshots.where("status IS NOT NULL")
-    states = known.groupBy(ACCOUNT, MONTH).agg(F.max("status").alias("from_status"))
-    in_order = Window.partitionBy(ACCOUNT).orderBy(MONTH)
-    is_consecutive = F.lead(MONTH).over(in_order) == F.col(MONTH).cast("bigint") + 1
-    to_status = F.when(is_consecutive, F.lead("from_status").over(in_order))
-    moves = states.withColumn("to_status", to_status).where("to_status IS NOT NULL")
     by_type = (
-        moves.groupBy(ACCOUNT, "from_status", "to_status")
-        .count()
+        per_key(snapshots.where("status IS NOT NULL"), ACCOUNT, _count_moves)
         .join(accounts.select(ACCOUNT, "credit_type"), ACCOUNT, "left")
         .groupBy("credit_type", "from_status", "to_status")
         .agg(F.sum("count").alias("n_moves"))
@@ -147,6 +141,15 @@ def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_type.withColumn("rate", F.col("n_moves") / leaving)
 
 
+def _count_moves(snapshots: DataFrame) -> DataFrame:
+    states = snapshots.groupBy(ACCOUNT, MONTH).agg(F.max("status").alias("from_status"))
+    in_order = Window.partitionBy(ACCOUNT).orderBy(MONTH)
+    is_consecutive = F.lead(MONTH).over(in_order) == F.col(MONTH).cast("bigint") + 1
+    to_status = F.when(is_consecutive, F.lead("from_status").over(in_order))
+    moves = states.withColumn("to_status", to_status).where("to_status IS NOT NULL")
+    return moves.groupBy(ACCOUNT, "from_status", "to_status").count()
+
+
 def monthly_arrears_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge outside accounts, loans and cards into one monthly arrears timeline per applicant.
 

@@ -11,6 +11,7 @@ from riskloom.functions.scalar import column_difference, smoothed_ratio
 from riskloom.operators.aggregates import FULL_STATISTICS, statistic_columns, sum_or_zero
 from riskloom.operators.cleaning import nans_to_null
 from riskloom.operators.reshape import SPLIT
+from riskloom.operators.skew import per_key
 from riskloom.plans.common import applicant_payments, with_burden
 from riskloom.sources.schemas import APPLICANT, LOAN
 from riskloom.sources.tables import read_applications, read_table
@@ -48,14 +49,18 @@ def recent_payment_stats(
     Payments due on the same day are in or out together, so a row may cover more than ``last_n``.
     """
     dated = _read_payments(spark, data_dir).where("days_instalment IS NOT NULL")
-    days = dated.groupBy(APPLICANT, "days_instalment").agg(
+    return per_key(dated, APPLICANT, lambda payments: _latest_payments(payments, last_n))
+
+
+def _latest_payments(payments: DataFrame, last_n: Sequence[int]) -> DataFrame:
+    days = payments.groupBy(APPLICANT, "days_instalment").agg(
         F.count("*").alias("n_payments"),
         *statistic_columns(["days_late"], ["count", "sum", "max"]),
         *statistic_columns(["shortfall"], ["sum"]),
         *statistic_columns(["payment_ratio"], ["count", "sum", "min"]),
     )
-    # The last n payments lie within the last n days. Spark applies this bound before the
-    # shuffle, so the window sees a few rows per task even of the largest applicant.
+    # The last n payments lie within the last n days. Spark applies this bound before a
+    # shuffle too, so the window sees a few rows per task even of the largest applicant.
     newest_first = Window.partitionBy(APPLICANT).orderBy(F.desc("days_instalment"))
     latest = days.withColumn("age", F.row_number().over(newest_first))
     n_newer = F.sum("n_payments").over(newest_first) - F.col("n_payments")
@@ -150,13 +155,27 @@ def loan_repayment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     An instalment paid in pieces repeats its full amount on every row, and some rows come twice,
     so plain sums over the payments overstate both sides.
     """
-    payments = nans_to_null(read_table(spark, data_dir, "installments_payments")).distinct()
-    instalments = payments.groupBy(LOAN, "num_instalment_version", "num_instalment_number").agg(
+    payments = nans_to_null(read_table(spark, data_dir, "installments_payments"))
+    loans = per_key(payments, LOAN, _repayment_totals)
+    granted = read_table(spark, data_dir, "previous_application")
+    granted = nans_to_null(granted.select(LOAN, APPLICANT, "amt_credit"))
+    return loans.join(granted, LOAN, "left").select(
+        LOAN,
+        APPLICANT,
+        *loans.columns[1:],
+        "amt_credit",
+        smoothed_ratio("paid", "amt_credit").alias("paid_credit_ratio"),
+    )
+
+
+def _repayment_totals(payments: DataFrame) -> DataFrame:
+    instalment = [LOAN, "num_instalment_version", "num_instalment_number"]
+    instalments = payments.distinct().groupBy(*instalment).agg(
         F.coalesce(F.max("amt_instalment"), F.lit(0.0)).alias("owed"),
         sum_or_zero("amt_payment").alias("paid"),
         column_difference(F.max("days_entry_payment"), F.min("days_instalment")).alias("delay"),
     )
-    loans = instalments.groupBy(LOAN).agg(
+    return instalments.groupBy(LOAN).agg(
         F.count("*").alias("n_instalments"),
         F.count_if(column_difference("owed", "paid") > SHORT_TOLERANCE).alias("n_short"),
         F.count_if(F.col("delay") > 0).alias("n_late"),
@@ -164,12 +183,3 @@ def loan_repayment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("paid").alias("paid"),
         F.max("delay").alias("max_delay"),
     )
-    granted = read_table(spark, data_dir, "previous_application")
-    granted = nans_to_null(granted.select(LOAN, APPLICANT, "amt_credit"))
-    return loans.join(granted, LOAN, "left").select(
-        LOAN,
-        APPLICANT,
-        *loans.columns[1:],
-        "amt_credit",
-        smoothed_ratio("paid", "amt_credit").alias("paid_credit_ratio"),
-    )

@@ -8,16 +8,15 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.scalar import nan_to_null
+from riskloom.functions.scalar import as_double, nan_to_null
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.cleaning import nans_to_null
-from riskloom.operators.ordering import rank_rows
+from riskloom.operators.ordering import number_rows, rank_rows
 from riskloom.operators.reshape import melt, small_table
 from riskloom.plans.common import defaulted
 from riskloom.plans.evaluation.ranking import MAIN_RATING
 from riskloom.sources.schemas import APPLICANT, LABEL, RATINGS
 from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import materialize
 
 
 def score_blend_review(spark: SparkSession, data_dir: str, total_weight: int = 4) -> DataFrame:
@@ -60,17 +59,20 @@ def score_calibration(spark: SparkSession, data_dir: str, rating: str = MAIN_RAT
     allow only on the order of n^(2/3) different default rates.
     """
     train = read_table(spark, data_dir, "application_train")
-    counts = materialize(
+    counts = (
         train.groupBy(nan_to_null(rating).alias("score"))
         .agg(F.count("*").alias("n_rows"), F.count_if(defaulted()).alias("n_positive"))
         .where("score IS NOT NULL")
     )
-    points = counts.withColumn("rate", F.col("n_positive") / F.col("n_rows"))
+    # Only the order of the ratings matters, and unlike them their positions are always finite.
+    points = number_rows(counts, [], ["score"], "position").withColumns(
+        {"position": as_double("position"), "rate": F.col("n_positive") / F.col("n_rows")}
+    )
     regression = IsotonicRegression(
-        featuresCol="score",
+        featuresCol="position",
         labelCol="rate",
         weightCol="n_rows",
         predictionCol="probability",
         isotonic=False,
     )
-    return regression.fit(points).transform(points).drop("rate")
+    return regression.fit(points).transform(points).drop("position", "rate")

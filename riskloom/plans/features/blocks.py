@@ -17,11 +17,11 @@ from riskloom.operators.cleaning import (
     normalize_keys,
     sentinels_to_null,
 )
-from riskloom.operators.columns import require_columns
+from riskloom.operators.columns import in_small_methods, require_columns
 from riskloom.operators.encoding import one_hot_encode, with_indicators
 from riskloom.operators.features import FeatureFrame, Measure, attach_blocks
 from riskloom.operators.reshape import SPLIT
-from riskloom.operators.sketches import heavy_values
+from riskloom.operators.skew import find_heavy_keys
 from riskloom.plans.features.layout import Layout, TableLayout, named_inputs
 from riskloom.plans.features.profiles import ApplicationBlock, HistoryBlock, Profile, Snapshots
 from riskloom.sources.schemas import APPLICANT, APPLICATION, ID_COLUMNS, LABEL
@@ -44,11 +44,12 @@ def derive_application_columns(
     rows = sentinels_to_null(_tidy(rows, inputs), block.sentinels)
     cells = [*inputs.columns, LABEL] if block.count_missing_label else inputs.columns
     documents = [name for name in inputs.numbers if name.startswith(block.document_prefix)]
-    return rows.withColumns(
+    derived = (
         {"app_missing_count": row_null_count(*cells)}
         | {name: formula.column() for name, formula in block.derived.items()}
         | {"app_doc_sum": row_sum(*documents).cast("bigint")}
     )
+    return in_small_methods(rows.withColumns(derived))
 
 
 def application_features(
@@ -81,8 +82,9 @@ def history_features(
     """One row per applicant id in a history table, known applicant or not."""
     table, inputs = tables[block.table], layout[block.table]
     require_columns(table, {*named_inputs(block), *inputs.columns}, block.table)
-    rows = sentinels_to_null(_tidy(table, inputs), block.sentinels)
-    heavy_keys = heavy_values(rows, F.col(APPLICANT)) if block.has_few_rows else None
+    keyed = _tidy(table, inputs).where(F.col(APPLICANT).isNotNull())
+    rows = sentinels_to_null(keyed, block.sentinels)
+    heavy_keys = find_heavy_keys(keyed, APPLICANT) if block.has_few_rows else None
     rows = rows.withColumns({name: formula.column() for name, formula in block.derived.items()})
     encoded = inputs.levels if block.encodes_text else {}
     rows, measures = with_indicators(rows, [*inputs.numbers, *block.derived], encoded)

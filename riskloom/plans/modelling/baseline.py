@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.logistic import fit_logistic
@@ -39,12 +41,7 @@ def logistic_baseline(
         .select(defaulted().cast("double").alias("outcome"), *TERMS)
     )
     scales = describe_columns(rows, dict.fromkeys(TERMS, _SCALE)).collect()
-    standardised = rows.withColumns(
-        {
-            term: F.coalesce((F.col(term) - mean) / std, F.lit(0.0)) if std else F.lit(0.0)
-            for term, mean, std in scales
-        }
-    )
+    standardised = rows.withColumns({scale.column_name: _standardised(*scale) for scale in scales})
     terms = [term for term, _, _ in scales]
     weights = fit_logistic(standardised, terms, "outcome", penalty, tolerance)
     described = [("intercept", None, None), *scales]
@@ -53,3 +50,10 @@ def logistic_baseline(
         ((*scale, weight) for scale, weight in zip(described, weights or [None] * len(described))),
         "term string, mean_value double, std_value double, weight double",
     )
+
+
+def _standardised(term: str, mean: float | None, std: float | None) -> Column:
+    """A term in deviations from its mean; 0 throughout if it has no usable deviation."""
+    if not std or not math.isfinite(std):
+        return F.lit(0.0)
+    return F.coalesce((F.col(term) - mean) / std, F.lit(0.0))

@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import map_concurrently
 from riskloom.functions.scalar import nan_to_null
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.reshape import stack_tables, union_all
-from riskloom.sources.schemas import (
-    ACCOUNT,
-    APPLICANT,
-    APPLICANT_HISTORY,
-    APPLICATION,
-    LOAN,
-    NO_DATE,
-)
+from riskloom.operators.reshape import stack_tables
+from riskloom.operators.skew import per_key
+from riskloom.sources.schemas import ACCOUNT, APPLICANT, APPLICATION, LOAN, NO_DATE
 from riskloom.sources.tables import read_tables
 from riskloom.sources.workspace import materialize, output_folder, write_tables
 
@@ -30,14 +24,16 @@ ACCOUNT_KEYS = {
     "credit_card_balance": LOAN,
 }
 
-# Every link as child table, key and parent table.
-LINKS = (
-    *((table, APPLICANT, APPLICATION) for table in APPLICANT_HISTORY),
-    ("bureau_balance", ACCOUNT, "bureau"),
-    ("pos_cash_balance", LOAN, "previous_application"),
-    ("installments_payments", LOAN, "previous_application"),
-    ("credit_card_balance", LOAN, "previous_application"),
-)
+# For each history table, the parent table that each of its keys points to.
+_LOAN_LINKS = {APPLICANT: APPLICATION, LOAN: "previous_application"}
+LINKS = {
+    "bureau": {APPLICANT: APPLICATION},
+    "bureau_balance": {ACCOUNT: "bureau"},
+    "previous_application": {APPLICANT: APPLICATION},
+    "pos_cash_balance": _LOAN_LINKS,
+    "installments_payments": _LOAN_LINKS,
+    "credit_card_balance": _LOAN_LINKS,
+}
 
 SNAPSHOT_TABLES = ("bureau_balance", "pos_cash_balance", "credit_card_balance")
 
@@ -55,23 +51,28 @@ def key_integrity_audit(
     """Check every link between history and its parent table.
 
     Rows with a null or unknown key, which joins would lose without a word, are stored in one
-    quarantine table per link.
+    quarantine table per source. Each is there once, and ``broken_links`` says what is wrong.
     """
-    tables = read_tables(spark, data_dir, [APPLICATION, *ACCOUNT_KEYS])
+    tables = read_tables(spark, data_dir, [APPLICATION, *LINKS])
     folder = output_folder(spark, "key_integrity_audit", output_dir)
 
-    def audit(link: tuple[str, str, str]) -> DataFrame:
-        child, key, parent = link
-        summary, broken = audit_link(tables[child], tables[parent], key)
-        named = broken.withColumn("broken_link", F.lit(f"{child}.{key} -> {parent}"))
-        named.write.parquet(f"{folder}/quarantine/{child}-{key}.parquet")
-        return summary.select(F.lit(child).alias("table_name"), F.lit(key).alias("key_name"), "*")
+    def audit(child: str) -> DataFrame:
+        rows, summaries = tables[child], {}
+        for key, parent in LINKS[child].items():
+            summaries[key], broken = audit_link(tables[child], tables[parent], key)
+            problem = F.when(F.col(key).isNull(), "is null").otherwise(f"is not in {parent}")
+            complaint = F.concat(F.lit(f"{child}.{key} "), problem).alias(f"_{key}_complaint")
+            rows = lookup_join(rows, broken.select(key, complaint), [key])
+        complaints = F.concat_ws("; ", *(f"_{key}_complaint" for key in LINKS[child]))
+        named = rows.select(tables[child]["*"], complaints.alias("broken_links"))
+        named.where("broken_links <> ''").write.parquet(f"{folder}/quarantine/{child}.parquet")
+        return stack_tables(summaries, "key_name")
 
-    return union_all(map_concurrently(spark, audit, LINKS))
+    return stack_tables(dict(zip(LINKS, map_concurrently(spark, audit, LINKS))), "table_name")
 
 
 def audit_link(child: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """A one-row summary of a link, and the child rows that break it with their ``problem``."""
+    """A one-row summary of a link, and the child's distinct keys that break it."""
     sides = stack_tables({True: child.select(key), False: parent.select(key)}, "is_child")
     keys = materialize(
         sides.groupBy(key).agg(
@@ -88,9 +89,7 @@ def audit_link(child: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame
         F.count_if(~is_null & (F.col("n") == 0)).alias("n_childless"),
         F.max(F.when(~is_null, F.col("n"))).alias("max_rows_per_key"),
     ).fillna(0)
-    problem = F.when(is_null, "null_key").otherwise("orphan_key").alias("problem")
-    broken_keys = keys.where(is_null | is_orphan).select(key, problem)
-    return summary, lookup_join(child, broken_keys, [key], "inner")
+    return summary, keys.where(is_null | is_orphan).select(key)
 
 
 def repeated_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,20 +104,21 @@ def repeated_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_repeats(snapshots: DataFrame, account: str) -> DataFrame:
-    versions = snapshots.groupBy(*snapshots.columns).agg(F.count("*").alias("_rows"))
-    slots = versions.groupBy(account, "months_balance").agg(
-        F.sum("_rows").alias("n_rows"), F.count("*").alias("n_versions")
-    )
-    accounts = slots.groupBy(account).agg(
-        F.sum("n_rows").alias("n_rows"),
+    def count_slots(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
+        return versions.groupBy(account, "months_balance").agg(
+            F.sum("_rows").alias("_rows"), F.count("*").alias("n_versions")
+        )
+
+    n_rows, n_versions = F.col("_rows"), F.col("n_versions")
+    totals = per_key(snapshots, account, count_slots).agg(
+        F.sum(n_rows).alias("n_rows"),
         F.count("*").alias("n_slots"),
-        F.sum(F.col("n_rows") - F.col("n_versions")).alias("n_copies"),
-        F.count_if(F.col("n_versions") > 1).alias("n_conflicts"),
+        F.sum(n_rows - n_versions).alias("n_copies"),
+        F.count_if(n_versions > 1).alias("n_conflicts"),
+        F.count_distinct(F.when(n_rows > 1, F.col(account))).alias("n_accounts_affected"),
     )
-    return accounts.agg(
-        *(F.sum(name).alias(name) for name in ("n_rows", "n_slots", "n_copies", "n_conflicts")),
-        F.count_if(F.col("n_rows") > F.col("n_slots")).alias("n_accounts_affected"),
-    ).fillna(0)
+    return totals.fillna(0)
 
 
 def future_dated_history(
@@ -133,7 +133,9 @@ def future_dated_history(
         events = [nan_to_null(column) for column in EVENT_COLUMNS[name]]
         offsets[name] = F.greatest(F.lit(0.0), *(F.when(day != NO_DATE, day) for day in events))
         outputs[name] = table.where(offsets[name] <= 0)
-        outputs[f"quarantine/{name}"] = table.where(offsets[name] > 0)
+        # Parquet can test the plain comparisons, and so skips most of a table without such rows.
+        candidates = table.where(" OR ".join(f"{column} > 0" for column in EVENT_COLUMNS[name]))
+        outputs[f"quarantine/{name}"] = candidates.where(offsets[name] > 0)
     stored = write_tables(outputs, output_folder(spark, "future_dated_history", output_dir))
 
     def report(name: str) -> DataFrame:

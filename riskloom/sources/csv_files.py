@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.csv_fields import field_kind, missing_to_null, type_of_kinds
 from riskloom.functions.names import quoted
 from riskloom.functions.scalar import as_column
+from riskloom.operators.columns import in_small_methods
 
 # RFC 4180: a header, quotes escaped by doubling, and spaces that belong to the value.
 _DIALECT = {
@@ -34,7 +35,7 @@ def read_declared_csv(spark: SparkSession, path: str, schema: Mapping[str, str])
     length, or a value that does not fit its type.
     """
     text = _read_text(spark, path, schema, _options_for(spark, path))
-    return text.select(*starmap(_typed, schema.items()))
+    return _with_types(text, schema)
 
 
 def scan_csv(
@@ -52,7 +53,7 @@ def scan_csv(
     if unknown:
         inferred = (type_of_kinds(F.bit_or(field_kind(as_column(name)))) for name in unknown)
         types.update(zip(unknown, text.agg(*inferred).first()))
-    return text.select(*starmap(_typed, types.items()))
+    return _with_types(text, types)
 
 
 def _options_for(spark: SparkSession, path: str) -> dict[str, object]:
@@ -74,6 +75,10 @@ def _read_text(
     return text.select(*(missing_to_null(as_column(name)).alias(name) for name in text.columns))
 
 
+def _with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return in_small_methods(text.select(*starmap(_typed, types.items())))
+
+
 def _typed(name: str, data_type: str) -> Column:
     text = as_column(name)
     if data_type == "string":

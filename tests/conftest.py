@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from riskloom.operators import skew
 from riskloom.session import build_session
 from tests.tables import write_rough_copy, write_sources
 
@@ -46,6 +47,12 @@ def many_partitions(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def small_keys_are_heavy(monkeypatch):
+    """Treat keys of a dozen rows as a large table's heavy keys would be treated."""
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 12)
+
+
 def _data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

@@ -71,7 +71,8 @@ def test_only_the_first_of_equal_features_is_kept(bins):
 
 
 def test_edges_from_a_sample_do_not_depend_on_row_order(data, bins, monkeypatch):
-    monkeypatch.setattr(binning, "EDGE_SAMPLE_ROWS", 300)
+    monkeypatch.setattr(binning, "SAMPLE_ROWS_PER_BIN", 3)
     shuffled = data.transform(lambda rows: rows.repartition(5))
     sampled = fit_bins(data, N_ROWS, MAX_BINS)
     assert sampled == fit_bins(shuffled, N_ROWS, MAX_BINS) != list(bins.values())
+    assert sampled[data.names.index("rare flag")] == bins["rare flag"]

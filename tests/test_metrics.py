@@ -12,9 +12,10 @@ from riskloom.plans.evaluation.ranking import auc_confidence_interval, stratifie
 from riskloom.plans.features.profiles import LIGHT
 from riskloom.plans.features.tables import build_features
 from riskloom.plans.features.target_rates import category_default_rates
+from riskloom.plans.modelling.baseline import logistic_baseline
 from riskloom.plans.quality.drift import feature_drift_screen
 from tests.compare import pairwise_auc, rows_of
-from tests.tables import NAN, read_frame
+from tests.tables import NAN, read_frame, write_sources
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -114,6 +115,18 @@ def test_calibration_is_the_least_squares_monotone_fit(spark, request, data):
     assert found.probability.tolist() == pytest.approx(expected, abs=1e-12)
 
 
+def test_infinite_ratings_are_calibrated_and_do_not_break_the_baseline(spark, tmp_path):
+    ratings = {-np.inf: 1, 0.2: 0, 0.4: 1, np.inf: 0}
+    rows = [
+        {"sk_id_curr": number, "ext_source_2": rating, "target": target}
+        for number, (rating, target) in enumerate(ratings.items())
+    ]
+    folder = write_sources(tmp_path, application_train=rows)
+    found = score_calibration(spark, folder).select("score", "probability")
+    assert rows_of(found, "score") == list(zip(ratings, [1, 0.5, 0.5, 0]))
+    assert {row.weight for row in logistic_baseline(spark, folder).collect()} == {0}
+
+
 def test_every_training_row_gets_one_fold(spark, rough_dir):
     folds = stratified_folds(spark, rough_dir).toPandas()
     assert sorted(folds.sk_id_curr) == sorted(read_frame(rough_dir, "application_train").sk_id_curr)

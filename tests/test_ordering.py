@@ -10,7 +10,6 @@ from riskloom.operators.folds import assign_stratified_folds
 from riskloom.operators.joins import lookup_join, narrow_to_keys
 from riskloom.operators.ordering import RANGE, rank_rows, running_totals, split_into_ranges
 from riskloom.operators.reshape import small_table
-from riskloom.operators.sketches import heavy_values
 from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -85,11 +84,6 @@ def test_narrowing_keeps_every_wanted_key(spark, monkeypatch, limit, kept):
     assert narrow_to_keys([spark.range(10)], spark.range(0))[0].isEmpty()
 
 
-def test_heavy_values_are_found_by_their_number_of_rows(spark):
-    key = F.expr("CASE WHEN id < 30000 THEN -1 WHEN id < 45000 THEN -2 WHEN id < 60000 THEN id END")
-    assert heavy_values(spark.range(90_000), key) == [-1, -2]
-
-
 def folds_of(frame, **options):
     return rows_of(assign_stratified_folds(frame, "id", "label", **options), "id")
 

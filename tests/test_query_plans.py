@@ -39,7 +39,18 @@ def test_payments_are_pruned_filtered_and_combined_before_the_shuffle(spark, tin
     assert "num_instalment_version" not in plan and "organization_type" not in plan
 
 
-def test_only_the_latest_days_reach_an_applicants_window(spark, tiny_dir, plan_of):
+@pytest.mark.parametrize(
+    ("job", "n_shuffles"), [("recent_payment_stats", 1), ("loan_repayment_rollup", 2)]
+)
+def test_steps_by_one_key_share_a_shuffle(
+    spark, many_partitions, tiny_dir, plan_of, job, n_shuffles
+):
+    assert plan_of(JOBS[job](spark, tiny_dir)).count("Exchange") == n_shuffles
+
+
+def test_only_the_latest_days_reach_a_heavy_applicants_window(
+    spark, small_keys_are_heavy, tiny_dir, plan_of
+):
     plan = plan_of(JOBS["recent_payment_stats"](spark, tiny_dir))
     assert re.search(r"WindowGroupLimit .*, 30, Partial", plan)
 

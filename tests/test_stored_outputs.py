@@ -124,10 +124,13 @@ def test_compacted_tables_have_the_reported_types_and_all_values(spark, rough_di
 
 def test_rows_with_broken_links_are_quarantined(spark, rough_dir, tmp_path):
     for link in JOBS["key_integrity_audit"](spark, rough_dir, tmp_path).collect():
-        rows = read_frame(tmp_path, f"quarantine/{link.table_name}-{link.key_name}")
-        assert (rows.problem == "null_key").sum() == link.n_null_key
-        assert (rows.problem == "orphan_key").sum() == link.n_orphan_rows
-        assert rows.broken_link.str.startswith(f"{link.table_name}.{link.key_name}").all()
+        complaints = read_frame(tmp_path, f"quarantine/{link.table_name}").broken_links
+        name = f"{link.table_name}.{link.key_name}"
+        assert complaints.str.contains(f"{name} is null").sum() == link.n_null_key
+        assert complaints.str.contains(f"{name} is not in").sum() == link.n_orphan_rows
+        assert complaints.str.startswith(link.table_name).all()
+    stored = read_frame(tmp_path, "quarantine/bureau")
+    assert len(stored.merge(read_frame(rough_dir, "bureau"))) == len(stored) > 0
 
 
 def test_future_dated_rows_are_moved_and_none_is_lost(spark, rough_dir, tmp_path):
