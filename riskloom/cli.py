@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from pathlib import Path
@@ -35,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and store its result or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
     job, result_path = JOBS[arguments.pop("job")], arguments.pop("result")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if result_path:
         write_table(result, result_path)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import side_by_side
@@ -65,21 +65,35 @@ def fit_bins(data: FeatureFrame, n_rows: int, max_bins: int) -> list[Bins]:
     summaries = _cells(keyed).groupBy("slot").agg(
         F.bit_xor(F.xxhash64("row", "value")).alias("fingerprint"),
         (F.count_if(F.col("value") == 0) > F.count_if(F.isnull("value"))).alias("mostly_zero"),
-        F.when(F.min("value") < F.max("value"), _halfway(F.min("value"), F.max("value"))),
+        F.array_compact(F.array(F.min("value"), F.max("value"))).alias("ends"),
     )
     quantiles = _inner_edges(_cells(sample), max_bins - 1)
     summarised, inner = side_by_side(keyed.sparkSession, summaries.collect, quantiles.collect)
     inner_edges = dict(inner)
     bins = [Bins()] * len(data.features)
-    for slot, fingerprint, mostly_zero, middle in summarised:
+    for slot, fingerprint, mostly_zero, ends in summarised:
         # A rare level's indicator may be constant in the sample, and yet be worth a split.
-        unsampled = () if middle is None else (middle,)
-        edges = (LOWEST, *inner_edges.get(slot, unsampled))[: max_bins - 1]
+        edges = (LOWEST, *(inner_edges.get(slot) or even_edges(ends, [1, 1], max_bins - 1)))
         origin = int(np.searchsorted(edges, 0.0)) if mostly_zero else 0
         bins[slot] = Bins(edges, origin, fingerprint)
     return bins
 
 
+def even_edges(values: Sequence[float], counts: Sequence[int], n_bins: int) -> list[float]:
+    """Midpoints between distinct values that part their rows into at most ``n_bins`` even bins.
+
+    A very frequent value counts as no more than one bin, which leaves the others for the rest.
+    """
+    finite, positions = np.unique(np.clip(np.float64(values), LOWEST, HIGHEST), return_inverse=True)
+    midpoints = (finite[:-1] + finite[1:]) / 2
+    if len(finite) <= n_bins:
+        return midpoints.tolist()
+    sizes = np.bincount(positions, counts)
+    so_far = np.minimum(sizes, math.ceil(sizes.sum() / n_bins)).cumsum()
+    bins_filled = so_far[:-1] * n_bins // so_far[-1]
+    return midpoints[np.diff(bins_filled, prepend=0) > 0].tolist()
+
+
 def without_copies(slots: Sequence[int], bins: Sequence[Bins]) -> list[int]:
     """The slots, ascending, less those that equal an earlier one in every row.
 
@@ -117,31 +131,14 @@ def _cells(rows: DataFrame) -> DataFrame:
     return cells.withColumn("value", nan_to_null("value").cast("float"))
 
 
-def _halfway(*ends: Column) -> Column:
-    low, high = (F.least(F.greatest(end, F.lit(LOWEST)), F.lit(HIGHEST)) for end in ends)
-    return (low + high) / 2
-
-
 def _inner_edges(cells: DataFrame, n_bins: int) -> DataFrame:
-    """Per slot, the midpoints between values that part them into bins of about equal size.
+    """Per slot, the ``even_edges`` of its values in a sample of bounded size."""
 
-    A very frequent value counts as no more than one bin, which leaves the others for the rest.
-    """
-    counts = cells.where("value IS NOT NULL").groupBy("slot", "value").count()
-    ascending = Window.partitionBy("slot").orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    has_few_values = F.count("*").over(whole) <= n_bins
-    fair_share = F.ceil(F.sum("count").over(whole) / n_bins)
-    weighted = counts.withColumn(
-        "weight", F.when(has_few_values, 1).otherwise(F.least("count", fair_share))
-    )
-    placed = weighted.withColumns(
-        {
-            "so_far": F.sum("weight").over(ascending),
-            "total": F.sum("weight").over(whole),
-            "edge": _halfway(F.col("value"), F.lead("value").over(ascending)),
-        }
-    )
-    fills_a_bin = f"(so_far * {n_bins}) DIV total > ((so_far - weight) * {n_bins}) DIV total"
-    edges = placed.where(f"so_far < total AND {fills_a_bin}")
-    return edges.groupBy("slot").agg(F.sort_array(F.collect_list("edge")))
+    @F.arrow_udf("array<double>")
+    def find_edges(values: pa.Array, counts: pa.Array) -> pa.Array:
+        tallies = ((v.values.to_numpy(), n.values.to_numpy()) for v, n in zip(values, counts))
+        return pa.array([even_edges(*tally, n_bins) for tally in tallies], pa.list_(pa.float64()))
+
+    distinct = cells.where("value IS NOT NULL").groupBy("slot", "value").count()
+    tallied = distinct.groupBy("slot").agg(F.collect_list(F.struct("value", "count")).alias("all"))
+    return tallied.select("slot", find_edges("all.value", "all.count"))

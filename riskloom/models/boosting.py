@@ -11,9 +11,10 @@ that measure them.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorSlicer
@@ -38,7 +39,9 @@ _ROWS_PER_SMALL_PARTITION = 5_000
 _MAX_SMALL_PARTITIONS = 4
 
 # The cached log-odds are renewed after this many steps, which keeps plans short.
-_STEPS_PER_CACHE = 10
+_STEPS_PER_CACHE = 5
+
+_log = logging.getLogger(__name__)
 
 _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -107,14 +110,20 @@ def best_iteration(curve: Sequence[float | None]) -> int:
 
 def fit_models(data: FeatureFrame, positive: Column, tasks: Sequence[TrainingTask]) -> list[Fit]:
     """Train all tasks on stored rows, and return them in the order given."""
-    fits = {fit.task: fit for fit in fit_as_completed(data, positive, list(dict.fromkeys(tasks)))}
+    fits = {fit.task: fit for fit in fit_in_stages(data, positive, list(dict.fromkeys(tasks)))}
     return [fits[task] for task in tasks]
 
 
-def fit_as_completed(
-    data: FeatureFrame, positive: Column, tasks: Sequence[TrainingTask]
+def fit_in_stages(
+    data: FeatureFrame,
+    positive: Column,
+    tasks: Sequence[TrainingTask],
+    begun: Mapping[TrainingTask, Fit] | None = None,
 ) -> Iterator[Fit]:
-    """Train all tasks on stored rows, and yield each as soon as it has stopped.
+    """Train all tasks on stored rows, and yield each fit whenever it has gained some trees.
+
+    A fit comes for the last time once it no longer ``needs_trees``. Any earlier state of it may be
+    passed as ``begun`` to carry on from there, with the same outcome.
 
     A model cannot stop before ``patience`` rounds have followed its best one, so it is measured
     only then. The outcome is the same as when measuring after every round.
@@ -126,11 +135,14 @@ def fit_as_completed(
     n_rows = sum(n for _, n, _ in sizes)
     bins = fit_bins(data, n_rows, max(task.settings.max_bins for task in tasks))
     ordered = in_training_order(rows, data.id_columns, n_rows, len(bins))
-    fits = [Fit(task, _starting_model(task, sizes)) for task in tasks]
+    fits = [(begun or {}).get(task) or Fit(task, _starting_model(task, sizes)) for task in tasks]
     while fits:
         _grow_all(ordered, positive, [fit for fit in fits if fit.needs_trees], bins)
         _measure(rows, positive, [fit for fit in fits if not fit.needs_trees])
-        yield from (fit for fit in fits if not fit.needs_trees)
+        for fit in fits:
+            progress = (fit.task.held_out, len(fit.grown.trees), fit.auc)
+            _log.info("Held-out fold %s: %d trees, best AUC measured so far %s", *progress)
+            yield fit
         fits = [fit for fit in fits if fit.needs_trees]
 
 

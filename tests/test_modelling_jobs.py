@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from riskloom.jobs import JOBS
+from riskloom.models import boosting
 from riskloom.models.settings import BoostingSettings
 from riskloom.operators.reshape import small_table
 from riskloom.plans.features.profiles import LIGHT
@@ -193,6 +194,27 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, small_dir, tmp_path, out_of
         resume_cross_validation(spark, small_dir, folder, replace(QUICK, learning_rate=0.5))
 
 
+def test_a_run_stopped_within_a_fold_keeps_its_trees(
+    spark, small_dir, tmp_path, out_of_fold, monkeypatch
+):
+    grow_all, started_from = boosting._grow_all, []
+
+    def stop_at_second_stage(rows, positive, fits, bins):
+        started_from.append([len(fit.grown.trees) for fit in fits])
+        if len(started_from) == 2:
+            raise RuntimeError("stopped for the test")
+        grow_all(rows, positive, fits, bins)
+
+    monkeypatch.setattr(boosting, "_STEPS_PER_CACHE", 1)
+    monkeypatch.setattr(boosting, "_grow_all", stop_at_second_stage)
+    with pytest.raises(RuntimeError, match="for the test"):
+        resume_cross_validation(spark, small_dir, str(tmp_path), QUICK, last_fold=2)
+    resumed = resume_cross_validation(spark, small_dir, str(tmp_path), QUICK, last_fold=2)
+    assert started_from == [[0, 0], [2, 2], [2, 2]]
+    expected = out_of_fold[out_of_fold.fold <= 2].set_index("sk_id_curr").score.to_dict()
+    assert {row.sk_id_curr: row.score for row in resumed.collect()} == pytest.approx(expected)
+
+
 def test_exported_trees_saved_model_and_explanations_agree(spark, small_dir, tmp_path):
     nodes = run("fit_boosted_trees", spark, small_dir, output_dir=tmp_path, settings=QUICK)
     features, _ = build_features(spark, small_dir, LIGHT)
