@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs side by side, each with settings of its own."""
 
 from __future__ import annotations
 

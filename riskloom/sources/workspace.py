@@ -58,7 +58,7 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     if len(frame.columns) <= _MAX_NARROW_COLUMNS:
         frame.write.parquet(path)
     else:
-        is_short = frame.select().offset(_MIN_ROWS_FOR_CODEGEN).isEmpty()
+        is_short = len(frame.selectExpr("1").take(_MIN_ROWS_FOR_CODEGEN)) < _MIN_ROWS_FOR_CODEGEN
         mode = "NO_CODEGEN" if is_short else "FALLBACK"
         with task_setting(spark, "spark.sql.codegen.factoryMode", mode):
             frame.write.option("parquet.enable.dictionary", False).parquet(path)
