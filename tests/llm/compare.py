@@ -1,0 +1,11 @@
+"""Running DuckDB statements over the corpus tables."""
+
+import duckdb
+import pyarrow as pa
+
+
+def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return connection.sql(sql).to_arrow_table()
