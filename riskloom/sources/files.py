@@ -34,6 +34,16 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a writer has just left in a folder the suffix of their real format."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            file_system, source = _locate(spark, f"{folder}/{name}")
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(source, target):
+                raise OSError(f"{folder}/{name} could not be renamed")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Publish a new UTF-8 file. Readers see all of it or nothing; an existing file is an error."""
     file_system, location = _locate(spark, path)
