@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from riskloom.llm.exact_dedup import ascii_lower, group_equal_texts
 from riskloom.llm.language import fit_dictionaries, identify_languages
 from riskloom.llm.mixing import cycling_weights, mix_report
+from riskloom.llm.quality import QualityModel, fit_quality_model, score_quality
 from riskloom.llm.sharding import assign_shards
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.substring_dedup import remove_repeated_passages
+from riskloom.llm.tokenization import PieceTokenizer
+from riskloom.llm.vector_index import build_index
+from riskloom.llm.vector_search import probes_for_recall, search
 from riskloom.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -21,6 +26,11 @@ MAX_BIT_DISTANCE = 4
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 N_SHARDS = 16
+N_NEIGHBOURS = 20
+LIST_RECALL = 0.97
+PIECE_MODEL = "piece_bpe_32k.model"
+
+JUNK, TOXIC, CLEAN = range(3)
 
 # DuckDB statements that give the same results.
 EXACT_DUPLICATES_SQL = Path(__file__).with_name("exact_duplicates.sql").read_text("utf-8")
@@ -44,6 +54,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id in ``embeddings``, the 20 other vectors of largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index, queries = build_index(embeddings), embeddings.where("vec_id % 20 = 0")
+    n_probes = probes_for_recall(index, queries, N_NEIGHBOURS, LIST_RECALL)
+    return search(index, queries, N_NEIGHBOURS, n_probes)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id among its near duplicates."""
     documents = read_table(spark, data_dir, "documents")
@@ -68,6 +86,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model of three grades from ``labels``: junk, well formed but toxic, and clean."""
+    grade = (
+        F.when(F.col("quality") == 0, JUNK)
+        .when((F.col("quality") == 1) & (F.col("toxic") == 1), TOXIC)
+        .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
+    )
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return fit_quality_model(read_table(spark, data_dir, "documents"), ratings)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being clean, and whether that selects it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_quality(documents, quality_model(spark, data_dir), CLEAN).drop("text")
+
+
+def piece_tokenizer(model_path: str | None = None) -> PieceTokenizer:
+    """The model at ``model_path``, by default ``PIECE_MODEL`` in the folder ``TOKENIZER_DIR``."""
+    return PieceTokenizer.load(model_path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's piece ids, their number, and whether they decode to its very text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return piece_tokenizer(model_path).tokenize(documents).drop("text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's own size."""
     documents = read_table(spark, data_dir, "documents")
