@@ -6,6 +6,8 @@ level and one for null; a level outside the vocabulary sets none.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -24,11 +26,14 @@ from riskloom.operators.features import (
     column_measures,
 )
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.ordering import number_rows
+from riskloom.operators.ordering import nulls_last, number_rows
 from riskloom.operators.reshape import melt, stack_tables, union_all
 
 # Each level becomes a column of a feature table, which is what bounds a usable vocabulary.
 MAX_LEVELS = 20_000
+MAX_LEVELS_SETTING = "spark.riskloom.maxLevels"
+
+_LEVELS_PER_BUCKET = 8
 
 Levels = dict[str, list[str]]
 
@@ -60,7 +65,7 @@ def _level_cells(frame: DataFrame, columns: Sequence[str], first_index: int = 0)
 
 def level_order() -> Column:
     """The order of a column's levels: by code point, with null last."""
-    return F.asc_nulls_last("level")
+    return nulls_last("level")
 
 
 def number_indicators(frame: DataFrame) -> DataFrame:
@@ -97,16 +102,39 @@ def encode_sparse(
 
 def _indicator_of(column: str, entries: Sequence[Row]) -> Column:
     *known, null_level = entries
-    position = F.array_position(string_array(row.level for row in known), as_column(column))
+    position = _position([row.level for row in known], as_column(column))
     return F.when(position.isNull(), null_level.indicator).when(
         position > 0, position + (entries[0].indicator - 1)
     )
 
 
-def fit_levels(frames: Mapping[str, DataFrame], max_levels: int = MAX_LEVELS) -> dict[str, Levels]:
+def _position(levels: Sequence[str], text: Column) -> Column:
+    """The text's place among the levels: from 1, 0 if it is not there and null for null.
+
+    The levels become a constant hash table, so a cell is compared with a handful of them at most.
+    """
+    n_buckets = len(levels) // _LEVELS_PER_BUCKET + 1
+    if n_buckets == 1:
+        return F.array_position(string_array(levels), text)
+    members, places = [[] for _ in range(n_buckets)], [[0] for _ in range(n_buckets)]
+    for place, level in enumerate(levels, 1):
+        number = zlib.crc32(level.encode()) % n_buckets
+        members[number].append(level)
+        places[number].append(place)
+
+    def own_bucket(buckets: list[list], kind: str) -> Column:
+        table = F.from_json(F.lit(json.dumps(buckets)), f"array<array<{kind}>>")
+        return F.get(table, (F.crc32(text) % n_buckets).cast("int"))
+
+    found = F.array_position(own_bucket(members, "string"), text)
+    return F.get(own_bucket(places, "bigint"), found.cast("int"))
+
+
+def fit_levels(frames: Mapping[str, DataFrame], max_levels: int | None = None) -> dict[str, Levels]:
     """The sorted non-null levels of every text column of every frame, found in one job.
 
-    A vocabulary above ``max_levels`` is an error; it is never cut short.
+    A vocabulary above ``max_levels`` is an error; it is never cut short. The default is the
+    session's ``spark.riskloom.maxLevels``, or else 20,000.
     """
     levels: dict[str, Levels] = {}
     by_index: list[list[str]] = []
@@ -119,11 +147,13 @@ def fit_levels(frames: Mapping[str, DataFrame], max_levels: int = MAX_LEVELS) ->
     if not cells:
         return levels
     distinct = union_all(cells).where("level IS NOT NULL").distinct()
+    if max_levels is None:
+        max_levels = int(distinct.sparkSession.conf.get(MAX_LEVELS_SETTING, str(MAX_LEVELS)))
     found = distinct.orderBy("level").limit(max_levels + 1).collect()
     if len(found) > max_levels:
         raise TooManyLevelsError(
             f"The text columns of {', '.join(frames)} hold more than {max_levels} distinct values;"
-            " drop free-text columns before encoding"
+            f" drop free-text columns before encoding, or raise {MAX_LEVELS_SETTING}"
         )
     for index, level in found:
         by_index[index].append(level)

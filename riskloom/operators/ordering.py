@@ -2,7 +2,10 @@
 
 A window ordered within a group puts the whole group on one task. Here the rows are cut into
 consecutive ranges of about equal size instead. Each range is summed on its own, and a table with
-at most two rows per range carries the totals across the cuts.
+at most two rows per range carries the totals across the cuts. A row's range is an expression over
+the cut points, so the window's own shuffle is the only one that moves the rows.
+
+Orders are ascending, with null first; see ``nulls_last``.
 """
 
 from __future__ import annotations
@@ -14,19 +17,47 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.scalar import ColumnOrName, as_column
+from riskloom.operators.skew import per_key
 from riskloom.sources.workspace import materialize
 
 RANGE = "_range"
 
-Ordering = Sequence[Column | str]
+# Ranges are dealt to tasks by hash, which comes out even only if each task gets several.
+_RANGES_PER_TASK = 8
+_MAX_RANGE_BITS = 16
+_SAMPLED_ROWS_PER_RANGE = 16
+
+Ordering = Sequence[ColumnOrName]
+
+
+def nulls_last(value: ColumnOrName) -> Column:
+    """An order by ``value`` in which null comes last."""
+    return F.struct(as_column(value).isNull().alias("is_null"), as_column(value).alias("value"))
 
 
 def split_into_ranges(frame: DataFrame, order: Ordering) -> DataFrame:
-    """Add ``_range``, a number that never falls along ``order`` and cuts the rows evenly.
+    """Store the rows and add ``_range``, which never falls along ``order`` and cuts them evenly.
 
-    The cuts come from a sample, so store the result before using it in two places.
+    The cut points are quantiles of a sample whose size follows from the number of tasks alone. Each
+    row finds its range by binary search among them, and no row is moved.
     """
-    return frame.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    stored, spark = materialize(frame), frame.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_bits = min((_RANGES_PER_TASK * n_tasks - 1).bit_length(), _MAX_RANGE_BITS)
+    key = F.struct(*(as_column(part).alias(f"part_{number}") for number, part in enumerate(order)))
+    share = min((_SAMPLED_ROWS_PER_RANGE << n_bits) / max(stored.count(), 1), 1.0)
+    sample = stored.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    quantile = f"get(keys, int(shiftright(n * bigint(size(keys)), {n_bits})))"
+    cuts = sample.selectExpr(f"transform(sequence(0, {(1 << n_bits) - 1}), n -> {quantile})")
+    cuts = materialize(cuts).scalar()
+
+    ranged = stored.withColumns({"_key": key, RANGE: F.lit(0)})
+    for bit in reversed(range(n_bits)):
+        higher = F.col(RANGE) + (1 << bit)
+        reaches = F.get(cuts, higher) <= F.col("_key")
+        ranged = ranged.withColumn(RANGE, F.when(reaches, higher).otherwise(F.col(RANGE)))
+    return ranged.drop("_key")
 
 
 def running_totals(
@@ -36,8 +67,26 @@ def running_totals(
 
     ``order`` must tell the rows of a group apart. Null is a value in ``by``.
     """
-    ranged = materialize(split_into_ranges(frame, [*by, *order]))
-    return _accumulate(ranged, by, order, weights).drop(RANGE)
+    return _accumulate(split_into_ranges(frame, [*by, *order]), by, order, weights).drop(RANGE)
+
+
+def summarise_in_order(
+    frame: DataFrame, key: str, order: Ordering, weights: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Aggregate each key's rows, which have ``<weight>_before`` as in ``running_totals``.
+
+    Ordinary keys are shuffled once, for a plain window and the grouping; heavy ones go by ranges.
+    """
+    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = {f"{weight}_before": F.sum(weight).over(so_far) - F.col(weight) for weight in weights}
+    return per_key(
+        frame,
+        key,
+        lambda rows: rows.withColumns(before).groupBy(key).agg(*aggregates),
+        compute_heavy=lambda rows: (
+            running_totals(rows, [key], order, weights).groupBy(key).agg(*aggregates)
+        ),
+    )
 
 
 def number_rows(frame: DataFrame, by: Sequence[str], order: Ordering, name: str) -> DataFrame:
@@ -55,7 +104,7 @@ def rank_rows(
     Ranges are cut by ``row_key`` too, so even one very frequent value is spread over tasks.
     """
     marked = frame.withColumns({"_row": F.lit(1), "_tie": F.lit(1)})
-    ranged = materialize(split_into_ranges(marked, [*by, value, *row_key]))
+    ranged = split_into_ranges(marked, [*by, value, *row_key])
     in_group = _accumulate(ranged, by, [value, *row_key], ["_row"])
     in_tie = _accumulate(ranged, [*by, value], row_key, ["_tie"], onto=in_group)
     return in_tie.select(

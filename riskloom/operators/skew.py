@@ -38,11 +38,13 @@ def per_key(
     key: str,
     compute: Callable[[DataFrame], DataFrame],
     heavy_keys: Sequence | None = None,
+    compute_heavy: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """What ``compute(frame)`` gives, if it treats each key's rows on their own.
 
     The rows of ordinary keys reach ``compute`` partitioned by key. Those of ``heavy_keys``, which
     are looked for unless given, reach it where they lie; so it should begin with an aggregation.
+    If it cannot, ``compute_heavy`` is another way to the same result for those.
     """
     if heavy_keys is None:
         heavy_keys = find_heavy_keys(frame, key)
@@ -52,4 +54,4 @@ def per_key(
     is_null = F.col(key).isNull()
     is_heavy = (is_null | is_listed) if None in heavy_keys else (~is_null & is_listed)
     ordinary = frame.where(~is_heavy).repartition(key)
-    return compute(ordinary).unionByName(compute(frame.where(is_heavy)))
+    return compute(ordinary).unionByName((compute_heavy or compute)(frame.where(is_heavy)))

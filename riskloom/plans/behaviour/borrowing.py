@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalar import nan_to_null, smoothed_ratio
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.ordering import rank_rows, running_totals
+from riskloom.operators.ordering import nulls_last, rank_rows, summarise_in_order
 from riskloom.operators.reshape import SPLIT, melt, union_all
 from riskloom.plans.common import with_burden
 from riskloom.plans.features.profiles import PREVIOUS_FORMULAS
@@ -69,28 +69,29 @@ def open_account_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stacking loans shows here, but not in a total of accounts. An account is open from its first
     day until, but not on, the day that it really ended. Days after the application are ignored.
+
+    Any status but active (closed, handed over, written off and so on) means that the account has
+    ended. Without a date for that, its last report counts, or at the latest the application.
     """
     opened = F.col("days_credit").cast("double")
-    closed = F.when(F.col("days_enddate_fact") <= 0, F.col("days_enddate_fact"))
+    has_ended = F.lower(F.trim("credit_active")) != "active"
+    last_report = F.when(has_ended, F.least("days_credit_update", F.lit(0)))
+    end = F.coalesce(nan_to_null("days_enddate_fact"), last_report)
+    closed = F.when(end <= 0, end)
     accounts = read_table(spark, data_dir, "bureau").where(
         F.col(APPLICANT).isNotNull() & (opened <= 0) & (closed.isNull() | (closed > opened))
     )
     events = F.stack(F.lit(2), opened, F.lit(1), closed, F.lit(-1)).alias("day", "change")
-    days = (
-        accounts.select(APPLICANT, events)
-        .where("day IS NOT NULL")
-        .groupBy(APPLICANT, "day")
-        .agg(F.sum("change").alias("change"))
-    )
+    days = accounts.select(APPLICANT, events).where("day IS NOT NULL")
     peak = F.max(F.struct((F.col("change_before") + F.col("change")).alias("n_open"), "day"))
-    return (
-        running_totals(days, [APPLICANT], ["day"], ["change"])
-        .groupBy(APPLICANT)
-        .agg(
-            F.sum("change").alias("n_open_now"),
-            peak["n_open"].alias("peak_open"),
-            peak["day"].alias("peak_day"),
-        )
+    return summarise_in_order(
+        days,
+        APPLICANT,
+        ["day", "change"],
+        ["change"],
+        F.sum("change").alias("n_open_now"),
+        peak["n_open"].alias("peak_open"),
+        peak["day"].alias("peak_day"),
     )
 
 
@@ -125,7 +126,7 @@ def recent_application_outcomes(spark: SparkSession, data_dir: str, n_latest: in
     """Describe each applicant's latest earlier applications and their current run of refusals.
 
     The run may reach back beyond ``n_latest``, so all of an applicant's applications are put in
-    order, across as many tasks as they need.
+    order; those of a heavy applicant across as many tasks as they need.
     """
     status = F.col("name_contract_status")
     approved, refused = status.eqNullSafe("Approved"), status.eqNullSafe("Refused")
@@ -138,15 +139,13 @@ def recent_application_outcomes(spark: SparkSession, data_dir: str, n_latest: in
         F.lit(1).alias("applications"),
         (~refused).cast("int").alias("unrefused"),
     )
-    ordered = running_totals(
-        applications.where(F.col(APPLICANT).isNotNull()),
-        by=[APPLICANT],
-        order=[F.desc_nulls_last("days_decision"), F.desc(LOAN)],
-        weights=["applications", "unrefused"],
-    )
     n_newer = F.col("applications_before")
     is_recent = n_newer < n_latest
-    return ordered.groupBy(APPLICANT).agg(
+    return summarise_in_order(
+        applications.where(F.col(APPLICANT).isNotNull()),
+        APPLICANT,
+        [nulls_last(-F.col("days_decision")), nulls_last(-F.col(LOAN))],
+        ["applications", "unrefused"],
         F.min_by(LOAN, n_newer).alias("last_sk_id_prev"),
         F.min_by(status, n_newer).alias("last_status"),
         F.count_if(is_recent).alias("n_recent"),

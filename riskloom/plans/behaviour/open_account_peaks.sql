@@ -1,6 +1,9 @@
 WITH accounts AS (
     SELECT sk_id_curr, days_credit::DOUBLE AS opened,
-           if(days_enddate_fact <= 0, days_enddate_fact, 'infinity'::DOUBLE) AS closed
+           CASE WHEN NOT isnan(days_enddate_fact) THEN days_enddate_fact
+                WHEN lower(trim(credit_active)) <> 'active' THEN least(days_credit_update, 0)
+           END AS ended,
+           if(ended <= 0, ended, 'infinity'::DOUBLE) AS closed
     FROM bureau WHERE sk_id_curr IS NOT NULL AND opened <= 0 AND closed > opened
 ), openings AS (
     SELECT sk_id_curr, day, count(*) FILTER (opened <= day AND day < closed) AS n_open,

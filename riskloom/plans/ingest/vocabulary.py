@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import UNSAFE_NAME_RUN
@@ -12,12 +12,13 @@ from riskloom.operators.encoding import (
     level_order,
     number_indicators,
 )
+from riskloom.operators.joins import lookup_join
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.reshape import SPLIT, TRAIN, stack_tables
 from riskloom.plans.features.profiles import FULL, LIGHT
 from riskloom.sources.schemas import APPLICANT, APPLICATION
 from riskloom.sources.tables import read_applications, read_tables
-from riskloom.sources.workspace import output_folder, write_table
+from riskloom.sources.workspace import materialize, output_folder, write_table
 
 CATEGORY_SOURCES = (
     APPLICATION,
@@ -75,9 +76,11 @@ def sanitize_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     plain = F.regexp_replace("raw_name", UNSAFE_NAME_RUN, "_")
     for profile in (FULL, LIGHT):
-        cut = F.substring(plain, 1, profile.max_name_length)
-        earlier = F.row_number().over(Window.partitionBy(cut).orderBy("position")) - 1
-        numbered = F.concat_ws("_", cut, F.when(earlier > 0, earlier.cast("string")))
-        names = names.withColumn(f"{profile.name}_name", numbered)
-    namesakes = F.count("*").over(Window.partitionBy(F.lower("light_name")))
-    return names.withColumn("clash", namesakes > 1)
+        cut = names.withColumn("cut", F.substring(plain, 1, profile.max_name_length))
+        earlier = F.col("turn") - 1
+        numbered = F.concat_ws("_", "cut", F.when(earlier > 0, earlier.cast("string")))
+        in_turn = number_rows(cut, ["cut"], ["position"], "turn")
+        names = in_turn.select(*names.columns, numbered.alias(f"{profile.name}_name"))
+    names = materialize(names.withColumn("folded", F.lower("light_name")))
+    clashes = materialize(names.groupBy("folded").agg((F.count("*") > 1).alias("clash")))
+    return lookup_join(names, clashes, ["folded"]).drop("folded")

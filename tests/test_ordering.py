@@ -28,7 +28,7 @@ def skewed_rows():
 
 @pytest.mark.parametrize("by", [["part"], []])
 def test_running_totals_match_a_plain_loop(spark, skewed_rows, by):
-    found = running_totals(small_table(spark, skewed_rows, SCHEMA), by, [F.desc("id")], ["x"])
+    found = running_totals(small_table(spark, skewed_rows, SCHEMA), by, [-F.col("id")], ["x"])
     expected = []
     for row in skewed_rows:
         group = [other for other in skewed_rows if not by or other[1] == row[1]]

@@ -39,6 +39,8 @@ def test_no_task_gets_much_of_a_heavy_key(skewed, many_partitions):
         "loan_repayment_rollup",
         "status_roll_rates",
         "repeated_history_audit",
+        "recent_application_outcomes",
+        "open_account_peaks",
     ],
 )
 def test_job_matches_its_sql_when_some_keys_are_heavy(spark, small_keys_are_heavy, rough_dir, name):
