@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import store, unused_name
 from riskloom.operators.joins import lookup_join
-from riskloom.operators.ordering import number_rows, running_totals
+from riskloom.operators.ordering import nulls_last, number_rows, running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -108,7 +108,7 @@ def _targets(drawn: DataFrame, weight: Column, budget_share: float, max_epochs:
     are over their caps and lowers it afterwards. So the level sought is the highest on the way.
     """
     sizes = store(drawn.groupBy("source").agg(F.sum("size").alias("source_size")))
-    sources = number_rows(sizes, [], [F.asc_nulls_last("source")], "position").select(
+    sources = number_rows(sizes, [], [nulls_last("source")], "position").select(
         "source",
         "source_size",
         F.greatest(weight.cast("double"), F.lit(0.0)).alias("weight"),
