@@ -11,11 +11,12 @@ from dataclasses import fields, is_dataclass, replace
 from pathlib import Path
 
 from riskloom.jobs import JOBS
+from riskloom.operators.encoding import MAX_LEVELS_SETTING
 from riskloom.plans.features.profiles import PROFILES, Profile
 from riskloom.session import build_session
 from riskloom.sources.workspace import write_table
 
-_NUMBER_TYPES = {"int": int, "float": float}
+_PARSERS = {"int": int, "float": float, "bool": lambda text: bool(json.loads(text.lower()))}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -29,6 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
         command.add_argument("--result", metavar="PATH", help="store the result there as Parquet")
+        command.add_argument("--max-levels", help="the most category levels to make columns for")
     return parser
 
 
@@ -38,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, result_path = JOBS[arguments.pop("job")], arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
+    max_levels = arguments.pop("max_levels")
+    spark = build_session(overrides={MAX_LEVELS_SETTING: max_levels} if max_levels else None)
+    result = job(spark, **arguments)
     if result_path:
         write_table(result, result_path)
     else:
@@ -81,7 +85,7 @@ def _changed(default, text: str):
     try:
         if text.endswith(".json"):
             return replace(default, **json.loads(Path(text).read_text(encoding="utf-8")))
-        types = {field.name: _NUMBER_TYPES.get(field.type, str) for field in fields(default)}
+        types = {field.name: _PARSERS.get(field.type, str) for field in fields(default)}
         pairs = (pair.split("=", 1) for pair in text.split(","))
         return replace(default, **{name: types.get(name, str)(value) for name, value in pairs})
     except (OSError, TypeError, ValueError) as error:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,22 +19,26 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import side_by_side
-from riskloom.functions.scalar import nan_to_null
 from riskloom.models.scoring import to_matrix
+from riskloom.models.trees import Batch
 from riskloom.operators.features import FEATURES, FeatureFrame
 
 # Tasks receive this module's classes with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Edges are quantiles of a sample with this many rows per bin. Trees still learn from all rows.
-SAMPLE_ROWS_PER_BIN = 128
+# Edges are read off a histogram of all values, which has room for this many buckets.
+_BUCKETS_PER_BIN = 16
+_MIN_BUCKETS = 1024
 
 # The range of single precision. Its lower end is the edge that parts missing values from others.
 HIGHEST = float(np.finfo(np.float32).max)
 LOWEST = -HIGHEST
 
 _SPARSE_VECTOR = 0
+_SKETCHES = (
+    "slot long, keys array<int>, counts array<double>, shift long, "
+    "zeros_over_missing long, fingerprint long"
+)
 
 
 @dataclass(frozen=True)
@@ -53,29 +57,105 @@ class Bins:
         """The bin of each value, counted from ``origin``."""
         return np.searchsorted(self.edges, np.fmax(values, LOWEST)) - self.origin
 
+    def decode(self, encoded: np.ndarray) -> np.ndarray:
+        """For each encoded bin, a value that every threshold treats like the bin's own values."""
+        return np.append(self.edges, np.inf)[encoded + self.origin]
+
     def threshold(self, encoded: float) -> float:
         """The value up to which rows have an encoded bin of at most ``encoded``."""
         return self.edges[math.floor(encoded) + self.origin]
 
 
-def fit_bins(data: FeatureFrame, n_rows: int, max_bins: int) -> list[Bins]:
-    """At most ``max_bins`` bins for each feature, whatever the order of the ``n_rows`` rows."""
-    keyed = data.rows.withColumn("row", F.xxhash64(*data.id_columns))
-    sample = keyed.where(F.pmod("row", F.lit(max(n_rows, 1))) < SAMPLE_ROWS_PER_BIN * max_bins)
-    summaries = _cells(keyed).groupBy("slot").agg(
-        F.bit_xor(F.xxhash64("row", "value")).alias("fingerprint"),
-        (F.count_if(F.col("value") == 0) > F.count_if(F.isnull("value"))).alias("mostly_zero"),
-        F.array_compact(F.array(F.min("value"), F.max("value"))).alias("ends"),
+@dataclass(frozen=True)
+class _Sketch:
+    """A quantile sketch of one feature that is the same in whatever order parts are merged.
+
+    It counts single-precision values by their rank among all such numbers, less the ``shift`` lowest
+    bits: none while the distinct values fit, and then as few as it takes.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    shift: int
+    zeros_over_missing: int
+    fingerprint: int
+
+    @classmethod
+    def of(cls, values: np.ndarray, row_hashes: np.ndarray) -> _Sketch:
+        missing = np.isnan(values)
+        ranks = _flip_negatives(np.where(missing, np.nan, values + 0).view(np.int32))
+        mixed = (row_hashes ^ ranks) * 0x2545F4914F6CDD1D
+        return cls(
+            *np.unique(ranks[~missing], return_counts=True),
+            shift=0,
+            zeros_over_missing=int(np.count_nonzero(values == 0) - np.count_nonzero(missing)),
+            fingerprint=int(np.bitwise_xor.reduce((mixed ^ mixed >> 32) * 0x2545F4914F6CDD1D)),
+        )
+
+    @classmethod
+    def merge(cls, parts: Sequence[_Sketch], max_buckets: int) -> _Sketch:
+        shift = max(part.shift for part in parts)
+        keys = np.concatenate([np.int32(part.keys) >> shift - part.shift for part in parts])
+        keys, buckets = np.unique(keys, return_inverse=True)
+        while np.count_nonzero(np.diff(keys)) >= max_buckets:
+            keys, shift = keys >> 1, shift + 1
+        keys, coarser = np.unique(keys, return_inverse=True)
+        return cls(
+            keys,
+            np.bincount(coarser[buckets], np.concatenate([part.counts for part in parts])) + 0.0,
+            shift,
+            sum(part.zeros_over_missing for part in parts),
+            int(np.bitwise_xor.reduce([part.fingerprint for part in parts])),
+        )
+
+    def bins(self, max_bins: int) -> Bins:
+        middles = (self.keys << self.shift) + (1 << self.shift) // 2
+        values = _flip_negatives(middles.clip(-0x7F800000, 0x7F7FFFFF)).view(np.float32)
+        edges = (LOWEST, *even_edges(values, self.counts, max_bins - 1))
+        origin = int(np.searchsorted(edges, 0.0)) if self.zeros_over_missing > 0 else 0
+        return Bins(edges, origin, self.fingerprint)
+
+
+def fit_bins(data: FeatureFrame, max_bins: int) -> list[Bins]:
+    """At most ``max_bins`` bins for each feature, from all its values, in one pass.
+
+    Only a sketch of bounded size leaves each task for each feature. Values count at single
+    precision, which merges sums that differ only by the order of their terms.
+    """
+
+    def add(sketches: dict[int, _Sketch], slot: int, part: _Sketch) -> None:
+        parts = [sketches[slot], part] if slot in sketches else [part]
+        sketches[slot] = _Sketch.merge(parts, max(_BUCKETS_PER_BIN * max_bins, _MIN_BUCKETS))
+
+    def as_batches(results: Mapping[int, object]) -> list[pa.RecordBatch]:
+        rows = [{"slot": slot, **vars(result)} for slot, result in results.items()]
+        return pa.Table.from_pylist(rows).to_batches()
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketches = {}
+        for batch in batches:
+            with np.errstate(over="ignore"):
+                columns = to_matrix(batch[FEATURES]).T.astype(np.float32, order="C")
+            for slot, values in enumerate(columns):
+                add(sketches, slot, _Sketch.of(values, batch["row"].to_numpy()))
+        yield from as_batches(sketches)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketches = {}
+        for batch in batches:
+            for slot, *fields in batch.to_pandas().itertuples(index=False):
+                add(sketches, slot, _Sketch(*fields))
+        yield from as_batches({slot: whole.bins(max_bins) for slot, whole in sketches.items()})
+
+    found = (
+        data.rows.select(F.xxhash64(*data.id_columns).alias("row"), FEATURES)
+        .mapInArrow(sketch, _SKETCHES)
+        .repartition("slot")
+        .mapInArrow(merge, "slot long, edges array<double>, origin long, fingerprint long")
     )
-    quantiles = _inner_edges(_cells(sample), max_bins - 1)
-    summarised, inner = side_by_side(keyed.sparkSession, summaries.collect, quantiles.collect)
-    inner_edges = dict(inner)
     bins = [Bins()] * len(data.features)
-    for slot, fingerprint, mostly_zero, ends in summarised:
-        # A rare level's indicator may be constant in the sample, and yet be worth a split.
-        edges = (LOWEST, *(inner_edges.get(slot) or even_edges(ends, [1, 1], max_bins - 1)))
-        origin = int(np.searchsorted(edges, 0.0)) if mostly_zero else 0
-        bins[slot] = Bins(edges, origin, fingerprint)
+    for slot, edges, origin, fingerprint in found.collect():
+        bins[slot] = Bins(tuple(edges), origin, fingerprint)
     return bins
 
 
@@ -125,20 +205,17 @@ def binned_vector(bins: Mapping[int, Bins]) -> Column:
     return encode(FEATURES)
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """A row per value. Single precision merges sums that differ only by the order of terms."""
-    cells = rows.select("row", F.posexplode(FEATURES).alias("slot", "value"))
-    return cells.withColumn("value", nan_to_null("value").cast("float"))
-
-
-def _inner_edges(cells: DataFrame, n_bins: int) -> DataFrame:
-    """Per slot, the ``even_edges`` of its values in a sample of bounded size."""
+def unbinned_batch(vectors: pa.Array, bins: Mapping[int, Bins], slots: Sequence[int]) -> Batch:
+    """Some slots of unwrapped ``binned_vector`` rows, as values that trees split like the real ones."""
+    n_rows, indices = len(vectors), vectors.field("indices")
+    wanted = {slot: number for number, slot in enumerate(slots)}
+    columns = np.array([wanted.get(slot, -1) for slot in bins])[indices.flatten().to_numpy()]
+    encoded = np.zeros((len(slots) + 1, n_rows), np.int32)
+    rows = np.repeat(np.arange(n_rows), indices.value_lengths().to_numpy())
+    encoded[columns, rows] = vectors.field("values").flatten().to_numpy()
+    return Batch(n_rows, {slot: bins[slot].decode(own) for slot, own in zip(slots, encoded)})
 
-    @F.arrow_udf("array<double>")
-    def find_edges(values: pa.Array, counts: pa.Array) -> pa.Array:
-        tallies = ((v.values.to_numpy(), n.values.to_numpy()) for v, n in zip(values, counts))
-        return pa.array([even_edges(*tally, n_bins) for tally in tallies], pa.list_(pa.float64()))
 
-    distinct = cells.where("value IS NOT NULL").groupBy("slot", "value").count()
-    tallied = distinct.groupBy("slot").agg(F.collect_list(F.struct("value", "count")).alias("all"))
-    return tallied.select("slot", find_edges("all.value", "all.count"))
+def _flip_negatives(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of single-precision numbers into integers of the same order, and back."""
+    return bits ^ ((bits >> 31) & 0x7FFFFFFF)

@@ -5,29 +5,29 @@ metric, and it gives the first tree full weight whatever the learning rate. The
 MLlib's weighted regression trees instead: fitted to the working response of the logistic loss,
 their leaves are Newton steps (Friedman, Hastie and Tibshirani, 2000).
 
-All folds and variants train side by side from one cached copy of the rows, and share the jobs
-that measure them.
+The rows are ordered and binned once. All folds and variants train side by side from that one copy,
+which carries each model's log-odds so far, so a late round costs no more than an early one.
 """
 
 from __future__ import annotations
 
+import heapq
+import json
 import logging
 import math
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.concurrency import map_concurrently
-from riskloom.models.binning import Bins, binned_vector, fit_bins, without_copies
-from riskloom.models.scoring import log_odds_array, log_odds_by_round
+from riskloom.concurrency import map_concurrently, side_by_side
+from riskloom.models.binning import Bins, fit_bins, without_copies
 from riskloom.models.settings import BoostingSettings
+from riskloom.models.training_rows import TrainingRows
 from riskloom.models.trees import BoostedTrees, Tree
-from riskloom.operators.auc import exact_auc
 from riskloom.operators.features import FeatureFrame
 from riskloom.operators.folds import FOLD
 
@@ -38,13 +38,11 @@ _MAX_CELLS_PER_PARTITION = 48_000_000
 _ROWS_PER_SMALL_PARTITION = 5_000
 _MAX_SMALL_PARTITIONS = 4
 
-# The cached log-odds are renewed after this many steps, which keeps plans short.
-_STEPS_PER_CACHE = 5
+# After this many steps the new rounds are measured and the stored log-odds brought up to date.
+_STEPS_PER_STAGE = 10
 
 _log = logging.getLogger(__name__)
 
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 @dataclass(frozen=True)
 class TrainingTask:
@@ -61,11 +59,15 @@ class TrainingTask:
 
 @dataclass(eq=False)
 class Fit:
-    """A task's model and its held-out AUC after each round, null where a class is absent."""
+    """A task's model and its held-out AUC after each round, null where a class is absent.
+
+    ``inputs`` are the feature slots that its trees could choose from.
+    """
 
     task: TrainingTask
     grown: BoostedTrees
     curve: list[float | None] = field(default_factory=list)
+    inputs: Sequence[int] = ()
 
     @property
     def best_iteration(self) -> int:
@@ -124,26 +126,45 @@ def fit_in_stages(
 
     A fit comes for the last time once it no longer ``needs_trees``. Any earlier state of it may be
     passed as ``begun`` to carry on from there, with the same outcome.
-
-    A model cannot stop before ``patience`` rounds have followed its best one, so it is measured
-    only then. The outcome is the same as when measuring after every round.
     """
     if not tasks:
         return
-    rows = data.rows if FOLD in data.rows.columns else data.rows.withColumn(FOLD, F.lit(0))
-    sizes = rows.groupBy(FOLD).agg(F.count("*"), F.count_if(positive)).collect()
-    n_rows = sum(n for _, n, _ in sizes)
-    bins = fit_bins(data, n_rows, max(task.settings.max_bins for task in tasks))
-    ordered = in_training_order(rows, data.id_columns, n_rows, len(bins))
+    table = data.rows if FOLD in data.rows.columns else data.rows.withColumn(FOLD, F.lit(0))
+    spark, counts = table.sparkSession, table.groupBy(FOLD).agg(F.count("*"), F.count_if(positive))
+    max_bins = max(task.settings.max_bins for task in tasks)
+    sizes, bins = side_by_side(spark, counts.collect, lambda: fit_bins(data, max_bins))
     fits = [(begun or {}).get(task) or Fit(task, _starting_model(task, sizes)) for task in tasks]
-    while fits:
-        _grow_all(ordered, positive, [fit for fit in fits if fit.needs_trees], bins)
-        _measure(rows, positive, [fit for fit in fits if not fit.needs_trees])
-        for fit in fits:
-            progress = (fit.task.held_out, len(fit.grown.trees), fit.auc)
-            _log.info("Held-out fold %s: %d trees, best AUC measured so far %s", *progress)
-            yield fit
-        fits = [fit for fit in fits if fit.needs_trees]
+    for fit in fits:
+        slots = fit.task.slots or range(len(bins))
+        fit.inputs = without_copies(slots, bins) if fit.task.settings.skip_copies else sorted(slots)
+    rows = TrainingRows.prepare(
+        in_training_order(table, data.id_columns, sum(n for _, n, _ in sizes), len(bins)),
+        positive,
+        {slot: bins[slot] for slot in sorted({slot for fit in fits for slot in fit.inputs})},
+        [fit.grown for fit in fits],
+    )
+
+    def grow(number: int) -> list[Tree]:
+        fit = fits[number]
+        if _training_size(fit.task, sizes)[0] < 2 * fit.task.settings.min_leaf_rows:
+            return [Tree({}, {1: 0.0})] * (fit.last_round - len(fit.grown.trees))
+        return _grow(rows.of_model(number, fit.task.held_out, fit.inputs), fit, bins)
+
+    try:
+        while fits:
+            added = map_concurrently(spark, grow, range(len(fits)))
+            curves = rows.held_out_aucs(added, [fit.task.held_out for fit in fits])
+            for fit, trees, aucs in zip(fits, added, curves):
+                fit.grown = BoostedTrees(fit.grown.base, (*fit.grown.trees, *trees))
+                fit.record(aucs)
+                progress = (fit.task.held_out, len(fit.grown.trees), fit.auc)
+                _log.info("Held-out fold %s: %d trees, best AUC %s", *progress)
+                yield fit
+            going_on = {number: added[number] for number, fit in enumerate(fits) if fit.needs_trees}
+            if fits := [fits[number] for number in going_on]:
+                rows = rows.advanced(going_on)
+    finally:
+        rows.release()
 
 
 def in_training_order(rows: DataFrame, ids: Sequence[str], n_rows: int, width: int) -> DataFrame:
@@ -159,54 +180,24 @@ def in_training_order(rows: DataFrame, ids: Sequence[str], n_rows: int, width: i
     return rows.repartition(n_partitions, *ids).sortWithinPartitions(*ids)
 
 
-def _starting_model(task: TrainingTask, sizes: Sequence[tuple[int, int, int]]) -> BoostedTrees:
-    """The training rows' log-odds. If they are too few to split, every tree is an empty leaf."""
-    n_rows = sum(n for fold, n, _ in sizes if fold != task.held_out)
-    n_positive = sum(n for fold, _, n in sizes if fold != task.held_out)
-    base = math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5))
-    if n_rows < 2 * task.settings.min_leaf_rows:
-        return BoostedTrees(base, (Tree({}, {1: 0.0}),) * task.settings.max_rounds)
-    return BoostedTrees(base)
-
-
-def _grow_all(rows: DataFrame, positive: Column, fits: Sequence[Fit], bins: Sequence[Bins]) -> None:
-    """Add steps to every fit, from one cached copy of the binned rows."""
-    if not fits:
-        return
-    inputs = [without_copies(fit.task.slots or range(len(bins)), bins) for fit in fits]
-    models = [fit.grown for fit in fits]
-    is_new = not any(model.trees for model in models)
-    starts = F.lit([model.base for model in models]) if is_new else log_odds_array(models)
-    positions = {slot: n for n, slot in enumerate(sorted(set().union(*inputs)))}
-    cached = rows.select(
-        FOLD,
-        positive.cast("double").alias("outcome"),
-        binned_vector({slot: bins[slot] for slot in positions}).alias("vector"),
-        starts.alias("starts"),
-    )
+def _training_size(task: TrainingTask, sizes: Sequence[tuple[int, int, int]]) -> tuple[int, int]:
+    """How many rows, and positive rows, a task learns from, given those of each fold."""
+    own = [size for size in sizes if size[0] != task.held_out]
+    return sum(n for _, n, _ in own), sum(n for _, _, n in own)
 
-    def grow(number: int) -> None:
-        fit, slots = fits[number], inputs[number]
-        held_out = fit.task.held_out
-        own = cached if held_out is None else cached.where(~F.col(FOLD).eqNullSafe(held_out))
-        if len(slots) < len(positions):
-            indices = [positions[slot] for slot in slots]
-            slicer = VectorSlicer(inputCol="all", outputCol="vector", indices=indices)
-            own = slicer.transform(own.withColumnRenamed("vector", "all"))
-        _grow(own.withColumn("log_odds", F.col("starts")[number]), fit, slots, bins)
 
-    try:
-        cached.persist().count()
-        map_concurrently(rows.sparkSession, grow, range(len(fits)))
-    finally:
-        cached.unpersist()
+def _starting_model(task: TrainingTask, sizes: Sequence[tuple[int, int, int]]) -> BoostedTrees:
+    n_rows, n_positive = _training_size(task, sizes)
+    return BoostedTrees(math.log((n_positive + 0.5) / (n_rows - n_positive + 0.5)))
 
 
-def _grow(rows: DataFrame, fit: Fit, slots: Sequence[int], bins: Sequence[Bins]) -> None:
-    """Add steps to one model, from its training rows and their ``log_odds`` so far."""
-    settings = fit.task.settings
-    for _ in range(_STEPS_PER_CACHE):
-        n_grown = len(fit.grown.trees)
+def _grow(rows: DataFrame, fit: Fit, bins: Sequence[Bins]) -> list[Tree]:
+    """A model's trees of one stage, from its training rows and their ``log_odds`` so far."""
+    settings, trees = fit.task.settings, []
+    for _ in range(_STEPS_PER_STAGE):
+        n_grown = len(fit.grown.trees) + len(trees)
+        if n_grown >= fit.last_round:
+            break
         n_trees = min(settings.trees_per_step, settings.max_rounds - n_grown)
         working = rows.selectExpr(
             "vector",
@@ -217,8 +208,9 @@ def _grow(rows: DataFrame, fit: Fit, slots: Sequence[int], bins: Sequence[Bins])
         forest = RandomForestRegressor(
             featuresCol="vector",
             weightCol="weight",
+            leafCol="leaves",
             numTrees=n_trees,
-            maxDepth=settings.depth,
+            maxDepth=min(settings.max_depth, settings.max_leaves - 1),
             maxBins=settings.max_bins,
             minInstancesPerNode=settings.min_leaf_rows,
             subsamplingRate=settings.row_share,
@@ -227,46 +219,54 @@ def _grow(rows: DataFrame, fit: Fit, slots: Sequence[int], bins: Sequence[Bins])
             # MLlib adds the partition number to the seed, so steps need seeds far apart.
             seed=settings.seed + 1_000_003 * n_grown,
         ).fit(working)
-        trees = _read_trees(forest, settings.learning_rate, slots, bins)
-        fit.grown = BoostedTrees(fit.grown.base, (*fit.grown.trees, *trees))
-        if not fit.needs_trees:
-            return
-        step = F.col("prediction") * (settings.learning_rate * n_trees)
-        log_odds = (F.col("log_odds") + step).alias("log_odds")
-        rows = forest.transform(rows).select("vector", "outcome", log_odds)
-
-
-def _read_trees(
-    forest: RandomForestRegressionModel, scale: float, slots: Sequence[int], bins: Sequence[Bins]
-) -> list[Tree]:
-    """Take a forest's trees from its description, which lists nodes depth first, left first."""
-    nodes = _NODE_LINE.findall(forest.toDebugString)
-    if len(nodes) != forest.totalNumNodes:
-        raise RuntimeError("This version of MLlib describes its trees in an unknown form")
-    trees, pending = [], []
-    for feature, threshold, value in nodes:
-        if not pending:
-            trees.append(Tree({}, {}))
-            pending.append(1)
-        node = pending.pop()
-        if value:
-            trees[-1].leaves[node] = scale * float(value)
-        else:
-            slot = slots[int(feature)]
-            trees[-1].splits[node] = (slot, bins[slot].threshold(float(threshold)))
-            pending += [2 * node + 1, 2 * node]
+        log_odds = F.col("log_odds")
+        for number, grown in enumerate(forest.trees):
+            tree, values = _read_tree(grown, fit, bins)
+            trees.append(tree)
+            leaf = vector_to_array("leaves")[number].cast("int")
+            log_odds += F.from_json(F.lit(json.dumps(values)), "array<double>")[leaf]
+        rows = forest.transform(rows).select("vector", "outcome", log_odds.alias("log_odds"))
     return trees
 
 
-def _measure(rows: DataFrame, positive: Column, fits: Sequence[Fit]) -> None:
-    """Record the exact held-out AUC of every round not yet measured, for all fits in one job."""
-    fits = [fit for fit in fits if fit.task.held_out is not None]
-    if not fits:
-        return
-    wanted = [(fit.grown, fit.task.held_out, len(fit.curve)) for fit in fits]
-    scores = log_odds_by_round(rows, positive, wanted)
-    measured = exact_auc(scores, "score", F.col("positive"), ["model", "iteration"])
-    aucs = {(row.model, row.iteration): row.auc for row in measured.collect()}
-    for number, fit in enumerate(fits):
-        new_rounds = range(len(fit.curve) + 1, len(fit.grown.trees) + 1)
-        fit.record([aucs.get((number, iteration)) for iteration in new_rounds])
+def _read_tree(
+    grown: DecisionTreeRegressionModel, fit: Fit, bins: Sequence[Bins]
+) -> tuple[Tree, list[float]]:
+    """A tree with MLlib's splits of greatest gain, and its value for each of MLlib's leaves.
+
+    A node's best split does not depend on other nodes, so this is the tree that growing leaf by
+    leaf would give. A node's mean tells in what proportion its children share its weight.
+    """
+    settings, splits, leaves, offers = fit.task.settings, {}, {}, []
+
+    def add_leaf(number: int, node, mean: float, weight: float) -> None:
+        leaves[number] = mean
+        if _is_split(node):
+            heapq.heappush(offers, (-weight * node.gain(), number, node, weight))
+
+    root = grown._java_obj.rootNode()
+    add_leaf(1, root, root.prediction(), 1.0)
+    while offers and len(leaves) < settings.max_leaves:
+        _, number, node, weight = heapq.heappop(offers)
+        split, left, right = node.split(), node.leftChild(), node.rightChild()
+        slot = fit.inputs[split.featureIndex()]
+        splits[number] = (slot, bins[slot].threshold(split.threshold()))
+        left_mean, right_mean = left.prediction(), right.prediction()
+        left_share = (leaves.pop(number) - right_mean) / (left_mean - right_mean or math.inf)
+        add_leaf(2 * number, left, left_mean, weight * left_share)
+        add_leaf(2 * number + 1, right, right_mean, weight * (1 - left_share))
+
+    tree = Tree(splits, {number: settings.learning_rate * mean for number, mean in leaves.items()})
+    n_merged = {number: _count_leaves(node) for _, number, node, _ in offers}
+    left_to_right = sorted(leaves, key=bin)
+    return tree, [tree.leaves[leaf] for leaf in left_to_right for _ in range(n_merged.get(leaf, 1))]
+
+
+def _is_split(node) -> bool:
+    return node.getClass().getSimpleName() == "InternalNode"
+
+
+def _count_leaves(node) -> int:
+    if not _is_split(node):
+        return 1
+    return _count_leaves(node.leftChild()) + _count_leaves(node.rightChild())

@@ -54,47 +54,11 @@ def log_odds_array(models: Sequence[BoostedTrees], held_out: Sequence[int] | Non
             else:
                 wanted = (row_folds == held_out[number]) | np.isnan(row_folds)
                 scores[wanted, number] = model.log_odds(batch.where(wanted))
-        return _to_lists(scores)
+        return to_lists(scores)
 
     return apply_trees(FEATURES, F.lit(0) if held_out is None else F.col(FOLD))
 
 
-def log_odds_by_round(
-    rows: DataFrame, positive: Column, models: Sequence[tuple[BoostedTrees, int, int]]
-) -> DataFrame:
-    """The log-odds of held-out rows after each round, as ``model``, ``iteration``, ``score``.
-
-    Each model comes with its held-out fold and the number of leading rounds to leave out.
-    """
-    slots = used_slots(*(model for model, _, _ in models))
-
-    def apply_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in batches:
-            for number, (model, fold, skipped) in enumerate(models):
-                held_out = records.filter(records[FOLD].to_numpy() == fold)
-                if not held_out.num_rows:
-                    continue
-                batch = _to_batch(held_out[FEATURES], slots)
-                scores = [model.first(skipped).log_odds(batch)]
-                for tree in model.trees[skipped:]:
-                    scores.append(scores[-1] + tree.predict(batch))
-                iterations = np.arange(skipped, len(model.trees)) + 1
-                positives = held_out["positive"].to_numpy(zero_copy_only=False)
-                yield pa.record_batch(
-                    {
-                        "model": np.full(len(iterations) * batch.n_rows, number),
-                        "iteration": iterations.repeat(batch.n_rows),
-                        "score": np.concatenate(scores[1:]),
-                        "positive": np.tile(positives, len(iterations)),
-                    }
-                )
-
-    inputs = rows.select(FOLD, positive.alias("positive"), FEATURES)
-    return inputs.where(F.col(FOLD).isin({fold for _, fold, _ in models})).mapInArrow(
-        apply_trees, "model bigint, iteration bigint, score double, positive boolean"
-    )
-
-
 def count_node_rows(rows: DataFrame, model: BoostedTrees) -> NodeRows:
     """For each tree, how many of the rows reach each of its nodes."""
     slots = used_slots(model)
@@ -107,7 +71,7 @@ def count_node_rows(rows: DataFrame, model: BoostedTrees) -> NodeRows:
             counts = []
             for tree in model.trees:
                 reached = tree.reached(batch)
-                counts += [np.count_nonzero(reached[node]) for node in tree.nodes]
+                counts += [len(reached[node]) for node in tree.nodes]
             totals += counts
         yield pa.record_batch({"position": np.arange(len(nodes)), "n_rows": totals})
 
@@ -136,7 +100,7 @@ def contributions_array(model: BoostedTrees, node_rows: NodeRows) -> Column:
         for tree, reached in zip(model.trees, node_rows):
             for slot, contribution in tree.shapley_values(batch, reached).items():
                 totals[positions[slot]] += contribution
-        return _to_lists(totals.T)
+        return to_lists(totals.T)
 
     return explain_trees(FEATURES)
 
@@ -150,6 +114,7 @@ def _to_batch(arrays: pa.Array, slots: Sequence[int]) -> Batch:
     return Batch(len(arrays), dict(zip(slots, to_matrix(arrays).T[list(slots)])))
 
 
-def _to_lists(matrix: np.ndarray) -> pa.Array:
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists, with null for NaN."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))

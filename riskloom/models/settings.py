@@ -11,10 +11,13 @@ from riskloom.operators.folds import SEED
 class BoostingSettings:
     """Settings of one boosted-tree model. A boosting round adds one tree.
 
-    Training stops ``patience`` rounds after the best held-out AUC. ``row_share`` is drawn for
-    each tree and ``feature_share`` for each node. ``trees_per_step`` trees are grown in the same
-    passes over the data before the gradients are refreshed; with 1, every tree sees all earlier
-    ones. Keep ``trees_per_step * learning_rate`` well below 1.
+    Training stops ``patience`` rounds after the best held-out AUC. A tree is grown to ``max_depth``
+    and keeps its best splits up to ``max_leaves``. ``row_share`` is drawn for each tree and
+    ``feature_share`` for each node. With ``skip_copies``, a feature that equals an earlier one in
+    every row, at single precision, is not offered to the trees.
+
+    A ``trees_per_step`` above 1 trades accuracy for time: that many trees are grown in the same
+    passes from the same gradients. Keep ``trees_per_step * learning_rate`` well below 1.
     """
 
     max_rounds: int
@@ -25,8 +28,9 @@ class BoostingSettings:
     min_leaf_rows: int
     row_share: float
     feature_share: float
-    max_bins: int = 32
-    trees_per_step: int = 5
+    max_bins: int = 255
+    trees_per_step: int = 1
+    skip_copies: bool = True
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -39,8 +43,3 @@ class BoostingSettings:
         for name in ("learning_rate", "row_share", "feature_share"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")
-
-    @property
-    def depth(self) -> int:
-        """The greatest depth at which even a full tree keeps within both limits."""
-        return min(self.max_depth, self.max_leaves.bit_length() - 1)

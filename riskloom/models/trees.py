@@ -43,17 +43,19 @@ class Tree:
         return sorted([*self.splits, *self.leaves])
 
     def reached(self, batch: Batch) -> dict[int, np.ndarray]:
-        """For each node, which rows pass through it."""
-        rows = {1: np.ones(batch.n_rows, bool)}
+        """For each node, the numbers of the rows that pass through it. A row walks one path."""
+        rows = {1: np.arange(batch.n_rows)}
         for node, (slot, threshold) in sorted(self.splits.items()):
-            rows[2 * node + 1] = rows[node] & (batch.values[slot] > threshold)
-            rows[2 * node] = rows[node] ^ rows[2 * node + 1]
+            goes_right = batch.values[slot][rows[node]] > threshold
+            rows[2 * node], rows[2 * node + 1] = rows[node][~goes_right], rows[node][goes_right]
         return rows
 
     def predict(self, batch: Batch) -> np.ndarray:
         """The value of the leaf that each row ends in."""
-        rows = self.reached(batch)
-        return np.select([rows[leaf] for leaf in self.leaves], list(self.leaves.values()))
+        rows, values = self.reached(batch), np.empty(batch.n_rows)
+        for leaf, value in self.leaves.items():
+            values[rows[leaf]] = value
+        return values
 
     def expected_value(self, node_rows: Mapping[int, int]) -> float:
         """The mean leaf value, given how many training rows reached each node."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from riskloom.plans.features.tables import build_features
 from riskloom.plans.modelling.outputs import Run
 from riskloom.sources.workspace import materialize
 
-# The model settings of the two profiles, for a production run.
+# The model settings of the two profiles.
 FULL_SETTINGS = BoostingSettings(
     max_rounds=6000,
     patience=300,
@@ -41,11 +39,6 @@ LIGHT_SETTINGS = BoostingSettings(
     feature_share=0.72,
 )
 
-# Jobs default to a short run, so that nobody starts hours of training by accident.
-SHORT_RUN_ROUNDS = 10
-SHORT_FULL = replace(FULL_SETTINGS, max_rounds=SHORT_RUN_ROUNDS)
-SHORT_LIGHT = replace(LIGHT_SETTINGS, max_rounds=SHORT_RUN_ROUNDS)
-
 
 def with_folds(features: FeatureFrame, folds: DataFrame) -> FeatureFrame:
     """The same features with each training row's ``fold``."""

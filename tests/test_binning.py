@@ -1,8 +1,14 @@
 import numpy as np
 import pytest
-
-from riskloom.models import binning
-from riskloom.models.binning import LOWEST, binned_vector, fit_bins, without_copies
+from pyspark.sql import functions as F
+
+from riskloom.models.binning import (
+    LOWEST,
+    binned_vector,
+    fit_bins,
+    unbinned_batch,
+    without_copies,
+)
 from riskloom.operators.features import Feature, FeatureFrame
 from riskloom.operators.reshape import small_table
 
@@ -35,7 +41,7 @@ def data(spark, columns):
 
 @pytest.fixture(scope="module")
 def bins(data):
-    return dict(zip(data.names, fit_bins(data, N_ROWS, MAX_BINS)))
+    return dict(zip(data.names, fit_bins(data, MAX_BINS)))
 
 
 def test_bins_are_even_and_one_is_kept_for_missing_values(columns, bins):
@@ -70,9 +76,21 @@ def test_only_the_first_of_equal_features_is_kept(bins):
     assert without_copies([7, 1], list(bins.values())) == [1, 7]
 
 
-def test_edges_from_a_sample_do_not_depend_on_row_order(data, bins, monkeypatch):
-    monkeypatch.setattr(binning, "SAMPLE_ROWS_PER_BIN", 3)
-    shuffled = data.transform(lambda rows: rows.repartition(5))
-    sampled = fit_bins(data, N_ROWS, MAX_BINS)
-    assert sampled == fit_bins(shuffled, N_ROWS, MAX_BINS) != list(bins.values())
-    assert sampled[data.names.index("rare flag")] == bins["rare flag"]
+def test_binned_rows_go_the_same_way_at_every_edge_as_their_values(data, columns, bins):
+    chosen = dict(enumerate(bins.values()))
+    vectors = data.rows.orderBy("id").select(F.unwrap_udt(binned_vector(chosen))).toArrow()[0]
+    batch = unbinned_batch(vectors.combine_chunks(), chosen, [4, 1, 2])
+    for slot, values in batch.values.items():
+        real, edges = columns[data.names[slot]], chosen[slot].edges
+        assert ((values[:, None] > edges) == (real[:, None] > edges)).all()
+
+
+def test_a_sparse_feature_keeps_its_cuts_in_a_large_table_in_any_order(spark):
+    rows = spark.range(1_000_000).selectExpr(
+        "id", "array(IF(id % 2000 = 0, sqrt(id), NULL), IF(id = 0, -1e30, 1e7 + id)) AS features"
+    )
+    data = FeatureFrame(rows, (Feature("sparse"), Feature("narrow but for an outlier")))
+    sparse, narrow = fit_bins(data, 255)
+    assert len(sparse.edges) == len(narrow.edges) == 254
+    assert np.diff(narrow.edges[1:]) == pytest.approx(1_000_000 / 254, rel=0.1)
+    assert fit_bins(data.transform(lambda rows: rows.repartition(5)), 255) == [sparse, narrow]

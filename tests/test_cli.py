@@ -7,7 +7,7 @@ import pytest
 from riskloom.cli import build_parser, main
 from riskloom.jobs import JOBS
 from riskloom.plans.features.profiles import FULL
-from riskloom.plans.modelling.training import SHORT_LIGHT
+from riskloom.plans.modelling.training import LIGHT_SETTINGS
 from riskloom.streaming.feeds import Pace
 
 
@@ -21,10 +21,17 @@ def test_a_job_runs_with_its_options_and_stores_the_result(spark, tiny_dir, tmp_
     assert set(pd.read_parquet(result).last_n) == {1, 2}
 
 
+def test_training_defaults_to_the_full_settings():
+    assert parse("risk_scoring_light in").settings == LIGHT_SETTINGS
+    full = parse("risk_scoring_full in").settings
+    assert (full.max_rounds, full.patience, full.trees_per_step, full.max_bins) == (6000, 300, 1, 255)
+    assert not parse("risk_scoring_full in --settings skip_copies=false").settings.skip_copies
+
+
 def test_settings_come_from_pairs_or_a_file(tmp_path):
-    expected = replace(SHORT_LIGHT, max_rounds=5000, learning_rate=0.05)
-    pairs = parse("risk_scoring_light in --settings max_rounds=5000,learning_rate=0.05")
-    (tmp_path / "s.json").write_text(json.dumps({"max_rounds": 5000, "learning_rate": 0.05}))
+    expected = replace(LIGHT_SETTINGS, max_rounds=50, learning_rate=0.05)
+    pairs = parse("risk_scoring_light in --settings max_rounds=50,learning_rate=0.05")
+    (tmp_path / "s.json").write_text(json.dumps({"max_rounds": 50, "learning_rate": 0.05}))
     stored = parse(f"train_scoring_model in out --profile full --settings {tmp_path}/s.json")
     assert (pairs.settings, stored.settings, stored.profile) == (expected, expected, FULL)
     assert parse("stream_latest_card_state in --pace files_per_batch=7").pace == Pace(7)

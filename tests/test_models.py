@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models import boosting
+from riskloom.models import boosting, training_rows
 from riskloom.models.boosting import Fit, TrainingTask, fit_models
-from riskloom.models.cross_validation import cross_validate, pooled_results, score_rows
+from riskloom.models.cross_validation import cross_validate, in_folds, pooled_results, score_rows
 from riskloom.models.importance import most_used_slots, split_importance, top_features
 from riskloom.models.logistic import fit_logistic
 from riskloom.models.scoring import count_node_rows
@@ -28,7 +28,6 @@ SETTINGS = BoostingSettings(
     min_leaf_rows=20,
     row_share=0.8,
     feature_share=0.8,
-    trees_per_step=3,
 )
 
 # Slot 0 is asked about twice on one path.
@@ -123,8 +122,8 @@ def test_impossible_settings_are_refused(change):
 
 
 def test_every_leaf_is_a_newton_step_from_the_trees_before(sample, monkeypatch):
-    monkeypatch.setattr(boosting, "_STEPS_PER_CACHE", 2)
-    settings = replace(SETTINGS, max_rounds=5, trees_per_step=1, row_share=1, feature_share=1)
+    monkeypatch.setattr(boosting, "_STEPS_PER_STAGE", 2)
+    settings = replace(SETTINGS, max_rounds=5, row_share=1, feature_share=1)
     (fit,) = fit_models(sample.data, F.col("y"), [TrainingTask(settings, slots=(0, 1))])
     assert len(fit.model.trees) == 5
     assert set(fit.model.split_counts()) == {0, 1}
@@ -135,11 +134,54 @@ def test_every_leaf_is_a_newton_step_from_the_trees_before(sample, monkeypatch):
         assert len(tree.leaves) <= settings.max_leaves
         for leaf, value in tree.leaves.items():
             rows = tree.reached(batch)[leaf]
-            assert node_rows[number][leaf] == rows.sum() >= settings.min_leaf_rows
+            assert node_rows[number][leaf] == len(rows) >= settings.min_leaf_rows
             step = (sample.labels - p)[rows].sum() / (p * (1 - p))[rows].sum()
             assert value == pytest.approx(settings.learning_rate * step)
 
 
+def test_rows_are_binned_once_and_no_tree_is_applied_to_them_twice(sample, fits, monkeypatch):
+    prepared, applied = [], []
+    binned_vector, advanced = training_rows.binned_vector, training_rows.TrainingRows.advanced
+
+    def note_binning(bins):
+        prepared.append(bins)
+        return binned_vector(bins)
+
+    def note_trees(rows, added):
+        applied.append(added[0])
+        return advanced(rows, added)
+
+    monkeypatch.setattr(boosting, "_STEPS_PER_STAGE", 1)
+    monkeypatch.setattr(training_rows, "binned_vector", note_binning)
+    monkeypatch.setattr(training_rows.TrainingRows, "advanced", note_trees)
+    (fit,) = fit_models(in_folds(sample.data), F.col("y"), [fits[0].task])
+    assert len(prepared) == 1 and applied == [[tree] for tree in fit.grown.trees[:5]]
+    assert (fit.grown, fit.curve) == (fits[0].grown, fits[0].curve)
+
+
+def test_trees_keep_their_most_gainful_splits_within_both_limits(sample):
+    settings = replace(SETTINGS, max_rounds=1, min_leaf_rows=5, row_share=1, feature_share=1)
+    limits = [{"max_depth": 2}, {"max_leaves": 34}, {"max_leaves": 48}]
+    tasks = [TrainingTask(replace(settings, **limit)) for limit in limits]
+    shallow, small, large = (fit.model.trees[0] for fit in fit_models(sample.data, F.col("y"), tasks))
+    assert [len(tree.leaves) for tree in (shallow, small, large)] == [4, 34, 48]
+    assert 5 < max(small.leaves).bit_length() - 1 <= 8
+
+    rows = large.reached(batch_of(sample.matrix))
+    squares = {node: sample.labels[own].var() * len(own) for node, own in rows.items()}
+    gains = {node: squares[node] - squares[2 * node] - squares[2 * node + 1] for node in large.splits}
+    taken = {1}
+    while len(taken) < 33:
+        taken.add(max((n for n in gains if n not in taken and n // 2 in taken), key=gains.get))
+    assert small.splits == {node: large.splits[node] for node in taken}
+
+
+def test_several_trees_may_share_a_step(sample):
+    settings = replace(SETTINGS, max_rounds=4, trees_per_step=3, row_share=1, feature_share=1)
+    (fit,) = fit_models(sample.data, F.col("y"), [TrainingTask(settings)])
+    assert [tree == fit.model.trees[0] for tree in fit.model.trees] == [True, True, True, False]
+
+
 def test_curves_hold_the_exact_held_out_auc_of_every_round(sample, fits):
     for fit in fits:
         held_out = sample.folds == fit.task.held_out
@@ -171,7 +213,9 @@ def test_a_copied_feature_is_used_only_where_its_original_is_not_allowed(sample)
     rows = sample.data.rows.withColumn("features", F.concat("features", "features"))
     doubled = FeatureFrame(rows, tuple(map(Feature, "abcdABCD")))
     tasks = [TrainingTask(SETTINGS), TrainingTask(SETTINGS, slots=(1, 4, 5))]
-    unrestricted, restricted = fit_models(doubled, F.col("y"), tasks)
+    tasks.append(TrainingTask(replace(SETTINGS, max_rounds=1, skip_copies=False)))
+    unrestricted, restricted, with_copies = fit_models(doubled, F.col("y"), tasks)
+    assert (len(unrestricted.inputs), len(with_copies.inputs)) == (4, 8)
     assert max(unrestricted.model.split_counts()) < 4
     assert set(restricted.model.split_counts()) == {1, 4}
 
@@ -182,7 +226,7 @@ def test_training_on_noise_stops_early_and_learns_nothing(spark):
     fits = cross_validate(noise.data, F.col("y"), settings)
     for fit in fits:
         assert len(fit.curve) == fit.best_iteration + settings.patience
-        assert len(fit.grown.trees) < len(fit.curve) + settings.trees_per_step
+        assert len(fit.grown.trees) == len(fit.curve)
     pooled = pooled_results(noise.data, F.col("y"), {"only": fits})["only"]
     assert pooled.oof_auc == pytest.approx(0.5, abs=0.07)
 

@@ -7,10 +7,10 @@ import pytest
 
 from riskloom.jobs import JOBS
 from riskloom.models import boosting
-from riskloom.plans.modelling.training import SHORT_LIGHT
+from riskloom.plans.modelling.training import LIGHT_SETTINGS
 from tests.compare import assert_same_rows
 
-QUICK = replace(SHORT_LIGHT, max_rounds=4, trees_per_step=2, min_leaf_rows=40, max_depth=3)
+QUICK = replace(LIGHT_SETTINGS, max_rounds=4, min_leaf_rows=40, max_depth=3)
 
 
 def lose_executor_data(spark):
@@ -31,14 +31,15 @@ def test_ordered_results_are_recomputed_alike(spark, many_partitions, small_dir,
 
 
 def test_training_gives_the_same_scores_after_losses(spark, small_dir, monkeypatch):
-    read_trees, steps = boosting._read_trees, count()
+    read_tree, steps = boosting._read_tree, count()
 
-    def lose_data_after_two_steps(*arguments):
-        if next(steps) in (0, 5):
+    def lose_data_in_each_stage(*arguments):
+        if next(steps) in (0, 12):
             lose_executor_data(spark)
-        return read_trees(*arguments)
+        return read_tree(*arguments)
 
+    monkeypatch.setattr(boosting, "_STEPS_PER_STAGE", 2)
     undisturbed = JOBS["risk_scoring_light"](spark, small_dir, settings=QUICK)
-    monkeypatch.setattr(boosting, "_read_trees", lose_data_after_two_steps)
+    monkeypatch.setattr(boosting, "_read_tree", lose_data_in_each_stage)
     assert_same_rows(JOBS["risk_scoring_light"](spark, small_dir, settings=QUICK), undisturbed)
-    assert next(steps) == 10
+    assert next(steps) == 20

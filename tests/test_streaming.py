@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from riskloom.jobs import JOBS
-from riskloom.plans.modelling.training import SHORT_LIGHT
+from riskloom.plans.modelling.training import LIGHT_SETTINGS
 from riskloom.sources.schemas import APPLICANT_HISTORY
 from riskloom.sources.stored_table import StoredTable
 from riskloom.streaming.feeds import Pace
@@ -113,7 +113,7 @@ def test_a_resent_line_counts_once_and_a_late_one_corrects_its_day(deliver, conf
 
 def test_streamed_scores_equal_batch_scores(spark, rough_dir, deliver, tmp_path):
     model_dir, history_dir = tmp_path / "model", tmp_path / "history"
-    settings = replace(SHORT_LIGHT, max_rounds=5, min_leaf_rows=5, max_depth=3)
+    settings = replace(LIGHT_SETTINGS, max_rounds=5, min_leaf_rows=5, max_depth=3)
     batch = JOBS["saved_model_scoring"](spark, rough_dir, model_dir, settings)
     JOBS["store_history_blocks"](spark, rough_dir, model_dir, history_dir)
     parts = in_three_parts(read_rows(rough_dir, "application_test"))
