@@ -22,32 +22,42 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FILE = "_metadata.file_path"
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files, one for each partition."""
     frame.write.options(**_DIALECT).csv(path)
 
 
-def read_declared_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:
+def read_declared_csv(
+    spark: SparkSession, path: str, schema: Mapping[str, str], multi_line: bool | None = None
+) -> DataFrame:
     """Read a file, or a folder of files, whose headers list exactly the columns of ``schema``.
 
     Missing-value tokens become null. Reading fails on another header, a record of another
     length, or a value that does not fit its type.
+
+    A file with line breaks inside values cannot be split between tasks. ``multi_line`` declares
+    whether the files may have any, which saves the pass that otherwise finds out for each file.
     """
-    text = _read_text(spark, path, schema, _options_for(spark, path))
-    return _with_types(text, schema)
+    return _with_types(_read_text(spark, path, schema, multi_line), schema)
 
 
 def scan_csv(
-    spark: SparkSession, path: str, known_types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    known_types: Mapping[str, str] | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read whatever columns the header names, in lower case.
 
     Columns outside ``known_types`` get the narrowest type that all their values fit.
+    ``multi_line`` is as for ``read_declared_csv``.
     """
-    options = _options_for(spark, path)
-    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
-    text = _read_text(spark, path, header, options)
+    columns = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+    header = [name.lower() for name in columns]
+    text = _read_text(spark, path, header, multi_line)
     types = {name: (known_types or {}).get(name) for name in header}
     unknown = [name for name in header if types[name] is None]
     if unknown:
@@ -56,22 +66,26 @@ def scan_csv(
     return _with_types(text, types)
 
 
-def _options_for(spark: SparkSession, path: str) -> dict[str, object]:
-    """The dialect, allowing records of several lines only if there are any.
-
-    Spark cannot split a file of such records, so a quick parallel look for a line with an
-    unclosed quote spares every other large file from being read by one task.
-    """
+def _multi_line_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that have a line with an unclosed quote."""
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     unclosed = spark.read.text(path).where(n_quotes.bitwiseAND(1) == 1)
-    return _DIALECT | {"multiLine": unclosed.count() > 0}
+    return [file for (file,) in unclosed.select(_FILE).distinct().collect()]
 
 
 def _read_text(
-    spark: SparkSession, path: str, names: Iterable[str], options: Mapping[str, object]
+    spark: SparkSession, path: str, names: Iterable[str], multi_line: bool | None
 ) -> DataFrame:
-    reader = spark.read.schema(", ".join(f"{quoted(name)} string" for name in names))
-    text = reader.options(**options, enforceSchema=False, mode="FAILFAST").csv(path)
+    schema = ", ".join(f"{quoted(name)} string" for name in names)
+
+    def read(as_whole_files: bool) -> DataFrame:
+        reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+        return reader.csv(path, multiLine=as_whole_files)
+
+    text = read(bool(multi_line))
+    if multi_line is None and (whole_files := _multi_line_files(spark, path)):
+        is_whole = F.col(_FILE).isin(whole_files)
+        text = text.where(~is_whole).union(read(True).where(is_whole))
     return text.select(*(missing_to_null(as_column(name)).alias(name) for name in text.columns))
 
 

@@ -49,17 +49,24 @@ def read_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict
 
 def read_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled and unlabelled applications together, told apart by a ``split`` column."""
-    return read_splits(spark, folder, "application_train", "application_test")
+    declared = SCHEMAS["application_test"]
+    return read_splits(spark, folder, "application_train", "application_test", declared)
 
 
-def read_splits(spark: SparkSession, folder: str, train_table: str, test_table: str) -> DataFrame:
-    """A labelled and an unlabelled table together, with the label and the columns they share.
+def read_splits(
+    spark: SparkSession,
+    folder: str,
+    train_table: str,
+    test_table: str,
+    declared: Iterable[str] = (),
+) -> DataFrame:
+    """A labelled and an unlabelled table together.
 
-    A column on one side only is left out rather than filled with nulls, so that a job which
-    needs it fails, and no model learns from what new applicants do not have.
+    A ``declared`` column that one table has and the other lacks is an error, as a delivery has then
+    lost it. Any other column on one side only is kept, and is null on the other.
     """
     train, test = read_tables(spark, folder, [train_table, test_table]).values()
-    require_columns(train, [APPLICANT, LABEL], train_table)
-    require_columns(test, [APPLICANT], test_table)
-    one_sided = (set(train.columns) ^ set(test.columns)) - {LABEL}
-    return union_splits(train.drop(*one_sided), test.drop(LABEL, *one_sided))
+    expected = set(declared) & {*train.columns, *test.columns}
+    require_columns(train, [APPLICANT, LABEL, *expected], train_table)
+    require_columns(test, [APPLICANT, *expected], test_table)
+    return union_splits(train, test.drop(LABEL))

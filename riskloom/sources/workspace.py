@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Mapping
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import map_concurrently, task_setting
+from riskloom.concurrency import map_concurrently
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -17,17 +17,14 @@ _CHECKPOINT_DIR = "spark.checkpoint.dir"
 # processor's caches: writing takes several times as long, for files that are hardly smaller.
 _MAX_NARROW_COLUMNS = 200
 
-# The code that Spark generates to spread a wide row takes the JVM so long to compile that it
-# pays only from about this many rows on.
-_MIN_ROWS_FOR_CODEGEN = 100_000
-
 _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    A cluster must name one. A single-process session may leave it out: it then works in its own
+    scratch space, which Spark removes, with all that is in it, when the session stops.
     """
     context = spark.sparkContext
     named = spark.conf.get(_CHECKPOINT_DIR, None)
@@ -35,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not named and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that all executors share")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="riskloom-"))
+            context.setCheckpointDir(named or SparkFiles.getRootDirectory())
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
@@ -54,15 +51,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing table is an error."""
-    spark = frame.sparkSession
-    if len(frame.columns) <= _MAX_NARROW_COLUMNS:
-        frame.write.parquet(path)
-    else:
-        is_short = len(frame.selectExpr("1").take(_MIN_ROWS_FOR_CODEGEN)) < _MIN_ROWS_FOR_CODEGEN
-        mode = "NO_CODEGEN" if is_short else "FALLBACK"
-        with task_setting(spark, "spark.sql.codegen.factoryMode", mode):
-            frame.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    is_narrow = len(frame.columns) <= _MAX_NARROW_COLUMNS
+    frame.write.option("parquet.enable.dictionary", is_narrow).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
