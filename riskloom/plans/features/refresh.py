@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.names import string_array
 from riskloom.operators.aggregates import statistic_columns
 from riskloom.operators.cleaning import nans_to_null
-from riskloom.operators.encoding import code_column, fit_levels, with_level_codes
 from riskloom.plans.features.profiles import LIGHT_POS_COLUMNS, POS_FORMULAS
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.workspace import materialize, output_folder
 
 MEASURES = (*LIGHT_POS_COLUMNS, *POS_FORMULAS)
 STATUS = "name_contract_status"
 
+# Earlier months form the first load.
+FIRST_MERGED_MONTH = -3
+
 # Each stored total, and the aggregate that merges two parts of it.
 _TOTALS = {"n_rows": "sum", "n_new": "sum"} | {
     f"{measure}_{statistic}": merge
@@ -44,7 +45,9 @@ def merge_snapshots(table: StoredTable, snapshots: DataFrame, batch: str) -> Non
     """Add a batch of snapshots to the stored totals, unless this batch was added before."""
     if table.has_batch(batch):
         return
-    stored = table.read().select(APPLICANT, F.struct(*_TOTALS, "statuses").alias("old"))
+    new = materialize(_totals(snapshots, is_new=True))
+    old = F.struct(*_TOTALS, "statuses").alias("old")
+    stored = table.read(new.select(APPLICANT)).select(APPLICANT, old)
     merged = (
         f"{_MERGE_TWO[merge].format(new=name, old=f'old.{name}')} AS {name}"
         for name, merge in _TOTALS.items()
@@ -52,7 +55,7 @@ def merge_snapshots(table: StoredTable, snapshots: DataFrame, batch: str) -> Non
     statuses = """coalesce(
         map_zip_with(statuses, old.statuses, (level, a, b) -> coalesce(a, 0) + coalesce(b, 0)),
         statuses) AS statuses"""
-    both = _totals(snapshots, is_new=True).join(stored, APPLICANT, "left")
+    both = new.join(stored, APPLICANT, "left")
     table.upsert(both.selectExpr(APPLICANT, *merged, statuses), [APPLICANT], batch)
 
 
@@ -60,7 +63,7 @@ def current_features(table: StoredTable) -> DataFrame:
     """The light loan features that the stored totals stand for, with their row counts."""
     totals = table.read()
     seen = totals.select(F.explode(F.map_keys("statuses")).alias(STATUS))
-    levels = fit_levels({"stored": seen})["stored"][STATUS]
+    levels = seen.agg(F.sort_array(F.collect_set(STATUS))).scalar()
 
     def count_of(level: Column) -> Column:
         n = F.coalesce(F.try_element_at("statuses", level), F.lit(0))
@@ -72,28 +75,35 @@ def current_features(table: StoredTable) -> DataFrame:
         columns.append(mean.alias(f"pos_{measure}_mean"))
         names = (f"{measure}_{statistic}" for statistic in ("max", "min", "sum"))
         columns += [F.col(name).alias(f"pos_{name}") for name in names]
-    has_status = F.array_max(F.map_values("statuses")) > 0
-    counts = F.when(has_status, F.transform(string_array(levels), count_of))
-    return totals.select(APPLICANT, "n_rows", "n_new", *columns, counts.alias("pos_status_counts"))
+    has_status = F.size("statuses") > 0
+    counts = F.when(has_status, F.transform("levels", count_of))
+    return totals.withColumn("levels", levels).select(
+        APPLICANT, "n_rows", "n_new", *columns, counts.alias("pos_status_counts")
+    )
 
 
 def pos_features_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the older loan snapshots, then merge in the last three months one at a time.
+    """Load the older loan snapshots, then merge in every later month that is not yet applied.
 
-    The result equals a rebuild from all rows; ``n_new`` counts the rows that came by merge. A
-    restart on the same folder skips what is already applied.
+    The result equals a rebuild from all rows; ``n_new`` counts the rows that came by merge. The
+    table records its months, so a rerun on the same folder merges only those that have been
+    delivered since, and otherwise writes nothing. A month must be delivered whole.
     """
     snapshots = read_table(spark, data_dir, "pos_cash_balance")
     month = F.col("months_balance")
     folder = output_folder(spark, "pos_features_refresh", output_dir)
-    table = StoredTable(spark, f"{folder}/pos_features")
+    table = StoredTable(spark, f"{folder}/pos_features", APPLICANT)
     if not table.exists():
-        load_snapshots(table, snapshots.where(month.isNull() | (month < -3)))
-    batches = {"month -3": month == -3, "month -2": month == -2, "later months": month > -2}
-    for batch, belongs in batches.items():
-        merge_snapshots(table, snapshots.where(belongs), batch)
+        load_snapshots(table, snapshots.where(month.isNull() | (month < FIRST_MERGED_MONTH)))
+    applied = [int(number) for batch in table.batch_names() for number in batch.split()[1:]]
+    pending = snapshots.where((month >= FIRST_MERGED_MONTH) & ~month.isin(applied))
+    months = pending.agg(F.sort_array(F.collect_set(month))).first()[0]
+    # Months come one to a batch, but a long backlog ends in a single one.
+    for batch in filter(None, (months[:1], months[1:2], months[2:])):
+        name = f"months {' '.join(map(str, batch))}"
+        merge_snapshots(table, snapshots.where(month.isin(batch)), name)
     return current_features(table)
 
 
@@ -101,13 +111,13 @@ def _totals(snapshots: DataFrame, is_new: bool) -> DataFrame:
     """Totals per applicant. Statuses are a map, since a later month may bring a new one."""
     rows = nans_to_null(snapshots.where(F.col(APPLICANT).isNotNull()))
     rows = rows.withColumns({name: formula.column() for name, formula in POS_FORMULAS.items()})
-    levels = fit_levels({"batch": rows.select(STATUS)})["batch"][STATUS]
-    codes = range(1, len(levels) + 1)
-    counts = F.array(*(F.expr(f"count_if({code_column(STATUS)} = {code})") for code in codes))
-    statuses = F.map_from_arrays(string_array(levels), counts.cast("array<bigint>"))
-    return with_level_codes(rows, {STATUS: levels}).groupBy(APPLICANT).agg(
+    by_status = rows.groupBy(APPLICANT, STATUS).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.lit(is_new)).alias("n_new"),
         *statistic_columns(MEASURES, ("count", "sum", "max", "min")),
-        statuses.alias("statuses"),
+    )
+    counts = F.collect_list(F.when(F.col(STATUS).isNotNull(), F.struct(STATUS, "n_rows")))
+    return by_status.groupBy(APPLICANT).agg(
+        *(F.expr(f"{merge}({name}) AS {name}") for name, merge in _TOTALS.items()),
+        F.map_from_entries(counts).alias("statuses"),
     )

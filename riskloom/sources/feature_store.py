@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.features import Feature, FeatureFrame
 from riskloom.sources import files
@@ -16,16 +16,19 @@ def has_features(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/features.json")
 
 
-def save_features(frame: FeatureFrame, folder: str) -> None:
+def save_features(frame: FeatureFrame, folder: str, bucket_key: str | None = None) -> None:
     """Store a new feature table. The feature list comes last and marks it as complete."""
     spark = frame.rows.sparkSession
     if has_features(spark, folder):
         raise FileExistsError(f"{folder} already holds a feature table")
-    StoredTable(spark, folder).replace(frame.rows)
+    StoredTable(spark, folder, bucket_key).replace(frame.rows)
     files.write_json(spark, f"{folder}/features.json", [asdict(f) for f in frame.features])
 
 
-def load_features(spark: SparkSession, folder: str) -> FeatureFrame:
-    """The feature table that ``save_features`` stored."""
+def load_features(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> FeatureFrame:
+    """The feature table that ``save_features`` stored, or at least the rows of ``wanted`` keys."""
     listed = files.read_json(spark, f"{folder}/features.json")
-    return FeatureFrame(StoredTable(spark, folder).read(), tuple(Feature(**f) for f in listed))
+    rows = StoredTable(spark, folder).read(wanted)
+    return FeatureFrame(rows, tuple(Feature(**feature) for feature in listed))

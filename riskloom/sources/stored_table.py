@@ -3,6 +3,9 @@
 Spark writes each change to a new folder. A small numbered manifest, published last, then names
 the folders that make up the table. A stop at any point leaves the previous version readable,
 and nothing is ever overwritten. One job at a time may write to a table.
+
+A table that batches look keys up in names a ``bucket_key``. Its large folders are then divided by
+a hash of that key, so that a batch reads only the buckets of its own keys, however scattered.
 """
 
 from __future__ import annotations
@@ -11,16 +14,21 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.reshape import stack_tables
+from riskloom.operators.joins import narrow_to_keys
+from riskloom.operators.reshape import stack_tables, union_all
 from riskloom.sources import files
 
 # Changes are kept as separate folders up to this many; the next one merges the latest of them.
 MAX_PENDING_CHANGES = 8
 
+# A folder's number of buckets is the power of two that gives each at least this size.
+BUCKET_BYTES = 8 << 20
+MAX_BUCKETS = 1 << 14
+
 # A batch has a name, or a number if batches come in rising order as those of a stream do.
 Batch = str | int
 
@@ -35,6 +43,12 @@ class _Manifest:
     folders: dict[str, int] = field(default_factory=dict)
     batch_names: list[str] = field(default_factory=list)
     last_batch_number: int = -1
+    bucket_key: str | None = None
+    n_buckets: dict[str, int] = field(default_factory=dict)
+
+    def bucket(self, n_buckets: int) -> Column:
+        key_type = StructType.fromJson(self.schema)[self.bucket_key].dataType
+        return F.pmod(F.xxhash64(F.col(self.bucket_key).cast(key_type)), n_buckets)
 
     def has_batch(self, batch: Batch) -> bool:
         if isinstance(batch, int):
@@ -51,9 +65,10 @@ class _Manifest:
 class StoredTable:
     """Atomic replace, append and upsert. A change whose ``batch`` is known is skipped."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, bucket_key: str | None = None):
         self.spark = spark
         self.path = str(path)
+        self._bucket_key = bucket_key
         self._seen_version = 0
 
     def exists(self) -> bool:
@@ -64,12 +79,25 @@ class StoredTable:
         """Whether this batch is part of the table."""
         return self._latest().has_batch(batch)
 
-    def read(self) -> DataFrame:
-        """The latest complete version. Later changes do not affect the returned frame."""
+    def batch_names(self) -> list[str]:
+        """The named batches that are part of the table, oldest first."""
+        return self._latest().batch_names
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The latest complete version. Later changes do not affect the returned frame.
+
+        With ``wanted``, a frame of one key column, rows of other keys may be left out.
+        """
         manifest = self._latest()
         if not manifest.version:
             raise FileNotFoundError(f"No complete table in {self.path}")
-        return self._rows(manifest, list(manifest.folders))
+        if wanted is None:
+            return self._rows(manifest, list(manifest.folders))
+        touched = None
+        if manifest.n_buckets and wanted.columns == [manifest.bucket_key]:
+            buckets = wanted.select(manifest.bucket(MAX_BUCKETS)).distinct()
+            touched = [bucket for (bucket,) in buckets.collect()]
+        return narrow_to_keys([self._rows(manifest, list(manifest.folders), touched)], wanted)[0]
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The latest complete version, or no rows if nothing has been written yet."""
@@ -77,8 +105,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table and forget all applied batches."""
-        version = self._latest().version
-        self._publish(_Manifest(version, rows.schema.jsonValue(), folders=self._write(rows)))
+        manifest = _Manifest(self._latest().version, rows.schema.jsonValue())
+        self._write(manifest, rows)
+        self._publish(manifest)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add rows to a table that has no keys."""
@@ -103,7 +132,7 @@ class StoredTable:
             raise ValueError(f"{self.path} is keyed by {', '.join(manifest.keys)}")
         manifest.keys = keys
         manifest.add_batch(batch)
-        manifest.folders |= self._write(rows)
+        self._write(manifest, rows)
         if len(manifest.folders) > 1 + MAX_PENDING_CHANGES:
             self._merge_latest(manifest)
         self._publish(manifest)
@@ -114,17 +143,24 @@ class StoredTable:
         n_spared = 0
         while n_spared < len(sizes) - 2 and sizes[n_spared] > sum(sizes[n_spared + 1 :]):
             n_spared += 1
-        merged = self._write(self._rows(manifest, names[n_spared:]))
-        manifest.folders = dict(zip(names[:n_spared], sizes)) | merged
-
-    def _rows(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
-        def scan(*names: str) -> DataFrame:
+        self._write(manifest, self._rows(manifest, names[n_spared:]))
+        for name in names[n_spared:]:
+            del manifest.folders[name]
+            manifest.n_buckets.pop(name, None)
+
+    def _rows(
+        self, manifest: _Manifest, folders: Sequence[str], touched: Sequence[int] | None = None
+    ) -> DataFrame:
+        def scan(name: str) -> DataFrame:
             reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-            return reader.parquet(*(f"{self.path}/data/{name}" for name in names))
+            rows = reader.parquet(f"{self.path}/data/{name}")
+            if touched is not None and (n_buckets := manifest.n_buckets.get(name)):
+                rows = rows.where(F.col("bucket_").isin({each % n_buckets for each in touched}))
+            return rows.drop("bucket_")
 
         oldest, *later = folders
         if not manifest.keys or not later:
-            return scan(*folders)
+            return union_all(map(scan, folders))
         changes = stack_tables(dict(enumerate(map(scan, later))), "_upsert")
         newest_first = Window.partitionBy(*manifest.keys).orderBy(F.desc("_upsert"))
         newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -143,11 +179,21 @@ class StoredTable:
             return _Manifest()
         return _Manifest(**files.read_json(self.spark, self._manifest_path(self._seen_version)))
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/data/{folder}"
+    def _write(self, manifest: _Manifest, rows: DataFrame) -> None:
+        """Add a folder with the rows. If it turns out large, a copy in buckets takes its place."""
+        manifest.bucket_key = manifest.bucket_key or self._bucket_key
+        name = uuid.uuid4().hex
+        path = f"{self.path}/data/{name}"
         rows.write.parquet(path)
-        return {folder: files.total_bytes(self.spark, path)}
+        n_bytes = files.total_bytes(self.spark, path)
+        if manifest.bucket_key and n_bytes >= 2 * BUCKET_BYTES:
+            n_buckets = min(1 << (n_bytes // BUCKET_BYTES).bit_length() - 1, MAX_BUCKETS)
+            dealt = self._rows(manifest, [name]).withColumn("bucket_", manifest.bucket(n_buckets))
+            dealt = dealt.repartition("bucket_").sortWithinPartitions("bucket_", manifest.bucket_key)
+            name = uuid.uuid4().hex
+            dealt.write.partitionBy("bucket_").parquet(f"{self.path}/data/{name}")
+            manifest.n_buckets[name] = n_buckets
+        manifest.folders[name] = n_bytes
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
 from riskloom.operators.aggregates import sum_or_zero
-from riskloom.operators.features import FeatureFrame, attach_blocks
-from riskloom.operators.joins import narrow_to_keys
+from riskloom.operators.features import attach_blocks
 from riskloom.operators.reshape import stack_tables
 from riskloom.plans.features.blocks import application_features, history_features
 from riskloom.plans.features.profiles import HistoryBlock
@@ -53,7 +52,7 @@ def store_history_blocks(
 ) -> DataFrame:
     """Build and store every history block under a saved model's layout, ready for the stream.
 
-    Each file is in id order, so that a batch reads only the stretch in which its ids lie. Returns
+    Blocks are bucketed by id, so that a batch reads only the buckets of its applicants. Returns
     the number of applicants in each block.
     """
     model = ScoringModel.load(spark, model_dir)
@@ -61,8 +60,7 @@ def store_history_blocks(
 
     def store(block: HistoryBlock) -> tuple[str, DataFrame]:
         folder = f"{output_dir}/{block.name}"
-        features = history_features(block, tables, model.layout)
-        save_features(features.transform(lambda rows: rows.sortWithinPartitions(APPLICANT)), folder)
+        save_features(history_features(block, tables, model.layout), folder, APPLICANT)
         return block.name, load_features(spark, folder).rows.agg(F.count("*").alias("n_applicants"))
 
     return stack_tables(dict(map_concurrently(spark, store, model.profile.history)), "block")
@@ -82,15 +80,15 @@ def stream_application_scoring(
     of those blocks know the applicant.
     """
     model = ScoringModel.load(spark, model_dir)
-    blocks = [load_features(spark, f"{history_dir}/{b.name}") for b in model.profile.history]
+    blocks = [f"{history_dir}/{block.name}" for block in model.profile.history]
     folder = output_folder(spark, "stream_application_scoring", output_dir)
     scores = StoredTable(spark, f"{folder}/table")
 
     def store(arrived: DataFrame, batch: int) -> None:
         applications = as_new_applications(arrived)
         spine = application_features(model.profile.application, applications, model.layout)
-        needed = narrow_to_keys([block.rows for block in blocks], arrived.select(APPLICANT))
-        history = [FeatureFrame(rows, block.features) for rows, block in zip(needed, blocks)]
+        ids = arrived.select(APPLICANT)
+        history = map_concurrently(spark, lambda block: load_features(spark, block, ids), blocks)
         features = attach_blocks(spine, history, APPLICANT, count_as="n_history_blocks")
         scores.append(model.score(features).select(APPLICANT, "n_history_blocks", "score"), batch)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalar import smoothed_ratio
 from riskloom.operators.aggregates import FULL_STATISTICS, statistic_columns
 from riskloom.operators.cleaning import nans_to_null
-from riskloom.operators.joins import narrow_to_keys
 from riskloom.plans.features.profiles import PAYMENT_FORMULAS
 from riskloom.sources.schemas import ACCOUNT, APPLICANT, ARREARS_STATUSES, LOAN
 from riskloom.sources.stored_table import StoredTable
@@ -69,12 +68,13 @@ def stream_bureau_rollup(
 
     ``data_dir`` holds the ``bureau`` table. An account's share of months in arrears can fall, and
     with it an applicant's maximum. So accounts are stored too, and each batch recomputes the
-    applicants that it touches from their accounts.
+    applicants that it touches from their accounts, reading only their buckets.
     """
     folder = output_folder(spark, "stream_bureau_rollup", output_dir)
-    accounts = StoredTable(spark, f"{folder}/accounts")
+    accounts = StoredTable(spark, f"{folder}/accounts", APPLICANT)
     applicants = StoredTable(spark, f"{folder}/table")
-    holders = read_table(spark, data_dir, "bureau").select(ACCOUNT, APPLICANT).dropna()
+    holders = StoredTable(spark, f"{folder}/holders", ACCOUNT)
+    holders.replace(read_table(spark, data_dir, "bureau").select(ACCOUNT, APPLICANT).dropna())
     per_account = (
         read_feed(spark, landing_dir, "bureau_balance", pace)
         .groupBy(ACCOUNT)
@@ -87,16 +87,14 @@ def stream_bureau_rollup(
 
     def store(changed: DataFrame, batch: int) -> None:
         changed = materialize(changed)
-        (known,) = narrow_to_keys([holders], changed.select(ACCOUNT))
-        held = materialize(changed.join(known, ACCOUNT))
+        held = materialize(changed.join(holders.read(changed.select(ACCOUNT)), ACCOUNT))
         accounts.upsert(held, [ACCOUNT], batch)
         touched = held.select(APPLICANT).distinct()
-        (theirs,) = narrow_to_keys([accounts.read()], touched)
-        rollup = _arrears_by_applicant(theirs).join(touched, APPLICANT)
+        rollup = _arrears_by_applicant(accounts.read(touched)).join(touched, APPLICANT)
         applicants.upsert(rollup, [APPLICANT], batch)
 
     run_batches(per_account, folder, pace, store)
-    schema = _arrears_by_applicant(per_account.join(holders, ACCOUNT)).schema
+    schema = _arrears_by_applicant(per_account.join(holders.read(), ACCOUNT)).schema
     return applicants.read_or_empty(schema)
 
 

@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from riskloom.jobs import JOBS
 from riskloom.operators import skew
 from riskloom.session import build_session
+from riskloom.sources import stored_table
 from tests.tables import write_rough_copy, write_sources
 
 
@@ -32,12 +34,15 @@ def configure(spark):
     before = {}
 
     def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -53,6 +58,19 @@ def small_keys_are_heavy(monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_ROWS", 12)
 
 
+@pytest.fixture
+def small_buckets(monkeypatch):
+    """Divide stored tables of a few kilobytes into buckets, as large ones would be."""
+    monkeypatch.setattr(stored_table, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(stored_table, "MAX_BUCKETS", 16)
+
+
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a job on the given tables; the others are empty."""
+    return lambda job, **tables: JOBS[job](spark, write_sources(tmp_path, **tables))
+
+
 def _data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

@@ -1,8 +1,11 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from riskloom.jobs import JOBS
+from riskloom.operators.columns import MissingColumnsError
 from riskloom.operators.reshape import small_table
 from riskloom.sources import files, stored_table
 from riskloom.sources.csv_files import read_declared_csv, scan_csv, write_csv
@@ -10,6 +13,7 @@ from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.tables import read_table
 from riskloom.sources.workspace import output_folder, shared_folder, write_table
 from tests.compare import rows_of
+from tests.tables import write_sources
 
 SCHEMA = {"id": "bigint", "text": "string", "amount": "double"}
 
@@ -46,6 +50,17 @@ def test_a_large_file_without_line_breaks_in_values_is_split(spark, tmp_path, co
     assert rows_of(found) == [(1, 'a "b", c', 2)] * 300
 
 
+def test_a_line_break_in_one_file_leaves_the_others_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    csv_file(tmp_path, "id,text,amount\n" + "1,some text,2\n" * 400)
+    csv_file(tmp_path, 'id,text,amount\n2,"a\nb",3\n', "odd name %20.csv")
+    found = read_declared_csv(spark, str(tmp_path), SCHEMA)
+    assert found.rdd.getNumPartitions() > 4
+    assert rows_of(found, "id") == [(1, "some text", 2)] * 400 + [(2, "a\nb", 3)]
+    declared = read_declared_csv(spark, str(tmp_path), SCHEMA, multi_line=True)
+    assert rows_of(declared, "id") == rows_of(found, "id")
+
+
 # Made-up files, each broken in one way.
 @pytest.mark.parametrize(
     ("content", "complaint"),
@@ -77,6 +92,21 @@ def test_tables_are_found_as_csv_in_any_case(spark, tmp_path):
         read_table(spark, str(tmp_path), "bureau")
 
 
+@pytest.mark.parametrize("table", ["application_train", "application_test"])
+def test_a_column_in_one_split_is_kept_unless_it_is_declared(spark, tmp_path, table):
+    row = [{"sk_id_curr": 1}]
+    folder = write_sources(tmp_path, application_train=row, application_test=row)
+    path = tmp_path / f"{table}.parquet"
+    pq.write_table(pq.read_table(path).append_column("extra", [[7]]), path)
+    found = JOBS["application_light"](spark, folder).select("split", "extra")
+    own = table.removeprefix("application_")
+    assert dict(found.collect()) == {"train": None, "test": None} | {own: 7}
+
+    pq.write_table(pq.read_table(path).drop_columns("flag_document_3"), path)
+    with pytest.raises(MissingColumnsError, match=f"{table} lacks .* flag_document_3"):
+        JOBS["feature_table_full"](spark, folder)
+
+
 def test_nothing_is_overwritten(spark, tmp_path):
     files.write_json(spark, f"{tmp_path}/a.json", {"name": "é"})
     with pytest.raises(FileExistsError):
@@ -103,6 +133,20 @@ def pairs(spark, *rows):
     return small_table(spark, rows, "key int, value string")
 
 
+def test_scattered_keys_read_only_their_buckets(spark, tmp_path, small_buckets):
+    table = StoredTable(spark, tmp_path, bucket_key="key")
+    table.replace(pairs(spark, *((key, f"old {key}") for key in range(5000))))
+    table.upsert(pairs(spark, (0, "new"), (7, "new")), ["key"], "change")
+    # Every bucket without a wanted key is corrupted on purpose, so that reading it would fail.
+    parts = list(tmp_path.glob("data/*/bucket_=*/*.parquet"))
+    others = [part for part in parts if not {0, 4999} & set(pq.read_table(part)["key"].to_pylist())]
+    assert len(others) >= 14
+    for part in others:
+        part.write_text("corrupted")
+    wanted = small_table(spark, [[0], [4999]], "key bigint")
+    assert rows_of(StoredTable(spark, tmp_path).read(wanted), "key") == [(0, "new"), (4999, "old 4999")]
+
+
 def test_upserts_replace_by_key_and_a_repeated_batch_is_skipped(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
     table = StoredTable(spark, tmp_path)
