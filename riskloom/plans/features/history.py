@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import string_array
-from riskloom.operators.aggregates import SNAPSHOT_STATISTICS
-from riskloom.operators.features import FeatureFrame, pack
-from riskloom.plans.features.blocks import attach_snapshots, count_names, history_features
+from riskloom.operators.columns import require_columns
+from riskloom.operators.features import FeatureFrame
+from riskloom.operators.long_rollup import long_child_rollup
+from riskloom.plans.features.blocks import count_names, history_features
 from riskloom.plans.features.layout import Layout, fit_layout
 from riskloom.plans.features.profiles import FULL, LIGHT, HistoryBlock, Profile
-from riskloom.sources.schemas import ACCOUNT, APPLICANT
+from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.tables import read_tables
 from riskloom.sources.workspace import materialize, output_folder, write_table
 
@@ -88,22 +89,11 @@ def account_snapshot_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the middle level of ``bureau_full``. An account without snapshots has nulls.
     """
-    block = FULL.block("bureau")
-    child = block.snapshots
-    tables = read_tables(spark, data_dir, block.tables)
-    layout = fit_layout([block], tables)
-    rows, statistics = attach_snapshots(tables[block.table], child, tables, layout)
-    packed = pack(rows, [ACCOUNT, APPLICANT], statistics)
-    names = _measure_names(packed.names, child.prefix, SNAPSHOT_STATISTICS)
-    return packed.in_runs("run", ["min_value", "max_value", "mean_value", "n_snapshots"]).select(
-        ACCOUNT,
-        APPLICANT,
-        string_array(names)[F.col("run")].alias("feature"),
-        "min_value",
-        "max_value",
-        "mean_value",
-        F.col("n_snapshots").cast("bigint"),
-    )
+    child = FULL.block("bureau").snapshots
+    accounts, snapshots = read_tables(spark, data_dir, ["bureau", child.table]).values()
+    require_columns(accounts, [child.key, APPLICANT], "bureau")
+    require_columns(snapshots, [child.key], child.table)
+    return long_child_rollup(accounts.select(child.key, APPLICANT), snapshots, child.key)
 
 
 def listed_columns(features: FeatureFrame, block: HistoryBlock, layout: Layout) -> list[Column]:

@@ -6,21 +6,24 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from riskloom.concurrency import map_concurrently
-from riskloom.functions.names import quoted
+from riskloom.functions.scalar import nan_to_null
 from riskloom.models.binning import HIGHEST, LOWEST
 from riskloom.models.boosting import in_training_order
 from riskloom.operators.auc import exact_auc
-from riskloom.operators.encoding import code_column, with_level_codes
-from riskloom.operators.folds import FOLD, SEED, assign_stratified_folds
-from riskloom.operators.reshape import SPLIT, TEST, union_all
-from riskloom.plans.features.layout import TableLayout, fit_layout
-from riskloom.plans.features.profiles import ApplicationBlock
-from riskloom.sources.schemas import APPLICANT, APPLICATION
-from riskloom.sources.tables import read_applications
+from riskloom.operators.columns import column_names, string_columns
+from riskloom.operators.folds import FOLD, FOLDS, SEED, assign_stratified_folds
+from riskloom.operators.joins import lookup_join
+from riskloom.operators.reshape import SPLIT, TEST, melt, union_all, union_splits
+from riskloom.sources.schemas import APPLICANT, LABEL
+from riskloom.sources.tables import read_tables
 from riskloom.sources.workspace import materialize
 
+# A level's share of new rows is drawn towards the overall one as if by this many rows.
+PRIOR_ROWS = 10
+
 
 def train_test_separability(
     spark: SparkSession, data_dir: str, n_trees: int = 10, seed: int = SEED
@@ -28,31 +31,34 @@ def train_test_separability(
     """Score every application, out of fold, by how much it looks like a new one.
 
     An ``auc`` near 0.5 means that the two tables are alike. The number of trees is fixed, since
-    choosing it on the held-out rows would find drift where there is none.
+    choosing it on the held-out rows would find drift where there is none. All columns that both
+    tables have count; a category, of any number of levels, by each level's share of new rows.
     """
     ids = [SPLIT, APPLICANT]
-    applications = read_applications(spark, data_dir)
-    inputs = fit_layout([ApplicationBlock({}, {})], {APPLICATION: applications})[APPLICATION]
+    train, test = read_tables(spark, data_dir, ["application_train", "application_test"]).values()
+    unshared = [LABEL, *(set(train.columns) ^ set(test.columns))]
+    applications = union_splits(train, test).drop(*unshared)
+    numbers = column_names(applications, (NumericType, BooleanType), exclude=ids)
+    categories = string_columns(applications, exclude=ids)
     folds = materialize(assign_stratified_folds(applications, APPLICANT, SPLIT, seed=seed))
     sizes = dict(folds.groupBy(FOLD).count().collect())
     is_new = F.col(SPLIT) == TEST
     if len(sizes) < 2:
         return folds.select(*ids, FOLD, F.lit(0.5).alias("score"), _constant(None).alias("auc"))
 
-    rows = with_level_codes(applications, inputs.levels).join(folds, ids)
-    rows = in_training_order(rows, ids, sum(sizes.values()), len(inputs.columns))
-    rows = rows.select(*ids, FOLD, is_new.cast("double").alias("label"), _input_vector(inputs))
-    learner = GBTClassifier(
-        maxIter=n_trees,
-        maxDepth=3,
-        stepSize=0.3,
-        maxBins=max([32, *(len(levels) + 1 for levels in inputs.levels.values())]),
-        seed=seed,
-    )
+    rows = _with_level_counts(materialize(applications.join(folds, ids)), categories, is_new)
+    rows = in_training_order(rows, ids, sum(sizes.values()), len(rows.columns))
+    overall = folds.agg(F.avg(is_new.cast("double"))).first()[0]
+    learner = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.3, seed=seed)
 
     def score_fold(fold: int) -> DataFrame:
-        model = learner.copy().fit(rows.where(F.col(FOLD) != fold))
-        scored = model.transform(rows.where(F.col(FOLD) == fold))
+        # MLlib takes finite numbers only, so a missing one becomes the lowest.
+        inputs = [F.least(F.greatest(nan_to_null(n), F.lit(LOWEST)), F.lit(HIGHEST)) for n in numbers]
+        inputs += [_share_of_new(number, fold, overall) for number in range(len(categories))]
+        vector = array_to_vector(F.array(*inputs)).alias("features")
+        encoded = rows.select(*ids, FOLD, is_new.cast("double").alias("label"), vector)
+        model = learner.copy().fit(encoded.where(F.col(FOLD) != fold))
+        scored = model.transform(encoded.where(F.col(FOLD) == fold))
         return scored.select(*ids, FOLD, vector_to_array("probability")[1].alias("score"))
 
     try:
@@ -67,20 +73,27 @@ def _constant(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
-def _input_vector(inputs: TableLayout) -> Column:
-    """Categories as level numbers, marked so that MLlib splits them by subsets, then numbers.
+def _with_level_counts(rows: DataFrame, categories: list[str], is_new: Column) -> DataFrame:
+    """Add ``_counts_<n>``: per fold, the rows and new rows that have the row's level of category n."""
+    per_fold = (
+        F.struct(F.count_if(own).alias("n"), F.count_if(own & is_new).alias("n_new"))
+        for own in (F.col(FOLD) == fold for fold in FOLDS)
+    )
+    cells = melt(rows, [SPLIT, FOLD], categories, value="level", value_type="string")
+    counts = materialize(cells.groupBy("column_name", "level").agg(F.array(*per_fold)))
+    for number, name in enumerate(categories):
+        own = counts.where(F.col("column_name") == name).drop("column_name")
+        keyed = rows.withColumnRenamed(name, "_level")
+        rows = lookup_join(keyed, own.toDF("_level", f"_counts_{number}"), ["_level"]).drop("_level")
+    return rows
 
-    MLlib takes finite numbers only, so a missing one becomes the lowest.
-    """
-    codes = [f"CAST(coalesce({code_column(name)}, 0) AS double)" for name in inputs.levels]
-    numbers = [
-        f"least(greatest(nanvl(CAST({quoted(name)} AS double), NULL), {LOWEST}D), {HIGHEST}D)"
-        for name in inputs.numbers
-    ]
-    nominal = [
-        {"idx": index, "num_vals": max(len(levels) + 1, 2)}
-        for index, levels in enumerate(inputs.levels.values())
-    ]
-    attributes = {"attrs": {"nominal": nominal}, "num_attrs": len(inputs.columns)}
-    vector = array_to_vector(F.expr(f"array({', '.join(codes + numbers)})"))
-    return vector.alias("features", metadata={"ml_attr": attributes})
+
+def _share_of_new(category: int, held_out: int, overall: float) -> Column:
+    """A level's share of new rows outside the held-out fold, and outside the row's own."""
+
+    def total(field: str) -> Column:
+        counts = F.col(f"_counts_{category}")[field]
+        others = (fold for fold in FOLDS if fold != held_out)
+        return sum(F.when(F.col(FOLD) != fold, counts[fold - 1]).otherwise(0) for fold in others)
+
+    return (total("n_new") + PRIOR_ROWS * overall) / (total("n") + PRIOR_ROWS)

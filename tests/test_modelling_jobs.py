@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.jobs import JOBS
@@ -14,11 +15,11 @@ from riskloom.plans.features.profiles import LIGHT
 from riskloom.plans.features.tables import build_features
 from riskloom.plans.modelling.diagnostics import band_scores
 from riskloom.plans.modelling.resumable import SettingsChangedError, resume_cross_validation
-from riskloom.plans.modelling.training import SHORT_LIGHT
+from riskloom.plans.modelling.training import FULL_SETTINGS, LIGHT_SETTINGS
 from tests.compare import assert_same_rows, pairwise_auc, rows_of
 from tests.tables import read_frame, read_rows, write_sources
 
-QUICK = replace(SHORT_LIGHT, max_rounds=4, trees_per_step=2, min_leaf_rows=40, max_depth=2)
+QUICK = replace(LIGHT_SETTINGS, max_rounds=4, min_leaf_rows=40, max_depth=2)
 
 
 def run(job, spark, folder, **options):
@@ -44,7 +45,9 @@ def light_auc(out_of_fold):
 
 @pytest.mark.parametrize("job", ["risk_scoring_light", "risk_scoring_full"])
 def test_a_run_beats_the_best_rating_and_writes_its_files(spark, medium_dir, tmp_path, job):
-    scores = run(job, spark, medium_dir, output_dir=tmp_path).set_index("sk_id_curr")
+    settings = replace(FULL_SETTINGS if job.endswith("full") else LIGHT_SETTINGS, max_rounds=10)
+    scores = run(job, spark, medium_dir, output_dir=tmp_path, settings=settings)
+    scores = scores.set_index("sk_id_curr")
     train, test = (scores[scores.split == split] for split in ("train", "test"))
     given = read_frame(medium_dir, "application_train")
     auc = pairwise_auc(train.score, train.target == 1)
@@ -58,6 +61,7 @@ def test_a_run_beats_the_best_rating_and_writes_its_files(spark, medium_dir, tmp
         assert read_scores(tmp_path / name).to_dict() == test.score.to_dict()
     summary = json.loads((tmp_path / "summary.json").read_text())
     assert summary["oof_auc"] == pytest.approx(auc)
+    assert 0 < summary["n_features_used"] < summary["n_features_offered"] < summary["n_features"]
     assert Path(summary["submission_file"]).exists()
     assert [(entry["fold"], entry["auc"]) for entry in summary["fold_scores"]] == [
         pytest.approx((fold, pairwise_auc(rows.score, rows.target == 1)))
@@ -175,13 +179,14 @@ def test_retraining_narrows_stage_by_stage(spark, small_dir, tmp_path, light_auc
     assert [len(entry["features"]) for entry in lists] == [chosen.n_features] * 5
 
 
-def test_a_resumed_run_equals_an_unbroken_one(spark, small_dir, tmp_path, out_of_fold):
+def test_a_resumed_run_equals_an_unbroken_one(spark, small_dir, tmp_path, out_of_fold, monkeypatch):
     folder = str(tmp_path)
     first = resume_cross_validation(spark, small_dir, folder, QUICK, last_fold=2).toArrow()
     # Made-up remains of a fold that was stopped while it was being written.
     (tmp_path / "fold-3/scores/data/unfinished").mkdir(parents=True)
     (tmp_path / "fold-3/scores/data/unfinished/part-0.parquet").write_text("PAR1")
-    second = resume_cross_validation(spark, "no longer needed", folder, QUICK)
+    monkeypatch.delattr("riskloom.plans.modelling.resumable.build_features")
+    second = resume_cross_validation(spark, small_dir, folder, QUICK)
     assert_same_rows(second.where("attempt = 1"), first)
     assert {(row.fold > 2) + 1 == row.attempt for row in second.collect()} == {True}
     expected = dict(zip(out_of_fold.sk_id_curr, out_of_fold.score))
@@ -192,25 +197,27 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, small_dir, tmp_path, out_of
     assert sorted(tmp_path.rglob("*")) == written
     with pytest.raises(SettingsChangedError, match="learning_rate"):
         resume_cross_validation(spark, small_dir, folder, replace(QUICK, learning_rate=0.5))
+    with pytest.raises(SettingsChangedError, match="data_dir"):
+        resume_cross_validation(spark, "other data", folder, QUICK)
 
 
 def test_a_run_stopped_within_a_fold_keeps_its_trees(
     spark, small_dir, tmp_path, out_of_fold, monkeypatch
 ):
-    grow_all, started_from = boosting._grow_all, []
+    grow, started_from = boosting._grow, []
 
-    def stop_at_second_stage(rows, positive, fits, bins):
-        started_from.append([len(fit.grown.trees) for fit in fits])
-        if len(started_from) == 2:
+    def stop_at_second_stage(rows, fit, bins):
+        started_from.append(len(fit.grown.trees))
+        if len(started_from) in (3, 4):
             raise RuntimeError("stopped for the test")
-        grow_all(rows, positive, fits, bins)
+        return grow(rows, fit, bins)
 
-    monkeypatch.setattr(boosting, "_STEPS_PER_CACHE", 1)
-    monkeypatch.setattr(boosting, "_grow_all", stop_at_second_stage)
+    monkeypatch.setattr(boosting, "_STEPS_PER_STAGE", 2)
+    monkeypatch.setattr(boosting, "_grow", stop_at_second_stage)
     with pytest.raises(RuntimeError, match="for the test"):
         resume_cross_validation(spark, small_dir, str(tmp_path), QUICK, last_fold=2)
     resumed = resume_cross_validation(spark, small_dir, str(tmp_path), QUICK, last_fold=2)
-    assert started_from == [[0, 0], [2, 2], [2, 2]]
+    assert started_from == [0, 0, 2, 2, 2, 2]
     expected = out_of_fold[out_of_fold.fold <= 2].set_index("sk_id_curr").score.to_dict()
     assert {row.sk_id_curr: row.score for row in resumed.collect()} == pytest.approx(expected)
 
@@ -286,6 +293,16 @@ def test_separability_finds_drift_only_where_there_is_some(
     assert np.ptp(found[found.split == "test"].fold.value_counts()) <= 1
 
 
+def test_separability_takes_more_levels_than_rows_and_only_shared_columns(spark, tmp_path, configure):
+    configure("spark.riskloom.maxLevels", "5")
+    rows = [{"sk_id_curr": n, "target": 0, "organization_type": f"firm {n}"} for n in range(100)]
+    folder = write_sources(tmp_path, application_train=rows[:70], application_test=rows[70:])
+    path = tmp_path / "application_train.parquet"
+    pq.write_table(pq.read_table(path).append_column("only_here", [[1] * 70]), path)
+    found = run("train_test_separability", spark, folder)
+    assert sorted(found.sk_id_curr) == list(range(100)) and set(found.auc) == {0.5}
+
+
 def test_a_handful_of_rows_of_one_class_still_gets_scores(spark, tmp_path):
     train = [{"sk_id_curr": number, "target": 0} for number in range(3)]
     folder = write_sources(tmp_path, application_train=train, application_test=[{"sk_id_curr": 0}])

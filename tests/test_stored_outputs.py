@@ -10,6 +10,7 @@ import pytest
 
 from riskloom.jobs import JOBS
 from riskloom.operators.columns import MissingColumnsError
+from riskloom.operators.encoding import TooManyLevelsError
 from riskloom.operators.reshape import small_table
 from riskloom.plans.features import refresh
 from riskloom.plans.ingest.application_lines import merge_application_lines, start_applicant_table
@@ -17,7 +18,7 @@ from riskloom.sources.schemas import SOURCE_TABLES, schema_ddl
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import read_frame, write_sources
+from tests.tables import read_frame, read_rows, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -164,6 +165,27 @@ def test_a_rerun_applies_no_batch_twice(spark, tiny_dir, tmp_path, job):
     assert sorted(tmp_path.rglob("*")) == written
 
 
+def test_a_rerun_merges_a_month_delivered_since(spark, tiny_dir, tmp_path, small_buckets):
+    state, rows = tmp_path / "state", read_rows(tiny_dir, "pos_cash_balance")
+    JOBS["pos_features_refresh"](spark, tiny_dir, state)
+    new_month = [row | {"months_balance": 0} for row in rows[::1500]]
+    folder = write_sources(tmp_path / "later", pos_cash_balance=rows + new_month)
+    refreshed = JOBS["pos_features_refresh"](spark, folder, state)
+    assert list(state.rglob("bucket_=*"))
+    assert_same_rows(refreshed.drop("n_rows", "n_new"), JOBS["pos_light"](spark, folder))
+    written = sorted(state.rglob("*"))
+    JOBS["pos_features_refresh"](spark, folder, state)
+    assert sorted(state.rglob("*")) == written
+
+
+def test_the_level_limit_binds_only_jobs_that_store_a_column_per_level(spark, tiny_dir, configure):
+    configure("spark.riskloom.maxLevels", "2")
+    with pytest.raises(TooManyLevelsError, match="spark.riskloom.maxLevels"):
+        JOBS["pos_light"](spark, tiny_dir)
+    for job in ("account_snapshot_rollup", "pos_features_refresh"):
+        assert JOBS[job](spark, tiny_dir).count() > 0
+
+
 def test_a_refresh_can_bring_a_new_applicant_and_a_new_status(spark, tmp_path):
     def snapshot(applicant, status):
         row = (1, applicant, -1, 1.0, 1.0, status, 0, 0)
