@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import string_array
-from riskloom.functions.scalar import nan_to_null
+from riskloom.functions.scalar import as_column
 from riskloom.operators.reshape import with_every_key
 
+# Tasks receive this module's functions with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MOMENTS = "pair bigint, n bigint, x double, y double, xx double, yy double, xy double"
+
 
 def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` and ``correlation`` of every two columns, over the rows where both have a value.
 
-    The correlation is null if either column is constant on those rows. It takes one pass, and
-    each task sends on one small row per two columns.
+    The correlation is null if either column is constant on those rows. It takes one pass, in which
+    each task sums centred moments as matrices and sends on one small row per two columns.
     """
     columns = sorted(columns)
     pairs = list(combinations(range(len(columns)), 2))
-    positions = ", ".join(f"({number}, {a}, {b})" for number, (a, b) in enumerate(pairs))
-    packed = frame.select(F.array(*map(nan_to_null, columns)).alias("values"))
-    cells = packed.selectExpr("values", f"inline(array({positions})) AS (pair, a, b)")
-    both = cells.selectExpr("pair", "values[a] AS x", "values[b] AS y").dropna()
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = both.groupBy("pair").agg(
-        F.count("*").alias("n_rows"), F.when(varies, correlation).alias("correlation")
+    numbers = frame.select(*(as_column(name).cast("double") for name in columns))
+    parts = numbers.mapInArrow(_task_moments, _MOMENTS)
+
+    # Means are taken from the least of them, so that equal ones leave exactly no spread.
+    whole = Window.partitionBy("pair")
+    parts = parts.withColumns({mean: F.col(mean) - F.min(mean).over(whole) for mean in "xy"})
+
+    def moment(a: str, b: str) -> Column:
+        return F.expr(f"sum({a}{b}) + (sum(n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n))")
+
+    spread = F.sqrt(moment("x", "x")) * F.sqrt(moment("y", "y"))
+    measured = parts.groupBy("pair").agg(
+        F.sum("n").alias("n_rows"), F.try_divide(moment("x", "y"), spread).alias("correlation")
     )
     names = (
         string_array(columns[pair[side]] for pair in pairs)[F.col("pair")].alias(name)
@@ -36,3 +50,32 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     )
     complete = with_every_key(measured, "pair", range(len(pairs)), zero=["n_rows"])
     return complete.select(*names, "n_rows", "correlation")
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the batches' moments by the update of Chan, Golub and LeVeque."""
+    n = means = squares = products = np.zeros((1, 1))
+    for batch in batches:
+        new_n, new_means, new_squares, new_products = _moments(batch.to_pandas().to_numpy())
+        share, shift = new_n / np.maximum(n + new_n, 1), new_means - means
+        squares = squares + new_squares + n * share * shift * shift
+        products = products + new_products + n * share * shift * shift.T
+        n, means = n + new_n, means + share * shift
+    upper = np.triu_indices(len(n), 1)
+    matrices = {"x": means, "y": means.T, "xx": squares, "yy": squares.T, "xy": products}
+    counts = {"pair": np.arange(len(upper[0])), "n": n[upper].astype(np.int64)}
+    rows = pa.record_batch(counts | {name: matrix[upper] for name, matrix in matrices.items()})
+    yield rows.filter(n[upper] > 0)
+
+
+def _moments(values: np.ndarray) -> np.ndarray:
+    """At [a, b], over the rows with both: their number, a's mean and squares, and the products."""
+    known = ~np.isnan(values)
+    moments = np.zeros((4, values.shape[1], values.shape[1]))
+    for b in np.flatnonzero(known.any(axis=0)):
+        rows, both = values[known[:, b]], known[known[:, b]]
+        n, first = both.sum(axis=0), rows[both.argmax(axis=0), np.arange(rows.shape[1])]
+        means = first + np.nansum(rows - first, axis=0) / np.maximum(n, 1)
+        centred = np.where(both, rows - means, 0)
+        moments[:, :, b] = n, np.where(n, means, 0), (centred**2).sum(axis=0), centred[:, b] @ centred
+    return moments

@@ -25,6 +25,7 @@ from riskloom.operators.skew import find_heavy_keys
 from riskloom.plans.features.layout import Layout, TableLayout, named_inputs
 from riskloom.plans.features.profiles import ApplicationBlock, HistoryBlock, Profile, Snapshots
 from riskloom.sources.schemas import APPLICANT, APPLICATION, ID_COLUMNS, LABEL
+from riskloom.sources.workspace import materialize
 
 APPLICATION_IDS = (SPLIT, APPLICANT, LABEL)
 
@@ -91,6 +92,9 @@ def history_features(
     if block.snapshots:
         rows, from_snapshots = attach_snapshots(rows, block.snapshots, tables, layout)
         measures += from_snapshots
+        if heavy_keys:
+            # Heavy and ordinary keys are read apart, and must not each roll the snapshots up.
+            rows = materialize(rows)
     return group_statistics(
         rows,
         APPLICANT,

@@ -3,10 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.jobs import JOBS
+from riskloom.operators.auc import exact_auc
+from riskloom.operators.columns import in_small_methods
+from riskloom.operators.ordering import RANGE, split_into_ranges
+from riskloom.plans.features import blocks
 from riskloom.plans.features.profiles import FULL, LIGHT
 from riskloom.plans.features.tables import build_features
+from riskloom.sources.workspace import materialize
 
 
 @pytest.fixture
@@ -28,6 +34,40 @@ def test_a_feature_table_scans_once_and_shuffles_only_to_group(
     assert not re.search("Python|Arrow|SinglePartition|Window", plan)
 
 
+def test_snapshots_are_rolled_up_once_even_with_a_heavy_key(
+    spark, small_keys_are_heavy, tiny_dir, plan_of, monkeypatch
+):
+    plans = []
+
+    def note_plan(frame):
+        plans.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(blocks, "materialize", note_plan)
+    plans.append(plan_of(build_features(spark, tiny_dir, FULL)[0].rows))
+    assert len(plans) == 2
+    assert len(re.findall(r"FileScan .*\bstatus#", "".join(plans))) == 1
+
+
+def test_a_wide_projection_is_kept_out_of_whole_stage_code(spark, plan_of):
+    projection = spark.range(1).selectExpr(*(f"id + {n} AS c{n}" for n in range(50)))
+    assert re.search(r"\*\(\d\) Project", plan_of(projection))
+    assert not re.search(r"\*\(\d\) Project", plan_of(in_small_methods(projection)))
+
+
+def test_correlations_make_no_row_per_input_row_and_pair(spark, tiny_dir, plan_of):
+    assert "Generate" not in plan_of(JOBS["feature_correlations"](spark, tiny_dir))
+
+
+def test_rows_are_shuffled_once_into_even_ranges(spark, many_partitions, plan_of):
+    scores = spark.range(50_000).selectExpr("sin(id) AS score", "id % 2 = 0 AS positive")
+    plan = plan_of(exact_auc(scores, "score", F.col("positive")))
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+    tasks = split_into_ranges(scores, ["score"]).repartition(RANGE).groupBy(F.spark_partition_id())
+    sizes = [size for _, size in tasks.count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 50_000 / 8
+
+
 def test_blocks_are_never_broadcast_however_small_they_look(spark, tiny_dir, plan_of):
     assert "Broadcast" not in plan_of(build_features(spark, tiny_dir, LIGHT)[0].rows)
 
@@ -40,7 +80,13 @@ def test_payments_are_pruned_filtered_and_combined_before_the_shuffle(spark, tin
 
 
 @pytest.mark.parametrize(
-    ("job", "n_shuffles"), [("recent_payment_stats", 1), ("loan_repayment_rollup", 2)]
+    ("job", "n_shuffles"),
+    [
+        ("recent_payment_stats", 1),
+        ("loan_repayment_rollup", 2),
+        ("recent_application_outcomes", 1),
+        ("open_account_peaks", 1),
+    ],
 )
 def test_steps_by_one_key_share_a_shuffle(
     spark, many_partitions, tiny_dir, plan_of, job, n_shuffles
