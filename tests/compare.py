@@ -9,19 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement over views of the source tables in a folder."""
+    """Run a statement over views of the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                # Parquet's statistics leave NaN out, so DuckDB must be told to expect it.
-                source = f"read_parquet('{files}', can_have_nan = true)"
-                connection.sql(f"CREATE VIEW {table} AS FROM {source}")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            # Parquet's statistics leave NaN out, so DuckDB must be told to expect it.
+            source = f"read_parquet('{files}', can_have_nan = true)"
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM {source}")
         return connection.sql(sql).to_arrow_table()
 
 
