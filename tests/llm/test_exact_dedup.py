@@ -4,8 +4,7 @@ from collections import Counter, defaultdict
 
 from riskloom.llm import jobs
 from riskloom.llm.exact_dedup import drop_exact_duplicates, group_equal_texts
-from tests.compare import assert_same_rows
-from tests.llm.compare import run_corpus_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import (
     assert_clashing_columns_intact,
     bag,
@@ -31,7 +30,7 @@ def by_dictionary(rows) -> Counter:
 
 
 def test_the_job_matches_its_sql(spark, small_dir):
-    expected = run_corpus_sql(jobs.EXACT_DUPLICATES_SQL, small_dir)
+    expected = run_sql(jobs.EXACT_DUPLICATES_SQL, small_dir)
     assert_same_rows(jobs.exact_duplicates(spark, small_dir), expected)
 
 

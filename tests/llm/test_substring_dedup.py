@@ -7,8 +7,7 @@ import pytest
 
 from riskloom.llm import jobs
 from riskloom.llm.substring_dedup import remove_repeated_passages
-from tests.compare import assert_same_rows
-from tests.llm.compare import run_corpus_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpora import (
     assert_clashing_columns_intact,
     bag,
@@ -42,7 +41,7 @@ def by_every_window(rows, window: int) -> Counter:
 
 
 def test_the_job_matches_its_sql(spark, small_dir):
-    expected = run_corpus_sql(jobs.REPEATED_PASSAGES_SQL, small_dir)
+    expected = run_sql(jobs.REPEATED_PASSAGES_SQL, small_dir)
     assert_same_rows(jobs.repeated_passages(spark, small_dir), expected)
 
 
