@@ -68,7 +68,11 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def write_archives(
-    rows: DataFrame, record: Column, path: str, suffix: str, records_per_file: int = RECORDS_PER_FILE
+    rows: DataFrame,
+    record: Column,
+    path: str,
+    suffix: str,
+    records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
     """Write a new folder of archives, with each row's ``record`` bytes as a gzip member.
 

@@ -127,7 +127,7 @@ class Words:
         data = self.data.tobytes()
         starts = self.starts[firsts]
         ends = np.maximum(self.starts[firsts + counts] - 1, starts)
-        return (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        return (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
 
     def codes(self) -> np.ndarray:
         """A small number for each word, the same exactly for equal words."""

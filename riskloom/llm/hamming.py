@@ -196,7 +196,9 @@ def _total(
     """Add up a fixed number of counts over the bits of all fingerprints."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = sum((count(_bits(batch["id"].to_numpy())) for batch in batches), np.zeros(n_counts))
+        counts = np.zeros(n_counts)
+        for batch in batches:
+            counts += count(_bits(batch["id"].to_numpy()))
         yield pa.record_batch({"slot": np.arange(n_counts), "n": counts})
 
     sums = fingerprints.mapInArrow(per_task, "slot long, n double").groupBy("slot").sum("n")

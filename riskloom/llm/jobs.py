@@ -72,7 +72,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from three quarters of them.
 
-    ``score`` is the margin over the next language, and ``rejected`` marks those too narrow to trust.
+    ``score`` is the margin over the next language; ``rejected`` marks those too narrow to trust.
     """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)

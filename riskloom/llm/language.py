@@ -69,7 +69,7 @@ def identify_languages(
 
     ``margin``, from 0 to 1, is the share of the runner-up's bytes that the best language saves;
     with one language, the runner-up is no dictionary at all. Ties go to the first language by code
-    point. ``language`` is the best one, or ``und`` if the margin is below ``min_margin``. Null text,
+    point. ``language`` is the best one, or ``und`` for a margin below ``min_margin``. Null text,
     text without a letter and any text without dictionaries is ``und`` in both, with margin 0.
     """
     languages = sorted(dictionaries)
@@ -80,7 +80,8 @@ def identify_languages(
         if len(compressors) == 1:
             compressors.append(_compressor(b""))
         for texts in batches:
-            best, margins = zip(*(_compare(text, languages, compressors) for text in _folded(texts)))
+            outcomes = (_compare(text, languages, compressors) for text in _folded(texts))
+            best, margins = zip(*outcomes)
             yield pa.StructArray.from_arrays([best, margins], ["best_language", "margin"])
 
     udf = F.arrow_udf(classify, "best_language string, margin double").asNondeterministic()

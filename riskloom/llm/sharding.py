@@ -74,7 +74,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new table with a folder for each shard, whose files in name order are in slot order."""
+    """Write a new table with a folder per shard, whose files follow each other in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -103,7 +103,7 @@ class _GroupEnds:
             self._stretches.append(_Stretch(first, last, n_ends, last.bit_length()))
 
     def shard_starts(self, n_shards: int) -> list[int]:
-        """Where each shard starts. Shards left over are dealt to the fullest, which are cut again."""
+        """Where each shard starts. Shards left over go to the fullest, which are cut again."""
         cuts, single_groups = [0, self._stretches[-1].last], set()
         while n_spare := n_shards + 1 - len(cuts):
             pieces = [piece for piece in pairwise(cuts) if piece not in single_groups]
@@ -169,7 +169,7 @@ class _GroupEnds:
 
 
 def _apportion(pieces: Sequence[tuple[int, int]], n_spare: int) -> dict[tuple[int, int], int]:
-    """Give each spare shard to the piece with the largest parts; the parts of those that got any."""
+    """Give each spare shard to the piece with the largest parts, and list the pieces to cut."""
     queue = [(start - end, 1, start, end) for start, end in pieces]
     heapq.heapify(queue)
     for _ in range(n_spare):

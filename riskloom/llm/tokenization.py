@@ -62,7 +62,7 @@ class PieceTokenizer:
         return F.arrow_udf(decode, "string")(ids)
 
     def tokenize(self, documents: DataFrame) -> DataFrame:
-        """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to the very text."""
+        """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to the text."""
         both_ways = text_udf(
             partial(_encode_and_verify, self._model, self._transducer),
             "token_ids array<int>, n_tokens long, round_trip boolean",

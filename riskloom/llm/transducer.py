@@ -4,10 +4,11 @@ The lexicon is a trie over bytes whose final states emit a piece and return to t
 it with an input gives a lattice with a state for each byte position and an arc for each piece that
 fits. Weights are in the tropical semiring: they add along a path, and the least total wins.
 
-In a unigram model a piece weighs its negative log probability. A BPE model's scores are merge ranks,
-whose sum means nothing. Its encoding is instead the one sequence in which every two neighbours would
-also be merged to just those two pieces on their own. So pieces weigh 0, and the lattice is composed
-with a grammar whose state is the last piece, and whose arcs weigh 0 for such pairs and else infinity.
+In a unigram model a piece weighs its negative log probability. A BPE model's scores are merge
+ranks, whose sum means nothing. Its encoding is instead the one sequence in which every two
+neighbours would also be merged to just those two pieces on their own. So pieces weigh 0, and the
+lattice is composed with a grammar whose state is the last piece, and whose arcs weigh 0 for such
+pairs and infinity for all others.
 """
 
 from __future__ import annotations
@@ -57,18 +58,21 @@ class Transducer:
         cuts[1:] &= ~self._inside_pieces[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         return cuts
 
-    def shortest_paths(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def shortest_paths(
+        self, data: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of the inputs between the offsets, end to end, and the offsets of those.
 
         All lattices are relaxed together, position by position. One last piece per position is
-        enough: without a grammar only the cheapest matters, and with one only a single one is valid.
+        enough: without a grammar only the cheapest matters, and with one only one is valid.
         """
         data = np.insert(data, offsets[1:], _END)
         sizes = np.diff(offsets) + 1
         bounds = offsets_of(sizes)
         sources, labels = self._compose(data)
         targets = sources + self._lengths[labels]
-        depths = ranges(np.zeros_like(sizes), sizes).astype(np.min_scalar_type(sizes.max(initial=0)))
+        depth_type = np.min_scalar_type(sizes.max(initial=0))
+        depths = ranges(np.zeros_like(sizes), sizes).astype(depth_type)
         order = np.argsort(depths[targets], kind="stable")
         arcs = sources[order], targets[order], labels[order]
 
@@ -210,7 +214,8 @@ class _MergeGrammar:
             crossed[open_pairs] = (across > in_left) & (across >= in_right)
             left_steps[open_pairs] += in_left >= in_right
             right_steps[open_pairs] += in_left < in_right
-            open_pairs = open_pairs[~crossed[open_pairs] & (np.maximum(in_left, in_right) > -np.inf)]
+            goes_on = np.maximum(in_left, in_right) > -np.inf
+            open_pairs = open_pairs[goes_on & ~crossed[open_pairs]]
         return crossed
 
 

@@ -69,7 +69,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or
     non-finite component. Of several usable vectors under one id, the greatest counts.
     """
-    renamed = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
+    renamed = vectors.selectExpr(
+        "CAST(vec_id AS bigint) AS id", "CAST(embedding AS array<double>) AS vector"
+    )
     usable = renamed.where(
         "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) "
         "AND exists(vector, x -> x != 0)"
@@ -133,7 +135,7 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def similarities(points: np.ndarray, centroids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The points' inner products with all centroids, for bounded runs of points with their start."""
+    """Inner products with all centroids, for bounded runs of the points, each with its start."""
     step = max(_SIMILARITIES_AT_ONCE // len(centroids), 1)
     for start in range(0, len(points), step):
         yield start, points[start : start + step] @ centroids.T

@@ -49,7 +49,7 @@ _FOUND = "query_id long, vec_id long, score double, list long"
 def search(
     index: VectorIndex, queries: DataFrame, k: int, n_probes: int, significance: float = 0.001
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the best ``k`` in the ``n_probes`` nearest lists.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the best ``k`` in ``n_probes`` lists.
 
     ``queries`` has ``vec_id`` and ``embedding``; those that are not usable, or not of the index's
     length, get no rows. A query never finds its own id. Scores are exact inner products of the
@@ -100,7 +100,7 @@ class _Scan:
 
 
 def _critical_shares(dimension: int, significance: float) -> dict[int, float]:
-    """Upper quantiles of the beta distributions, by integrating over the angle whose sine² they are."""
+    """Upper quantiles of the beta distributions, integrated over the angle with that sine²."""
     angles = np.linspace(0, np.pi / 2, 4097)[1:-1]
     shares = {}
     for read in range(_COLUMNS_PER_TEST, dimension, _COLUMNS_PER_TEST):
@@ -133,7 +133,9 @@ def _probe(index: VectorIndex, scan: _Scan, queries: DataFrame, turns: range) ->
     return tiles.applyInArrow(scan_tile, _FOUND)
 
 
-def _route(scan: _Scan, turns: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route(
+    scan: _Scan, turns: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send each query once to every segment that holds any of its lists."""
     layout = scan.layout
     for batch in batches:
@@ -155,7 +157,7 @@ def _route(scan: _Scan, turns: range, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _turns(layout: Layout, nearness: np.ndarray, k: int) -> np.ndarray:
-    """When each query probes each list: nearest first, and at once those it takes to fill k places."""
+    """When a query probes each list: nearest first, and at once all it needs to fill k places."""
     order = np.argsort(-nearness, axis=1, kind="stable")
     sizes = layout.list_sizes[order]
     in_order = np.arange(order.shape[1]) * (np.cumsum(sizes, axis=1) - sizes > k)
@@ -168,7 +170,8 @@ def _scan_tile(scan: _Scan, blocks: pa.Table, probes: pa.Table) -> pa.Table:
     """The best ``k`` of one segment for each of a bounded number of queries."""
     dimension = len(scan.layout.rotation)
     blocks = blocks.sort_by([("list", "ascending"), ("id", "ascending")])
-    queries, vectors = (as_matrix(each, dimension) for each in (probes["vector"], blocks["originals"]))
+    queries = as_matrix(probes["vector"], dimension)
+    vectors = as_matrix(blocks["originals"], dimension)
     query, vector = _finalists(scan, blocks, probes, queries, norms(vectors))
 
     # Adding in order of dimension gives equal vectors equal scores, so that ties are real.
@@ -206,7 +209,8 @@ def _finalists(
     # The k best lower bounds of each query; the first is the least, and so the bar to beat.
     bounds = np.repeat(probes["bar"].fill_null(-np.inf).to_numpy()[:, None], scan.k, axis=1)
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for number, columns, start, size in zip(blocks["list"], blocks["columns"], *equal_runs(block_of)):
+    in_turn = zip(blocks["list"], blocks["columns"], *equal_runs(block_of))
+    for number, columns, start, size in in_turn:
         asking, block = wanted_by[wanted_lists == number.as_py()], slice(start, start + size)
         lengths = np.outer(query_norms[asking], vector_norms[block])
         radii = 2 - 2 * (bounds[asking, :1] / lengths - _ROUNDING)

@@ -56,7 +56,8 @@ def convert_arc_to_warc(
     The result has ``archive``, ``offset`` and ``damage`` of whatever could not be read.
     """
     order = F.col("captured_at") if order is None else order
-    comparable = _is_response() & ~F.col("truncated") & (F.col("payload_bytes") >= min_revisit_bytes)
+    is_large = F.col("payload_bytes") >= min_revisit_bytes
+    comparable = _is_response() & is_large & ~F.col("truncated")
     shared_digest = F.when(comparable, F.col("payload_digest"))
     capture = F.struct(
         order.isNull().alias("unordered"),
@@ -119,7 +120,8 @@ def _serialised() -> Column:
     """A synthesised record's bytes. Fields that are null are left out."""
 
     def utc(time: str) -> Column:
-        return F.to_csv(F.struct(time), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX", "timeZone": "Z"})
+        options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ssX", "timeZone": "Z"}
+        return F.to_csv(F.struct(time), options)
 
     def uri(url: str) -> Column:
         return F.regexp_replace(F.regexp_replace(url, " ", "%20"), r"\p{Cntrl}", "")

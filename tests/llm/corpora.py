@@ -34,7 +34,8 @@ def lower(text: str | None) -> str:
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
     choose = random.Random(seed)
-    return " ".join("".join(choose.choices(letters, k=choose.randint(1, 9))) for _ in range(n_words))
+    words = ("".join(choose.choices(letters, k=choose.randint(1, 9))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def corpus(spark, rows) -> DataFrame:

@@ -30,7 +30,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tiny_dir):
     for doc_id, quality, toxic in spark.read.parquet(f"{tiny_dir}/labels.parquet").collect():
         assert (doc_id in selected) == (quality == 1 and toxic == 0)
     assert sorted(distinct) == sorted({lower(row.text): row for row in sorted(clean)}.values())
-    assert sorted(row.doc_id for row in unlike) == sorted({row[2] for row in by_all_pairs(distinct)})
+    firsts = {first for *_, first in by_all_pairs(distinct)}
+    assert sorted(row.doc_id for row in unlike) == sorted(firsts)
     assert set(mixed) < set(unlike) and max(Counter(mixed).values()) == 3
     assert Counter(row.doc_id for row in tokenized) == Counter(row.doc_id for row in mixed)
     assert all(row.round_trip and row.token_ids for row in tokenized)

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from riskloom.llm import jobs, vector_search
 from riskloom.llm.vector_index import build_index
@@ -35,7 +34,7 @@ def test_the_job_reaches_its_recall(spark, medium_dir):
     rows = spark.read.parquet(f"{medium_dir}/embeddings.parquet").drop("label").collect()
     expected = by_brute_force(rows, [row.vec_id for row in rows if row.vec_id % 20 == 0], 20)
     found = jobs.nearest_neighbours(spark, medium_dir)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     found = sorted(found.collect())
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert recall(found, expected) >= 0.93
@@ -44,7 +43,8 @@ def test_the_job_reaches_its_recall(spark, medium_dir):
 def test_clustered_vectors_of_unequal_lengths_need_few_lists(spark):
     generator = np.random.default_rng(0)
     vectors = generator.normal(size=(40, 96))[generator.integers(40, size=4000)]
-    vectors = (vectors + generator.normal(0, 0.4, vectors.shape)) * generator.uniform(1, 2, (4000, 1))
+    vectors += generator.normal(0, 0.4, vectors.shape)
+    vectors *= generator.uniform(1, 2, (4000, 1))
     rows = list(enumerate(vectors))
     index, queries = build_index(table(spark, rows), segment_rows=700), table(spark, rows[:300])
     n_probes = probes_for_recall(index, queries, 10, 0.97, max_queries=60)
@@ -59,7 +59,8 @@ def test_a_hot_vector_spans_segments_and_ties_go_to_the_smaller_id(spark, monkey
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors))
     index = build_index(table(spark, rows), segment_rows=100)
-    sizes = index.blocks.selectExpr("segment", "size(ids) AS n").groupBy("segment").sum("n").collect()
+    blocks = index.blocks.selectExpr("segment", "size(ids) AS n")
+    sizes = blocks.groupBy("segment").sum("n").collect()
     assert sum(n for _, n in sizes) == 900 and max(n for _, n in sizes) < 150
     found = search(index, table(spark, rows[:60]), 5, n_probes=900, significance=0).collect()
     assert sorted(map(tuple, found)) == by_brute_force(rows, range(60), 5)

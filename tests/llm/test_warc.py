@@ -17,7 +17,8 @@ HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 
 def record(version, url, content, date="19961104142103", content_type="text/html") -> bytes:
     more = "200 fac069150613fe55599cc7fa88aa089d - 209 a.arc " if version == 2 else ""
-    return f"{url} 192.0.2.7 {date} {content_type} {more}{len(content)}\n".encode() + content + b"\n"
+    header = f"{url} 192.0.2.7 {date} {content_type} {more}{len(content)}\n"
+    return header.encode() + content + b"\n"
 
 
 def arc(version, *records) -> bytes:
