@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids``, ``n_tokens`` and whether they make the ``round_trip``."""
+    """Replace each row's text by ``token_ids``, ``n_tokens`` and the ``round_trip`` check."""
     return jobs.piece_tokenizer().tokenize(docs).drop("text")
 
 
