@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.models.scoring import to_matrix
@@ -70,7 +70,7 @@ class Bins:
 class _Sketch:
     """A quantile sketch of one feature that is the same in whatever order parts are merged.
 
-    It counts single-precision values by their rank among all such numbers, less the ``shift`` lowest
+    It counts single-precision values by their rank among all such numbers, less ``shift`` low
     bits: none while the distinct values fit, and then as few as it takes.
     """
 
@@ -206,7 +206,7 @@ def binned_vector(bins: Mapping[int, Bins]) -> Column:
 
 
 def unbinned_batch(vectors: pa.Array, bins: Mapping[int, Bins], slots: Sequence[int]) -> Batch:
-    """Some slots of unwrapped ``binned_vector`` rows, as values that trees split like the real ones."""
+    """Some slots of unwrapped ``binned_vector`` rows, as values that split like the real ones."""
     n_rows, indices = len(vectors), vectors.field("indices")
     wanted = {slot: number for number, slot in enumerate(slots)}
     columns = np.array([wanted.get(slot, -1) for slot in bins])[indices.flatten().to_numpy()]

@@ -62,7 +62,7 @@ class TrainingRows:
     def held_out_aucs(
         self, added: Sequence[Sequence[Tree]], held_out: Sequence[int | None]
     ) -> list[list[float | None]]:
-        """Each model's exact AUC on its held-out fold after each added tree; none without a fold."""
+        """Each model's exact AUC on its held-out fold, if it has one, after each added tree."""
         folds = {number: fold for number, fold in enumerate(held_out) if fold is not None}
         if not folds:
             return [[] for _ in added]

@@ -77,5 +77,6 @@ def _moments(values: np.ndarray) -> np.ndarray:
         n, first = both.sum(axis=0), rows[both.argmax(axis=0), np.arange(rows.shape[1])]
         means = first + np.nansum(rows - first, axis=0) / np.maximum(n, 1)
         centred = np.where(both, rows - means, 0)
-        moments[:, :, b] = n, np.where(n, means, 0), (centred**2).sum(axis=0), centred[:, b] @ centred
+        squares, products = (centred**2).sum(axis=0), centred[:, b] @ centred
+        moments[:, :, b] = n, np.where(n, means, 0), squares, products
     return moments

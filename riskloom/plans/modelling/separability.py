@@ -53,7 +53,8 @@ def train_test_separability(
 
     def score_fold(fold: int) -> DataFrame:
         # MLlib takes finite numbers only, so a missing one becomes the lowest.
-        inputs = [F.least(F.greatest(nan_to_null(n), F.lit(LOWEST)), F.lit(HIGHEST)) for n in numbers]
+        floored = (F.greatest(nan_to_null(name), F.lit(LOWEST)) for name in numbers)
+        inputs = [F.least(value, F.lit(HIGHEST)) for value in floored]
         inputs += [_share_of_new(number, fold, overall) for number in range(len(categories))]
         vector = array_to_vector(F.array(*inputs)).alias("features")
         encoded = rows.select(*ids, FOLD, is_new.cast("double").alias("label"), vector)
@@ -74,7 +75,7 @@ def _constant(value: float | None) -> Column:
 
 
 def _with_level_counts(rows: DataFrame, categories: list[str], is_new: Column) -> DataFrame:
-    """Add ``_counts_<n>``: per fold, the rows and new rows that have the row's level of category n."""
+    """Add ``_counts_<n>``: per fold, the rows and new rows with the row's level of category n."""
     per_fold = (
         F.struct(F.count_if(own).alias("n"), F.count_if(own & is_new).alias("n_new"))
         for own in (F.col(FOLD) == fold for fold in FOLDS)
@@ -84,7 +85,8 @@ def _with_level_counts(rows: DataFrame, categories: list[str], is_new: Column) -
     for number, name in enumerate(categories):
         own = counts.where(F.col("column_name") == name).drop("column_name")
         keyed = rows.withColumnRenamed(name, "_level")
-        rows = lookup_join(keyed, own.toDF("_level", f"_counts_{number}"), ["_level"]).drop("_level")
+        own = own.toDF("_level", f"_counts_{number}")
+        rows = lookup_join(keyed, own, ["_level"]).drop("_level")
     return rows
 
 

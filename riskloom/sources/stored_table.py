@@ -189,7 +189,8 @@ class StoredTable:
         if manifest.bucket_key and n_bytes >= 2 * BUCKET_BYTES:
             n_buckets = min(1 << (n_bytes // BUCKET_BYTES).bit_length() - 1, MAX_BUCKETS)
             dealt = self._rows(manifest, [name]).withColumn("bucket_", manifest.bucket(n_buckets))
-            dealt = dealt.repartition("bucket_").sortWithinPartitions("bucket_", manifest.bucket_key)
+            dealt = dealt.repartition("bucket_")
+            dealt = dealt.sortWithinPartitions("bucket_", manifest.bucket_key)
             name = uuid.uuid4().hex
             dealt.write.partitionBy("bucket_").parquet(f"{self.path}/data/{name}")
             manifest.n_buckets[name] = n_buckets

@@ -24,7 +24,8 @@ def test_a_job_runs_with_its_options_and_stores_the_result(spark, tiny_dir, tmp_
 def test_training_defaults_to_the_full_settings():
     assert parse("risk_scoring_light in").settings == LIGHT_SETTINGS
     full = parse("risk_scoring_full in").settings
-    assert (full.max_rounds, full.patience, full.trees_per_step, full.max_bins) == (6000, 300, 1, 255)
+    assert (full.max_rounds, full.patience) == (6000, 300)
+    assert (full.trees_per_step, full.max_bins) == (1, 255)
     assert not parse("risk_scoring_full in --settings skip_copies=false").settings.skip_copies
 
 

@@ -293,7 +293,9 @@ def test_separability_finds_drift_only_where_there_is_some(
     assert np.ptp(found[found.split == "test"].fold.value_counts()) <= 1
 
 
-def test_separability_takes_more_levels_than_rows_and_only_shared_columns(spark, tmp_path, configure):
+def test_separability_takes_more_levels_than_rows_and_only_shared_columns(
+    spark, tmp_path, configure
+):
     configure("spark.riskloom.maxLevels", "5")
     rows = [{"sk_id_curr": n, "target": 0, "organization_type": f"firm {n}"} for n in range(100)]
     folder = write_sources(tmp_path, application_train=rows[:70], application_test=rows[70:])

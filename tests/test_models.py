@@ -163,13 +163,14 @@ def test_trees_keep_their_most_gainful_splits_within_both_limits(sample):
     settings = replace(SETTINGS, max_rounds=1, min_leaf_rows=5, row_share=1, feature_share=1)
     limits = [{"max_depth": 2}, {"max_leaves": 34}, {"max_leaves": 48}]
     tasks = [TrainingTask(replace(settings, **limit)) for limit in limits]
-    shallow, small, large = (fit.model.trees[0] for fit in fit_models(sample.data, F.col("y"), tasks))
+    fitted = fit_models(sample.data, F.col("y"), tasks)
+    shallow, small, large = (fit.model.trees[0] for fit in fitted)
     assert [len(tree.leaves) for tree in (shallow, small, large)] == [4, 34, 48]
     assert 5 < max(small.leaves).bit_length() - 1 <= 8
 
     rows = large.reached(batch_of(sample.matrix))
     squares = {node: sample.labels[own].var() * len(own) for node, own in rows.items()}
-    gains = {node: squares[node] - squares[2 * node] - squares[2 * node + 1] for node in large.splits}
+    gains = {n: squares[n] - squares[2 * n] - squares[2 * n + 1] for n in large.splits}
     taken = {1}
     while len(taken) < 33:
         taken.add(max((n for n in gains if n not in taken and n // 2 in taken), key=gains.get))

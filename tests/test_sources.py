@@ -144,7 +144,8 @@ def test_scattered_keys_read_only_their_buckets(spark, tmp_path, small_buckets):
     for part in others:
         part.write_text("corrupted")
     wanted = small_table(spark, [[0], [4999]], "key bigint")
-    assert rows_of(StoredTable(spark, tmp_path).read(wanted), "key") == [(0, "new"), (4999, "old 4999")]
+    found = StoredTable(spark, tmp_path).read(wanted)
+    assert rows_of(found, "key") == [(0, "new"), (4999, "old 4999")]
 
 
 def test_upserts_replace_by_key_and_a_repeated_batch_is_skipped(spark, tmp_path, monkeypatch):
