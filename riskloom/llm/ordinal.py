@@ -6,14 +6,20 @@ One score ``s = w . x`` serves all grades, and ordered thresholds cut it into th
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from riskloom.llm.arrays import owners
 
-_STEPS = 300
-_FIRST_STEP_SIZE = 0.3
+_MAX_STEPS = 300
+_REMEMBERED_STEPS = 20
+_TOLERANCE = 1e-5
+
+# The penalty on a weight is its size, rounded off within this distance of 0 to be smooth.
+_SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
@@ -29,7 +35,7 @@ class SparseRows:
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Per score, the chance of reaching each level: 1 for the lowest, and a 0 past the highest."""
     cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    return 0.5 + 0.5 * np.tanh((scores[:, None] - cuts) / 2)
+    return _sigmoid(scores[:, None] - cuts)
 
 
 def fit_cumulative_logit(
@@ -38,42 +44,66 @@ def fit_cumulative_logit(
     """Weights and rising thresholds that maximise the log likelihood less ``l1`` times ``|w|``.
 
     ``levels`` counts from 0 without gaps. Thresholds are fitted as the first one and the logarithms
-    of the gaps after it, which keeps them in order. The optimiser is Adam with soft thresholding.
+    of the gaps after it, which keeps them in order.
     """
     n_rows, n_weights = len(levels), features.n_columns
     below = np.cumsum(np.bincount(levels))[:-1] / max(n_rows, 1)
     if len(below) == 0:
         return np.zeros(n_weights), below
     start = np.log(below / (1 - below))
-    parameters = np.concatenate([np.zeros(n_weights), start[:1], np.log(np.diff(start))])
-    penalty = l1 * (np.arange(len(parameters)) < n_weights)
-    entry_rows, rows = owners(features.counts), np.arange(n_rows)
+    entry_rows = owners(features.counts)
 
-    def unfold() -> tuple[np.ndarray, np.ndarray]:
+    def unfold(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights, first, log_gaps = np.split(parameters, [n_weights, n_weights + 1])
-        return weights, np.cumsum(np.concatenate([first, np.exp(log_gaps)]))
+        return weights, np.cumsum(np.concatenate([first, np.exp(log_gaps.clip(-20, 20))]))
 
-    def gradient() -> np.ndarray:
-        weights, thresholds = unfold()
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, thresholds = unfold(parameters)
         scores = np.bincount(entry_rows, weights[features.columns] * features.values, n_rows)
-        tails = tail_probabilities(scores, thresholds)
-        reached, passed = tails[rows, levels], tails[rows, levels + 1]
-        by_entry = np.repeat(reached + passed - 1, features.counts) * features.values
-        gaps = np.diff(thresholds)
-        narrowness = np.concatenate([[0], np.exp(-gaps) / -np.expm1(-gaps), [0]])[levels]
-        by_threshold = (
-            np.bincount(levels, 1 - reached + narrowness)[1:]
-            - np.bincount(levels, passed + narrowness)[:-1]
-        )
-        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], gaps])
-        return np.concatenate([np.bincount(features.columns, by_entry, n_weights), by_gap])
-
-    mean = square = np.zeros_like(parameters)
-    for step in range(1, _STEPS + 1):
-        slope = gradient()
-        mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
-        scale = np.sqrt(square / (1 - 0.95**step)) + 1e-3
-        step_sizes = _FIRST_STEP_SIZE * (1 - (step - 1) / _STEPS) / scale
-        moved = parameters - step_sizes * mean / (1 - 0.9**step)
-        parameters = np.sign(moved) * np.maximum(np.abs(moved) - step_sizes * penalty, 0)
-    return unfold()
+        cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        lower, upper = cuts[levels] - scores, cuts[levels + 1] - scores
+
+        # P(level) is the product of sigmoid(-lower), sigmoid(upper) and 1 - exp(lower - upper).
+        widths, sizes = -np.expm1(lower - upper), np.hypot(weights, _SMOOTHING)
+        losses = np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(widths)
+        by_lower, by_upper = _sigmoid(lower) + (1 / widths - 1), _sigmoid(upper) - 1 / widths
+        by_entry = np.repeat(-by_lower - by_upper, features.counts) * features.values
+        by_weight = np.bincount(features.columns, by_entry, n_weights) + l1 * weights / sizes
+        by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
+        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.diff(thresholds)])
+        return losses.sum() + l1 * sizes.sum(), np.concatenate([by_weight, by_gap])
+
+    parameters = np.concatenate([np.zeros(n_weights), start[:1], np.log(np.diff(start))])
+    return unfold(_minimise(objective, parameters))
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(values / 2)
+
+
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> np.ndarray:
+    """L-BFGS with a backtracking line search, on a function that gives its value and gradient."""
+    (value, gradient), history = objective(point), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_MAX_STEPS):
+        step, shares = -gradient, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step = step - shares[-1] * turned
+        if history:
+            moved, turned = history[-1]
+            step *= moved @ turned / (turned @ turned)
+        else:
+            step /= max(np.linalg.norm(gradient), 1)
+        for moved, turned in history:
+            step += (shares.pop() - turned @ step / (moved @ turned)) * moved
+
+        while (trial := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
+            step /= 2
+        if step @ (trial[1] - gradient) > 0:
+            history.append((step, trial[1] - gradient))
+        point, gain, (value, gradient) = point + step, value - trial[0], trial
+        if gain <= _TOLERANCE * value:
+            break
+    return point

@@ -2,7 +2,7 @@
 
 Texts are described by which terms and stems they contain, which tells what they say, and by the
 shares of their word shapes and repeats, which tells how they are written. Hashes keep all 64 bits
-and the model stores only those with a weight, so a long text collects no weight by collision.
+and the model stores only the telling ones, so a long text collects no weight by collision.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def fit_quality_model(
     ratings: DataFrame,
     max_training_rows: int = 16_000,
     max_features: int = 1024,
-    l1: float = 0.3,
+    l1: float = 1.0,
 ) -> QualityModel:
     """Learn from the texts that ``ratings`` (``doc_id``, integer ``grade``) covers.
 
@@ -70,19 +70,17 @@ def fit_quality_model(
     describe = text_udf(_feature_lists, "array<struct<hash: long, value: float>>")
     sample = store(sample.select("doc_id", "grade", describe("text").alias("features")))
 
-    hashes = _telling_features(sample, max_features)
+    hashes, contrasts = _telling_features(sample, max_features)
     telling = F.expr(f"filter(features, f -> f.hash IN ({', '.join(['NULL', *map(str, hashes)])}))")
     matrix = sample.select("doc_id", "grade", telling.alias("features")).toArrow().sort_by("doc_id")
     lists = matrix["features"].combine_chunks()
-    features = SparseRows(
-        lists.value_lengths().to_numpy(),
-        np.searchsorted(hashes, lists.flatten().field("hash").to_numpy()),
-        lists.flatten().field("value").to_numpy(),
-        len(hashes),
-    )
+    columns = np.searchsorted(hashes, lists.flatten().field("hash").to_numpy())
+    # Scaling by contrast makes weights on ordinary words costly; a long text would add them up.
+    values = lists.flatten().field("value").to_numpy() * contrasts[columns]
+    features = SparseRows(lists.value_lengths().to_numpy(), columns, values, len(hashes))
     grades, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
     weights, thresholds = fit_cumulative_logit(features, levels, l1)
-    return QualityModel(grades, thresholds, hashes[weights != 0], weights[weights != 0])
+    return QualityModel(grades, thresholds, hashes, weights * contrasts)
 
 
 def score_quality(
@@ -121,25 +119,30 @@ def _score(model: QualityModel, min_grade: int, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([expected, reaches], ["expected_grade", "tail_probability"])
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted hashes with the largest chi-squared statistic against the grade."""
+def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes with the largest chi-squared against the grade, and their contrasts.
+
+    A contrast is the log ratio of a feature's highest and lowest frequency in any grade.
+    """
     sizes = sample.groupBy("grade").count().orderBy("grade").take(MAX_GRADES + 1)
     if len(sizes) > MAX_GRADES:
         raise ValueError(f"grade has more than {MAX_GRADES} values")
     n_rows = sum(size for _, size in sizes)
-    chi_squared = F.lit(0.0)
+    chi_squared, lifts = F.lit(0.0), []
     for grade, size in sizes:
         seen = F.sum(F.when(F.col("grade") == grade, F.col("value")).otherwise(0))
         expected = F.sum("value") * (size / n_rows)
         chi_squared += (seen - expected) ** 2 / expected
-    rated = (
-        sample.select("grade", F.inline("features"))
-        .groupBy("hash")
-        .agg(F.count("*").alias("n"), F.round(chi_squared, 6).alias("chi_squared"))
-        .where(F.col("n") >= _MIN_DOCUMENTS)
+        lifts.append((seen + 0.5) / (expected + 0.5))
+    contrast = F.log(F.array_max(F.array(*lifts)) / F.array_min(F.array(*lifts)))
+    rated = sample.select("grade", F.inline("features")).groupBy("hash").agg(
+        F.count("*").alias("n"),
+        F.round(chi_squared, 6).alias("chi_squared"),
+        F.round(contrast, 6).alias("contrast"),
     )
-    best = rated.orderBy(F.desc("chi_squared"), "hash").take(max_features)
-    return np.array(sorted(row.hash for row in best), np.int64)
+    best = rated.where(F.col("n") >= _MIN_DOCUMENTS).orderBy(F.desc("chi_squared"), "hash")
+    best = best.limit(max_features).toArrow().sort_by("hash")
+    return best["hash"].to_numpy(), best["contrast"].to_numpy()
 
 
 def _byte_table(classes: dict[str, str], default: np.ndarray) -> np.ndarray:
