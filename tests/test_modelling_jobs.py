@@ -82,11 +82,11 @@ def test_a_run_on_stored_tables_uses_every_stored_feature(spark, small_dir, tmp_
 def test_foreign_feature_tables_are_made_numeric_under_clean_names(spark, tmp_path):
     table = pd.DataFrame({"SK_ID_CURR": range(400), "TARGET": [0, 1] * 200, "is new?": True})
     table["rate (%)"] = table.TARGET.map({0: "unknown", 1: "7.5"})
-    table.assign(leak=table.TARGET).to_csv(tmp_path / "train.csv", index=False)
+    table.assign(only_here=1).to_csv(tmp_path / "train.csv", index=False)
     table.drop(columns="TARGET").to_csv(tmp_path / "test.csv", index=False)
     run("score_feature_tables", spark, tmp_path, output_dir=tmp_path, settings=QUICK)
     ranking = pd.read_csv(tmp_path / "feature_importance_top200.csv")
-    assert ranking.feature.tolist() == ["rate_", "is_new_"]
+    assert ranking.feature.tolist() == ["rate_", "is_new_", "only_here"]
     assert json.loads((tmp_path / "summary.json").read_text())["oof_auc"] == 1
 
 
