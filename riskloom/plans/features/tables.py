@@ -9,7 +9,7 @@ from riskloom.functions.names import string_array
 from riskloom.operators.compaction import FLOAT_TOLERANCE, compact_features
 from riskloom.operators.encoding import active_indicators
 from riskloom.operators.features import FLAG, FeatureFrame
-from riskloom.operators.reshape import restore_splits
+from riskloom.operators.reshape import SPLIT, restore_splits
 from riskloom.plans.features.blocks import (
     APPLICATION_IDS,
     application_features,
@@ -21,7 +21,7 @@ from riskloom.plans.features.layout import Layout, fit_layout
 from riskloom.plans.features.profiles import FULL, LIGHT, Profile
 from riskloom.sources.schemas import APPLICATION, LABEL
 from riskloom.sources.tables import read_applications, read_tables
-from riskloom.sources.workspace import materialize, output_folder, write_tables
+from riskloom.sources.workspace import output_folder, stage, write_tables
 
 
 def build_features(
@@ -59,7 +59,7 @@ def feature_table_full(
     They are stored wide, with integers in their narrowest type and other features in single
     precision. The result has a row per application and non-null feature, at full precision.
     """
-    features = build_features(spark, data_dir, FULL)[0].transform(materialize)
+    features = build_features(spark, data_dir, FULL)[0].transform(lambda rows: stage(rows, SPLIT))
     folder = output_folder(spark, "feature_table_full", output_dir)
     _write_splits(compact_features(features), FULL, folder)
     return features.long()
@@ -74,7 +74,7 @@ def feature_table_light(
     noticeably. The result has a row per application, with indicators and level counts as lists.
     """
     features, layout = build_features(spark, data_dir, LIGHT)
-    features = features.transform(materialize)
+    features = features.transform(lambda rows: stage(rows, SPLIT))
     folder = output_folder(spark, "feature_table_light", output_dir)
     _write_splits(compact_features(features, FLOAT_TOLERANCE), LIGHT, folder)
 

@@ -49,6 +49,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, part: str) -> DataFrame:
+    """As ``materialize``, but compressed, and so that each value of ``part`` can be read alone."""
+    path = output_folder(frame.sparkSession, "staged")
+    frame.write.partitionBy(part).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing table is an error."""
     is_narrow = len(frame.columns) <= _MAX_NARROW_COLUMNS
