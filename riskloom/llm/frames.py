@@ -63,8 +63,11 @@ def unpack(frame: DataFrame, packed: str, **added: Column) -> DataFrame:
 
 
 def document_key() -> Column:
-    """A join key that is never null and tells apart different texts under one id."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A join key that is never null and tells apart different texts under one id.
+
+    It has the very type that it has once stored; a join would otherwise cast it and shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def join_skewed(
@@ -114,7 +117,7 @@ def cogroup_in_tiles(
 
     def dealt(frame: DataFrame, own: str, other: str):
         n_own, n_other = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
-        frame = frame.join(grids, key, "left")
+        frame = frame.toDF(*frame.columns).join(grids, key, "left")
         frame = frame.withColumn(f"{own}_band", F.pmod(F.xxhash64("id"), n_own))
         frame = frame.withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), n_other - 1)))
         return frame.drop("entry_bands", "probe_bands").groupBy(key, "entry_band", "probe_band")
