@@ -13,7 +13,7 @@ phrase is the window itself, and a bucket holds just what the parts before it le
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -154,8 +154,10 @@ def _plan_routing(passages: DataFrame, counting: _Round) -> _Routing:
     parts = {}
     if not counting.is_last:
         least = max(n_sampled / (2 * n_tasks), MIN_HOT_ROWS * share)
-        hot = sample.groupBy("minimiser").count().where(F.col("count") > least).collect()
-        parts = {key: min(n_tasks, 1 + int((count / share) ** 0.5)) for key, count in hot}
+        # Each part passes one text on, so the root of their number balances the two rounds.
+        n_texts = F.count("*") * F.count_distinct("id") / F.count_distinct("id", "start") / share
+        sizes = sample.groupBy("minimiser").agg(F.count("*").alias("n"), F.ceil(F.sqrt(n_texts)))
+        parts = {key: min(n, n_tasks) for key, _, n in sizes.where(F.col("n") > least).collect()}
 
     short = sample.where(F.length("packed") < 2048).select("packed")
     examples = short.orderBy(F.xxhash64("packed")).take(_DICTIONARY_ROWS)
@@ -175,14 +177,14 @@ def _cut(
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch["text"]), SLICE_BYTES):
             words = Words.split(batch["text"][rows])
-            row, first = _windows(words, counting.window)
+            row, first = _windows(words.firsts[:-1], words.counts, counting.window)
             if len(first) == 0:
                 continue
             minimisers = _minimisers(words, counting)[first]
             runs, lengths = equal_runs(row, minimisers)
             stretch = ranges(np.zeros_like(runs), lengths) // MAX_RUN_WINDOWS
             runs, lengths = equal_runs(row, minimisers, stretch)
-            origin = _origin(batch[rows], words, row[runs], first[runs])
+            origin = _origin(batch[rows], row[runs], first[runs] - words.firsts[row[runs]])
             phrases = words.phrases(first[runs], lengths + counting.window - 1)
             salts = origin["id"] ^ origin["text_hash"] ^ (task << 32)
             yield pa.record_batch(
@@ -195,18 +197,16 @@ def _cut(
             )
 
 
-def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the first word of every window."""
-    n_windows = np.maximum(words.counts - window + 1, 0)
-    return owners(n_windows), ranges(words.firsts[:-1], n_windows)
+def _windows(firsts: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first word of every window, given each text's first word and length."""
+    n_windows = np.maximum(counts - window + 1, 0)
+    return owners(n_windows), ranges(firsts, n_windows)
 
 
-def _origin(
-    batch: pa.RecordBatch, words: Words, row: np.ndarray, first: np.ndarray
-) -> dict[str, np.ndarray]:
-    """The document of each given word, and the word's position in it."""
+def _origin(batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
+    """For a word at a place in each given row, its document and its position in that."""
     origin = {name: batch[name].to_numpy()[row] for name in ("id", "text_hash", "start")}
-    return origin | {"start": origin["start"] + first - words.firsts[row]}
+    return origin | {"start": origin["start"] + place}
 
 
 def _minimisers(words: Words, counting: _Round) -> np.ndarray:
@@ -233,21 +233,30 @@ def _count(
         buckets, sizes = equal_runs(chunk["minimiser"].to_numpy())
         is_shared = np.minimum.reduceat(ids, buckets) < np.maximum.reduceat(ids, buckets)
         wanted = is_partial | np.repeat(is_shared, sizes)
-        if not wanted.any():
-            continue
-        chunk, is_partial = chunk.filter(wanted), is_partial[wanted]
-        words = Words.split(pa.array([unpack(packed) for packed in chunk["packed"].to_pylist()]))
-        row, first = _windows(words, counting.window)
-        repeated = _has_earlier_twin(words, first, ids[wanted][row], counting.window)
-
-        runs, lengths = equal_runs(row, repeated)
-        reported = repeated[runs] | is_partial[row[runs]]
-        runs, n_words = runs[reported], lengths[reported] + counting.window - 1
-        texts = pa.array(list(words.phrases(first[runs], n_words)), pa.binary(), repeated[runs])
-        found = pa.table(
-            {**_origin(chunk, words, row[runs], first[runs]), "n_words": n_words, "text": texts}
-        )
-        yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
+        if wanted.any():
+            found = _judge(chunk.filter(wanted), is_partial[wanted], unpack, counting.window)
+            distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+
+def _judge(
+    chunk: pa.RecordBatch, is_partial: np.ndarray, unpack: Callable[[bytes], bytes], window: int
+) -> pa.Table:
+    """The runs of windows that are repeated or undecided. Equal super-k-mers are sorted once."""
+    ids, packed = chunk["id"].to_numpy(), chunk["packed"].dictionary_encode()
+    kinds = packed.indices.to_numpy()
+    words = Words.split(pa.array([unpack(each) for each in packed.dictionary.to_pylist()]))
+    least_ids = np.full(len(packed.dictionary), ids.max())
+    np.minimum.at(least_ids, kinds, ids)
+    row, first = _windows(words.firsts[kinds], words.counts[kinds], window)
+    repeated = _earliest_ids(words, least_ids, window)[first] < ids[row]
+
+    runs, lengths = equal_runs(row, repeated)
+    reported = repeated[runs] | is_partial[row[runs]]
+    runs, n_words = runs[reported], lengths[reported] + window - 1
+    texts = pa.array(list(words.phrases(first[runs], n_words)), pa.binary(), repeated[runs])
+    origin = _origin(chunk, row[runs], first[runs] - words.firsts[kinds[row[runs]]])
+    return pa.table(origin | {"n_words": n_words, "text": texts})
 
 
 def _bucket_chunks(
@@ -277,16 +286,17 @@ def _bucket_chunks(
         yield flagged(held)
 
 
-def _has_earlier_twin(words: Words, first: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
-    """Sort the windows by their words, and tell which also occur under a smaller id."""
+def _earliest_ids(words: Words, ids: np.ndarray, window: int) -> np.ndarray:
+    """Sort the windows word by word, and give each first word the least id that has its window."""
+    text, first = _windows(words.firsts[:-1], words.counts, window)
     rows = sliding_window_view(words.codes(), window)[first]
     order = np.argsort(rows.view(f"V{rows.itemsize * window}").ravel(), kind="stable")
-    rows, ids = rows[order], ids[order]
+    rows = rows[order]
     groups = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)]))
-    earliest = np.repeat(np.minimum.reduceat(ids, groups), np.diff(groups, append=len(ids)))
-    repeated = np.empty(len(ids), bool)
-    repeated[order] = earliest < ids
-    return repeated
+    least = np.minimum.reduceat(ids[text[order]], groups)
+    earliest = np.empty(words.firsts[-1], np.int64)
+    earliest[first[order]] = np.repeat(least, np.diff(groups, append=len(order)))
+    return earliest
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
