@@ -49,15 +49,14 @@ def split_into_ranges(frame: DataFrame, order: Ordering) -> DataFrame:
     share = min((_SAMPLED_ROWS_PER_RANGE << n_bits) / max(stored.count(), 1), 1.0)
     sample = stored.sample(share, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
     quantile = f"get(keys, int(shiftright(n * bigint(size(keys)), {n_bits})))"
-    cuts = sample.selectExpr(f"transform(sequence(0, {(1 << n_bits) - 1}), n -> {quantile})")
-    cuts = materialize(cuts).scalar()
-
-    ranged = stored.withColumns({"_key": key, RANGE: F.lit(0)})
-    for bit in reversed(range(n_bits)):
-        higher = F.col(RANGE) + (1 << bit)
-        reaches = F.get(cuts, higher) <= F.col("_key")
-        ranged = ranged.withColumn(RANGE, F.when(reaches, higher).otherwise(F.col(RANGE)))
-    return ranged.drop("_key")
+    cuts = sample.selectExpr(f"transform(sequence(0, {2**n_bits - 1}), n -> {quantile}) AS cuts")
+    cuts = F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema[0].dataType)
+
+    def narrow(low: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, low + step) <= key, low + step).otherwise(low)
+
+    steps = F.lit([1 << bit for bit in reversed(range(n_bits))])
+    return stored.withColumn(RANGE, F.aggregate(steps, F.lit(0), narrow))
 
 
 def running_totals(
