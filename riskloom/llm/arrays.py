@@ -78,9 +78,12 @@ def text_udf(
 ) -> Callable[..., Column]:
     """A column function over texts and further columns, given about ``slice_bytes`` at a time."""
 
-    def over_texts(*columns: pa.Array) -> pa.Array:
-        parts = bounded_slices(byte_lengths(columns[0]), slice_bytes)
-        return pa.concat_arrays([function(*(each[part] for each in columns)) for part in parts])
+    def over_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in bounded_slices(byte_lengths(columns[0]), slice_bytes):
+                yield function(*(column[part] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer copies the call into filters on its result, and it runs twice.
     return F.arrow_udf(over_texts, return_type).asNondeterministic()

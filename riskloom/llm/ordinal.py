@@ -7,16 +7,17 @@ One score ``s = w . x`` serves all grades, and ordered thresholds cut it into th
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.llm.arrays import owners
+from riskloom.llm.arrays import bounded_slices, offsets_of, owners
 
 _MAX_STEPS = 300
 _REMEMBERED_STEPS = 20
 _TOLERANCE = 1e-5
+_ENTRIES_AT_ONCE = 1 << 15
 
 # The penalty on a weight is its size, rounded off within this distance of 0 to be smooth.
 _SMOOTHING = 0.05
@@ -31,6 +32,27 @@ class SparseRows:
     values: np.ndarray
     n_columns: int
 
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        sums = [
+            np.bincount(owners(counts), weights[columns] * values, len(counts))
+            for _, counts, columns, values in self._blocks()
+        ]
+        return np.concatenate(sums)
+
+    def transposed_times(self, factors: np.ndarray) -> np.ndarray:
+        """The transposed matrix times a vector."""
+        return sum(
+            np.bincount(columns, np.repeat(factors[rows], counts) * values, self.n_columns)
+            for rows, counts, columns, values in self._blocks()
+        )
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        offsets = offsets_of(self.counts)
+        for rows in bounded_slices(self.counts, _ENTRIES_AT_ONCE):
+            entries = slice(offsets[rows.start], offsets[rows.stop])
+            yield rows, self.counts[rows], self.columns[entries], self.values[entries]
+
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Per score, the chance of reaching each level: 1 for the lowest, and a 0 past the highest."""
@@ -51,7 +73,6 @@ def fit_cumulative_logit(
     if len(below) == 0:
         return np.zeros(n_weights), below
     start = np.log(below / (1 - below))
-    entry_rows = owners(features.counts)
 
     def unfold(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights, first, log_gaps = np.split(parameters, [n_weights, n_weights + 1])
@@ -59,7 +80,7 @@ def fit_cumulative_logit(
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unfold(parameters)
-        scores = np.bincount(entry_rows, weights[features.columns] * features.values, n_rows)
+        scores = features.times(weights)
         cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
         lower, upper = cuts[levels] - scores, cuts[levels + 1] - scores
 
@@ -67,8 +88,7 @@ def fit_cumulative_logit(
         widths, sizes = -np.expm1(lower - upper), np.hypot(weights, _SMOOTHING)
         losses = np.logaddexp(0, lower) + np.logaddexp(0, -upper) - np.log(widths)
         by_lower, by_upper = _sigmoid(lower) + (1 / widths - 1), _sigmoid(upper) - 1 / widths
-        by_entry = np.repeat(-by_lower - by_upper, features.counts) * features.values
-        by_weight = np.bincount(features.columns, by_entry, n_weights) + l1 * weights / sizes
+        by_weight = l1 * weights / sizes - features.transposed_times(by_lower + by_upper)
         by_threshold = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], np.diff(thresholds)])
         return losses.sum() + l1 * sizes.sum(), np.concatenate([by_weight, by_gap])

@@ -72,13 +72,9 @@ def fit_quality_model(
 
     hashes, contrasts = _telling_features(sample, max_features)
     telling = F.expr(f"filter(features, f -> f.hash IN ({', '.join(['NULL', *map(str, hashes)])}))")
-    matrix = sample.select("doc_id", "grade", telling.alias("features")).toArrow().sort_by("doc_id")
-    lists = matrix["features"].combine_chunks()
-    columns = np.searchsorted(hashes, lists.flatten().field("hash").to_numpy())
-    # Scaling by contrast makes weights on ordinary words costly; a long text would add them up.
-    values = lists.flatten().field("value").to_numpy() * contrasts[columns]
-    features = SparseRows(lists.value_lengths().to_numpy(), columns, values, len(hashes))
-    grades, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
+    matrix = sample.select("doc_id", "grade", telling.alias("features"))
+    features, rated_as = _collect_matrix(matrix, hashes, contrasts)
+    grades, levels = np.unique(rated_as, return_inverse=True)
     weights, thresholds = fit_cumulative_logit(features, levels, l1)
     return QualityModel(grades, thresholds, hashes, weights * contrasts)
 
@@ -145,6 +141,34 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     return best["hash"].to_numpy(), best["contrast"].to_numpy()
 
 
+def _collect_matrix(
+    rows: DataFrame, hashes: np.ndarray, contrasts: np.ndarray
+) -> tuple[SparseRows, list[int]]:
+    """The rows' features and grades, packed in the tasks and fetched one partition at a time.
+
+    Scaling by contrast makes weights on ordinary words costly, which a long text would add up.
+    """
+    entry = np.dtype([("column", np.min_scalar_type(len(hashes))), ("value", np.float32)])
+
+    @F.arrow_udf("binary")
+    def pack(lists: pa.Array) -> pa.Array:
+        features = lists.flatten()
+        entries = np.empty(len(features), entry)
+        entries["column"] = np.searchsorted(hashes, features.field("hash").to_numpy())
+        entries["value"] = features.field("value").to_numpy() * contrasts[entries["column"]]
+        offsets = offsets_of(lists.value_lengths().to_numpy()) * entry.itemsize
+        return binary_array(entries.view(np.uint8), offsets)
+
+    packed = store(rows.withColumn("features", pack("features"))).orderBy("doc_id")
+    data, counts, grades = bytearray(), [], []
+    for _, grade, features in packed.toLocalIterator():
+        data += features
+        counts.append(len(features) // entry.itemsize)
+        grades.append(grade)
+    entries = np.frombuffer(data, entry)
+    return SparseRows(np.array(counts), entries["column"], entries["value"], len(hashes)), grades
+
+
 def _byte_table(classes: dict[str, str], default: np.ndarray) -> np.ndarray:
     table = default.astype(np.uint8)
     for members, images in classes.items():

@@ -96,22 +96,23 @@ class Transducer:
 
     def _compile_lexicon(self, pieces: dict[bytes, int]) -> None:
         """Each state's moves are a row from its least to its greatest byte, and then a dead end."""
-        moves, emits = [{}], {}
+        moves, emits = {}, {}
         self._inside_pieces = np.zeros(1 << 16, bool)
         self._inside_pieces[[a << 8 | b for piece in pieces for a, b in pairwise(piece)]] = True
         for surface, piece in pieces.items():
             state = 0
             for byte in surface:
-                state = moves[state].setdefault(byte, len(moves))
-                if state == len(moves):
-                    moves.append({})
+                state = moves.setdefault(state << 8 | byte, len(moves) + 1)
             emits[state] = piece
-        spans = [range(min(own, default=0), max(own, default=-1) + 2) for own in moves]
-        self._least = np.array([span.start for span in spans], np.uint8)
-        self._widths = np.array([len(span) - 1 for span in spans], np.uint8)
+        sources, labels = np.divmod(np.fromiter(moves, np.int64), 256)
+        least, beyond = np.full(len(moves) + 1, _END), np.zeros(len(moves) + 1, np.int64)
+        np.minimum.at(least, sources, labels)
+        np.maximum.at(beyond, sources, labels + 1)
+        self._least, self._widths = np.array([least, np.maximum(beyond - least, 0)], np.uint8)
         self._rows = offsets_of(self._widths + 1)
-        self._moves = np.array([own.get(b, 0) for own, span in zip(moves, spans) for b in span])
-        self._emits = np.array([emits.get(state, -1) for state in range(len(moves))])
+        self._moves, self._emits = np.zeros(self._rows[-1], np.int64), np.full(len(least), -1)
+        self._moves[self._rows[sources] + labels - least[sources]] = list(moves.values())
+        self._emits[list(emits)] = list(emits.values())
 
     def _compose(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The source position and label of every arc of the lattice, the shorter arcs first."""
