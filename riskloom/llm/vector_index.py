@@ -23,7 +23,7 @@ _SIMILARITIES_AT_ONCE = 1 << 22
 
 _BLOCKS = (
     "segment long, list long, id long, ids array<long>, copy_numbers array<long>, "
-    "columns array<float>, originals array<double>"
+    "columns array<float>, originals {vector_type}"
 )
 
 
@@ -64,13 +64,14 @@ class VectorIndex:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``id`` and ``vector``, in double precision, from ``vec_id`` and ``embedding``.
+    """``id`` and ``vector`` from ``vec_id`` and ``embedding``.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or
     non-finite component. Of several usable vectors under one id, the greatest counts.
     """
+    kind = "float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double"
     renamed = vectors.selectExpr(
-        "CAST(vec_id AS bigint) AS id", "CAST(embedding AS array<double>) AS vector"
+        "CAST(vec_id AS bigint) AS id", f"CAST(embedding AS array<{kind}>) AS vector"
     )
     usable = renamed.where(
         "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) "
@@ -91,7 +92,9 @@ def build_index(
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("vector") == dimension)
-    sample = usable.orderBy(F.xxhash64("id", F.lit(seed))).limit(max_training_rows).toArrow()
+    place = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(n_rows, 1)))
+    sample = usable.where(place < max_training_rows).orderBy(place, "id")
+    sample = sample.limit(max_training_rows).toArrow()
     n_lists = max(min(math.isqrt(n_rows), len(sample) // _LEAST_ROWS_PER_LIST), 1)
     centroids = _spherical_kmeans(directions(as_matrix(sample["vector"], dimension)), n_lists)
 
@@ -104,7 +107,8 @@ def build_index(
     for number, size in listed.groupBy("list").count().collect():
         sizes[number] = size
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimension, dimension)))
-    layout = Layout(rotation, centroids, sizes, segment_rows)
+    n_segments = n_rows // segment_rows + 1
+    layout = Layout(rotation, centroids, sizes, n_rows // n_segments + 1)
 
     @F.arrow_udf("long")
     def segment_of(lists: pa.Array, ids: pa.Array) -> pa.Array:
@@ -115,12 +119,13 @@ def build_index(
         return _pack_blocks(layout, segment)
 
     segments = listed.withColumn("segment", segment_of("list", "id")).groupBy("segment")
-    return VectorIndex(layout, store(segments.applyInArrow(pack, _BLOCKS)))
+    schema = _BLOCKS.format(vector_type=dict(usable.dtypes)["vector"])
+    return VectorIndex(layout, store(segments.applyInArrow(pack, schema)))
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """The numbers of a list column, in rows of ``dimension``."""
-    return np.asarray(pc.list_flatten(column)).reshape(-1, dimension)
+    """The numbers of a list column, in double precision and rows of ``dimension``."""
+    return np.asarray(pc.list_flatten(column), np.float64).reshape(-1, dimension)
 
 
 def norms(vectors: np.ndarray) -> np.ndarray:
@@ -171,6 +176,7 @@ def _pack_blocks(layout: Layout, segment: pa.Table) -> pa.Table:
     starts, lengths = equal_runs(lists)
     starts, lengths = equal_runs(lists, ranges(np.zeros_like(starts), lengths) // BLOCK_ROWS)
     blocks = [slice(start, start + length) for start, length in zip(starts, lengths)]
+    own_type = segment["vector"].type
     return pa.table(
         {
             "segment": segment["segment"].take(starts),
@@ -179,6 +185,6 @@ def _pack_blocks(layout: Layout, segment: pa.Table) -> pa.Table:
             "ids": [ids[block] for block in blocks],
             "copy_numbers": [copy_numbers[block] for block in blocks],
             "columns": [rotated[block].T.ravel() for block in blocks],
-            "originals": [originals[block].ravel() for block in blocks],
+            "originals": pa.array([originals[block].ravel() for block in blocks]).cast(own_type),
         }
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import equal_runs, owners, ranges
 from riskloom.llm.frames import cogroup_in_tiles, store
 from riskloom.llm.vector_index import (
+    BLOCK_ROWS,
     Layout,
     VectorIndex,
     as_matrix,
@@ -32,7 +33,7 @@ from riskloom.llm.vector_index import (
     usable_vectors,
 )
 
-QUERIES_PER_TILE = 1024
+QUERIES_PER_TILE = 4096
 
 _COLUMNS_PER_TEST = 16
 
@@ -42,7 +43,7 @@ _DENSE_SHARE = 0.1
 # More than single precision can be off in a cosine; finalists within it are scored exactly.
 _ROUNDING = 1e-5
 
-_PROBES = "segment long, id long, vector array<double>, bar double, lists array<long>"
+_PROBES = "segment long, id long, vector {vector_type}, bar double, lists array<long>"
 _FOUND = "query_id long, vec_id long, score double, list long"
 
 
@@ -78,12 +79,12 @@ def probes_for_recall(
     hash. Clustered data needs a few lists, and data without structure most of them.
     """
     layout = index.layout
-    sample = store(_prepared(index, queries).orderBy(F.xxhash64("id")).limit(max_queries))
-    exhaustive = _Scan(layout, k, {len(layout.rotation): 1.0})
-    truth = _best(_probe(index, exhaustive, sample, range(len(layout.centroids))), k).toArrow()
-    if len(truth) == 0:
-        return 1
+    sample = _prepared(index, queries).orderBy(F.xxhash64("id")).limit(max_queries)
     asked = sample.toArrow().sort_by("id")
+    if len(asked) == 0 or layout.list_sizes.sum() < 2:
+        return 1
+    found = index.blocks.mapInArrow(partial(_scan_all, layout, asked, k), _FOUND)
+    truth = _best(found, k).toArrow()
     nearness = directions(as_matrix(asked["vector"], len(layout.rotation))) @ layout.centroids.T
     turns = _turns(layout, nearness, k)
     needed = turns[np.searchsorted(asked["id"], truth["query_id"]), truth["list"].to_numpy()]
@@ -126,7 +127,8 @@ def _probe(index: VectorIndex, scan: _Scan, queries: DataFrame, turns: range) ->
     def scan_tile(blocks: pa.Table, probes: pa.Table) -> pa.Table:
         return _scan_tile(scan, blocks, probes)
 
-    probes = store(queries.mapInArrow(partial(_route, scan, turns), _PROBES))
+    schema = _PROBES.format(vector_type=dict(queries.dtypes)["vector"])
+    probes = store(queries.mapInArrow(partial(_route, scan, turns), schema))
     tiles = cogroup_in_tiles(
         index.blocks, probes, "segment", scan.layout.segment_rows, QUERIES_PER_TILE
     )
@@ -156,6 +158,19 @@ def _route(
                 yield routed.append_column("lists", wanted[lot])
 
 
+def _scan_all(
+    layout: Layout, queries: pa.Table, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A few queries against every block where it lies, with no test before the last column."""
+    exhaustive = _Scan(layout, k, {len(layout.rotation): 1.0})
+    n_blocks = math.ceil(layout.segment_rows / BLOCK_ROWS)
+    for batch in batches:
+        for start in range(0, len(batch), n_blocks):
+            blocks = pa.table(batch[start : start + n_blocks])
+            probes = queries.append_column("lists", [[np.unique(blocks["list"])] * len(queries)])
+            yield from _scan_tile(exhaustive, blocks, probes).to_batches()
+
+
 def _turns(layout: Layout, nearness: np.ndarray, k: int) -> np.ndarray:
     """When a query probes each list: nearest first, and at once all it needs to fill k places."""
     order = np.argsort(-nearness, axis=1, kind="stable")
