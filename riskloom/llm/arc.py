@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
 import zlib
@@ -79,7 +78,7 @@ def _records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
                 yield {"offset": start, "damage": "unreadable header"}
                 is_lost = True
             offset += len(block)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield {"offset": offset, "damage": "broken compression"}
 
 

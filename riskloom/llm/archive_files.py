@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, BinaryIO
 
@@ -18,6 +19,7 @@ from riskloom.sources import files
 RECORDS_PER_FILE = 5000
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_INFLATED_AT_ONCE = 4096
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 
 
@@ -86,8 +88,32 @@ def write_archives(
 
 
 def _open(content: bytes) -> BinaryIO:
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
+    if content.startswith(_GZIP_MAGIC):
+        return io.BufferedReader(_GzipMembers(content), 1 << 16)
+    return io.BytesIO(content)
+
+
+class _GzipMembers(io.RawIOBase):
+    """Many small gzip members as one stream, without the read-ahead that ``GzipFile`` repeats."""
+
+    def __init__(self, content: bytes):
+        self._rest, self._member = memoryview(content), None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and (self._rest or self._member):
+            member, piece = self._member or zlib.decompressobj(31), self._rest[:_INFLATED_AT_ONCE]
+            data = member.decompress(piece, len(buffer))
+            if not (piece or data or member.eof):
+                raise EOFError("The last gzip member is cut short")
+            unread = member.unused_data if member.eof else member.unconsumed_tail
+            self._rest = self._rest[len(piece) - len(unread) :]
+            self._member = None if member.eof else member
+        buffer[: len(data)] = data
+        return len(data)
 
 
 def _open_ended_members(records: pa.Array) -> pa.Array:
