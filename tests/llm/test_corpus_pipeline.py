@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from riskloom.llm import jobs
 from riskloom.llm.frames import store
+from riskloom.llm.mixing import cycling_weights, mix_report
 from tests.llm.corpora import (
     assert_clashing_columns_intact,
     bag,
@@ -36,7 +37,9 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tiny_dir):
     assert sorted(distinct) == sorted({lower(row.text): row for row in sorted(clean)}.values())
     firsts = {first for *_, first in by_all_pairs(distinct)}
     assert sorted(row.doc_id for row in unlike) == sorted(firsts)
-    assert set(mixed) < set(unlike) and max(Counter(mixed).values()) == 3
+    plan = mix_report(steps[3], cycling_weights(jobs.SOURCE_WEIGHTS)).select("doc_id", "copies")
+    assert Counter(row.doc_id for row in mixed) == Counter(dict(plan.collect()))
+    assert set(mixed) < set(unlike) and 1 < max(Counter(mixed).values()) <= jobs.MAX_EPOCHS
     assert Counter(row.doc_id for row in tokenized) == Counter(row.doc_id for row in mixed)
     assert all(row.round_trip and row.token_ids for row in tokenized)
 
