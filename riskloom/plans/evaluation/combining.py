@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.scalar import as_double, nan_to_null
+from riskloom.functions.scalar import nan_to_null
 from riskloom.operators.auc import exact_auc
 from riskloom.operators.cleaning import nans_to_null
-from riskloom.operators.ordering import number_rows, rank_rows
+from riskloom.operators.isotonic import falling_rates
+from riskloom.operators.ordering import rank_rows
 from riskloom.operators.reshape import melt, small_table
 from riskloom.plans.common import defaulted
 from riskloom.plans.evaluation.ranking import MAIN_RATING
@@ -54,9 +54,7 @@ def score_blend_review(spark: SparkSession, data_dir: str, total_weight: int = 4
 def score_calibration(spark: SparkSession, data_dir: str, rating: str = MAIN_RATING) -> DataFrame:
     """Turn a rating into default probabilities with the best-fitting mapping that never rises.
 
-    This is exact isotonic regression on the distinct ratings. MLlib pools each range of ratings
-    in its own task and then joins the resulting steps, which are few: rows with a 0/1 outcome
-    allow only on the order of n^(2/3) different default rates.
+    This is exact isotonic regression on the distinct ratings; nothing is binned or smoothed.
     """
     train = read_table(spark, data_dir, "application_train")
     counts = (
@@ -64,15 +62,4 @@ def score_calibration(spark: SparkSession, data_dir: str, rating: str = MAIN_RAT
         .agg(F.count("*").alias("n_rows"), F.count_if(defaulted()).alias("n_positive"))
         .where("score IS NOT NULL")
     )
-    # Only the order of the ratings matters, and unlike them their positions are always finite.
-    points = number_rows(counts, [], ["score"], "position").withColumns(
-        {"position": as_double("position"), "rate": F.col("n_positive") / F.col("n_rows")}
-    )
-    regression = IsotonicRegression(
-        featuresCol="position",
-        labelCol="rate",
-        weightCol="n_rows",
-        predictionCol="probability",
-        isotonic=False,
-    )
-    return regression.fit(points).transform(points).drop("position", "rate")
+    return falling_rates(counts, "score")
