@@ -99,11 +99,20 @@ def arrears_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     account = ["source", LOAN]
     is_overdue = F.col("sk_dpd") > 0
     month = F.col(MONTH).cast("bigint")
+    # An overdue month keeps its own row, beside the bit set in which the month after it would be.
+    months = snapshots.groupBy(
+        *account,
+        _word_of(month + is_overdue.cast("int")),
+        F.when(is_overdue, F.col(MONTH)).alias(MONTH),
+    ).agg(
+        F.max("sk_dpd").alias("dpd"),
+        F.bit_or(F.when(~is_overdue, _bit_of(month))).alias("paid_up"),
+    )
     in_order = Window.partitionBy(*account).orderBy(MONTH)
-    streaks = (
-        snapshots.where(is_overdue)
-        .groupBy(*account, MONTH)
-        .agg(F.max("sk_dpd").alias("dpd"))
+    return (
+        months.repartition(*account)
+        .withColumn("paid_up", F.bit_or("paid_up").over(Window.partitionBy(*account, "word")))
+        .where(month.isNotNull())
         # Month minus position stays the same exactly as long as the months are consecutive.
         .withColumn("streak", month - F.row_number().over(in_order))
         .groupBy(*account, "streak")
@@ -112,17 +121,10 @@ def arrears_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(MONTH).alias("last_month"),
             F.count("*").cast("int").alias("n_months"),
             F.max("dpd").alias("max_dpd"),
+            F.max_by(_holds_month("paid_up", month + 1), MONTH).alias("cured"),
         )
         .drop("streak")
     )
-    reported = _month_sets(snapshots, account, is_overdue).select(*account, "word", "reported")
-    next_month = F.col("last_month").cast("bigint") + 1
-    cured = _holds_month("reported", next_month)
-    return (
-        streaks.select("*", _word_of(next_month))
-        .join(reported, [*account, "word"], "left")
-        .select(*streaks.columns, cured.alias("cured"))
-    )
 
 
 def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,11 @@ def test_steps_by_one_key_share_a_shuffle(
     assert plan_of(JOBS[job](spark, tiny_dir)).count("Exchange") == n_shuffles
 
 
+def test_streaks_scan_each_table_once_and_join_nothing(spark, tiny_dir, plan_of):
+    plan = plan_of(JOBS["arrears_streaks"](spark, tiny_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 2, 0)
+
+
 def test_only_the_latest_days_reach_a_heavy_applicants_window(
     spark, small_keys_are_heavy, tiny_dir, plan_of
 ):
