@@ -14,6 +14,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class NewFolder:
+    """A folder of a fresh name inside ``parent``: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self._spark = spark
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     file_system, location = _locate(spark, path)

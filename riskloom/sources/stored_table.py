@@ -10,7 +10,6 @@ a hash of that key, so that a batch reads only the buckets of its own keys, howe
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -182,19 +181,23 @@ class StoredTable:
     def _write(self, manifest: _Manifest, rows: DataFrame) -> None:
         """Add a folder with the rows. If it turns out large, a copy in buckets takes its place."""
         manifest.bucket_key = manifest.bucket_key or self._bucket_key
-        name = uuid.uuid4().hex
-        path = f"{self.path}/data/{name}"
-        rows.write.parquet(path)
-        n_bytes = files.total_bytes(self.spark, path)
+        folder = files.NewFolder(self.spark, f"{self.path}/data")
+        rows.write.parquet(folder.path)
+        n_bytes = files.total_bytes(self.spark, folder.path)
         if manifest.bucket_key and n_bytes >= 2 * BUCKET_BYTES:
+            draft, folder = folder, files.NewFolder(self.spark, f"{self.path}/data")
             n_buckets = min(1 << (n_bytes // BUCKET_BYTES).bit_length() - 1, MAX_BUCKETS)
-            dealt = self._rows(manifest, [name]).withColumn("bucket_", manifest.bucket(n_buckets))
-            dealt = dealt.repartition("bucket_")
-            dealt = dealt.sortWithinPartitions("bucket_", manifest.bucket_key)
-            name = uuid.uuid4().hex
-            dealt.write.partitionBy("bucket_").parquet(f"{self.path}/data/{name}")
-            manifest.n_buckets[name] = n_buckets
-        manifest.folders[name] = n_bytes
+            (
+                self._rows(manifest, [draft.name])
+                .withColumn("bucket_", manifest.bucket(n_buckets))
+                .repartition("bucket_")
+                .sortWithinPartitions("bucket_", manifest.bucket_key)
+                .write.partitionBy("bucket_")
+                .parquet(folder.path)
+            )
+            draft.remove()
+            manifest.n_buckets[folder.name] = n_buckets
+        manifest.folders[folder.name] = n_bytes
 
     def _publish(self, manifest: _Manifest) -> None:
         manifest.version += 1

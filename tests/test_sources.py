@@ -137,6 +137,7 @@ def test_scattered_keys_read_only_their_buckets(spark, tmp_path, small_buckets):
     table = StoredTable(spark, tmp_path, bucket_key="key")
     table.replace(pairs(spark, *((key, f"old {key}") for key in range(5000))))
     table.upsert(pairs(spark, (0, "new"), (7, "new")), ["key"], "change")
+    assert len(list(tmp_path.glob("data/*"))) == 2
     # Every bucket without a wanted key is corrupted on purpose, so that reading it would fail.
     parts = list(tmp_path.glob("data/*/bucket_=*/*.parquet"))
     others = [part for part in parts if not {0, 4999} & set(pq.read_table(part)["key"].to_pylist())]
