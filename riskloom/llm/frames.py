@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from riskloom.sources.workspace import output_folder
+from riskloom.sources.files import NewFolder
+from riskloom.sources.workspace import shared_folder
 
 PIECE_ROWS = 256
 MAX_HOT_KEYS = 1000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_intermediates: ContextVar[list[NewFolder]] = ContextVar("intermediates")
+
 
 def store(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a table in the shared folder, where it outlives any executor.
@@ -24,14 +28,33 @@ def store(frame: DataFrame) -> DataFrame:
     them as soon as it is written. A chain of steps then needs the local disk of its largest one.
     """
     spark = frame.sparkSession
-    path = output_folder(spark, "corpus")
+    folder = NewFolder(spark, shared_folder(spark), "corpus-")
+    _intermediates.get([]).append(folder)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.parquet(path, compression="zstd")
+        frame.write.parquet(folder.path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+def store_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``build`` returns, and remove the tables that it stored on the way.
+
+    They go also if it fails, so no other frame made by ``build`` may be used afterwards.
+    """
+    made: list[NewFolder] = []
+    try:
+        outer = _intermediates.set(made)
+        try:
+            frame = build()
+        finally:
+            _intermediates.reset(outer)
+        return store(frame)
+    finally:
+        for folder in made:
+            folder.remove()
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

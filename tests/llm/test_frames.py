@@ -8,13 +8,31 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from riskloom.llm import jobs
-from riskloom.llm.frames import cogroup_in_tiles, join_skewed, store
+from riskloom.llm import frames, jobs
+from riskloom.llm.frames import cogroup_in_tiles, join_skewed, store, store_result
 from riskloom.llm.simhash import drop_near_duplicates
 from tests.compare import assert_same_rows
 from tests.test_recovery import lose_executor_data
 
 
+def test_a_stored_result_leaves_only_itself_and_earlier_tables(spark, monkeypatch, tmp_path):
+    earlier = store(spark.range(10))
+    monkeypatch.setattr(frames, "shared_folder", lambda spark: str(tmp_path))
+    (tmp_path / "corpus-of-another-run").mkdir()
+
+    def build():
+        inner = store_result(lambda: store(earlier.where("id < 8")).where("id > 1"))
+        return store(inner.where("id % 2 = 0")).selectExpr("-id AS id")
+
+    assert sorted(row.id for row in store_result(build).collect()) == [-6, -4, -2]
+    assert len(list(tmp_path.glob("corpus-*"))) == 2 and earlier.count() == 10
+
+    with pytest.raises(Exception, match="for the test"):
+        store_result(lambda: store(earlier).where(F.raise_error("stopped for the test").isNull()))
+    assert len(list(tmp_path.glob("corpus-*/_SUCCESS"))) == 1
+    assert (tmp_path / "corpus-of-another-run").is_dir()
+
+
 def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, many_partitions, configure):
     configure("spark.sql.shuffle.partitions", "32")
     rows = store(spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key"))
