@@ -11,12 +11,13 @@ an empty table stays empty.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm import jobs
 from riskloom.llm.exact_dedup import drop_exact_duplicates
-from riskloom.llm.frames import store
+from riskloom.llm.frames import store_result
 from riskloom.llm.mixing import cycling_weights, mix_documents
 from riskloom.llm.quality import select_by_quality
 from riskloom.llm.simhash import drop_near_duplicates
@@ -59,10 +60,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``, keeping no stage's intermediate tables."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(partial(stage, spark, docs, sf_dir))
     return docs
 
 
