@@ -210,13 +210,35 @@ def _origin(batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray) -> dict[s
 
 
 def _minimisers(words: Words, counting: _Round) -> np.ndarray:
+    """What routes the window that starts at each word; it depends on that window's words alone.
+
+    In the last round a refrain would fall apart into a row per window, all bound for a few
+    buckets. So a window that repeats itself goes by its half-length phrases, as its rotations do.
+    """
+    hashes, window = words.hashes(), counting.window
+    minimisers = _smallest_phrases(hashes, window, counting.phrase)
+    if not counting.is_last:
+        return minimisers
+    of_refrains = _smallest_phrases(hashes, window, (window + 1) // 2)
+    return np.where(_is_periodic(hashes, window), of_refrains, minimisers)
+
+
+def _is_periodic(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Whether the window that starts at each word is one phrase, twice or more over."""
+    periodic = np.zeros(len(hashes) - window + 1, bool)
+    for period in range(1, window // 2 + 1):
+        breaks = offsets_of(hashes[period:] != hashes[:-period])
+        periodic |= breaks[window - period :] == breaks[: len(periodic)]
+    return periodic
+
+
+def _smallest_phrases(hashes: np.ndarray, window: int, phrase: int) -> np.ndarray:
     """The smallest phrase hash within the window that starts at each word."""
-    hashes = words.hashes()
-    phrases = np.zeros(len(hashes) - counting.phrase + 1, np.uint64)
-    for position in range(counting.phrase):
+    phrases = np.zeros(len(hashes) - phrase + 1, np.uint64)
+    for position in range(phrase):
         phrases *= 0x9E3779B97F4A7C15
         phrases += hashes[position : position + len(phrases)]
-    smallest, covered, wanted = scramble(phrases), 1, counting.window - counting.phrase + 1
+    smallest, covered, wanted = scramble(phrases), 1, window - phrase + 1
     while covered < wanted:
         step = min(covered, wanted - covered)
         smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
