@@ -46,3 +46,8 @@ def test_accounts_are_rolled_up_in_tasks_sized_by_their_statistics(spark, tmp_pa
     result = JOBS["bureau_full"](spark, folder)
     assert result.rdd.getNumPartitions() > 8
     assert_same_rows(result, run_sql(equivalent_sql("bureau_full"), folder))
+
+
+def test_repeats_are_counted_in_tasks_of_bounded_size(fixed_task_counts):
+    snapshots = [{"sk_id_bureau": n // 4, "months_balance": -(n % 3)} for n in range(N_ROWS)]
+    assert fixed_task_counts("repeated_history_audit", bureau_balance=snapshots) == [16]
