@@ -51,3 +51,7 @@ def test_accounts_are_rolled_up_in_tasks_sized_by_their_statistics(spark, tmp_pa
 def test_repeats_are_counted_in_tasks_of_bounded_size(fixed_task_counts):
     snapshots = [{"sk_id_bureau": n // 4, "months_balance": -(n % 3)} for n in range(N_ROWS)]
     assert fixed_task_counts("repeated_history_audit", bureau_balance=snapshots) == [16]
+
+
+def test_loans_are_rolled_up_in_tasks_of_bounded_size(fixed_task_counts):
+    assert fixed_task_counts("loan_repayment_rollup", installments_payments=payments()) == [16]
