@@ -55,3 +55,7 @@ def test_repeats_are_counted_in_tasks_of_bounded_size(fixed_task_counts):
 
 def test_loans_are_rolled_up_in_tasks_of_bounded_size(fixed_task_counts):
     assert fixed_task_counts("loan_repayment_rollup", installments_payments=payments()) == [16]
+
+
+def test_recent_payments_are_ranked_in_tasks_of_bounded_size(fixed_task_counts):
+    assert fixed_task_counts("recent_payment_stats", installments_payments=payments()) == [16]
