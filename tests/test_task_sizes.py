@@ -59,3 +59,12 @@ def test_loans_are_rolled_up_in_tasks_of_bounded_size(fixed_task_counts):
 
 def test_recent_payments_are_ranked_in_tasks_of_bounded_size(fixed_task_counts):
     assert fixed_task_counts("recent_payment_stats", installments_payments=payments()) == [16]
+
+
+def test_blocks_are_joined_in_tasks_sized_by_the_tables_width(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "VALUES_PER_TASK", 10_000)
+    train = [{"sk_id_curr": n, "target": n % 2} for n in range(N_ROWS)]
+    features, _ = build_features(spark, write_sources(tmp_path, application_train=train), FULL)
+    sizes = features.rows.rdd.glom().map(len).collect()
+    assert sum(sizes) == N_ROWS
+    assert len(sizes) >= N_ROWS * len(features.names) / skew.VALUES_PER_TASK > 8
