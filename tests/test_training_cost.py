@@ -57,3 +57,19 @@ def test_learning_rates_share_their_first_tree(data, tasks_per_tree):
         (alone,) = fit_models(data, F.col("y"), [task])
         assert_same_trees(fit, alone)
         assert fit.curve == pytest.approx(alone.curve, abs=1e-12)
+
+
+def test_stored_features_are_copied_to_the_shared_folder_once(spark, tmp_path, monkeypatch):
+    rows = spark.range(200).selectExpr("id AS sk_id_curr", "int(id % 2) AS target", "id % 6 AS x")
+    rows.write.parquet(f"{tmp_path}/train.parquet")
+    rows.drop("target").write.parquet(f"{tmp_path}/test.parquet")
+    stored = []
+
+    def note_columns(frame):
+        stored.extend(frame.columns)
+        return workspace.materialize(frame)
+
+    monkeypatch.setattr(scoring_runs, "materialize", note_columns)
+    settings = replace(SETTINGS, max_rounds=1)
+    scores = scoring_runs.score_feature_tables(spark, str(tmp_path), settings=settings)
+    assert (scores.count(), stored.count(FEATURES)) == (400, 1)
