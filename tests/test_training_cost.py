@@ -59,6 +59,27 @@ def test_learning_rates_share_their_first_tree(data, tasks_per_tree):
         assert fit.curve == pytest.approx(alone.curve, abs=1e-12)
 
 
+def test_shuffles_of_finished_trees_are_removed_during_training(spark, data, monkeypatch):
+    def shuffles():
+        known = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+        return set(known.keys().mkString(" ").split())
+
+    made, fit = set(), RandomForestRegressor.fit
+
+    def note_shuffles(learner, rows):
+        before, forest = shuffles(), fit(learner, rows)
+        made.update(shuffles() - before)
+        return forest
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_shuffles)
+    monkeypatch.setattr(workspace, "_SECONDS_BETWEEN_RELEASES", 0)
+    fit_models(data, F.col("y"), [TrainingTask(SETTINGS)])
+    deadline = time.monotonic() + 20
+    while made & shuffles() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert made and not made & shuffles()
+
+
 def test_stored_features_are_copied_to_the_shared_folder_once(spark, tmp_path, monkeypatch):
     rows = spark.range(200).selectExpr("id AS sk_id_curr", "int(id % 2) AS target", "id % 6 AS x")
     rows.write.parquet(f"{tmp_path}/train.parquet")
