@@ -49,6 +49,20 @@ def assert_same_trees(found, expected):
         assert tree.leaves == pytest.approx(other.leaves, abs=1e-12)
 
 
+def test_fold_models_share_the_cores_however_many_rows_there_are(data, tasks_per_tree, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 250)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    fit_models(data, F.col("y"), fold_tasks(replace(SETTINGS, max_rounds=1)))
+    assert tasks_per_tree == [2] * 5
+
+
+def test_a_few_partitions_are_not_merged_so_far_that_cores_idle(data, tasks_per_tree, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 750)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    fit_models(data, F.col("y"), [TrainingTask(SETTINGS)])
+    assert tasks_per_tree == [4, 4]
+
+
 def test_learning_rates_share_their_first_tree(data, tasks_per_tree):
     tasks = [TrainingTask(replace(SETTINGS, learning_rate=rate), 1) for rate in (0.015, 0.02)]
     together = fit_models(data, F.col("y"), tasks)
