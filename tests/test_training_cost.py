@@ -56,6 +56,15 @@ def test_fold_models_share_the_cores_however_many_rows_there_are(data, tasks_per
     assert tasks_per_tree == [2] * 5
 
 
+def test_a_fold_trained_alone_has_the_tasks_it_has_beside_others(data, tasks_per_tree, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 250)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    tasks = fold_tasks(replace(SETTINGS, max_rounds=1))
+    alone, beside = (fit_models(data, F.col("y"), tasks[:n_folds])[0] for n_folds in (1, 2))
+    assert tasks_per_tree == [4] * 3
+    assert_same_trees(alone, beside)
+
+
 def test_a_few_partitions_are_not_merged_so_far_that_cores_idle(data, tasks_per_tree, monkeypatch):
     monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 750)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
