@@ -72,6 +72,16 @@ def test_a_few_partitions_are_not_merged_so_far_that_cores_idle(data, tasks_per_
     assert tasks_per_tree == [4, 4]
 
 
+def test_one_task_per_core_grows_the_same_trees(data, tasks_per_tree, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 250)
+    fits = []
+    for n_cores in (12, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        fits += fit_models(data, F.col("y"), [TrainingTask(SETTINGS)])
+    assert tasks_per_tree == [12, 12, 3, 3]
+    assert_same_trees(*fits)
+
+
 def test_learning_rates_share_their_first_tree(data, tasks_per_tree):
     tasks = [TrainingTask(replace(SETTINGS, learning_rate=rate), 1) for rate in (0.015, 0.02)]
     together = fit_models(data, F.col("y"), tasks)
