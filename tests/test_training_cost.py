@@ -127,3 +127,16 @@ def test_stored_features_are_copied_to_the_shared_folder_once(spark, tmp_path, m
     settings = replace(SETTINGS, max_rounds=1)
     scores = scoring_runs.score_feature_tables(spark, str(tmp_path), settings=settings)
     assert (scores.count(), stored.count(FEATURES)) == (400, 1)
+
+
+def test_a_vector_is_unpacked_once_however_many_trees_came_before(data, monkeypatch, capsys):
+    unpackings, fit = [], RandomForestRegressor.fit
+
+    def note_unpackings(learner, rows):
+        rows.explain()
+        unpackings.append(capsys.readouterr().out.count("UDF(vector"))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_unpackings)
+    fit_models(data, F.col("y"), [TrainingTask(replace(SETTINGS, max_rounds=4))])
+    assert unpackings == [0, 1, 1, 1]
