@@ -140,3 +140,23 @@ def test_a_vector_is_unpacked_once_however_many_trees_came_before(data, monkeypa
     monkeypatch.setattr(RandomForestRegressor, "fit", note_unpackings)
     fit_models(data, F.col("y"), [TrainingTask(replace(SETTINGS, max_rounds=4))])
     assert unpackings == [0, 1, 1, 1]
+
+
+def test_the_rows_of_a_node_lie_in_few_tasks(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        "id", "id % 3 = 1 AS y", "array(double(id % 3), double(id % 7)) AS features"
+    )
+    cells, fit = [], RandomForestRegressor.fit
+
+    def note_cells(learner, rows):
+        forest = fit(learner, rows)
+        placed = forest.transform(rows).withColumn("task", F.spark_partition_id())
+        cells.extend(n for *_, n in placed.groupBy("leaves", "task").count().collect())
+        return forest
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_cells)
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 250)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    settings = replace(SETTINGS, max_rounds=1, min_leaf_rows=600, row_share=1, feature_share=1)
+    fit_models(FeatureFrame(rows, tuple(map(Feature, "ab"))), F.col("y"), [TrainingTask(settings)])
+    assert cells == [1000] * 3
