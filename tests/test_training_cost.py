@@ -160,3 +160,23 @@ def test_the_rows_of_a_node_lie_in_few_tasks(spark, monkeypatch):
     settings = replace(SETTINGS, max_rounds=1, min_leaf_rows=600, row_share=1, feature_share=1)
     fit_models(FeatureFrame(rows, tuple(map(Feature, "ab"))), F.col("y"), [TrainingTask(settings)])
     assert cells == [1000] * 3
+
+
+def test_a_large_table_is_cached_only_for_the_models_that_fill_the_cores(data, monkeypatch, capsys):
+    growing, most, fit = set(), [], RandomForestRegressor.fit
+
+    def note_models(learner, rows):
+        growing.add(learner)
+        rows.explain()
+        forest = fit(learner, rows)
+        most.append(len(growing))
+        growing.remove(learner)
+        return forest
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_models)
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 250)
+    monkeypatch.setattr(boosting, "_CACHED_CELLS_PER_CORE", 1000)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    fit_models(data, F.col("y"), fold_tasks(replace(SETTINGS, max_rounds=1)))
+    assert (len(most), max(most)) == (5, 3)
+    assert "InMemoryTableScan" not in capsys.readouterr().out
