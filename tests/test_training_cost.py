@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.models import boosting
 from riskloom.models.boosting import TrainingTask, fit_models
 from riskloom.models.cross_validation import fold_tasks
+from riskloom.models.similar_rows import SimilarRows
 from riskloom.operators.features import FEATURES, Feature, FeatureFrame
 from riskloom.plans.modelling import scoring_runs
 from riskloom.plans.modelling.training import LIGHT_SETTINGS
@@ -180,3 +181,33 @@ def test_a_large_table_is_cached_only_for_the_models_that_fill_the_cores(data, m
     fit_models(data, F.col("y"), fold_tasks(replace(SETTINGS, max_rounds=1)))
     assert (len(most), max(most)) == (5, 3)
     assert "InMemoryTableScan" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def dealers(data, monkeypatch):
+    """Check that dealing the rows changes no model, and give what dealt them each time."""
+    seen, deal = [], SimilarRows.deal
+
+    def note_dealer(similar, rows, n_tasks):
+        seen.append(similar)
+        return deal(similar, rows, n_tasks)
+
+    def train(tasks):
+        runs = []
+        for n_cores in (18, 6):
+            monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+            runs.append(fit_models(data, F.col("y"), tasks))
+        for in_place, dealt in zip(*runs, strict=True):
+            assert_same_trees(dealt, in_place)
+            assert dealt.curve == pytest.approx(in_place.curve, abs=1e-12)
+        return seen
+
+    monkeypatch.setattr(SimilarRows, "deal", note_dealer)
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 500)
+    return train
+
+
+def test_later_stages_draw_the_same_rows_and_reuse_the_rough_tree(dealers, monkeypatch):
+    monkeypatch.setattr(boosting, "_STEPS_PER_STAGE", 2)
+    first, second = dealers([TrainingTask(replace(SETTINGS, max_rounds=3), 1)])
+    assert first is second
