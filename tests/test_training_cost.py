@@ -211,3 +211,7 @@ def test_later_stages_draw_the_same_rows_and_reuse_the_rough_tree(dealers, monke
     monkeypatch.setattr(boosting, "_STEPS_PER_STAGE", 2)
     first, second = dealers([TrainingTask(replace(SETTINGS, max_rounds=3), 1)])
     assert first is second
+
+
+def test_folds_and_feature_subsets_share_one_dealt_copy(dealers):
+    assert len(dealers([TrainingTask(SETTINGS, 1), TrainingTask(SETTINGS, 2, slots=(1, 2))])) == 1
