@@ -215,3 +215,9 @@ def test_later_stages_draw_the_same_rows_and_reuse_the_rough_tree(dealers, monke
 
 def test_folds_and_feature_subsets_share_one_dealt_copy(dealers):
     assert len(dealers([TrainingTask(SETTINGS, 1), TrainingTask(SETTINGS, 2, slots=(1, 2))])) == 1
+
+
+def test_learning_rates_share_one_dealt_copy(dealers):
+    tasks = [TrainingTask(replace(SETTINGS, learning_rate=rate), 1) for rate in (0.015, 0.02)]
+    # One for each stage: the shared first tree is a stage of its own.
+    assert len(dealers(tasks)) == 2
