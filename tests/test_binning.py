@@ -6,6 +6,7 @@ from riskloom.models.binning import (
     LOWEST,
     binned_vector,
     fit_bins,
+    move_as_bytes,
     unbinned_batch,
     without_copies,
 )
@@ -94,3 +95,12 @@ def test_a_sparse_feature_keeps_its_cuts_in_a_large_table_in_any_order(spark):
     assert len(sparse.edges) == len(narrow.edges) == 254
     assert np.diff(narrow.edges[1:]) == pytest.approx(1_000_000 / 254, rel=0.1)
     assert fit_bins(data.transform(lambda rows: rows.repartition(5)), 255) == [sparse, narrow]
+
+
+@pytest.mark.parametrize("max_bins", [MAX_BINS, 256, 257, 1000])
+def test_vectors_moved_as_bytes_arrive_unchanged(data, max_bins):
+    chosen = dict(enumerate(fit_bins(data, max_bins)))
+    vector = binned_vector(chosen)
+    moved = move_as_bytes(data.rows, vector, chosen, lambda rows: rows.repartition(3))
+    expected = dict(data.rows.select("id", vector).collect())
+    assert dict(moved.select("id", "vector").collect()) == expected

@@ -2,14 +2,49 @@
 
 from dataclasses import replace
 
+import pytest
+from pyspark.sql import functions as F
+
+from riskloom.models import training_rows
+from riskloom.models.boosting import TrainingTask, fit_models
 from riskloom.operators import joins
-from riskloom.operators.features import FEATURES
+from riskloom.operators.features import FEATURES, Feature, FeatureFrame
 from riskloom.plans.modelling import scoring_runs
 from riskloom.plans.modelling.training import LIGHT_SETTINGS
 from riskloom.sources.workspace import materialize
 from tests.compare import assert_same_rows
 
 SETTINGS = replace(LIGHT_SETTINGS, max_rounds=1, max_depth=2, min_leaf_rows=20)
+N_ROWS = 1200
+WIDTH = 100
+
+
+@pytest.fixture(scope="module")
+def data(spark):
+    rows = spark.range(N_ROWS).selectExpr(
+        "id",
+        "sin(id) > 0.5 AS y",
+        f"transform(sequence(1, {WIDTH}), n -> sin(id * sqrt(n))) AS features",
+    )
+    return FeatureFrame(materialize(rows), tuple(Feature(f"x{n}") for n in range(WIDTH)))
+
+
+@pytest.fixture
+def shuffled_bytes(spark, monkeypatch):
+    """For each copy of the training rows stored during a test, the bytes shuffled for it."""
+    context, seen = spark.sparkContext._jsc.sc(), []
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def note_bytes(frame):
+        before, stored = so_far(), materialize(frame)
+        seen.append(so_far() - before)
+        return stored
+
+    monkeypatch.setattr(training_rows, "materialize", note_bytes)
+    return seen
 
 
 def test_stored_features_stay_in_place_while_their_folds_are_few(
@@ -32,3 +67,9 @@ def test_stored_features_stay_in_place_while_their_folds_are_few(
     many = scoring_runs.score_feature_tables(spark, str(tmp_path), settings=SETTINGS)
     assert is_shuffled == [False, True]
     assert_same_rows(few, many)
+
+
+def test_rows_are_put_in_order_at_about_a_byte_per_feature(data, shuffled_bytes):
+    fit_models(data, F.col("y"), [TrainingTask(SETTINGS)])
+    (ordering,) = shuffled_bytes
+    assert 0 < ordering < 1.5 * N_ROWS * WIDTH
