@@ -3,9 +3,10 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from riskloom.models import training_rows
+from riskloom.models import boosting, training_rows
 from riskloom.models.boosting import TrainingTask, fit_models
 from riskloom.operators import joins
 from riskloom.operators.features import FEATURES, Feature, FeatureFrame
@@ -73,3 +74,11 @@ def test_rows_are_put_in_order_at_about_a_byte_per_feature(data, shuffled_bytes)
     fit_models(data, F.col("y"), [TrainingTask(SETTINGS)])
     (ordering,) = shuffled_bytes
     assert 0 < ordering < 1.5 * N_ROWS * WIDTH
+
+
+def test_rows_are_dealt_at_about_a_byte_per_feature(data, shuffled_bytes, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 200)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    fit_models(data, F.col("y"), [TrainingTask(SETTINGS)])
+    _, dealing = shuffled_bytes
+    assert 0 < dealing < 2 * N_ROWS * WIDTH
