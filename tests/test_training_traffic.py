@@ -10,10 +10,11 @@ from riskloom.models import boosting, training_rows
 from riskloom.models.boosting import TrainingTask, fit_models
 from riskloom.operators import joins
 from riskloom.operators.features import FEATURES, Feature, FeatureFrame
-from riskloom.plans.modelling import scoring_runs
+from riskloom.plans.modelling import experiments, scoring_runs
 from riskloom.plans.modelling.training import LIGHT_SETTINGS
 from riskloom.sources.workspace import materialize
 from tests.compare import assert_same_rows
+from tests.tables import write_sources
 
 SETTINGS = replace(LIGHT_SETTINGS, max_rounds=1, max_depth=2, min_leaf_rows=20)
 N_ROWS = 1200
@@ -82,3 +83,19 @@ def test_rows_are_dealt_at_about_a_byte_per_feature(data, shuffled_bytes, monkey
     fit_models(data, F.col("y"), [TrainingTask(SETTINGS)])
     _, dealing = shuffled_bytes
     assert 0 < dealing < 2 * N_ROWS * WIDTH
+
+
+def test_retraining_sketches_the_features_once_for_all_stages(spark, tmp_path, monkeypatch):
+    frame_type, passes = type(spark.range(0)), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def note_pass(frame, function, schema):
+        passes.append(function.__name__)
+        return map_in_arrow(frame, function, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", note_pass)
+    train = [{"sk_id_curr": n, "target": n % 2} for n in range(20)]
+    folder = write_sources(tmp_path, application_train=train)
+    stages = experiments.top_feature_retrain(spark, folder, settings=SETTINGS, widths=(5,))
+    assert [stage.n_scored for stage in stages.collect()] == [20, 20]
+    assert passes.count("sketch") == 1
