@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from riskloom.models import boosting, training_rows
@@ -27,6 +28,19 @@ def data(spark):
     return FeatureFrame(materialize(rows), tuple(Feature(f"x{n}") for n in range(WIDTH)))
 
 
+@pytest.fixture
+def inputs(monkeypatch):
+    """The rows behind each tree that is grown during a test."""
+    seen, fit = [], RandomForestRegressor.fit
+
+    def note_rows(learner, rows):
+        seen.append(rows)
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", note_rows)
+    return seen
+
+
 def test_rows_pass_from_stage_to_stage_at_about_a_byte_per_feature(data, monkeypatch):
     sizes = []
 
@@ -39,3 +53,14 @@ def test_rows_pass_from_stage_to_stage_at_about_a_byte_per_feature(data, monkeyp
     monkeypatch.setattr(boosting, "_STEPS_PER_STAGE", 1)
     fit_models(data, F.col("y"), [TrainingTask(SETTINGS, 1)])
     assert len(sizes) == 2 and max(sizes) < 2 * N_ROWS * WIDTH
+
+
+def test_a_feature_subset_is_not_cut_out_again_for_every_tree(data, inputs, capsys):
+    settings = replace(SETTINGS, max_rounds=1)
+    tasks = [TrainingTask(settings, 1), TrainingTask(settings, 1, slots=(3, 19, 39))]
+    _, beside = fit_models(data, F.col("y"), tasks)
+    for rows in inputs:
+        rows.explain()
+    assert len(inputs) == 2 and "UDF(" not in capsys.readouterr().out
+    (alone,) = fit_models(data, F.col("y"), tasks[1:])
+    assert (beside.grown, beside.curve) == (alone.grown, alone.curve)
