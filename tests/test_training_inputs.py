@@ -64,3 +64,16 @@ def test_a_feature_subset_is_not_cut_out_again_for_every_tree(data, inputs, caps
     assert len(inputs) == 2 and "UDF(" not in capsys.readouterr().out
     (alone,) = fit_models(data, F.col("y"), tasks[1:])
     assert (beside.grown, beside.curve) == (alone.grown, alone.curve)
+
+
+@pytest.mark.parametrize("max_bins", [255, 600])
+def test_earlier_trees_do_not_unpack_a_long_vector(data, inputs, max_bins, monkeypatch, capsys):
+    settings = replace(SETTINGS, max_bins=max_bins)
+    tasks = [TrainingTask(settings), TrainingTask(settings, slots=tuple(range(5, WIDTH)))]
+    from_bytes = fit_models(data, F.col("y"), tasks)
+    for rows in inputs:
+        rows.explain()
+    assert len(inputs) == 4 and "UDF(" not in capsys.readouterr().out
+    monkeypatch.setattr(boosting, "_LONG_VECTOR", WIDTH + 1)
+    from_vectors = fit_models(data, F.col("y"), tasks)
+    assert [fit.grown for fit in from_bytes] == [fit.grown for fit in from_vectors]
