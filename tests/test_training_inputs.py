@@ -3,11 +3,13 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from riskloom.models import boosting, training_rows
+from riskloom.models import boosting, similar_rows, training_rows
 from riskloom.models.boosting import TrainingTask, fit_models
+from riskloom.models.similar_rows import SimilarRows
 from riskloom.operators.features import Feature, FeatureFrame
 from riskloom.plans.modelling.training import LIGHT_SETTINGS
 from riskloom.sources.workspace import materialize
@@ -77,3 +79,29 @@ def test_earlier_trees_do_not_unpack_a_long_vector(data, inputs, max_bins, monke
     monkeypatch.setattr(boosting, "_LONG_VECTOR", WIDTH + 1)
     from_vectors = fit_models(data, F.col("y"), tasks)
     assert [fit.grown for fit in from_bytes] == [fit.grown for fit in from_vectors]
+
+
+def test_the_rough_tree_moves_its_sample_as_bytes(spark, data, monkeypatch):
+    context, shuffled, fit = spark.sparkContext._jsc.sc(), [], SimilarRows.fit
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def note_bytes(rows, bins):
+        before, similar = so_far(), fit(rows, bins)
+        shuffled[-1] -= before
+        return similar
+
+    class Learner(similar_rows.DecisionTreeRegressor):
+        def fit(self, rows):
+            rows.collect()
+            shuffled.append(so_far())
+            return super().fit(rows)
+
+    monkeypatch.setattr(SimilarRows, "fit", note_bytes)
+    monkeypatch.setattr(similar_rows, "DecisionTreeRegressor", Learner)
+    monkeypatch.setattr(boosting, "_ROWS_PER_PARTITION", 200)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    fit_models(data, F.col("y"), [TrainingTask(replace(SETTINGS, max_rounds=1))])
+    assert 0 < shuffled[0] < 2 * N_ROWS * WIDTH
